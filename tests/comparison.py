@@ -24,8 +24,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_definition(result: DataFrame, job: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(definition(job), data_dir))
+def assert_matches_definition(
+    result: DataFrame, job: str, data_dir: str, may_be_empty: bool = False
+) -> None:
+    expected = run_sql(definition(job), data_dir)
+    assert may_be_empty or expected.num_rows, "the input gives this job nothing to find"
+    assert_same_table(result.toArrow(), expected)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -7,39 +7,23 @@ dozens of fields, so the expressions are assembled as SQL and handed to Spark in
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
-from operator import getitem
+from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StructType, VariantType
+from pyspark.sql.types import DataType, StructType, VariantType
 
-from wattloom.functions.json_text import parse_framed
+from wattloom.functions.json_text import parse_framed_sql
 from wattloom.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, record
 
 _NUMBER = r"r'\A[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z'"
 _INTEGER = r"r'\A-?\d+\z'"
-_ISO_INSTANT = r"r'\A\d\d\d\d-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z'"
+_ISO_INSTANT = r"r'\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z'"
 _WITHOUT_SECONDS = r"r'(T\d\d:\d\d)(?!:)'"
 _YEARS_1_TO_9999_MS = "-62135596800000 AND 253402300799999"
 
-# Each conversion gives null when the text does not fit. The patterns come first because Spark's
-# casts also take text such as "87d", " 87" or "2024".
-_CONVERSIONS = {
-    STRING: "{0}",
-    DOUBLE: f"IF({{0}} RLIKE {_NUMBER} OR {{0}} = 'NaN', try_cast({{0}} AS DOUBLE), NULL)",
-    INT: f"IF({{0}} RLIKE {_NUMBER}, try_cast(try_cast({{0}} AS DOUBLE) AS INT), NULL)",
-    BIGINT: (
-        f"IF({{0}} RLIKE {_NUMBER}, try_cast(try_cast({{0}} AS DECIMAL(38, 18)) AS BIGINT), NULL)"
-    ),
-    TIMESTAMP: f"""timestamp_millis(CASE
-        WHEN {{0}} RLIKE {_INTEGER} AND try_cast({{0}} AS BIGINT) BETWEEN {_YEARS_1_TO_9999_MS}
-        THEN try_cast({{0}} AS BIGINT)
-        WHEN {{0}} RLIKE {_ISO_INSTANT}
-        THEN unix_millis(try_cast(regexp_replace({{0}}, {_WITHOUT_SECONDS}, '$1:00') AS TIMESTAMP))
-    END)""",
-}
+# The type that holds a number's text exactly enough for the cast to its declared type.
+_READ_NUMBERS_AS = {DOUBLE: "DOUBLE", INT: "DOUBLE", BIGINT: "DECIMAL(38, 18)"}
 
 
 def as_texts(schema: StructType) -> StructType:
@@ -48,44 +32,63 @@ def as_texts(schema: StructType) -> StructType:
 
 
 def converted(texts: str, schema: StructType) -> Column:
-    """The struct column `texts` in its declared types, with null for what does not fit."""
-    return F.expr(_rebuild(texts, schema, lambda path, kind: _CONVERSIONS[kind].format(path)))
+    """The struct column `texts` in its declared types, with null for what does not fit.
 
-
-def zero_filled(values: str, schema: StructType) -> Column:
-    """The struct column `values` with 0 for absent numbers. Absent objects stay null."""
-
-    def fill(path: str, kind: DataType) -> str:
-        return f"coalesce({path}, 0)" if isinstance(kind, NumericType) else path
-
-    return F.expr(_rebuild(values, schema, fill))
+    An absent number becomes 0. Absent text, times and objects stay null.
+    """
+    return F.expr(_convert(texts, schema))
 
 
 def any_unconverted(texts: str, values: str, schema: StructType) -> Column:
     """Whether some field was sent but did not survive conversion."""
-    return _any(
-        f"({texts}.{path} IS NOT NULL AND {values}.{path} IS NULL)"
+    lost = [
+        f"({values}.{path} IS NULL AND {texts}.{path} IS NOT NULL)"
         for path, kind in _leaves(schema)
         if kind != STRING
-    )
+    ]
+    return F.expr(" OR ".join(lost) or "false")
 
 
-def any_text_is_nested(texts: str, body: Column, schema: StructType) -> Column:
+def any_text_is_nested(texts: str, body: str, schema: StructType) -> Column:
     """Whether some text field holds an object or an array.
 
-    Read as text, those look like a string that holds JSON. The rare body with a text field that
-    starts with a bracket is therefore parsed once more, as variants, which keep their JSON type.
+    Read as text, those look like a string that holds JSON. The rare body with a bracket in a text
+    field is therefore parsed once more, as variants, which keep their JSON type.
     """
     paths = [path for path, kind in _leaves(schema) if kind == STRING]
-    doubtful = _any(f"left({texts}.{path}, 1) IN ('{{', '[')" for path in paths)
-
-    def holds_nested(variants: Column) -> Column:
-        values = [reduce(getitem, path.replace("`", "").split("."), variants) for path in paths]
-        return F.exists(F.array(*values), lambda v: F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)"))
-
     if not paths:
-        return doubtful
-    return doubtful & F.exists(parse_framed(body, _with_leaves(schema, VariantType()))["items"], holds_nested)
+        return F.lit(False)
+    return F.expr(f"""
+        concat_ws('', {", ".join(f"{texts}.{path}" for path in paths)}) RLIKE r'[\\[{{]'
+        AND exists(
+            {parse_framed_sql(body, _with_leaves(schema, VariantType()))}.items,
+            item -> exists(
+                array({", ".join(f"item.{path}" for path in paths)}),
+                field -> schema_of_variant(field) RLIKE '^(OBJECT|ARRAY)'
+            )
+        )
+    """)
+
+
+def _convert(text: str, kind: DataType) -> str:
+    """Patterns come first, because Spark's casts also take text such as "87d", " 87" or "2024"."""
+    if isinstance(kind, StructType):
+        members = [f"'{f.name}', {_convert(f'{text}.`{f.name}`', f.dataType)}" for f in kind]
+        return f"IF({text} IS NULL, NULL, named_struct({', '.join(members)}))"
+    if kind == STRING:
+        return text
+    if kind == TIMESTAMP:
+        with_seconds = f"regexp_replace({text}, {_WITHOUT_SECONDS}, '$1:00')"
+        return f"""timestamp_millis(CASE
+            WHEN {text} RLIKE {_INTEGER} AND try_cast({text} AS BIGINT) BETWEEN {_YEARS_1_TO_9999_MS}
+            THEN try_cast({text} AS BIGINT)
+            WHEN {text} RLIKE {_ISO_INSTANT} THEN unix_millis(try_cast({with_seconds} AS TIMESTAMP))
+        END)"""
+    return f"""CASE
+        WHEN {text} IS NULL THEN 0
+        WHEN {text} RLIKE {_NUMBER} OR {text} = 'NaN'
+        THEN try_cast(try_cast({text} AS {_READ_NUMBERS_AS[kind]}) AS {kind.simpleString()})
+    END"""
 
 
 def _with_leaves(kind: DataType, leaf: DataType) -> DataType:
@@ -94,10 +97,6 @@ def _with_leaves(kind: DataType, leaf: DataType) -> DataType:
     return record(**{field.name: _with_leaves(field.dataType, leaf) for field in kind})
 
 
-def _any(conditions: Iterator[str]) -> Column:
-    return F.expr(" OR ".join(conditions) or "false")
-
-
 def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
     for field in schema:
         path = f"{prefix}`{field.name}`"
@@ -105,13 +104,3 @@ def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataTyp
             yield from _leaves(field.dataType, f"{path}.")
         else:
             yield path, field.dataType
-
-
-def _rebuild(path: str, kind: DataType, leaf: Callable[[str, DataType], str]) -> str:
-    if not isinstance(kind, StructType):
-        return leaf(path, kind)
-    members = ", ".join(
-        f"'{field.name}', " + _rebuild(f"{path}.`{field.name}`", field.dataType, leaf)
-        for field in kind
-    )
-    return f"IF({path} IS NULL, NULL, named_struct({members}))"

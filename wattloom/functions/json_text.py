@@ -14,11 +14,11 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, VariantType
 
 from wattloom.schemas import STRING, record
 
-_READ_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
+_READ_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unparsed'
+)"""
 WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSxxx",
@@ -27,33 +27,34 @@ WRITE_OPTIONS = {
 _ENVELOPE = record(payload=VariantType())
 
 
-def parse_framed(text: Column | str, shape: DataType) -> Column:
-    """Parse JSON text. Store the result in a column and read it with the functions below."""
-    frame = record(items=ArrayType(shape), complete=BooleanType(), unparsed=STRING)
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    return F.from_json(framed, frame, _READ_OPTIONS)
+def parse_framed_sql(text: str, shape: DataType) -> str:
+    """SQL that parses the JSON text in the SQL expression `text`."""
+    frame = record(items=ArrayType(shape), complete=BooleanType(), unparsed=STRING).simpleString()
+    framed = f"""concat('{{"items":[', {text}, '],"complete":true}}')"""
+    return f"from_json({framed}, '{frame}', {_READ_OPTIONS})"
 
 
-def first_item(parsed: Column) -> Column:
-    """The parsed object, for text that is already known to be well formed."""
-    return F.get(parsed["items"], 0)
+def parse_framed(text: str, shape: DataType) -> Column:
+    """Parse JSON text. Store the result in a column and pass its name to the functions below."""
+    return F.expr(parse_framed_sql(text, shape))
 
 
-def sole_object(parsed: Column) -> Column:
+def sole_object(parsed: str) -> Column:
     """The parsed object, or null unless the text was exactly one JSON object."""
-    return F.when(parsed["complete"] & (F.size(parsed["items"]) == 1), first_item(parsed))
+    items = f"{parsed}.items"
+    return F.expr(f"IF({parsed}.complete AND size({items}) = 1, get({items}, 0), NULL)")
 
 
-def has_misshapen_field(parsed: Column) -> Column:
+def has_misshapen_field(parsed: str) -> Column:
     """Whether a well-formed object held something else where a nested object is declared."""
-    return parsed["unparsed"].isNotNull()
+    return F.expr(f"{parsed}.unparsed IS NOT NULL")
 
 
-def parse_envelope(text: Column | str) -> Column:
+def parse_envelope(text: str) -> Column:
     return parse_framed(text, _ENVELOPE)
 
 
-def envelope_payload(parsed: Column) -> Column:
+def envelope_payload(parsed: str) -> Column:
     """The payload of a parsed envelope, or null unless it is JSON text."""
     payload = sole_object(parsed)["payload"]
     return F.when(F.schema_of_variant(payload) == "STRING", payload.cast("string"))

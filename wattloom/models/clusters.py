@@ -40,15 +40,15 @@ def assign_clusters(shapes: DataFrame, patterns: int = DEFAULT_PATTERNS) -> Data
     shapes = cut_lineage(
         shapes.repartition(partitions, METER, "day").sortWithinPartitions(METER, "day")
     )
-    if shapes.isEmpty():
+    patterns = shapes.select("shape").distinct().limit(patterns).count()
+    if patterns <= 1:
         return shapes.withColumn("cluster", F.lit(0))
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
+    means = KMeans(k=patterns, initSteps=patterns, maxIter=300, tol=1e-5, predictionCol="cluster")
     # A centre can lose all its members on the way; another start then fills every cluster.
     for seed in _SEEDS:
-        model = KMeans(
-            k=patterns, seed=seed, initSteps=patterns, maxIter=300, tol=1e-5, predictionCol="cluster"
-        ).fit(vectors)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+        model = means.setSeed(seed).fit(vectors)
+        if all(model.summary.clusterSizes):
             break
     return model.transform(vectors).drop("features")
 

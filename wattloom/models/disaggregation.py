@@ -4,7 +4,7 @@
 - `appliance_<n>`: sharp rises that a fall of the same size undoes, in sizes that recur. This is
   the edge matching of Hart, "Nonintrusive appliance load monitoring" (1992).
 - `heating`: the part that moves with the rest of the fleet, as only weather makes homes do. It is
-  measured from the mildest hours on record, so heating that never stops counts as always on.
+  measured from the mildest days on record, so heating that never stops counts as always on.
 - `other`: the rest, so that the parts add up to the total.
 """
 
@@ -37,7 +37,6 @@ _SIZE_TOLERANCE = 0.25
 _MAX_RUN_HOURS = 4.0
 _SIZE_CLASS_RATIO = 1.1
 _MIN_ACTIVATIONS = 3
-_MILD_QUANTILE = 0.05
 
 
 def disaggregate(readings: DataFrame) -> DataFrame:
@@ -136,29 +135,25 @@ def _recurring_appliances(activations: DataFrame) -> DataFrame:
 
 
 def _weather_driven_energy(minutes: DataFrame) -> DataFrame:
-    """Regress each home's departures from its daily habit on those of the other homes."""
-    habit = F.avg("va").over(Window.partitionBy(METER, hour_of_day("hour_start")))
+    """Regress each home's departures from its daily habit on those of all other homes together."""
+    same_time = Window.partitionBy(METER, hour_of_day("hour_start"))
     hours = cut_lineage(
         minutes.groupBy(METER, floor_time("minute", HOUR_MS).alias("hour_start"))
         .agg(F.median("va").alias("va"), F.sum("hours").alias("hours"))
-        .repartition(METER)
-        .withColumn("excess", F.col("va") - habit)
-        .withColumn(
-            "relative", or_zero(F.try_divide("excess", F.avg("va").over(Window.partitionBy(METER))))
-        )
+        .withColumn("habit", F.avg("va").over(same_time))
     )
     fleet = hours.groupBy("hour_start").agg(
-        F.sum("relative").alias("fleet_sum"), F.count("*").alias("homes")
+        F.sum("va").alias("fleet_va"), F.sum("habit").alias("fleet_habit")
     )
-    mild = fleet.agg(F.percentile(F.col("fleet_sum") / F.col("homes"), _MILD_QUANTILE)).scalar()
-    others = F.try_divide(F.col("fleet_sum") - F.col("relative"), F.col("homes") - 1)
-    sensitivity = F.greatest(F.regr_slope("excess", "cold"), F.lit(0.0))
-    exposure = F.sum(F.greatest("cold", F.lit(0.0)) * F.col("hours"))
+    va, habit, cold = F.col("va"), F.col("habit"), F.col("cold")
+    others = F.try_divide(F.col("fleet_va") - va, F.col("fleet_habit") - habit)
+    sensitivity = F.greatest(F.regr_slope(va - habit, cold), F.lit(0.0))
     return (
         hours.join(fleet, "hour_start")
-        .withColumn("cold", others - mild)
+        .withColumn("cold", F.round(others, 9))
+        .withColumn("exposure", (cold - F.min(cold).over(same_time)) * F.col("hours"))
         .groupBy(METER)
-        .agg((sensitivity * exposure).alias("weather_vah"))
+        .agg((sensitivity * F.sum("exposure")).alias("weather_vah"))
     )
 
 

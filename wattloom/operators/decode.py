@@ -28,7 +28,7 @@ ROUTE_BODIES = {TEMPERATURE_ROUTE: TEMPERATURE_BODY, METER_ROUTE: METER_BODY}
 def with_topic(messages: DataFrame) -> DataFrame:
     """Add `topic`, the payload of the key envelope. The value is not read."""
     parsed = messages.withColumn("_key", json_text.parse_envelope("msg_key"))
-    topic = json_text.envelope_payload(F.col("_key")).alias("topic")
+    topic = json_text.envelope_payload("_key").alias("topic")
     return parsed.select(*messages.columns, _computed_once(topic))
 
 
@@ -41,9 +41,9 @@ def unwrap(telemetry: DataFrame, routing: Routing = DEFAULT_ROUTING) -> DataFram
         }
     )
     opened = _computed_once(
-        json_text.envelope_payload(F.col("_key")).alias("topic"),
-        json_text.envelope_payload(F.col("_value")).alias("body"),
-        json_text.sole_object(F.col("_value")).isNull().alias("_no_envelope"),
+        json_text.envelope_payload("_key").alias("topic"),
+        json_text.envelope_payload("_value").alias("body"),
+        json_text.sole_object("_value").isNull().alias("_no_envelope"),
     )
     topic = F.col("topic")
     reason = (
@@ -60,8 +60,8 @@ def unwrap(telemetry: DataFrame, routing: Routing = DEFAULT_ROUTING) -> DataFram
 
 def decode_telemetry(telemetry: DataFrame, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
     """Add `topic`, `route`, `feed_key`, `reason` and the typed body of each route."""
-    bodies = [(body, F.col("route") == route) for route, body in ROUTE_BODIES.items()]
-    return _decode_bodies(unwrap(telemetry, routing), F.col("body"), bodies).drop("body")
+    bodies = [(body, f"route = '{route}'") for route, body in ROUTE_BODIES.items()]
+    return _decode_bodies(unwrap(telemetry, routing), "body", bodies).drop("body")
 
 
 def decode_route(telemetry: DataFrame, route: str, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
@@ -80,7 +80,7 @@ def decode_feed(feed: DataFrame, body: Body, needs_key: bool = True) -> DataFram
             "reason": F.lit(None).cast(STRING),
         }
     )
-    decoded = _decode_bodies(messages, F.col("msg_value"), [(body, F.lit(True))])
+    decoded = _decode_bodies(messages, "msg_value", [(body, "true")])
     if not needs_key:
         return decoded
     keyless = F.when(F.col("msg_key").isNull(), "no_key")
@@ -112,31 +112,27 @@ def find_stop(decoded: DataFrame) -> Stop:
     return Stop(*found.select("messages", "stop.*").first())
 
 
-def _decode_bodies(
-    messages: DataFrame, text: Column, bodies: Sequence[tuple[Body, Column]]
-) -> DataFrame:
-    """Add each typed body where its condition holds, and extend `reason`."""
-    parse, pick, convert, fill = {}, {}, {}, {}
+def _decode_bodies(messages: DataFrame, text: str, bodies: Sequence[tuple[Body, str]]) -> DataFrame:
+    """Type the column `text` as each body where its SQL condition holds, and extend `reason`."""
+    parse, pick, convert = {}, {}, {}
     reason = F.when(F.col("reason").isNotNull(), F.col("reason"))
     for body, applies in bodies:
-        schema = body.fields
-        parsed, texts, values = (f"_{body.column}_{step}" for step in ("parsed", "texts", "values"))
-        parse[parsed] = json_text.parse_framed(F.when(applies, text), fields.as_texts(schema))
-        pick[texts] = json_text.sole_object(F.col(parsed))
-        convert[values] = fields.converted(texts, schema)
-        fill[body.column] = fields.zero_filled(values, schema)
+        schema, parsed, texts = body.fields, f"_{body.column}_parsed", f"_{body.column}_texts"
+        chosen = f"IF({applies}, {text}, NULL)"
+        parse[parsed] = json_text.parse_framed(chosen, fields.as_texts(schema))
+        pick[texts] = json_text.sole_object(parsed)
+        convert[body.column] = fields.converted(texts, schema)
         misfit = (
-            json_text.has_misshapen_field(F.col(parsed))
-            | fields.any_unconverted(texts, values, schema)
+            json_text.has_misshapen_field(parsed)
+            | fields.any_unconverted(texts, body.column, schema)
             | fields.any_text_is_nested(texts, text, schema)
         )
         fault = F.when(F.col(texts).isNull(), "bad_body").when(misfit, "bad_field")
-        reason = reason.when(applies, fault)
+        reason = reason.when(F.expr(applies), fault)
 
-    results = {"reason": reason, **fill}
-    staged = messages.withColumns(parse).withColumns(pick).withColumns(convert).withColumns(results)
-    unchanged = [name for name in messages.columns if name not in results]
-    return staged.select(*unchanged, _computed_once(*results))
+    typed = messages.withColumns(parse).withColumns(pick).withColumns(convert)
+    unchanged = [name for name in messages.columns if name != "reason"]
+    return typed.withColumn("reason", reason).select(*unchanged, _computed_once("reason", *convert))
 
 
 def _computed_once(*columns: Column | str) -> Column:

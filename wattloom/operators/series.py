@@ -134,8 +134,8 @@ class Series:
         if cuts is None:
             return cls(rows.withColumn("_slice", F.lit(0)), tuple(keys), tuple(order), None)
         is_split = F.expr(f"xxhash64({_quoted(keys)}) IN ({', '.join(map(str, cuts.series))})")
-        number = F.when(is_split, cuts.count_up_to(_place(keys, order))).otherwise(0)
-        return cls(rows.withColumn("_slice", number), tuple(keys), tuple(order), is_split)
+        slices = cuts.number_slices(rows, F.when(is_split, _place(keys, order)))
+        return cls(slices, tuple(keys), tuple(order), is_split)
 
     @property
     def rows(self) -> DataFrame:
@@ -183,7 +183,7 @@ class Series:
     def _across_slices(self, folds: dict[str, Fold]) -> DataFrame:
         """One row per slice of a split key, with each fold's result over the key's slices."""
         position = F.struct(*self.order)
-        summaries = self.split_slices.groupBy(*self.keys, "_slice").agg(
+        summaries = self.split_slices.groupBy("_slice", *self.keys).agg(
             *[fold.summarise(_column(fold.value), position).alias(n) for n, fold in folds.items()]
         )
         window = Window.partitionBy(*self.keys).orderBy("_slice")
@@ -201,15 +201,18 @@ class _Cuts:
     places: Column
     size: int
 
-    def count_up_to(self, place: Column) -> Column:
-        """How many cuts lie at or before a place, by binary search."""
-        strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(self.size.bit_length()))])
+    def number_slices(self, rows: DataFrame, place: Column) -> DataFrame:
+        """Add `_slice`: how many cuts lie at or before a row's place, or 0 if it has none.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.places, passed + stride - 1) <= place
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
+        This is a binary search, with one projection per step so that Spark compiles it.
+        """
+        passed = F.col("_slice")
+        rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
+        for bit in reversed(range(self.size.bit_length())):
+            further = passed + (1 << bit)
+            reached = F.col("_place") >= F.get(self.places, further - 1)
+            rows = rows.withColumn("_slice", F.when(reached, further).otherwise(passed))
+        return rows.drop("_place")
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:

@@ -56,7 +56,7 @@ def payload_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _tally_types(telemetry: DataFrame) -> DataFrame:
     """Counts per route, field and type. The one row per route without a field counts bodies."""
     parsed = json_text.parse_framed("body", MapType(STRING, VariantType()))
-    members = F.map_entries(json_text.sole_object(F.col("parsed")))
+    members = F.map_entries(json_text.sole_object("parsed"))
     member = F.col("member")
     return (
         valid(unwrap(telemetry))

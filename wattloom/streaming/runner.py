@@ -33,10 +33,13 @@ class CarriedState:
         folder = self._snapshots.load_folder(like.sparkSession, str(batch - 1))
         return like.sparkSession.read.schema(like.schema).parquet(str(folder))
 
+    def has(self, spark: SparkSession, batch: int) -> bool:
+        return self._snapshots.load_folder(spark, str(batch)).exists()
+
     def save(self, batch: int, rows: DataFrame) -> None:
         """Store a snapshot, and remove one that this run wrote and no restart can need again."""
         spark = rows.sparkSession
-        if not self._snapshots.load_folder(spark, str(batch)).exists():
+        if not self.has(spark, batch):
             self._snapshots.append(rows, str(batch))
             self._written_here.add(batch)
         if batch - 2 in self._written_here:

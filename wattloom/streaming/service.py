@@ -63,26 +63,35 @@ class Service:
     def _route(self) -> StreamingQuery:
         settings = self._settings
         decoded = decode_telemetry(settings.source.stream(self._spark, TELEMETRY), settings.routing)
+        columns = ["seq", "ts", "route", "feed_key", TEMPERATURE_BODY.column, METER_BODY.column]
+        marked = mark_rejected(steps.observed(decoded), columns)
+        return self._runner("route").start(marked, self._route_batch)
+
+    def _route_batch(self, batch: MicroBatch) -> None:
+        """A batch that stops is published in two loads, so the rest can follow on a later start."""
+        is_strict, stops = self._settings.stop_on_invalid, batch.state("stops")
+        marked = batch.cache(batch.rows)
+        messages = set_aside(marked, self._settings.quarantine, batch.load)
+        if is_strict or stops.has(self._spark, batch.number):
+            stop = find_stop(rejected(marked))
+            if stop.reason:
+                stops.save(batch.number, rejected(marked).where(F.col("seq") == stop.seq))
+                self._publish(stop.before(messages), f"{batch.load}-before-stop")
+                if is_strict:
+                    raise InvalidMessageError(f"Message {stop.seq} is invalid: {stop.reason}")
+                messages = messages.where(F.col("seq") > stop.seq)
+        self._publish(messages, batch.load)
+
+    def _publish(self, messages: DataFrame, load: str) -> None:
+        settings = self._settings
         meter_key = f"{METER_BODY.column}.{METER}" if settings.series_per_meter else "feed_key"
         branches = [
             (TEMPERATURE_ROUTE, settings.temperature_feed, TEMPERATURE_BODY.column, "feed_key"),
             (METER_ROUTE, settings.meter_feed, METER_BODY.column, meter_key),
         ]
-
-        def publish(batch: MicroBatch) -> None:
-            marked = batch.cache(batch.rows)
-            messages = set_aside(marked, settings.quarantine, batch.load)
-            stop = find_stop(rejected(marked)) if settings.stop_on_invalid else None
-            if stop:
-                messages = stop.before(messages)
-            for route, feed, body, key in branches:
-                branch = messages.where(F.col("route") == route)
-                feed.sink.append(branch.select(shapes.feed_message(body, key)), batch.load)
-            if stop and stop.reason:
-                raise InvalidMessageError(f"Message {stop.seq} is invalid: {stop.reason}")
-
-        columns = ["seq", "ts", "route", "feed_key", TEMPERATURE_BODY.column, METER_BODY.column]
-        return self._runner("route").start(mark_rejected(steps.observed(decoded), columns), publish)
+        for route, feed, body, key in branches:
+            branch = messages.where(F.col("route") == route)
+            feed.sink.append(branch.select(shapes.feed_message(body, key)), load)
 
     def _load_temperatures(self) -> StreamingQuery:
         settings = self._settings

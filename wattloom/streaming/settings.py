@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -55,7 +56,7 @@ class ServiceSettings:
     drop_unchanged: bool = False
     """Ignore readings whose counter has not moved."""
     stop_on_invalid: bool = False
-    """Deliver what precedes the first invalid raw message and then fail, instead of going on."""
+    """Deliver what precedes an invalid raw message and fail; turn it off again to move past."""
 
     @classmethod
     def in_folder(cls, source: Source, folder: str, **changes: Any) -> ServiceSettings:
@@ -93,4 +94,6 @@ def _table(**entry: Any) -> Sink:
 def _expand(value: Any) -> Any:
     if isinstance(value, dict):
         return {name: _expand(inner) for name, inner in value.items()}
-    return os.path.expandvars(value) if isinstance(value, str) else value
+    if isinstance(value, str):
+        return re.sub(r"\$\{(\w+)\}", lambda variable: os.environ[variable[1]], value)
+    return value
