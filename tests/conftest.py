@@ -8,8 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.builders import write_tables
-from wattloom.operators.series import MIN_SLICE_ROWS_SETTING
+from tests.builders import slicing_session, write_tables
 from wattloom.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -35,11 +34,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def slicing(spark: SparkSession) -> SparkSession:
-    """A session that cuts even small keys into slices, in a time zone with an awkward offset."""
-    session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS_SETTING, "2")
-    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    return session
+    return slicing_session(spark)
 
 
 @pytest.fixture(scope="session")

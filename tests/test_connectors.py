@@ -86,7 +86,7 @@ def test_a_load_that_the_database_refuses_can_be_sent_again(spark, database):
     table.append(spark.range(2, 4), "second")
     assert rows_of(table.read(spark)) == [(0,), (1,), (2,), (3,)]
     catalogue = spark.read.jdbc(database, "sys.systables").where("tabletype = 'T'")
-    assert rows_of(catalogue, "tablename") == [("READINGS",), ("WATTLOOM_LOADS",)]
+    assert rows_of(catalogue, "tablename") == [("READINGS",), ("READINGS_LOADS",)]
 
 
 @pytest.mark.parametrize(

@@ -1,42 +1,54 @@
-"""Every job against its SQL definition: on realistic tables, on awkward ones and on empty ones."""
+"""Every job against its SQL definition: on realistic tables, on awkward ones and on empty ones.
+
+The awkward tables are processed with every key cut into slices, with an extra restart for the
+streams, and in a time zone that is not a whole number of hours from UTC.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward_fleet import awkward_fleet
-from tests.builders import write_tables
+from tests.builders import slicing_session, write_tables
 from tests.comparison import assert_matches_definition
 from wattloom import jobs
 from wattloom.definitions import has_definition
 from wattloom.streaming.replay import SEGMENTS_SETTING
 
-DEFINED = [name for name in jobs.__all__ if has_definition(name)]
+CASES = [
+    (job, tables)
+    for job in jobs.__all__
+    for tables in ("realistic", "awkward", "empty")
+    if has_definition(job) or tables == "empty"
+]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_fleet(seed=1))
+def check(job, session, folder, may_be_empty):
+    result = getattr(jobs, job)(session, folder)
+    if has_definition(job):
+        assert_matches_definition(result, job, folder, may_be_empty)
+    else:
+        assert result.collect() == []
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("job", DEFINED)
-def test_realistic_tables(spark, data_dir, job):
-    assert_matches_definition(getattr(jobs, job)(spark, data_dir), job, data_dir)
-
-
-@pytest.mark.parametrize("job", DEFINED)
-def test_awkward_rows_with_sliced_keys_and_more_restarts(slicing, awkward_dir, job):
+def outcomes(request, spark, data_dir, tmp_path_factory):
+    """Runs the selected cases side by side, because one small job leaves most cores idle."""
+    slicing = slicing_session(spark)
     slicing.conf.set(SEGMENTS_SETTING, "3")
-    assert_matches_definition(getattr(jobs, job)(slicing, awkward_dir), job, awkward_dir)
-
-
-@pytest.mark.parametrize("job", jobs.__all__)
-def test_empty_tables(spark, empty_dir, job):
-    result = getattr(jobs, job)(spark, empty_dir)
-    if job in DEFINED:
-        assert_matches_definition(result, job, empty_dir, may_be_empty=True)
-    else:
-        assert result.collect() == []
+    awkward_dir = write_tables(tmp_path_factory.mktemp("awkward"), **awkward_fleet(seed=1))
+    inputs = {
+        "realistic": (spark, data_dir, False),
+        "awkward": (slicing, awkward_dir, False),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty")), True),
+    }
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {(job, tables): pool.submit(check, job, *inputs[tables]) for job, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_gives_its_defined_result(outcomes, case):
+    outcomes[case].result()

@@ -3,6 +3,7 @@
 import random
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
@@ -31,9 +32,9 @@ KEYED_VALUES = st.lists(
 
 
 def series_of(spark, pairs):
-    rows = [(key, seq, value) for seq, (key, value) in enumerate(pairs)]
+    rows = [{"key": key, "seq": seq, "value": value} for seq, (key, value) in enumerate(pairs)]
     random.Random(0).shuffle(rows)
-    table = spark.createDataFrame(rows, "key STRING, seq BIGINT, value BIGINT")
+    table = spark.createDataFrame(pa.Table.from_pylist(rows), "key STRING, seq LONG, value LONG")
     return Series.of(table, ["key"], ["seq"])
 
 

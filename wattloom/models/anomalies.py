@@ -14,6 +14,7 @@ from wattloom.functions.units import degrees_of_cold, or_zero
 from wattloom.operators.readings import hourly_loads, hourly_outdoor_temperatures
 from wattloom.schemas import METER
 from wattloom.sources.tables import read_table
+from wattloom.workspace import broadcast_if_small, cut_lineage
 
 _MIN_DAYS_PER_HOUR = 3
 _MAD_TO_SIGMA = 1.4826
@@ -83,9 +84,10 @@ def consumption_anomalies(spark: SparkSession, data_dir: str, min_score: float =
 
 def _with_weather(hours: DataFrame, outdoors: DataFrame) -> DataFrame:
     """A home without an outdoor reading of its own gets the fleet's mean for that hour."""
+    outdoors = cut_lineage(outdoors)
     fleet = outdoors.groupBy("hour_start").agg(F.avg("outdoor_temperature").alias("fleet_mean"))
     return (
         hours.join(outdoors, [METER, "hour_start"], "left")
-        .join(fleet, "hour_start", "left")
+        .join(broadcast_if_small(fleet), "hour_start", "left")
         .withColumn("outdoor_temperature", F.coalesce("outdoor_temperature", "fleet_mean"))
     )

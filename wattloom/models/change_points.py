@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.aggregates import array_sum
 from wattloom.operators.readings import hourly_loads
 from wattloom.schemas import METER
 from wattloom.sources.tables import read_table
@@ -33,12 +34,11 @@ def level_segments(readings: DataFrame, min_hours: int = DEFAULT_MIN_HOURS) -> D
     def describe(start: Column, index: Column) -> Column:
         length = F.col("bounds")[index + 1] - start
         hours = F.slice("series", start + 1, length)
-        total = F.aggregate(hours["mean_va"], F.lit(0.0), lambda a, b: a + b)
         return F.struct(
             F.array_min(hours["hour_start"]).alias("first_hour"),
             F.array_max(hours["hour_start"]).alias("last_hour"),
             length.cast("long").alias("hours"),
-            (total / length).alias("mean_va"),
+            (array_sum(hours["mean_va"]) / length).alias("mean_va"),
         )
 
     return (

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.aggregates import array_sum
 from wattloom.functions.clock import utc_day
 from wattloom.operators.readings import hourly_loads
 from wattloom.schemas import METER
@@ -29,7 +30,7 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
         .groupBy(METER, utc_day("hour_start").alias("day"))
         .agg(hours.alias("hours"))
         .where(F.size("hours") == _HOURS)
-        .withColumn("total", F.aggregate("hours.mean_va", F.lit(0.0), lambda a, b: a + b))
+        .withColumn("total", array_sum("hours.mean_va"))
         .select(METER, "day", shape.alias("shape"))
     )
 
@@ -40,7 +41,7 @@ def assign_clusters(shapes: DataFrame, patterns: int = DEFAULT_PATTERNS) -> Data
     shapes = cut_lineage(
         shapes.repartition(partitions, METER, "day").sortWithinPartitions(METER, "day")
     )
-    patterns = shapes.select("shape").distinct().limit(patterns).count()
+    patterns = min(patterns, shapes.select(F.xxhash64("shape")).distinct().count())
     if patterns <= 1:
         return shapes.withColumn("cluster", F.lit(0))
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
@@ -69,7 +70,6 @@ def load_profile_clusters(
     load = load_name()
     table.append(cluster_centres(assigned), load)
     squares = F.zip_with("shape", "centre", lambda share, mean: (share - mean) ** 2)
-    distance = F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)
     return assigned.join(F.broadcast(table.read_load(spark, load)), "cluster").select(
-        METER, "day", "cluster", distance.alias("distance")
+        METER, "day", "cluster", array_sum(squares).alias("distance")
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.aggregates import array_sum
 from wattloom.functions.clock import (
     HOUR_MS,
     MINUTE_MS,
@@ -26,7 +27,7 @@ from wattloom.functions.units import or_zero
 from wattloom.operators.readings import loads
 from wattloom.schemas import METER
 from wattloom.sources.tables import read_table
-from wattloom.workspace import cut_lineage
+from wattloom.workspace import broadcast_if_small, cut_lineage
 
 _MAX_HOLD_HOURS = 0.5
 _FLOOR_QUANTILE = 0.02
@@ -149,7 +150,7 @@ def _weather_driven_energy(minutes: DataFrame) -> DataFrame:
     others = F.try_divide(F.col("fleet_va") - va, F.col("fleet_habit") - habit)
     sensitivity = F.greatest(F.regr_slope(va - habit, cold), F.lit(0.0))
     return (
-        hours.join(fleet, "hour_start")
+        hours.join(broadcast_if_small(fleet), "hour_start")
         .withColumn("cold", F.round(others, 9))
         .withColumn("exposure", (cold - F.min(cold).over(same_time)) * F.col("hours"))
         .groupBy(METER)
@@ -161,7 +162,7 @@ def _apportion(homes: DataFrame) -> DataFrame:
     """Hand out the total in order of certainty, so that no part is negative or counted twice."""
     total, hours, none = F.col("total_vah"), F.col("hours"), F.lit(None).cast("long")
     always_on = F.least(F.col("floor_va") * hours, total)
-    found = or_zero(F.aggregate("appliances.vah", F.lit(0.0), lambda a, b: a + b))
+    found = or_zero(array_sum("appliances.vah"))
     granted = F.least(found, total - always_on)
     heating = F.least(or_zero("weather_vah"), total - always_on - granted)
     other = total - always_on - granted - heating

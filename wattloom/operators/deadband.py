@@ -7,15 +7,18 @@ which no window function can express. A large series is still processed in paral
    from its first sample acts like no anchor at all, which leaves fewer than two bands of cases.
    Each slice works out the anchor it would hand on in each case.
 2. Following these small tables from slice to slice gives the anchor each really inherits.
-3. All slices are filtered at once, streaming through their rows with constant memory.
+3. All slices are filtered at once.
+
+Both passes stream through sorted rows with constant memory.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import chain
+from functools import partial, reduce
+from itertools import chain, groupby
+from operator import iadd
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -29,93 +32,103 @@ from wattloom.operators.series import Series
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NO_ANCHOR = -(1 << 52)
-_HANDOVER = "_slice INT, inherited BIGINT, level BIGINT, at BIGINT"
-_INHERITANCE = "_slice INT, _anchor_level BIGINT, _anchor_at BIGINT"
 
 
 def with_anchors(samples: Series, band: int) -> DataFrame:
     """Add `anchor`: the `at` of the kept sample that stands for each row, its own if it is kept.
 
-    Rows need two whole-number columns: `level`, and `at`, which rises along the series.
+    Rows need two whole-number columns: `level`, and `at`, which rises along the series and takes
+    the place of its order columns in the result.
     """
-    keys = list(samples.keys)
+    place = [*samples.keys, "_slice"]
     rows = samples.slices.withColumn("_is_first", F.row_number().over(samples.slice_window) == 1)
     if samples.split_slices is None:
         rows = rows.withColumns({"_anchor_level": F.lit(_NO_ANCHOR), "_anchor_at": F.lit(0)})
     else:
-        inherited = _inherited_anchors(samples.split_slices, keys, band).select(
-            F.struct(*keys, "_slice").alias("_of"), "_anchor_level", "_anchor_at"
+        inherited = _inherited_anchors(samples.split_slices, place, band).select(
+            F.struct(*place).alias("_of"), "_anchor_level", "_anchor_at"
         )
-        rows = rows.join(F.broadcast(inherited), F.struct(*keys, "_slice") == F.col("_of"), "left")
+        rows = rows.join(F.broadcast(inherited), F.struct(*place) == F.col("_of"), "left")
         rows = rows.drop("_of").fillna(_NO_ANCHOR, ["_anchor_level", "_anchor_at"])
 
     passed_on = [field for field in samples.rows.schema if field.name not in samples.order]
     schema = StructType([*passed_on, StructField("anchor", LongType())])
     return (
-        rows.sortWithinPartitions(*keys, "_slice", *samples.order)
+        rows.sortWithinPartitions(*place, *samples.order)
         .drop("_slice", *samples.order)
         .mapInPandas(partial(_follow_anchors, band=band, columns=schema.fieldNames()), schema)
     )
 
 
-def _inherited_anchors(split_slices: DataFrame, keys: list[str], band: int) -> DataFrame:
+def _inherited_anchors(split_slices: DataFrame, place: list[str], band: int) -> DataFrame:
     """One row per slice of a split series, with the anchor that the slices before it leave."""
-    key_types = split_slices.select(*keys).schema.toDDL()
+    place_types = split_slices.select(place).schema.toDDL()
 
-    def tabulate(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("at")
-        cases = _handovers(zip(rows["level"].tolist(), rows["at"].tolist(), strict=True), band)
-        return pd.DataFrame([(*key, *case) for case in cases])
+    def tabulate(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(_tuples(batch, *batch.columns) for batch in batches)
+        for where, members in groupby(rows, key=lambda row: row[:-2]):
+            cases = _handovers((row[-2:] for row in members), band)
+            table = [(*where, *case) for case in cases]
+            yield pd.DataFrame(table, columns=[*place, "inherited", "level", "at"])
 
     def hand_on(key: tuple, cases: pd.DataFrame) -> pd.DataFrame:
         anchor, found = (_NO_ANCHOR, 0), []
         for number, table in cases.groupby("_slice", sort=True):
             found.append((*key, number, *anchor))
-            outcomes = {case.inherited: (case.level, case.at) for case in table.itertuples()}
+            outcomes = {row[0]: row[1:] for row in _tuples(table, "inherited", "level", "at")}
             outcome = outcomes.get(anchor[0], outcomes[_NO_ANCHOR])
             anchor = anchor if outcome[0] == _NO_ANCHOR else outcome
         return pd.DataFrame(found)
 
     return (
-        split_slices.select(*keys, "_slice", "level", "at")
-        .groupBy(*keys, "_slice")
-        .applyInPandas(tabulate, f"{key_types}, {_HANDOVER}")
-        .groupBy(*keys)
-        .applyInPandas(hand_on, f"{key_types}, {_INHERITANCE}")
+        split_slices.select(*place, "level", "at")
+        .repartition(*place)
+        .sortWithinPartitions(*place, "at")
+        .mapInPandas(tabulate, f"{place_types}, inherited BIGINT, level BIGINT, at BIGINT")
+        .groupBy(place[:-1])
+        .applyInPandas(hand_on, f"{place_types}, _anchor_level BIGINT, _anchor_at BIGINT")
     )
 
 
 def _handovers(samples: Iterator[tuple[int, int]], band: int) -> list[tuple[int, int, int]]:
     """(inherited level, level, at) of the slice's last kept sample, for each case.
 
-    All cases advance together. Those that keep the same sample act alike from then on and are
-    merged. A case that keeps nothing gets `_NO_ANCHOR` as its level.
+    All cases advance together, filed under their current anchor. Those that keep the same sample
+    act alike from then on. A case that keeps nothing gets `_NO_ANCHOR` as its level.
     """
     first = next(samples)
     inherited = [_NO_ANCHOR, *range(first[0] - band + 1, first[0] + band)]
-    tracks = [(level, (_NO_ANCHOR, 0), [level]) for level in inherited]
+    cases_by_anchor = {(level, None): [level] for level in inherited}
     lowest, highest = inherited[0], inherited[-1]
     for level, at in chain([first], samples):
         if level - lowest < band and highest - level < band:
             continue
-        moved = [case for anchor, _, cases in tracks if abs(level - anchor) >= band for case in cases]
-        tracks = [track for track in tracks if abs(level - track[0]) < band]
-        tracks.append((level, (level, at), moved))
-        lowest, highest = min(tracks)[0], max(tracks)[0]
-    return [(case, *kept) for _, kept, cases in tracks for case in cases]
+        left_behind = [anchor for anchor in cases_by_anchor if abs(level - anchor[0]) >= band]
+        cases_by_anchor[level, at] = reduce(iadd, map(cases_by_anchor.pop, left_behind))
+        levels = [anchor[0] for anchor in cases_by_anchor]
+        lowest, highest = min(levels), max(levels)
+    return [
+        (case, _NO_ANCHOR, 0) if at is None else (case, level, at)
+        for (level, at), cases in cases_by_anchor.items()
+        for case in cases
+    ]
 
 
 def _follow_anchors(
     batches: Iterable[pd.DataFrame], band: int, columns: list[str]
 ) -> Iterator[pd.DataFrame]:
     anchor_level, anchor_at = _NO_ANCHOR, 0
-    inputs = ("_is_first", "_anchor_level", "_anchor_at", "level", "at")
     for batch in batches:
         anchors = []
-        for is_first, *inherited, level, at in zip(*[batch[c].tolist() for c in inputs], strict=True):
+        rows = _tuples(batch, "_is_first", "_anchor_level", "_anchor_at", "level", "at")
+        for is_first, inherited_level, inherited_at, level, at in rows:
             if is_first:
-                anchor_level, anchor_at = inherited
+                anchor_level, anchor_at = inherited_level, inherited_at
             if abs(level - anchor_level) >= band:
                 anchor_level, anchor_at = level, at
             anchors.append(anchor_at)
         yield batch.assign(anchor=anchors)[columns]
+
+
+def _tuples(batch: pd.DataFrame, *columns: str) -> Iterator[tuple]:
+    return zip(*[batch[name].tolist() for name in columns], strict=True)

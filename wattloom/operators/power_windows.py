@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.aggregates import merged_columns
 from wattloom.functions.clock import MINUTE_MS, floor_time
 from wattloom.functions.units import or_zero, watt_hours
 from wattloom.operators.series import Series, highest, highest_before
@@ -61,9 +62,7 @@ def combine(
     summaries: DataFrame, *groups: Column | str, **more: Callable[[str], Column]
 ) -> DataFrame:
     """Merge summaries into one per group. `more` names further columns and their aggregates."""
-    return summaries.groupBy(*groups).agg(
-        *[merge(name).alias(name) for name, merge in (SUMMARY | more).items()]
-    )
+    return summaries.groupBy(*groups).agg(*merged_columns(SUMMARY | more))
 
 
 def measures() -> list[Column]:

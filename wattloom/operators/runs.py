@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattloom.functions.units import or_zero
-from wattloom.operators.series import Series, previous, total_before
+from wattloom.operators.series import Fold, Series, previous, total_before
 
 
 def drop_unchanged(series: Series, counter: str = "current_summ_delivered") -> Series:
@@ -25,16 +25,17 @@ def number_runs(
     series: Series,
     *columns: str,
     continues: Callable[[Column, Column], Column] = lambda before, row: before == row,
+    **folds: Fold,
 ) -> Series:
     """Add `run`, which counts from 1 in each series and rises whenever a run breaks.
 
     `continues` gets the `columns` of two neighbouring rows as structs. By default a run lasts
-    while they are equal, with null equal to null.
+    while they are equal, with null equal to null. Further `folds` share the first of two scans.
     """
     row = F.struct(*columns)
     starts = F.when(continues(F.col("_before"), row), 0).otherwise(1)
     return (
-        series.scan(_before=previous(row))
+        series.scan(_before=previous(row), **folds)
         .with_columns(_starts=starts)
         .scan(run=total_before("_starts"))
         .with_columns(run=F.col("run") + F.col("_starts"))

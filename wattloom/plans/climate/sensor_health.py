@@ -22,9 +22,9 @@ def frozen_runs(log: DataFrame, min_samples: int = 5, min_hours: int = 6) -> Dat
     """Long runs of exactly equal temperature and humidity, whatever the gaps inside them."""
     samples = room_samples(
         log.where(is_plausible_climate()), F.max(F.struct("temperature", "humidity")).alias("value")
-    ).scan(last_heard=highest("observed_at"))
+    )
     return (
-        number_runs(samples, "value")
+        number_runs(samples, "value", last_heard=highest("observed_at"))
         .rows.groupBy("room", "run")
         .agg(
             F.min("observed_at").alias("started_at"),

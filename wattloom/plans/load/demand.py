@@ -13,7 +13,7 @@ from wattloom.operators.readings import loads
 from wattloom.operators.series import Series, following
 from wattloom.schemas import METER
 from wattloom.sources.tables import read_table
-from wattloom.workspace import cut_lineage
+from wattloom.workspace import broadcast_if_small, cut_lineage
 
 _QUANTILES = {"p50_va": 0.5, "p90_va": 0.9, "p99_va": 0.99}
 
@@ -93,7 +93,8 @@ def daily_standby(readings: DataFrame, min_samples: int = 10) -> DataFrame:
     standings = ranked_values(days, ["day"], "standby_va").rows.select(
         "day", "standby_va", (F.col("below") / F.col("group_size")).alias("fleet_share_below")
     )
-    return days.join(standings, ["day", "standby_va"]).select(*days.columns, "fleet_share_below")
+    compared = days.join(broadcast_if_small(standings), ["day", "standby_va"])
+    return compared.select(*days.columns, "fleet_share_below")
 
 
 def daily_quantiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:

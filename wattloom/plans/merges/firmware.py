@@ -61,30 +61,11 @@ class FirmwareHistory:
             .join(rewinds, METER)
             .where(F.col("ts") >= since)
         )
-        periods = stored.join(rewinds, METER, "left")
-        is_rewound = F.coalesce(F.col("valid_from") >= since, F.lit(False))
-
-        # Replayed sightings that no rewound period accounts for leave the last period kept.
-        merged_before = periods.groupBy(METER).agg(
-            F.max("last_seq").alias("merged_seq"),
-            F.sum(F.when(is_rewound, F.col("readings")).otherwise(0)).alias("rewound"),
-        )
-        leaving = (
-            replayed.join(merged_before, METER)
-            .where(F.col("seq") <= F.col("merged_seq"))
-            .groupBy(METER)
-            .agg((F.count("*") - F.max("rewound")).alias("leaving"))
-        )
-        is_last_kept = F.col("valid_to").isNull() | (F.col("valid_to") >= since)
-        remaining = F.col("readings") - or_zero(F.when(is_last_kept, F.col("leaving")))
-        kept = (
-            periods.where(~is_rewound)
-            .join(leaving, METER, "left")
-            .withColumns({"ts": F.col("valid_from"), "seq": F.col("period_no"), "readings": remaining})
-        )
+        kept = _rewind(stored.join(rewinds, METER, "left"), replayed)
         singles = replayed.withColumns({"readings": F.lit(1), "last_seq": F.col("seq")})
+        wholes = kept.withColumnsRenamed({"valid_from": "ts", "period_no": "seq"})
         columns = [METER, "ts", "seq", *_FIRMWARE, "readings", "last_seq"]
-        return _as_periods(cut_lineage(kept.select(columns).union(singles.select(columns))))
+        return _as_periods(cut_lineage(wholes.select(columns).union(singles.select(columns))))
 
 
 def firmware_history_merge(
@@ -98,12 +79,34 @@ def firmware_history_merge(
     return history.read()
 
 
+def _rewind(periods: DataFrame, replayed: DataFrame) -> DataFrame:
+    """The periods as they stood before their meter's `since`; all of them where that is null.
+
+    Periods that begin later are dropped. The replayed sightings that had been merged but belong
+    to none of those are taken out of the last period that stays.
+    """
+    is_dropped = F.coalesce(F.col("valid_from") >= F.col("since"), F.lit(False))
+    meters = periods.groupBy(METER).agg(
+        F.max("last_seq").alias("merged_seq"),
+        F.sum(F.when(is_dropped, F.col("readings")).otherwise(0)).alias("dropped"),
+    )
+    leaving = (
+        replayed.join(meters, METER)
+        .where(F.col("seq") <= F.col("merged_seq"))
+        .groupBy(METER)
+        .agg((F.count("*") - F.max("dropped")).alias("leaving"))
+    )
+    is_last = F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("since"))
+    remaining = F.col("readings") - or_zero(F.when(is_last, F.col("leaving")))
+    return periods.where(~is_dropped).join(leaving, METER, "left").withColumn("readings", remaining)
+
+
 def _as_periods(stretches: DataFrame) -> DataFrame:
     """Join neighbouring stretches of equal firmware. A stretch is a sighting or a kept period."""
-    series = Series.of(stretches, [METER], ["ts", "seq"]).scan(next_ts=following("ts"))
+    series = Series.of(stretches, [METER], ["ts", "seq"])
     has_ended = F.count("next_ts") == F.count("*")
     return (
-        number_runs(series, *_FIRMWARE)
+        number_runs(series, *_FIRMWARE, next_ts=following("ts"))
         .rows.groupBy(METER, F.col("run").alias("period_no"), *_FIRMWARE)
         .agg(
             F.min("ts").alias("valid_from"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.aggregates import merged_columns
 from wattloom.functions.clock import HOUR_MS, day_start, floor_time, utc_day
 from wattloom.functions.topics import DEFAULT_ROUTING
 from wattloom.functions.units import or_zero
@@ -31,7 +32,7 @@ def route_census(telemetry: DataFrame) -> DataFrame:
     return (
         _with_known_topic(by_key)
         .groupBy("topic")
-        .agg(*[merge(name).alias(name) for name, merge in totals.items()])
+        .agg(*merged_columns(totals))
         .select(
             "topic",
             DEFAULT_ROUTING.route(F.col("topic")).alias("route"),

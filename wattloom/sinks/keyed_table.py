@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from wattloom.functions.aggregates import Merges, merged_columns
 from wattloom.paths import SharedPath
 from wattloom.sinks.folder import replace_partitions
 from wattloom.sources.tables import no_rows
@@ -38,28 +38,29 @@ class KeyedTable:
         self._folder = SharedPath(spark, path).make_folder()
         self._staging = self._folder / "_staged"
         self._partition = partition
-        declared = no_rows(spark, schema)
-        self._columns = declared.columns
-        self._schema: StructType = declared.select("*", partition).schema
+        self._empty = no_rows(spark, schema)
+        self._schema = self._empty.select("*", partition).schema
         self._partition_name = self._schema.fieldNames()[-1]
 
     def read(self) -> DataFrame:
-        return self._scan(self._folder).select(*self._columns)
+        return self._scan(self._folder).drop(self._partition_name)
 
     def merge(self, changes: DataFrame, resolve: Resolver) -> None:
         """Replace the touched partitions with `resolve(their rows, changes)`."""
         self._finish_interrupted_merge()
+        prefix = f"{self._partition_name}="
+        existing = {name for name in self._folder.names() if name.startswith(prefix)}
+        if not existing:
+            self._publish(self._laid_out(resolve(self._empty, changes)))
+            return
         with cached(changes):
-            touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
+            touched = changes.select(self._partition).distinct().collect()
             if not touched:
                 return
-            stored = self._scan(self._folder).where(F.col(self._partition_name).isin(touched))
-            merged = resolve(stored.select(*self._columns), changes)
-            merged = merged.select(*self._columns, self._partition).to(self._schema)
-            if stored.inputFiles():
-                self._stage_and_publish(merged)
-            else:
-                self._publish(merged)
+            names = existing & {f"{prefix}{value}" for (value,) in touched}
+            stored = self._scan(self._folder, names) if names else self._empty
+            merged = resolve(stored.drop(self._partition_name), changes)
+            self._stage_and_publish(self._laid_out(merged))
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert rows, or replace the stored rows that have their keys."""
@@ -69,18 +70,17 @@ class KeyedTable:
 
         self.merge(changes, replace)
 
-    def accumulate(
-        self, changes: DataFrame, batch: int, merges: Mapping[str, Callable[[str], Column]]
-    ) -> None:
+    def accumulate(self, changes: DataFrame, batch: int, merges: Merges) -> None:
         """Fold one batch's rows into the stored aggregates, exactly once.
 
         `merges` gives the aggregate function for each column. The table needs a `last_batch`
-        column, by which a repeated batch is recognised row by row.
+        column, by which a repeated batch is recognised row by row. It therefore belongs to one
+        query and its checkpoint.
         """
-        aggregates = [merge(name).alias(name) for name, merge in merges.items()]
+        aggregates = merged_columns({**merges, "last_batch": F.max})
 
         def per_key(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self.keys).agg(*aggregates, F.max("last_batch").alias("last_batch"))
+            return rows.groupBy(*self.keys).agg(*aggregates)
 
         def add(stored: DataFrame, new: DataFrame) -> DataFrame:
             unseen = new.join(stored.where(F.col("last_batch") >= batch), self.keys, "left_anti")
@@ -88,8 +88,12 @@ class KeyedTable:
 
         self.merge(per_key(changes.withColumn("last_batch", F.lit(batch))), add)
 
-    def _scan(self, folder: SharedPath) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(str(folder))
+    def _scan(self, folder: SharedPath, partitions: Iterable[str] = ("",)) -> DataFrame:
+        reader = self._spark.read.schema(self._schema).option("basePath", str(folder))
+        return reader.parquet(*[f"{folder}/{name}" for name in partitions])
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._empty.columns, self._partition).to(self._schema)
 
     def _publish(self, rows: DataFrame) -> None:
         replace_partitions(rows, str(self._folder), self._partition_name)

@@ -37,7 +37,7 @@ def start_overload_episodes(readings: DataFrame, sink: Sink, runner: Runner) ->
     def append_ended(batch: MicroBatch) -> None:
         state = batch.state("overloads")
         unfinished = state.before(batch.number, like=batch.rows.drop("seq"))
-        spells = batch.cache(_spells(ahead_of(unfinished, batch.rows)))
+        spells = batch.cache(_spells(ahead_of(unfinished, batch.cache(batch.rows))))
         has_ended = F.col("ended_at").isNotNull()
         going_on = [F.when(~has_ended, F.col(name)).alias(name) for name in if_over]
         state.save(batch.number, spells.where("is_latest").select("ts", METER, *going_on))
@@ -88,7 +88,7 @@ class SilenceAlerts:
 
     def _update(self, batch: MicroBatch) -> None:
         carried = self._heartbeats.before(batch.number, like=batch.rows.drop("seq"))
-        rows = ahead_of(carried, batch.rows)
+        rows = ahead_of(carried, batch.cache(batch.rows))
         status = F.when(elapsed_ms("clock", "ts") > self._max_silence_ms, "closed").when(
             F.col("alert_since") == F.col("clock"), "withdrawn"
         )

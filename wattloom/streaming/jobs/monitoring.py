@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattloom.functions.aggregates import merged_columns
 from wattloom.functions.topics import METER_ROUTE, TEMPERATURE_ROUTE
 from wattloom.functions.units import or_zero
 from wattloom.operators import shapes
@@ -58,9 +59,7 @@ def start_monitored_ingest(
 
 
 def total_metrics(metrics: DataFrame) -> DataFrame:
-    return metrics.groupBy("outcome").agg(
-        *[merge(name).alias(name) for name, merge in _TOTALS.items()]
-    )
+    return metrics.groupBy("outcome").agg(*merged_columns(_TOTALS))
 
 
 def stream_ingest_metrics(

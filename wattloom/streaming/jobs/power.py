@@ -36,7 +36,7 @@ def start_windows_by_meter(
     """Close the windows of typed readings without grace, each meter by its own clock."""
 
     def append_closed(batch: MicroBatch) -> None:
-        windows = close_windows(batch.rows, batch, METER, window_minutes)
+        windows = close_windows(batch.cache(batch.rows), batch, METER, window_minutes)
         sink.append(windows.select(METER, "window_start", *measures()), batch.load)
 
     return runner.start(of_known_meters(readings, *SAMPLED_FIELDS), append_closed)

@@ -29,7 +29,7 @@ class CarriedState:
     def before(self, batch: int, like: DataFrame) -> DataFrame:
         """The rows that the previous batch left, with the columns of `like`."""
         if batch == 0:
-            return like.limit(0)
+            return like.where("false")
         folder = self._snapshots.load_folder(like.sparkSession, str(batch - 1))
         return like.sparkSession.read.schema(like.schema).parquet(str(folder))
 

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +44,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and count narrow rows. A join then broadcasts them if few, or else shuffles."""
+    rows = cut_lineage(rows)
+    return rows.hint("broadcast") if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of the block. Lost parts are recomputed."""
