@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wattloom.operators.series import MIN_SLICE_ROWS_SETTING
+from wattloom.operators.skew import MIN_SLICE_ROWS_SETTING
 from wattloom.schemas import TABLES
 
 START = datetime(2024, 1, 1, tzinfo=UTC)

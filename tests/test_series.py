@@ -16,6 +16,7 @@ from wattloom.operators.intervals import as_of_join, split_spans
 from wattloom.operators.ranks import at_share, ranked_values
 from wattloom.operators.runs import number_runs
 from wattloom.operators.series import Series
+from wattloom.operators.skew import DEFAULT_MIN_SLICE_ROWS, join_lookup
 
 FEW_EXAMPLES = settings(
     max_examples=6,
@@ -91,10 +92,22 @@ def test_a_hot_key_is_cut_evenly_wherever_its_rows_lie(spark):
         (F.col("id") * F.col("id")).alias("seq"),
     )
     sizes = Series.of(rows, ["key"], ["ts", "seq"]).slices.groupBy("key", "_slice").count()
-    assert sizes.agg(F.max("count")).first()[0] < 1.5 * series.DEFAULT_MIN_SLICE_ROWS
+    assert sizes.agg(F.max("count")).first()[0] < 1.5 * DEFAULT_MIN_SLICE_ROWS
     assert sizes.where("key >= 0").count() == 1000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_gives_a_plain_join_without_gathering_a_large_key(slicing, how):
+    slicing.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id")).alias("key")
+    rows = slicing.range(0, 3000, numPartitions=6).select(key, "id")
+    lookup = slicing.range(0, 3000, 2).select(F.col("id").alias("key"), F.expr("-id AS found"))
+    joined = join_lookup(rows, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.key == 0}) == 6
+
+
 def test_order_statistics_are_exact(slicing):
     dice = random.Random(2)
     groups = {size: [dice.randrange(-20, 20) for _ in range(size)] for size in (1, 2, 10, 11, 300)}

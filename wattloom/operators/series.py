@@ -3,15 +3,11 @@
 `Window.partitionBy(key).orderBy(...)` sorts all rows of a key in one task. `Series` gives the
 same results without that limit:
 
-1. A small sample of positions finds the keys that are too large for one task, and cut points
-   that divide each into slices of about equal size. The sample only places the cuts: every row
-   is processed, and any choice of cuts gives the same result.
+1. Keys that are too large for one task are cut into slices of about equal size.
 2. Window functions run within each key and slice. Ordinary keys are a single slice.
 3. Each slice of a large key is summarised in one row. The same window function over these rows
-   tells each slice what the others contribute, and that is joined back.
-
-The number of cuts follows from the session's parallelism and never exceeds about `MAX_SLICES`,
-however large the input is. That bounds all that is collected or broadcast here.
+   tells each slice what the others contribute, and that is broadcast back. There are no more
+   such rows than cuts and large keys, which `skew` bounds.
 """
 
 from __future__ import annotations
@@ -21,15 +17,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wattloom.functions.units import or_zero
-
-MIN_SLICE_ROWS_SETTING = "spark.wattloom.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-MAX_SLICES = 32_768
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 64
+from wattloom.operators.skew import find_cuts
 
 
 @dataclass(frozen=True)
@@ -130,12 +120,10 @@ class Series:
 
         If `rows` is costly to compute, pass the table it comes from as `like`.
         """
-        cuts = _find_cuts(rows if like is None else like, keys, order)
+        cuts = find_cuts(rows if like is None else like, keys, order)
         if cuts is None:
             return cls(rows.withColumn("_slice", F.lit(0)), tuple(keys), tuple(order), None)
-        is_split = F.expr(f"xxhash64({_quoted(keys)}) IN ({', '.join(map(str, cuts.series))})")
-        slices = cuts.number_slices(rows, F.when(is_split, _place(keys, order)))
-        return cls(slices, tuple(keys), tuple(order), is_split)
+        return cls(cuts.number_slices(rows), tuple(keys), tuple(order), cuts.is_large)
 
     @property
     def rows(self) -> DataFrame:
@@ -193,71 +181,6 @@ class Series:
         )
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """The places where a new slice begins, as a sorted constant array."""
-
-    series: list[int]
-    places: Column
-    size: int
-
-    def number_slices(self, rows: DataFrame, place: Column) -> DataFrame:
-        """Add `_slice`: how many cuts lie at or before a row's place, or 0 if it has none.
-
-        This is a binary search, with one projection per step so that Spark compiles it.
-        """
-        passed = F.col("_slice")
-        rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
-        for bit in reversed(range(self.size.bit_length())):
-            further = passed + (1 << bit)
-            reached = F.col("_place") >= F.get(self.places, further - 1)
-            rows = rows.withColumn("_slice", F.when(reached, further).otherwise(passed))
-        return rows.drop("_place")
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    spark = rows.sparkSession
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    size = rows.count()
-    slice_rows = max(
-        int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-        size // min(MAX_SLICES, partitions * _SLICES_PER_PARTITION) + 1,
-    )
-    if size <= slice_rows:
-        return None
-
-    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    places = rows.select(_place(keys, order).alias("place"))
-    rank = F.row_number().over(Window.partitionBy("series").orderBy("place")) - 1
-    cuts = sorted(
-        places.sample(fraction=per_slice / slice_rows, seed=0)
-        .withColumn("series", F.col("place._series"))
-        .withColumn("slice", F.floor(rank / per_slice))
-        .where(F.col("slice") > 0)
-        .groupBy("series", "slice")
-        .agg(F.to_json(F.min("place")).alias("place"))
-        .collect()
-    )
-    if not cuts:
-        return None
-    listed = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
-    return _Cuts(
-        series=sorted({cut.series for cut in cuts}),
-        places=F.from_json(listed, ArrayType(places.schema["place"].dataType)),
-        size=len(cuts),
-    )
-
-
-def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.xxhash64(*keys).alias("_series"), *order)
-
-
-def _quoted(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}`" for name in names)
-
-
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 

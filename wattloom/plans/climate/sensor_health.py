@@ -11,6 +11,7 @@ from wattloom.operators.ranks import at_share, ranked_values
 from wattloom.operators.readings import is_plausible_climate, room_samples
 from wattloom.operators.runs import number_runs
 from wattloom.operators.series import highest, previous
+from wattloom.operators.skew import join_lookup
 from wattloom.sources.tables import read_table
 from wattloom.workspace import cut_lineage
 
@@ -62,13 +63,14 @@ def robust_outliers(
         .scan(median_hundredths=highest(at_share("level", one_in=2)))
         .rows.select(*group, "median_hundredths", distance.alias("distance"), "copies")
     )
-    norms = (
+    norms = cut_lineage(
         ranked_values(distances, [*group, "median_hundredths"], "distance", weight="copies")
         .rows.withColumn("mad_hundredths", at_share("distance", one_in=2))
         .where(F.col("mad_hundredths").isNotNull())
+        .select(*group, "median_hundredths", "mad_hundredths")
     )
     return (
-        readings.join(norms, group)
+        join_lookup(readings, norms, group)
         .where(distance > F.greatest(F.lit(min_hundredths), deviations * F.col("mad_hundredths")))
         .select("room", "observed_at", "temperature", "median_hundredths", "mad_hundredths")
         .distinct()

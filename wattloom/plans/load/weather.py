@@ -14,6 +14,7 @@ from wattloom.operators.readings import (
     is_plausible_climate,
     outdoor_rooms,
 )
+from wattloom.operators.skew import join_lookup
 from wattloom.schemas import METER
 from wattloom.sources.tables import read_table
 from wattloom.workspace import cut_lineage
@@ -26,8 +27,7 @@ def attach_outdoor_temperature(
 ) -> DataFrame:
     """No reading is lost or multiplied. Ties go to the lowest room, then the highest value."""
     outdoors = cut_lineage(
-        log.where(is_plausible_climate())
-        .join(outdoor_rooms(rooms), "room")
+        join_lookup(log.where(is_plausible_climate()), outdoor_rooms(rooms), ["room"])
         .groupBy(METER, "observed_at")
         .agg(F.min(F.struct("room", -F.col("temperature"), "temperature")).alias("chosen"))
         .select(METER, "chosen.room", "observed_at", "chosen.temperature")

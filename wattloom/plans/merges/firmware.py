@@ -9,6 +9,7 @@ from wattloom.functions.units import or_zero
 from wattloom.operators.readings import of_known_meters
 from wattloom.operators.runs import number_runs
 from wattloom.operators.series import Series, following
+from wattloom.operators.skew import join_lookup
 from wattloom.schemas import METER
 from wattloom.sinks.folder import FolderSink
 from wattloom.sinks.keyed_table import KeyedTable, hash_bucket
@@ -55,12 +56,11 @@ class FirmwareHistory:
 
     def _replay(self, stored: DataFrame, rewinds: DataFrame) -> DataFrame:
         since = F.col("since")
-        replayed = (
-            self._log.read(self._spark)
-            .where(F.col("ts") >= rewinds.agg(F.min(since)).scalar())
-            .join(rewinds, METER)
-            .where(F.col("ts") >= since)
-        )
+        progress = stored.groupBy(METER).agg(F.max("last_seq").alias("merged_seq"))
+        rewinds = cut_lineage(rewinds.join(progress, METER, "left"))
+        earliest = F.timestamp_micros(F.lit(rewinds.agg(F.unix_micros(F.min(since))).first()[0]))
+        recent = self._log.read(self._spark).where(F.col("ts") >= earliest)
+        replayed = join_lookup(recent, rewinds, [METER]).where(F.col("ts") >= since)
         kept = _rewind(stored.join(rewinds, METER, "left"), replayed)
         singles = replayed.withColumns({"readings": F.lit(1), "last_seq": F.col("seq")})
         wholes = kept.withColumnsRenamed({"valid_from": "ts", "period_no": "seq"})
@@ -86,15 +86,13 @@ def _rewind(periods: DataFrame, replayed: DataFrame) -> DataFrame:
     to none of those are taken out of the last period that stays.
     """
     is_dropped = F.coalesce(F.col("valid_from") >= F.col("since"), F.lit(False))
-    meters = periods.groupBy(METER).agg(
-        F.max("last_seq").alias("merged_seq"),
-        F.sum(F.when(is_dropped, F.col("readings")).otherwise(0)).alias("dropped"),
-    )
+    dropped = periods.where(is_dropped).select(METER, (-F.col("readings")).alias("leaving"))
     leaving = (
-        replayed.join(meters, METER)
-        .where(F.col("seq") <= F.col("merged_seq"))
+        replayed.where(F.col("seq") <= F.col("merged_seq"))
+        .select(METER, F.lit(1).alias("leaving"))
+        .union(dropped)
         .groupBy(METER)
-        .agg((F.count("*") - F.max("dropped")).alias("leaving"))
+        .agg(F.sum("leaving").alias("leaving"))
     )
     is_last = F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("since"))
     remaining = F.col("readings") - or_zero(F.when(is_last, F.col("leaving")))

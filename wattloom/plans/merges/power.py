@@ -20,6 +20,7 @@ from wattloom.operators.power_windows import (
     window_length_ms,
 )
 from wattloom.operators.readings import of_known_meters
+from wattloom.operators.skew import join_lookup
 from wattloom.schemas import METER, POWER_BODY
 from wattloom.sinks import load_name
 from wattloom.sinks.folder import FolderSink
@@ -87,8 +88,8 @@ class CorrectableWindows:
         )
 
     def store(self, windows: DataFrame) -> None:
-        """Add the windows as they were when they closed."""
-        self._table.merge(windows.withColumn("late_samples", F.lit(0)), self._fold_in)
+        """Add the windows as they were when they closed, unless they are stored already."""
+        self._table.insert(windows.withColumn("late_samples", F.lit(0)))
 
     def correct(self, late_samples: DataFrame) -> None:
         """Fold in late readings, given as one-sample summaries in successive `seq` ranges."""
@@ -110,7 +111,7 @@ class CorrectableWindows:
         keys = self._table.keys
         held = stored.select(*keys, F.col("last_seq").alias("held_seq"))
         is_new = F.col("held_seq").isNull() | (F.col("last_seq") > F.col("held_seq"))
-        unseen = changes.join(held, keys, "left").where(is_new).select(*stored.columns)
+        unseen = join_lookup(changes, held, keys, "left").where(is_new).select(*stored.columns)
         return combine(stored.unionByName(unseen), *keys, late_samples=F.sum)
 
 

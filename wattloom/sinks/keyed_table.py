@@ -62,6 +62,14 @@ class KeyedTable:
             merged = resolve(stored.drop(self._partition_name), changes)
             self._stage_and_publish(self._laid_out(merged))
 
+    def insert(self, changes: DataFrame) -> None:
+        """Insert the rows whose keys are new."""
+
+        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.unionByName(new.join(stored, self.keys, "left_anti"))
+
+        self.merge(changes, add)
+
     def upsert(self, changes: DataFrame) -> None:
         """Insert rows, or replace the stored rows that have their keys."""
 
