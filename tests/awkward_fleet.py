@@ -27,6 +27,16 @@ TOPICS = [
     "zigbee2mqtt/bridge/state",
     "",
 ]
+DEVICE_CLOCKS = [
+    "1711836000000",
+    "0",
+    " 1",
+    "2024-03-31T04:00:00.25+02:00",
+    "2024-02-30T00:00:00Z",
+    "2024-03-31 04:00:00Z",
+    "12\n",
+    None,
+]
 DAMAGED = [None, "", " ", "null", "[{}]", "{'a':1}", '{"a":', "{} {}", "{}x", "5"]
 MISFITS = [
     {"linkquality": "full", "apparentPower": "n/a"},
@@ -131,7 +141,8 @@ def _telemetry(dice: random.Random) -> Iterator[dict]:
 
 
 def _feed(dice: random.Random, keys: list[str | None]) -> list[dict]:
-    return [feed_message(seq, ts, dice.choice(keys), _body(dice)) for seq, ts in _arrivals(dice, 300)]
+    arrivals = _arrivals(dice, 300)
+    return [feed_message(seq, ts, dice.choice(keys), _body(dice)) for seq, ts in arrivals]
 
 
 def _meter_readings(dice: random.Random) -> Iterator[dict]:
@@ -146,7 +157,6 @@ def _meter_readings(dice: random.Random) -> Iterator[dict]:
             "installed_version": dice.choices([1.0, 2.0, None], [8, 1, 1])[0],
             "state": dice.choices(["idle", None], [9, 1])[0],
         }
-        clocks = ["1711836000000", "0", " 1", "2024-03-31T04:00:00.25+02:00", "2024-02-30T00:00:00Z"]
         yield reading(
             seq,
             ts,
@@ -157,7 +167,7 @@ def _meter_readings(dice: random.Random) -> Iterator[dict]:
             available_power=dice.choices([30.0, 0.0, None], [8, 1, 1])[0],
             current_tarif=dice.choice(["BASE", "PEAK", "peak", "PEAK ", None]),
             linkquality=dice.choice([None, 10.0, 200.0]),
-            last_seen=dice.choice([*clocks, "2024-03-31 04:00:00Z", "12\n", None]),
+            last_seen=dice.choice(DEVICE_CLOCKS),
             update_info=firmware if dice.random() < 0.9 else None,
         )
 

@@ -114,7 +114,8 @@ def test_event_time_and_order_survive_the_kafka_record_format(spark):
     )
     received = from_kafka_records(records).select(feed.columns)
     assert [tuple(row) for row in received.collect()] == rows_of(feed)
-    foreign = from_kafka_records(records.withColumn("headers", F.when(F.lit(False), F.col("headers"))))
+    no_headers = F.lit(None).cast(records.schema["headers"].dataType)
+    foreign = from_kafka_records(records.withColumn("headers", no_headers))
     assert rows_of(foreign, "seq", "ts", "ts_ms")[0] == (2 * 65536 + 3, at(99), epoch_ms(at(99)))
 
 

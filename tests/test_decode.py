@@ -78,7 +78,8 @@ def test_a_body_must_be_one_object_inside_text_unless_unrouted(spark):
 def test_spelling_and_schema_of_an_envelope_do_not_matter(spark):
     key = ' { "payload" : "zigbee2mqtt\\/temp_s\\u00e9jour.json", "schema": {"type": "string"} }\n'
     [row] = decode(spark, [{"msg_key": key, "msg_value": envelope(' {"battery": 1} ')}])
-    assert (row["feed_key"], row["reason"], row["temperature_body"]["battery"]) == ("séjour", None, 1)
+    assert (row["feed_key"], row["reason"]) == ("séjour", None)
+    assert row["temperature_body"]["battery"] == 1
 
 
 def test_fields_are_converted(spark):
@@ -136,8 +137,8 @@ def test_a_field_that_does_not_fit_rejects_the_message(spark):
 
 
 def test_absent_numbers_are_zero_only_inside_objects_that_are_present(spark):
-    bodies = [{}, {"update": {}, "current_summ_delivered": "NaN", "MOTDETAT": "a", "mot_d_etat": "b"}]
-    bare, filled = (row["meter_body"] for row in decode_bodies(spark, METER_TOPIC, bodies))
+    sent = {"update": {}, "current_summ_delivered": "NaN", "MOTDETAT": "a", "mot_d_etat": "b"}
+    bare, filled = (row["meter_body"] for row in decode_bodies(spark, METER_TOPIC, [{}, sent]))
     assert (bare["apparent_power"], bare["update"], bare["device"]) == (0.0, None, None)
     assert filled["update"] == {"latest_version": 0.0, "installed_version": 0.0, "state": None}
     assert (filled["MOTDETAT"], filled["mot_d_etat"]) == ("a", "b")
@@ -157,7 +158,9 @@ def test_feeds_keep_large_integers_exact_and_may_need_a_key(spark):
     assert rows_of(keyless, "power_body.currentSummDeliveredWh") == [(-1,), (2**63 - 1,)]
 
 
-@pytest.mark.parametrize(("topic", "body"), [(KITCHEN, TEMPERATURE_BODY), (METER_TOPIC, METER_BODY)])
+@pytest.mark.parametrize(
+    ("topic", "body"), [(KITCHEN, TEMPERATURE_BODY), (METER_TOPIC, METER_BODY)]
+)
 def test_published_bodies_hold_exactly_the_declared_fields(slicing, topic, body):
     sent = {"last_seen": 1704067200001, "device": {"model": 'é"\n'}, "humidity": "NaN", "extra": 1}
     decoded = decode_telemetry(frame(slicing, "telemetry", [message(5, at(1), topic, sent)]))

@@ -3,8 +3,8 @@
 from tests.builders import KITCHEN, METER_TOPIC, at, frame, message, rows_of
 from wattloom import jobs
 from wattloom.plans.ingest.archive import read_archive, write_archive
-from wattloom.schemas import TABLES
 from wattloom.sinks.folder import FolderSink
+from wattloom.sources.tables import read_table
 
 BODY = {"battery": 87, "humidity": 45.5, "temperature": 21.25, "linkquality": 120, "voltage": 2985}
 MESSAGES = [
@@ -37,14 +37,27 @@ def test_a_named_load_is_appended_once(spark, tables, tmp_path):
     assert counts == [1, 1, 2]
 
 
-def test_the_meter_table_is_input_for_the_reports(spark, tables, tmp_path):
-    jobs.meter_normalisation(spark, tables(telemetry=MESSAGES), str(tmp_path))
-    meters = stored(spark, tmp_path, "meters").drop("msg_key")
-    assert meters.schema == TABLES["meter_readings"]
+def test_recovery_replays_each_load_of_an_existing_quarantine_once(spark, tables, tmp_path):
+    spare = "zigbee2mqtt/temp_spare"
+    for seq in (10, 20):
+        folder = tables(telemetry=[message(seq, at(), spare, BODY), message(-seq, at(), spare, "")])
+        jobs.temperature_history(spark, folder, str(tmp_path))
+        recovered = jobs.quarantine_room_recovery(spark, folder, str(tmp_path))
+    assert rows_of(recovered, "seq", "room") == [(10, "spare"), (20, "spare")]
+    assert rows_of(stored(spark, tmp_path, "unrecovered"), "reason") == [("bad_body",)] * 2
+
+
+def test_the_written_tables_are_input_for_the_reports(spark, tables, tmp_path):
+    folder, output = tables(telemetry=MESSAGES), str(tmp_path)
+    for job in (jobs.meter_normalisation, jobs.temperature_history, jobs.temperature_history):
+        job(spark, folder, output)
+    meters = read_table(spark, output, "meter_readings")
     assert rows_of(meters, "seq", "update_info.state", "device.ieeeaddr") == [
         (2, "idle", "0x1"),
         (5, None, None),
     ]
+    compacted = jobs.temperature_log_compaction(spark, output)
+    assert rows_of(compacted, "room", "rows_in", "rows_kept") == [("kitchen", 2, 1)]
 
 
 def test_strict_ingest_writes_nothing_from_the_first_invalid_message_on(spark, tables, tmp_path):

@@ -31,7 +31,8 @@ def test_temperature_corrections_can_arrive_in_any_order(spark, tmp_path):
     table = TemperatureTable(spark, str(tmp_path))
 
     def rows(*temperatures):
-        return frame(spark, "temperature_log", [logged(at(n), t) for n, t in enumerate(temperatures)])
+        minutes = [logged(at(minute), value) for minute, value in enumerate(temperatures)]
+        return frame(spark, "temperature_log", minutes)
 
     table.merge(rows(20.0, 25.0).withColumn("seq", F.lit(2)))
     table.merge(rows(20.0, 21.0))

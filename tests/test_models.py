@@ -27,7 +27,7 @@ def any_dir(request, data_dir, tables):
 
 
 def hourly(**series):
-    points = [(meter, hour, va) for meter, values in series.items() for hour, va in enumerate(values)]
+    points = [(meter, *point) for meter, values in series.items() for point in enumerate(values)]
     return [
         reading(seq, at(hours=hour), va=float(va), meter=meter)
         for seq, (meter, hour, va) in enumerate(points)
@@ -55,7 +55,8 @@ def test_every_known_meter_gets_a_forecast_for_every_hour(slicing, any_dir):
                    (SELECT hour FROM last_day) + unnest(range(24)) AS hour
             FROM loads WHERE ms // 3600000 < (SELECT hour FROM last_day) GROUP BY 1
         )
-        SELECT meter_serial_number, epoch_ms(hour * 3600000) AS hour_start, va AS actual_va, baseline_va
+        SELECT meter_serial_number, epoch_ms(hour * 3600000) AS hour_start,
+               va AS actual_va, baseline_va
         FROM grid LEFT JOIN hourly_loads USING (meter_serial_number, hour)""",
         any_dir,
     )
@@ -86,7 +87,9 @@ def test_imputation_beats_the_room_mean_and_reports_both_errors(spark, data_dir,
 def test_every_hidden_or_empty_hour_between_known_ones_is_estimated(slicing, any_dir):
     expected = run_sql(
         f"""WITH {definition("usable_climate")},
-        hours AS (SELECT room, ms // 3600000 AS hour, avg(temperature) AS value FROM climate GROUP BY ALL),
+        hours AS (
+            SELECT room, ms // 3600000 AS hour, avg(temperature) AS value FROM climate GROUP BY ALL
+        ),
         grid AS (
             SELECT room, avg(value) AS baseline, unnest(range(min(hour) + 1, max(hour))) AS hour
             FROM hours WHERE hour % 10 <> 0 GROUP BY room
@@ -104,7 +107,9 @@ def test_hidden_hours_have_no_influence_on_the_estimates(spark, data_dir):
     log, rooms = (read_table(spark, data_dir, name) for name in ("temperature_log", "rooms"))
     is_hidden = period_number("observed_at", HOUR_MS) % 10 == 0
     changed = log.withColumn("temperature", F.when(is_hidden, 0.0).otherwise(F.col("temperature")))
-    before, after = (impute_hours(rows, rooms)[0].drop("actual").toArrow() for rows in (log, changed))
+    before, after = (
+        impute_hours(rows, rooms)[0].drop("actual").toArrow() for rows in (log, changed)
+    )
     assert_same_table(after, before)
 
 
@@ -121,7 +126,8 @@ def test_a_gap_is_filled_from_the_other_rooms_of_the_home(spark):
     estimates, _ = impute_hours(frame(spark, "temperature_log", log), frame(spark, "rooms", rooms))
     in_gap = estimates.where(period_number("hour_start", HOUR_MS) % 10 != 0)
     truth = {at(hours=hour): value for hour, value in enumerate(shared)}
-    assert fmean(abs(truth[hour] - value) for hour, value in rows_of(in_gap, "hour_start", "estimate")) < 0.3
+    filled = rows_of(in_gap, "hour_start", "estimate")
+    assert fmean(abs(truth[hour] - value) for hour, value in filled) < 0.3
 
 
 def test_clusters_have_converged_and_runs_agree(spark, data_dir, tmp_path):
@@ -185,7 +191,8 @@ def test_change_points_match_a_brute_force_search(spark, data_dir, tables, plant
     folder = tables(meter_readings=hourly(**series)) if planted else data_dir
     meters = run_sql(
         f"""WITH {definition("usable_readings")}
-        SELECT meter_serial_number, list(to_timestamp(hour * 3600) ORDER BY hour), list(va ORDER BY hour)
+        SELECT meter_serial_number,
+               list(to_timestamp(hour * 3600) ORDER BY hour), list(va ORDER BY hour)
         FROM hourly_loads GROUP BY ALL ORDER BY ALL""",
         folder,
     )
@@ -230,7 +237,8 @@ def test_planted_loads_are_told_apart(spark):
             va = 200 + heater_va * cold[tick] + oven + pump + dice.uniform(0, 10)
             readings.append(reading(len(readings), at(5 * tick), va=va, meter=meter))
 
-    parts = {row[:2]: row for row in disaggregate(frame(spark, "meter_readings", readings)).collect()}
+    components = disaggregate(frame(spark, "meter_readings", readings))
+    parts = {row[:2]: row for row in components.collect()}
     for meter in ("heated", "unheated"):
         assert parts[meter, "always_on"].typical_va == pytest.approx(200, rel=0.05)
         for name, va, hours in [("appliance_1", 1000, 1.5), ("appliance_2", 2400, 4.5)]:

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from wattloom import jobs
 from wattloom.operators import shapes
@@ -28,7 +27,7 @@ def operators(plan):
 def test_decoding_needs_no_shuffle_no_python_and_no_parse_per_filter(spark, data_dir, plan_of):
     decoded = decode_route(read_table(spark, data_dir, "telemetry"), "temperature")
     rows = valid(decoded).select(shapes.temperature_row())
-    plan = plan_of(rows.where((F.col("humidity") > 0) & (F.col("battery") < 9) & (F.col("seq") > 5)))
+    plan = plan_of(rows.where("humidity > 0 AND battery < 9 AND seq > 5"))
     assert not [name for name in operators(plan) if "Exchange" in name or "Python" in name]
     assert plan.count("from_json") == plan_of(rows).count("from_json")
     assert "GreaterThan(seq,5)" in plan
@@ -54,7 +53,8 @@ def test_ordered_reports_read_few_columns_once_and_shuffle_once(spark, data_dir,
 
 
 def test_a_report_on_topics_does_not_read_the_values(spark, data_dir, plan_of):
-    assert "ReadSchema: struct<msg_key:string>" in plan_of(jobs.approx_chatty_topics(spark, data_dir))
+    plan = plan_of(jobs.approx_chatty_topics(spark, data_dir))
+    assert "ReadSchema: struct<msg_key:string>" in plan
 
 
 @pytest.mark.parametrize("job", ["damp_episodes", "heating_signature", "consumption_anomalies"])

@@ -138,7 +138,7 @@ def test_deadband_matches_a_sequential_pass(slicing, moves):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_as_of_join_gives_the_same_by_broadcast_and_by_sorting(slicing, monkeypatch, broadcast_limit):
+def test_as_of_join_by_broadcast_and_by_sorting(slicing, monkeypatch, broadcast_limit):
     monkeypatch.setattr(intervals, "MAX_BROADCAST_VERSIONS", broadcast_limit)
     versions = [("a", at(10), 1), ("a", at(20), 2), ("b", at(0), 3), (None, at(0), 4)]
     events = [("a", 9), ("a", 10), ("a", 19), ("a", 20), ("a", 99), ("b", 1), ("c", 1), (None, 1)]

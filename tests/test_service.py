@@ -52,7 +52,7 @@ def test_all_stages_keep_running_on_a_trigger(spark, tmp_path):
     )
 
 
-def test_the_strict_service_delivers_what_precedes_an_invalid_message_and_stays_there(spark, tmp_path):
+def test_the_strict_service_stays_at_an_invalid_message_until_told_to_pass(spark, tmp_path):
     bodies = [{}, {}, {"battery": "full"}, {}]
     messages = [message(seq, at(seq), KITCHEN, body) for seq, body in enumerate(bodies)]
     settings = settings_for(spark, tmp_path, messages, stop_on_invalid=True)
@@ -66,6 +66,13 @@ def test_the_strict_service_delivers_what_precedes_an_invalid_message_and_stays_
     assert rows_of(settings.quarantine.read(spark), "seq") == [(2,)]
 
 
+def test_a_failing_stage_stops_the_running_service(spark, tmp_path):
+    settings = settings_for(spark, tmp_path, [message(1, at(), KITCHEN, "")], stop_on_invalid=True)
+    with pytest.raises(StreamingQueryException, match="Message 1 is invalid: bad_body"):
+        Service(spark, settings, every="1 hour").run()
+    assert spark.streams.active == []
+
+
 def test_series_per_meter_with_the_unchanged_counter_filter(spark, tmp_path):
     readings = [
         reading(1, at(0), 1.0, 100.0, "a"),

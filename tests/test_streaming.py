@@ -1,4 +1,4 @@
-"""Streams across batch cuts, restarts and crashes. The broken messages are made up for the tests."""
+"""Streams across batch cuts, restarts and crashes. Broken messages are made up for the tests."""
 
 from collections import Counter
 from itertools import count

@@ -10,7 +10,11 @@ from tests.builders import KITCHEN, at, frame, message, reading, rows_of
 from wattloom import jobs
 from wattloom.plans.traffic.audit import audit_fields
 from wattloom.plans.traffic.identity import group_by_shared_address
-from wattloom.plans.traffic.topics import frequent_topics
+from wattloom.plans.traffic.topics import (
+    active_topic_estimates,
+    frequent_topics,
+    hourly_topic_sketches,
+)
 
 
 def test_chatty_topics_stand_out_among_far_more_topics_than_the_sketch_tracks(spark):
@@ -50,6 +54,16 @@ def test_active_topics_count_once_per_hour_and_once_per_day(slicing, tables, tmp
         assert abs(active - exact) <= 0.05 * exact
 
 
+def test_repeats_and_layout_do_not_change_an_estimate_of_active_topics(spark):
+    key = F.format_string('{"payload":"plug%d"}', "id").alias("msg_key")
+    once = spark.range(0, 30_000, numPartitions=1).select(F.lit(at(0)).alias("ts"), key)
+    first, second = (
+        rows_of(active_topic_estimates(hourly_topic_sketches(messages)), "active_topics")
+        for messages in (once, once.union(once).repartition(5))
+    )
+    assert first == second
+
+
 def test_load_quantiles_keep_their_rank_error(slicing, tables):
     dice = random.Random(4)
     meters = ["hot"] * 30_000 + ["small"] * 7 + ["lone"]
@@ -61,7 +75,8 @@ def test_load_quantiles_keep_their_rank_error(slicing, tables):
         *[("meter", meter, samples) for meter, samples in sorted(Counter(meters).items())],
     ]
     for _, _, meter, samples, *estimates in found:
-        values = sorted(r["apparent_power"] for r in readings if meter in ("", r["meter_serial_number"]))
+        members = [row for row in readings if meter in ("", row["meter_serial_number"])]
+        values = sorted(row["apparent_power"] for row in members)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             assert bisect_left(values, estimate) <= (share + 0.005) * samples + 1
             assert bisect_right(values, estimate) >= (share - 0.005) * samples - 1
@@ -72,13 +87,15 @@ def test_device_groups_match_a_brute_force_search(spark):
     names = dice.sample([f"chain{n}" for n in range(200)], 200)
     links = [(name, f"link{n + step}") for n, name in enumerate(names) for step in (0, 1)]
     links += [(f"spoke{n}", "hub") for n in range(300)] * 2
-    links += [(dice.choice("aBé😀") + str(dice.randrange(30)), str(dice.randrange(99))) for _ in range(99)]
+    for _ in range(99):
+        links.append((dice.choice("aBé😀") + str(dice.randrange(30)), str(dice.randrange(99))))
 
     groups = []
     for topic, address in links:
         touching = [g for g in groups if topic in g[0] or address in g[1]]
-        merged = ({topic}.union(*[g[0] for g in touching]), {address}.union(*[g[1] for g in touching]))
-        groups = [g for g in groups if g not in touching] + [merged]
+        topics = {topic}.union(*[g[0] for g in touching])
+        addresses = {address}.union(*[g[1] for g in touching])
+        groups = [g for g in groups if g not in touching] + [(topics, addresses)]
     expected = [
         (topic, min(topics), len(topics), len(addresses))
         for topics, addresses in groups

@@ -80,7 +80,8 @@ def _convert(text: str, kind: DataType) -> str:
     if kind == TIMESTAMP:
         with_seconds = f"regexp_replace({text}, {_WITHOUT_SECONDS}, '$1:00')"
         return f"""timestamp_millis(CASE
-            WHEN {text} RLIKE {_INTEGER} AND try_cast({text} AS BIGINT) BETWEEN {_YEARS_1_TO_9999_MS}
+            WHEN {text} RLIKE {_INTEGER}
+                AND try_cast({text} AS BIGINT) BETWEEN {_YEARS_1_TO_9999_MS}
             THEN try_cast({text} AS BIGINT)
             WHEN {text} RLIKE {_ISO_INSTANT} THEN unix_millis(try_cast({with_seconds} AS TIMESTAMP))
         END)"""

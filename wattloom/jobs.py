@@ -28,9 +28,10 @@ from wattloom.plans.ingest.histories import (
     meter_normalisation,
     power_history,
     power_history_by_meter,
-    quarantine_invalid_messages,
     temperature_history,
+    temperature_normalisation,
 )
+from wattloom.plans.ingest.recovery import quarantine_invalid_messages, quarantine_room_recovery
 from wattloom.plans.ingest.strict import strict_ingest_stop
 from wattloom.plans.load.demand import (
     approx_power_quantiles,
@@ -120,6 +121,7 @@ __all__ = [
     "power_late_correction_upsert",
     "power_with_outdoor_temperature",
     "quarantine_invalid_messages",
+    "quarantine_room_recovery",
     "rapid_temperature_drops",
     "room_climate_rollup",
     "standby_load",
@@ -149,6 +151,7 @@ __all__ = [
     "temperature_gap_imputation",
     "temperature_history",
     "temperature_log_compaction",
+    "temperature_normalisation",
     "temperature_outliers",
     "temperature_resample",
     "time_weighted_power",

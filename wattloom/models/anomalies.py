@@ -13,7 +13,7 @@ from wattloom.functions.clock import hour_of_day
 from wattloom.functions.units import degrees_of_cold, or_zero
 from wattloom.operators.readings import hourly_loads, hourly_outdoor_temperatures
 from wattloom.schemas import METER
-from wattloom.sources.tables import read_table
+from wattloom.sources.tables import read_tables
 from wattloom.workspace import broadcast_if_small, cut_lineage
 
 _MIN_DAYS_PER_HOUR = 3
@@ -73,7 +73,7 @@ def score_hours(readings: DataFrame, log: DataFrame, rooms: DataFrame) -> DataFr
 
 def consumption_anomalies(spark: SparkSession, data_dir: str, min_score: float = 3.5) -> DataFrame:
     """Rank, for each home, the hours that depart from its normal load for the time and weather."""
-    tables = [read_table(spark, data_dir, t) for t in ("meter_readings", "temperature_log", "rooms")]
+    tables = read_tables(spark, data_dir, "meter_readings", "temperature_log", "rooms")
     strongest_first = Window.partitionBy(METER).orderBy(F.abs("score").desc(), "hour_start")
     return (
         score_hours(*tables)

@@ -62,11 +62,15 @@ def cluster_centres(assigned: DataFrame) -> DataFrame:
 
 
 def load_profile_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, patterns: int = DEFAULT_PATTERNS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    patterns: int = DEFAULT_PATTERNS,
 ) -> DataFrame:
     """Cluster daily load shapes, store the centres and give each day's distance to its own."""
     table = FolderSink(f"{output_folder(spark, 'load_profile_clusters', output_dir)}/centres")
-    assigned = assign_clusters(daily_shapes(read_table(spark, data_dir, "meter_readings")), patterns)
+    shapes = daily_shapes(read_table(spark, data_dir, "meter_readings"))
+    assigned = assign_clusters(shapes, patterns)
     load = load_name()
     table.append(cluster_centres(assigned), load)
     squares = F.zip_with("shape", "centre", lambda share, mean: (share - mean) ** 2)

@@ -49,7 +49,7 @@ def disaggregate(readings: DataFrame) -> DataFrame:
 
 
 def appliance_disaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each meter's load into always-on devices, recurring appliances, heating and the rest."""
+    """Split each meter's load into always-on devices, appliances, heating and the rest."""
     return disaggregate(read_table(spark, data_dir, "meter_readings"))
 
 
@@ -117,7 +117,8 @@ def _recurring_appliances(activations: DataFrame) -> DataFrame:
     """Each meter's appliances: the hills of its histogram of sizes, parted by gaps and valleys."""
     by_size = Window.partitionBy(METER).orderBy("size_class")
     runs = F.col("activations")
-    is_valley = 2 * runs < F.least(F.lag(runs, 1, 0).over(by_size), F.lead(runs, 1, 0).over(by_size))
+    neighbours = F.least(F.lag(runs, 1, 0).over(by_size), F.lead(runs, 1, 0).over(by_size))
+    is_valley = 2 * runs < neighbours
     continues = (F.lag("size_class").over(by_size) == F.col("size_class") - 1) & ~is_valley
     sums = [F.sum(name).alias(name) for name in ("activations", "hours", "vah")]
     appliance = F.struct((F.col("vah") / F.col("hours")).alias("va"), "activations", "vah")
@@ -178,7 +179,8 @@ def _apportion(homes: DataFrame) -> DataFrame:
 
     def appliance_part(appliance: Column, index: Column) -> Column:
         name = F.format_string("appliance_%d", index + 1)
-        return part(name, appliance["va"], appliance["activations"], appliance["vah"] * granted / found)
+        vah = appliance["vah"] * granted / found
+        return part(name, appliance["va"], appliance["activations"], vah)
 
     steady = F.array(
         part("always_on", F.col("floor_va"), none, always_on),

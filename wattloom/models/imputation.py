@@ -16,7 +16,7 @@ from wattloom.functions.units import or_zero, snap_to_zero
 from wattloom.models.regression import fit_ridge, report_errors, weighted_sum
 from wattloom.operators.readings import MAX_CELSIUS, MIN_CELSIUS, is_plausible_climate
 from wattloom.schemas import METER
-from wattloom.sources.tables import read_table
+from wattloom.sources.tables import read_tables
 from wattloom.workspace import cut_lineage, output_folder
 
 HIDE_EVERY_HOURS = 10
@@ -45,9 +45,7 @@ def temperature_gap_imputation(
 ) -> DataFrame:
     """Estimate each room's missing hours, and record the error beside that of the room's mean."""
     path = f"{output_folder(spark, 'temperature_gap_imputation', output_dir)}/imputation_errors"
-    estimates, weights = impute_hours(
-        read_table(spark, data_dir, "temperature_log"), read_table(spark, data_dir, "rooms")
-    )
+    estimates, weights = impute_hours(*read_tables(spark, data_dir, "temperature_log", "rooms"))
     report_errors(estimates, "actual", "estimate", "baseline", weights, path)
     return estimates
 
@@ -107,7 +105,8 @@ def _describe_by_neighbours(hours: DataFrame) -> DataFrame:
     span = F.col("after.hour") - F.col("before.hour")
 
     def nearest(order: Column) -> Column:
-        passed = Window.partitionBy("room").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        room = Window.partitionBy("room").orderBy(order)
+        passed = room.rowsBetween(Window.unboundedPreceding, -1)
         return F.last(anchor, ignorenulls=True).over(passed)
 
     def line(name: str) -> Column:

@@ -45,7 +45,7 @@ def weighted_sum(weights: dict[str, float]) -> Column:
 def report_errors(
     scored: DataFrame, actual: str, model: str, baseline: str, weights: dict[str, float], path: str
 ) -> None:
-    """Append the weights and both mean absolute errors on held-out rows to a table, and log them."""
+    """Store and log the weights and both mean absolute errors on the held-out rows."""
     errors = scored.agg(
         F.count(actual).alias("held_out_rows"),
         F.avg(F.abs(F.col(model) - F.col(actual))).alias("model_error"),

@@ -45,7 +45,9 @@ def _look_up(events: DataFrame, timeline: DataFrame, key: str) -> DataFrame:
     return events.join(F.broadcast(periods), in_force, "left").drop("_key", "_from", "_until")
 
 
-def split_spans(spans: DataFrame, start: Column | str, end: Column | str, step_ms: int) -> DataFrame:
+def split_spans(
+    spans: DataFrame, start: Column | str, end: Column | str, step_ms: int
+) -> DataFrame:
     """One row per span and epoch-aligned period that it overlaps for more than an instant.
 
     Adds `period_start` and `overlap_ms`.

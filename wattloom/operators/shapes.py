@@ -16,6 +16,7 @@ from wattloom.schemas import (
     POWER_BODY,
     STORED_METER_FIELDS,
     TEMPERATURE_BODY,
+    THERMOMETER_DEVICE,
 )
 
 QUARANTINE_COLUMNS = ("seq", "ts", "topic", "reason", "msg_key", "msg_value")
@@ -43,6 +44,12 @@ def temperature_row() -> list[Column]:
     ]
 
 
+def thermometer_row() -> list[Column]:
+    """A typed temperature reading with all its fields and its feed key, the room."""
+    fields = F.col(f"{TEMPERATURE_BODY.column}.*")
+    return [F.col("seq"), F.col("ts"), F.col("feed_key").alias("msg_key"), fields]
+
+
 def meter_row(*only: str) -> list[Column]:
     """A typed meter reading with its feed key: all sixteen fields, or `only` the named ones."""
     body = F.col(METER_BODY.column)
@@ -97,6 +104,10 @@ def flatten_block(rows: DataFrame, column: str, block: StructType, prefix: str =
     return rows.withColumns(flat).drop(column)
 
 
+def flatten_thermometer_rows(readings: DataFrame) -> DataFrame:
+    return flatten_block(readings, "device", THERMOMETER_DEVICE, "device_")
+
+
 def flatten_meter_rows(readings: DataFrame) -> DataFrame:
     with_firmware = flatten_block(readings, "update_info", FIRMWARE, "update_")
     return flatten_block(with_firmware, "device", METER_DEVICE, "device_")

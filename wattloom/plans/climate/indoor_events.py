@@ -41,7 +41,9 @@ def humid_spells(
     )
 
 
-def sudden_drops(log: DataFrame, look_back_minutes: int = 30, drop_hundredths: int = 200) -> DataFrame:
+def sudden_drops(
+    log: DataFrame, look_back_minutes: int = 30, drop_hundredths: int = 200
+) -> DataFrame:
     """Samples that lie far below the warmest sample shortly before, in every room.
 
     A sliding frame would cost the square of a busy room's rate. Time is instead cut into blocks

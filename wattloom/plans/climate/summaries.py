@@ -66,6 +66,7 @@ def resample(
     next_first = F.lead("first_ms").over(Window.partitionBy("room").orderBy("first_ms"))
     points = F.sequence("first_ms", "last_ms", F.lit(step).cast("long"))
     age = F.col("grid_ms") - F.col("sample.ms")
+    carried = F.when(age <= max_age_hours * HOUR_MS, F.col("sample.temperature"))
     return (
         latest.withColumn("last_ms", F.coalesce(next_first - step, "sample.ms"))
         .where(F.col("first_ms") <= F.col("last_ms"))
@@ -73,7 +74,7 @@ def resample(
         .select(
             "room",
             F.timestamp_millis("grid_ms").alias("grid_at"),
-            F.when(age <= max_age_hours * HOUR_MS, F.col("sample.temperature")).alias("temperature"),
+            carried.alias("temperature"),
             age.alias("age_ms"),
         )
     )

@@ -13,7 +13,7 @@ from wattloom.operators.intervals import as_of_join, split_spans
 from wattloom.operators.series import Series, previous
 from wattloom.plans.energy.steps import counter_steps, counters, if_credible
 from wattloom.schemas import METER
-from wattloom.sources.tables import read_table
+from wattloom.sources.tables import read_table, read_tables
 
 DEFAULT_ZONE = "Europe/Paris"
 
@@ -80,9 +80,7 @@ def daily_energy_local(spark: SparkSession, data_dir: str, zone: str = DEFAULT_Z
 
 def energy_cost_by_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each meter's energy and its cost per month and tariff."""
-    return monthly_cost(
-        read_table(spark, data_dir, "meter_readings"), read_table(spark, data_dir, "tariff_prices")
-    )
+    return monthly_cost(*read_tables(spark, data_dir, "meter_readings", "tariff_prices"))
 
 
 def interval_energy_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """The core jobs over a stored copy of the raw topic.
 
 Each parses every message once, sets the invalid ones aside in `<output_dir>/quarantine` and
-appends the rest to its table. Naming the `load` makes a rerun add nothing.
+appends the rest to its table. Naming the `load` makes a rerun add nothing. The temperatures and
+meter tables get the names that the reports read, so `output_dir` can be their `data_dir`.
+
+A run knows nothing of earlier ones, so it leaves each series' last window open for good. For an
+input that keeps growing, the streaming jobs carry that window on to their next run.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.topics import METER_ROUTE, TEMPERATURE_ROUTE
 from wattloom.operators import shapes
-from wattloom.operators.decode import decode_route, decode_telemetry
+from wattloom.operators.decode import decode_route
 from wattloom.operators.power_windows import (
     DEFAULT_WINDOW_MINUTES,
     SAMPLED_FIELDS,
@@ -25,7 +29,7 @@ from wattloom.schemas import METER
 from wattloom.sinks import load_name
 from wattloom.sinks.folder import FolderSink
 from wattloom.sinks.quarantine import screened
-from wattloom.sources.tables import read_messages
+from wattloom.sources.tables import read_messages, table_path
 from wattloom.workspace import output_folder
 
 
@@ -35,7 +39,20 @@ def temperature_history(
     """Append each valid thermometer message to the temperatures table, labelled with its room."""
     folder = output_folder(spark, "temperature_history", output_dir)
     decoded = decode_route(read_messages(spark, data_dir), TEMPERATURE_ROUTE)
-    return _ingest(decoded, shapes.temperature_row(), folder, "temperatures", load)
+    return _ingest(decoded, shapes.temperature_row(), folder, "temperature_log", load)
+
+
+def temperature_normalisation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str | None = None
+) -> DataFrame:
+    """Append each valid thermometer message to a table with all its fields, device block included.
+
+    The table keeps that block nested; the returned view flattens it.
+    """
+    folder = output_folder(spark, "temperature_normalisation", output_dir)
+    decoded = decode_route(read_messages(spark, data_dir), TEMPERATURE_ROUTE)
+    readings = _ingest(decoded, shapes.thermometer_row(), folder, "thermometer_readings", load)
+    return shapes.flatten_thermometer_rows(readings)
 
 
 def meter_normalisation(
@@ -47,7 +64,8 @@ def meter_normalisation(
     """
     folder = output_folder(spark, "meter_normalisation", output_dir)
     decoded = decode_route(read_messages(spark, data_dir), METER_ROUTE)
-    return shapes.flatten_meter_rows(_ingest(decoded, shapes.meter_row(), folder, "meters", load))
+    readings = _ingest(decoded, shapes.meter_row(), folder, "meter_readings", load)
+    return shapes.flatten_meter_rows(readings)
 
 
 def power_history(
@@ -87,17 +105,6 @@ def power_history_by_meter(
     return _ingest(decoded, columns, folder, "power_by_meter", load, roll_up)
 
 
-def quarantine_invalid_messages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str | None = None
-) -> DataFrame:
-    """Validate the raw topic and store each invalid message, unchanged, with its reason."""
-    folder = output_folder(spark, "quarantine_invalid_messages", output_dir)
-    invalid = decode_telemetry(read_messages(spark, data_dir)).where(F.col("reason").isNotNull())
-    quarantine = FolderSink(f"{folder}/quarantine")
-    quarantine.append(invalid.select(*shapes.QUARANTINE_COLUMNS), load_name(load))
-    return quarantine.read(spark)
-
-
 def _ingest(
     decoded: DataFrame,
     columns: Sequence[Column],
@@ -107,7 +114,7 @@ def _ingest(
     transform: Callable[[DataFrame], DataFrame] = lambda readings: readings,
 ) -> DataFrame:
     load = load_name(load)
-    table = FolderSink(f"{folder}/{table_name}")
+    table = FolderSink(table_path(folder, table_name))
     with screened(decoded, columns, FolderSink(f"{folder}/quarantine"), load) as readings:
         table.append(transform(readings), load)
     return table.read(decoded.sparkSession)

@@ -16,7 +16,7 @@ from wattloom.operators.readings import (
 )
 from wattloom.operators.skew import join_lookup
 from wattloom.schemas import METER
-from wattloom.sources.tables import read_table
+from wattloom.sources.tables import read_tables
 from wattloom.workspace import cut_lineage
 
 _TABLES = ("meter_readings", "temperature_log", "rooms")
@@ -65,9 +65,9 @@ def fit_heating_lines(
 
 def power_with_outdoor_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each meter reading the outdoor temperature last measured at its home."""
-    return attach_outdoor_temperature(*[read_table(spark, data_dir, table) for table in _TABLES])
+    return attach_outdoor_temperature(*read_tables(spark, data_dir, *_TABLES))
 
 
 def heating_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit how each home's load rises with cold weather, separating base load from heating."""
-    return fit_heating_lines(*[read_table(spark, data_dir, table) for table in _TABLES])
+    return fit_heating_lines(*read_tables(spark, data_dir, *_TABLES))

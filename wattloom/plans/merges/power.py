@@ -45,7 +45,9 @@ class PowerResultTable:
         "apparent_power",
     )
 
-    def __init__(self, spark: SparkSession, path: str, window_minutes: int = DEFAULT_WINDOW_MINUTES):
+    def __init__(
+        self, spark: SparkSession, path: str, window_minutes: int = DEFAULT_WINDOW_MINUTES
+    ):
         self._window_start = floor_time("observed_at", window_length_ms(window_minutes))
         self._table = KeyedTable(
             spark,

@@ -83,7 +83,9 @@ def running_results(readings: DataFrame, window_minutes: int = DEFAULT_WINDOW_MI
     return so_far.rows.select("seq", METER, "window_start", "samples", *measures())
 
 
-def withheld_windows(readings: DataFrame, window_minutes: int = DEFAULT_WINDOW_MINUTES) -> DataFrame:
+def withheld_windows(
+    readings: DataFrame, window_minutes: int = DEFAULT_WINDOW_MINUTES
+) -> DataFrame:
     """Each meter's last window. None of its readings can be late, so no order is needed."""
     known = of_known_meters(readings, *SAMPLED_FIELDS)
     windows = combine(known.withColumns(one_sample(window_minutes)), METER, "window_start")

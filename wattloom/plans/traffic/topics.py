@@ -96,7 +96,8 @@ def active_topic_estimates(sketches: DataFrame) -> DataFrame:
     days = sketches.groupBy(
         "route", F.lit("day").alias("grain"), day_start("day").alias("period_start")
     ).agg(F.sum("messages").alias("messages"), F.hll_union_agg("topics").alias("topics"))
-    estimate = F.hll_sketch_estimate("topics")
+    # A sketch that has been merged, if only with itself, no longer depends on the order of input.
+    estimate = F.hll_sketch_estimate(F.hll_union("topics", "topics"))
     return hours.unionByName(days).withColumn("active_topics", estimate).drop("topics")
 
 

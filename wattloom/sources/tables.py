@@ -13,9 +13,18 @@ from wattloom.schemas import TABLES
 _NO_RANGE = "empty"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which also spares the job that would infer it."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read exactly the declared columns of a table, however its folder is partitioned."""
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).to(schema)
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
 
 
 def read_messages(spark: SparkSession, data_dir: str, name: str = "telemetry") -> DataFrame:

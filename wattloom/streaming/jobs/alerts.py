@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattloom.functions.aggregates import merged_columns
 from wattloom.functions.clock import MINUTE_MS, elapsed_ms, utc_day
 from wattloom.operators.power_windows import in_arrival_order
 from wattloom.operators.readings import of_known_meters
-from wattloom.operators.series import Series, highest, highest_before
+from wattloom.operators.series import Fold, Series, highest, highest_before
 from wattloom.schemas import METER
 from wattloom.sinks import Sink
 from wattloom.sinks.keyed_table import KeyedTable
@@ -87,34 +88,30 @@ class SilenceAlerts:
         return standing.select(METER, "silent_since", "resumed_at", silent_ms.alias("silent_ms"))
 
     def _update(self, batch: MicroBatch) -> None:
+        """A meter's state is its last heartbeat, and `alerted_at` if an alert for it is open."""
         carried = self._heartbeats.before(batch.number, like=batch.rows.drop("seq"))
         rows = ahead_of(carried, batch.cache(batch.rows))
-        status = F.when(elapsed_ms("clock", "ts") > self._max_silence_ms, "closed").when(
-            F.col("alert_since") == F.col("clock"), "withdrawn"
-        )
-        settled = (
-            _advancing(rows)
-            .scan(alert_since=highest_before("alerted_at"))
-            .rows.select(
-                METER,
-                F.col("clock").alias("silent_since"),
-                F.col("ts").alias("resumed_at"),
-                status.alias("status"),
-            )
-            .where(F.col("status").isNotNull())
-        )
-
-        last = batch.cache(
-            rows.groupBy(METER).agg(F.max("ts").alias("ts"), F.max("alerted_at").alias("alerted_at"))
-        )
-        fleet_clock_ms = last.agg(F.max(F.unix_millis("ts"))).first()[0]
+        latest = merged_columns({"ts": F.max, "alerted_at": F.max})
+        meters = batch.cache(rows.groupBy(METER).agg(*latest))
+        fleet_clock_ms = meters.agg(F.max(F.unix_millis("ts"))).first()[0]
         is_silent = F.lit(fleet_clock_ms) - F.unix_millis("ts") > self._max_silence_ms
-        raised = last.where(is_silent & ~F.col("alerted_at").eqNullSafe(F.col("ts"))).select(
+        raised = meters.where(is_silent & ~F.col("alerted_at").eqNullSafe(F.col("ts"))).select(
             METER, F.col("ts").alias("silent_since"), F.lit("open").alias("status")
         )
-        self.table.upsert(settled.unionByName(raised, allowMissingColumns=True))
-        self._heartbeats.save(
-            batch.number, last.withColumn("alerted_at", F.when(is_silent, F.col("ts")))
+        self.table.upsert(self._settled(rows).unionByName(raised, allowMissingColumns=True))
+        alerted = meters.withColumn("alerted_at", F.when(is_silent, F.col("ts")))
+        self._heartbeats.save(batch.number, alerted)
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        """The alerts that this batch's heartbeats close or withdraw."""
+        was_long = elapsed_ms("clock", "ts") > self._max_silence_ms
+        was_alerted = F.col("alert_since") == F.col("clock")
+        heartbeats = _advancing(rows, alert_since=highest_before("alerted_at")).rows
+        return heartbeats.where(was_long | was_alerted).select(
+            METER,
+            F.col("clock").alias("silent_since"),
+            F.col("ts").alias("resumed_at"),
+            F.when(was_long, "closed").otherwise("withdrawn").alias("status"),
         )
 
 
@@ -144,9 +141,9 @@ def stream_silence_alerts(
     return alerts.read()
 
 
-def _advancing(rows: DataFrame) -> Series:
+def _advancing(rows: DataFrame, **folds: Fold) -> Series:
     """The rows that move their meter's clock, with the `clock` as it stood before."""
-    series = in_arrival_order(rows, [METER]).scan(clock=highest_before("ts"))
+    series = in_arrival_order(rows, [METER]).scan(clock=highest_before("ts"), **folds)
     return series.where(F.col("clock").isNull() | (F.col("ts") > F.col("clock")))
 
 

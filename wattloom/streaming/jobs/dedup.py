@@ -16,7 +16,9 @@ from wattloom.streaming.steps import forward_changed, start_screened_append, tol
 from wattloom.workspace import output_folder
 
 
-def without_redeliveries(telemetry: DataFrame, max_delay_hours: int = 48, salts: int = 64) -> DataFrame:
+def without_redeliveries(
+    telemetry: DataFrame, max_delay_hours: int = 48, salts: int = 64
+) -> DataFrame:
     """Forward one of each set of messages with equal time, key and value.
 
     State is a digest per message, not its text, and expires with the watermark. Spark cannot
@@ -74,4 +76,5 @@ def stream_dedup_consecutive(
         keep_changed,
     )
     replay.run(start)
-    return decode_feed(forwarded.read(spark), METER_BODY).select("seq", "ts_ms", "msg_key", *sampled)
+    received = decode_feed(forwarded.read(spark), METER_BODY)
+    return received.select("seq", "ts_ms", "msg_key", *sampled)

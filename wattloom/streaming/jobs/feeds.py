@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from wattloom.functions.topics import METER_ROUTE, TEMPERATURE_ROUTE
 from wattloom.operators import shapes
 from wattloom.operators.decode import ROUTE_BODIES, decode_feed, decode_route
-from wattloom.schemas import POWER_BODY, TEMPERATURE_BODY, THERMOMETER_DEVICE
+from wattloom.schemas import POWER_BODY, TEMPERATURE_BODY
 from wattloom.sinks import Table
 from wattloom.streaming.replay import Replay
 from wattloom.streaming.steps import start_screened_append
@@ -33,8 +33,7 @@ def stream_temperature_feed_publish(
     """Publish full temperature readings as JSON keyed by room; return them as a consumer sees."""
     folder = output_folder(spark, "stream_temperature_feed_publish", output_dir)
     received = _publish(Replay(spark, data_dir, "telemetry", folder), TEMPERATURE_ROUTE)
-    readings = received.select("seq", "ts", "msg_key", f"{TEMPERATURE_BODY.column}.*")
-    return shapes.flatten_block(readings, "device", THERMOMETER_DEVICE, "device_")
+    return shapes.flatten_thermometer_rows(received.select(shapes.thermometer_row()))
 
 
 def stream_meter_feed_publish(

@@ -141,7 +141,9 @@ class MovingClimate:
             partition=utc_day("window_start").alias("day"),
         )
 
-    def start(self, decoded: DataFrame, runner: Runner, max_delay_hours: int = 48) -> StreamingQuery:
+    def start(
+        self, decoded: DataFrame, runner: Runner, max_delay_hours: int = 48
+    ) -> StreamingQuery:
         """In update mode each batch emits just the windows that it changed."""
         windows = (
             valid(decoded)
@@ -170,7 +172,8 @@ def stream_device_registry_upsert(
     """Keep a registry of all devices, with their current topic, model and radio quality."""
     folder = output_folder(spark, "stream_device_registry_upsert", output_dir)
     replay = Replay(spark, data_dir, "telemetry", folder)
-    decoded, registry = decode_telemetry(replay.stream()), DeviceRegistry(spark, f"{folder}/devices")
+    registry = DeviceRegistry(spark, f"{folder}/devices")
+    decoded = decode_telemetry(replay.stream())
     replay.run(lambda: registry.start(decoded, replay.runner))
     return registry.read()
 

@@ -25,7 +25,12 @@ class Replay:
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, table: str, folder: str, columns: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        table: str,
+        folder: str,
+        columns: Sequence[str] = (),
     ):
         self._spark = spark
         self._rows = read_table(spark, data_dir, table).select(*(columns or ["*"]))

@@ -79,7 +79,7 @@ class ServiceSettings:
             **dict.fromkeys(_FEEDS, _feed),
             **dict.fromkeys(_TABLES, _table),
         }
-        built = {name: build(**entries[name]) for name, build in builders.items() if name in entries}
+        built = {name: builders[name](**entries[name]) for name in builders.keys() & entries}
         return cls.in_folder(**(entries | built))
 
 
