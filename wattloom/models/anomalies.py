@@ -1,7 +1,7 @@
 """Hours in which a home's load departs from what its habits and the weather explain.
 
 Each home gets its own model: a normal load for every hour of the day, plus a heating slope on
-cold. The normal load and the spread are medians, so the anomalies do not mask themselves.
+cold. The normal load is a median and the spread a quantile, so anomalies do not mask themselves.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from wattloom.sources.tables import read_tables
 from wattloom.workspace import broadcast_if_small, cut_lineage
 
 _MIN_DAYS_PER_HOUR = 3
-_MAD_TO_SIGMA = 1.4826
+# High enough for everyday appliances to count as normal; a Gaussian has it at 1.645 deviations.
+_SPREAD_QUANTILE = 0.9
+_DEVIATIONS_AT_QUANTILE = 1.645
 # The spread never counts as less than this, or a very regular home would alert on a lamp.
 _MIN_SPREAD_VA = 50.0
 _MIN_SPREAD_SHARE = 0.05
@@ -39,7 +41,7 @@ def score_hours(readings: DataFrame, log: DataFrame, rooms: DataFrame) -> DataFr
         F.sum(extra_cold**2).over(home) + _SLOPE_DAMPING
     )
     spread = F.greatest(
-        _MAD_TO_SIGMA * F.median(F.abs(load - expected)).over(home),
+        F.percentile(F.abs(load - expected), _SPREAD_QUANTILE).over(home) / _DEVIATIONS_AT_QUANTILE,
         _MIN_SPREAD_SHARE * expected,
         F.lit(_MIN_SPREAD_VA),
     )

@@ -1,9 +1,10 @@
 """Fill the hours that a thermometer missed.
 
-The starting point is the straight line between the known hours around a gap. Two things bend
-it: the room's own daily rhythm, and what the home's other rooms did meanwhile. Their weights are
-learned by treating each known hour in turn as missing. Every tenth hour is hidden from all of
-this and serves to measure the error.
+The starting point is the straight line between the known hours around a gap. Three things bend
+it: the room's daily rhythm, what the home's other rooms did meanwhile, and the curve that leads
+into the gap. Their weights are learned by treating each known hour as missing, once alone and
+once in the middle of a longer gap. Every tenth hour is hidden from all of this and serves to
+measure the error.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from wattloom.sources.tables import read_tables
 from wattloom.workspace import cut_lineage, output_folder
 
 HIDE_EVERY_HOURS = 10
-_FEATURES = ("rhythm_bend", "home_bend")
+_FAR_HOURS = 4
+_FEATURES = ("rhythm_if_short", "rhythm_if_long", "home_if_short", "home_if_long", "curve")
 
 
 def impute_hours(log: DataFrame, rooms: DataFrame) -> tuple[DataFrame, dict[str, float]]:
@@ -28,8 +30,8 @@ def impute_hours(log: DataFrame, rooms: DataFrame) -> tuple[DataFrame, dict[str,
     hours = cut_lineage(_with_home(_hourly_grid(log), rooms))
     examples = cut_lineage(_describe_by_neighbours(_with_other_rooms(hours)))
     known = F.col("known")
-    weights = fit_ridge(examples.where(known.isNotNull()), _FEATURES, known - F.col("start"))
-    estimate = F.col("start") + weighted_sum(weights)
+    weights = fit_ridge(examples.where(known.isNotNull()), _FEATURES, known - F.col("line"))
+    estimate = F.col("line") + weighted_sum(weights)
     estimates = examples.where(known.isNull()).select(
         "room",
         F.timestamp_millis(F.col("hour") * HOUR_MS).alias("hour_start"),
@@ -53,17 +55,16 @@ def temperature_gap_imputation(
 def _hourly_grid(log: DataFrame) -> DataFrame:
     """Every hour of each room, with its `known` or `hidden` value and the room's `rhythm`.
 
-    An hour's rhythm is the mean at that time on the other days, so it never sees its own value.
+    An hour's rhythm is how far that time lay above its day's mean on the other days.
     """
     hour, known = F.col("hour"), F.col("known")
     until = F.lead("measured_hour").over(Window.partitionBy("room").orderBy("measured_hour")) - 1
     value = F.when(hour == F.col("measured_hour"), F.col("value"))
     is_hidden = F.pmod(hour, F.lit(HIDE_EVERY_HOURS)) == 0
     same_time = Window.partitionBy("room", F.pmod(hour, F.lit(24)))
-    on_other_days = F.try_divide(
-        F.sum(known).over(same_time) - or_zero(known),
-        F.count(known).over(same_time) - known.isNotNull().cast("int"),
-    )
+    above = F.col("above_day")
+    around = Window.partitionBy("room").orderBy(hour).rowsBetween(-12, 11)
+    total, days = F.sum(above).over(same_time), F.count(above).over(same_time)
     return (
         log.where(is_plausible_climate())
         .groupBy("room", period_number("observed_at", HOUR_MS).alias("measured_hour"))
@@ -77,7 +78,8 @@ def _hourly_grid(log: DataFrame) -> DataFrame:
             F.when(is_hidden, value).alias("hidden"),
         )
         .withColumn("baseline", F.avg(known).over(Window.partitionBy("room")))
-        .withColumn("rhythm", F.coalesce(on_other_days, "baseline"))
+        .withColumn("above_day", known - F.avg(known).over(around))
+        .withColumn("rhythm", or_zero(_mean_without(above, total, days)))
     )
 
 
@@ -88,41 +90,58 @@ def _with_home(hours: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def _with_other_rooms(hours: DataFrame) -> DataFrame:
-    """Add `others`: how far the home's other rooms were from their rhythms, on average."""
-    departure = F.col("known") - F.col("rhythm")
+    """Add `others`: how far the home's other rooms were from their usual value, on average."""
+    departure = F.col("known") - F.col("baseline") - F.col("rhythm")
     homes = hours.groupBy("home", "hour").agg(
         F.sum(departure).alias("departures"), F.count(departure).alias("rooms")
     )
-    others = F.try_divide(
-        F.col("departures") - or_zero(departure), F.col("rooms") - departure.isNotNull().cast("int")
-    )
+    others = _mean_without(departure, F.col("departures"), F.col("rooms"))
     return hours.join(homes, ["home", "hour"]).withColumn("others", others)
 
 
 def _describe_by_neighbours(hours: DataFrame) -> DataFrame:
-    """Features from the nearest known hours before and after, never from the hour itself."""
+    """Features from known hours on both sides: the nearest and, for training, distant ones too."""
     anchor = F.when(F.col("known").isNotNull(), F.struct("hour", "known", "rhythm", "others"))
-    span = F.col("after.hour") - F.col("before.hour")
 
-    def nearest(order: Column) -> Column:
-        room = Window.partitionBy("room").orderBy(order)
-        passed = room.rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(anchor, ignorenulls=True).over(passed)
-
-    def line(name: str) -> Column:
-        start, end = F.col(f"before.{name}"), F.col(f"after.{name}")
-        return start + (end - start) * (F.col("hour") - F.col("before.hour")) / span
+    def known_from(distance: int) -> Column:
+        room = Window.partitionBy("room").rowsBetween(Window.unboundedPreceding, -distance)
+        latest = F.last(anchor, ignorenulls=True)
+        return F.struct(
+            latest.over(room.orderBy(F.asc("hour"))).alias("before"),
+            latest.over(room.orderBy(F.desc("hour"))).alias("after"),
+        )
 
-    # Across a long gap the rhythm applies in full. Across a single hour it is mostly noise, and
-    # that is the part whose weight is learned.
-    rhythm_bend, shortness = F.col("rhythm") - line("rhythm"), 2 / span
+    near = _features("near", curve=or_zero(_line("near", "known") - _line("far", "known")))
+    far = F.when(F.col("known").isNotNull(), _features("far", curve=F.lit(0.0)))
     return (
-        hours.withColumns({"before": nearest(F.asc("hour")), "after": nearest(F.desc("hour"))})
-        .where(span.isNotNull())
-        .select(
-            *("room", "hour", "known", "hidden", "baseline"),
-            (line("known") + rhythm_bend * (1 - shortness)).alias("start"),
-            (rhythm_bend * shortness).alias("rhythm_bend"),
-            or_zero(F.col("others") - line("others")).alias("home_bend"),
-        )
+        hours.withColumns({"near": known_from(1), "far": known_from(_FAR_HOURS)})
+        .select("room", "hour", "known", "hidden", "baseline", F.inline(F.array(near, far)))
+        .where(F.col("line").isNotNull())
     )
+
+
+def _features(ends: str, curve: Column) -> Column:
+    """A bend that is mostly noise across one hour can count in full across many."""
+    shortness = 2 / (F.col(f"{ends}.after.hour") - F.col(f"{ends}.before.hour"))
+    rhythm = F.col("rhythm") - _line(ends, "rhythm")
+    home = or_zero(F.col("others") - _line(ends, "others"))
+    return F.struct(
+        _line(ends, "known").alias("line"),
+        (rhythm * shortness).alias("rhythm_if_short"),
+        (rhythm * (1 - shortness)).alias("rhythm_if_long"),
+        (home * shortness).alias("home_if_short"),
+        (home * (1 - shortness)).alias("home_if_long"),
+        (curve * shortness).alias("curve"),
+    )
+
+
+def _line(ends: str, name: str) -> Column:
+    """The value at this hour of the straight line between two known hours."""
+    before, after = F.col(f"{ends}.before"), F.col(f"{ends}.after")
+    share = (F.col("hour") - before["hour"]) / (after["hour"] - before["hour"])
+    return before[name] + (after[name] - before[name]) * share
+
+
+def _mean_without(own: Column, total: Column, count: Column) -> Column:
+    """The mean of a group's other values, from the sum and count of all of them."""
+    return F.try_divide(total - or_zero(own), count - own.isNotNull().cast("int"))

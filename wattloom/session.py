@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy default, this encoding has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Generated code that stays cached is not compiled again for the next batch or job.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -59,8 +59,11 @@ class KeyedTable:
                 return
             names = existing & {f"{prefix}{value}" for (value,) in touched}
             stored = self._scan(self._folder, names) if names else self._empty
-            merged = resolve(stored.drop(self._partition_name), changes)
-            self._stage_and_publish(self._laid_out(merged))
+            merged = self._laid_out(resolve(stored.drop(self._partition_name), changes))
+            if names:
+                self._stage_and_publish(merged)
+            else:
+                self._publish(merged)
 
     def insert(self, changes: DataFrame) -> None:
         """Insert the rows whose keys are new."""

@@ -38,7 +38,7 @@ def across_cores(scan: DataFrame) -> DataFrame:
     Messages compress some thirty times, so a file too small to split can hold a lot to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores, "seq") if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
 def arrival_ranges(

@@ -31,6 +31,8 @@ class CarriedState:
         if batch == 0:
             return like.where("false")
         folder = self._snapshots.load_folder(like.sparkSession, str(batch - 1))
+        if not folder.exists():
+            raise FileNotFoundError(f"No state in {folder}: the checkpoint is from other settings")
         return like.sparkSession.read.schema(like.schema).parquet(str(folder))
 
     def has(self, spark: SparkSession, batch: int) -> bool:
@@ -86,7 +88,10 @@ class Runner:
         self, stream: DataFrame, handle: Callable[[MicroBatch], None], output_mode: str = "append"
     ) -> StreamingQuery:
         def run(rows: DataFrame, number: int) -> None:
-            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            session = rows.sparkSession
+            # This is the query's own copy of the session. Small batches then write few files.
+            session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+            query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
             with ExitStack() as cleanup:
                 handle(MicroBatch(rows, number, f"{query_id}-{number}", self.state, cleanup))
 
