@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wattloom.operators.skew import MIN_SLICE_ROWS_SETTING
+from wattloom.operators.skew import LARGE_KEY_ROWS_SETTING
 from wattloom.schemas import TABLES
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -24,7 +24,7 @@ METER_TOPIC = "zigbee2mqtt/linky"
 def slicing_session(spark: SparkSession) -> SparkSession:
     """A session that cuts even small keys into slices, in a time zone with an awkward offset."""
     session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    session.conf.set(LARGE_KEY_ROWS_SETTING, "2")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session
 

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from wattloom import jobs
-from wattloom.operators import shapes
+from tests.comparison import assert_same_table
+from wattloom import jobs, workspace
+from wattloom.operators import intervals, shapes
 from wattloom.operators.decode import decode_route, valid
 from wattloom.sources.tables import read_table
 from wattloom.workspace import SHARED_FOLDER_SETTING, output_folder
@@ -57,12 +58,29 @@ def test_a_report_on_topics_does_not_read_the_values(spark, data_dir, plan_of):
     assert "ReadSchema: struct<msg_key:string>" in plan
 
 
-@pytest.mark.parametrize("job", ["damp_episodes", "heating_signature", "consumption_anomalies"])
-def test_the_list_of_rooms_is_never_forced_into_a_broadcast(spark, data_dir, plan_of, job):
+@pytest.mark.parametrize(
+    "job",
+    [
+        "appliance_disaggregation",
+        "consumption_anomalies",
+        "damp_episodes",
+        "energy_cost_by_tariff",
+        "heating_signature",
+        "standby_load",
+    ],
+)
+def test_nothing_is_broadcast_once_it_fails_its_size_check(
+    spark, data_dir, plan_of, monkeypatch, job
+):
+    with_broadcasts = getattr(jobs, job)(spark, data_dir).toArrow()
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    names = operators(plan_of(getattr(jobs, job)(session, data_dir)))
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(intervals, "MAX_BROADCAST_VERSIONS", 0)
+    result = getattr(jobs, job)(session, data_dir)
+    names = operators(plan_of(result))
     assert not [name for name in names if "Broadcast" in name or "Cartesian" in name]
+    assert_same_table(result.toArrow(), with_broadcasts)
 
 
 def test_outputs_go_to_the_folder_that_the_session_names(spark):

@@ -16,7 +16,7 @@ from wattloom.operators.intervals import as_of_join, split_spans
 from wattloom.operators.ranks import at_share, ranked_values
 from wattloom.operators.runs import number_runs
 from wattloom.operators.series import Series
-from wattloom.operators.skew import DEFAULT_MIN_SLICE_ROWS, join_lookup
+from wattloom.operators.skew import join_lookup
 
 FEW_EXAMPLES = settings(
     max_examples=6,
@@ -92,7 +92,7 @@ def test_a_hot_key_is_cut_evenly_wherever_its_rows_lie(spark):
         (F.col("id") * F.col("id")).alias("seq"),
     )
     sizes = Series.of(rows, ["key"], ["ts", "seq"]).slices.groupBy("key", "_slice").count()
-    assert sizes.agg(F.max("count")).first()[0] < 1.5 * DEFAULT_MIN_SLICE_ROWS
+    assert sizes.agg(F.max("count")).first()[0] < 900_000 / 20
     assert sizes.where("key >= 0").count() == 1000
 
 

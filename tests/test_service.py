@@ -120,8 +120,9 @@ def test_running_a_job_with_settings(spark, tables, tmp_path):
     command = ["run", "power_history", tables(telemetry=map(meter_message, WINDOW_EDGES))]
     cli.main([*command, "window_minutes=30", "--save", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 1
-    with pytest.raises(SystemExit, match="window_minutes"):
-        cli.main([*command, "minutes=30"])
+    for mistake in ("minutes=30", "window_minutes=soon"):
+        with pytest.raises(SystemExit, match="window_minutes"):
+            cli.main([*command, mistake])
 
 
 def test_every_job_is_listed_and_documented(capsys):

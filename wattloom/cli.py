@@ -43,8 +43,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(options: argparse.Namespace) -> None:
-    for name in jobs.__all__:
-        print(f"{name:32} {inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(getattr(jobs, name)).splitlines()[0] for name in jobs.__all__}
+    print("\n".join(f"{name:32} {summary}" for name, summary in summaries.items()))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -75,5 +75,9 @@ def _job_settings(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
         if not equals or name not in defaults:
             known = ", ".join(defaults) or "none"
             raise SystemExit(f"{job.__name__} cannot take '{assignment}'. Its settings: {known}")
-        settings[name] = text if defaults[name] is None else type(defaults[name])(text)
+        kind = str if defaults[name] is None else type(defaults[name])
+        try:
+            settings[name] = kind(text)
+        except ValueError:
+            raise SystemExit(f"{name} must be of type {kind.__name__}, not '{text}'") from None
     return settings

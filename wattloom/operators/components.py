@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.operators.skew import join_lookup
 from wattloom.workspace import cut_lineage
 
 
@@ -24,23 +25,25 @@ def lowest_connected(links: DataFrame, left: str, right: str) -> DataFrame:
         .distinct()
     )
     while not _only_stars(edges):
-        edges = cut_lineage(_small_star(_large_star(edges)))
+        edges = cut_lineage(_small_star(cut_lineage(_large_star(edges))))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add `lowest`: the lowest of the lower neighbours of one end of each edge, if it has any."""
+    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return join_lookup(edges, lowest, [end], "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
+    joined = _with_lowest_neighbour(edges, "low")
     return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
+    joined = _with_lowest_neighbour(edges, "high")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 

@@ -37,7 +37,8 @@ documents AS MATERIALIZED (
 sent_fields AS (
     SELECT seq, kind, json_type(doc, '$.' || path) AS sent, doc ->> ('$.' || path) AS text,
            regexp_full_match(text, '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?') AS is_number
-    FROM documents JOIN (SELECT route, kind, unnest(paths) AS path FROM declared_fields) USING (route)
+    FROM documents
+    JOIN (SELECT route, kind, unnest(paths) AS path FROM declared_fields) USING (route)
 ),
 misfits AS (
     SELECT seq FROM sent_fields
@@ -69,15 +70,19 @@ valid_messages AS MATERIALIZED (
 ),
 devices AS (
     SELECT seq,
-           coalesce((doc ->> '$.device.applicationVersion')::DOUBLE, device_zero) AS device_application_version,
+           coalesce((doc ->> '$.device.applicationVersion')::DOUBLE, device_zero)
+               AS device_application_version,
            doc ->> '$.device.dateCode' AS device_date_code,
            doc ->> '$.device.friendlyName' AS device_friendly_name,
-           coalesce((doc ->> '$.device.hardwareVersion')::DOUBLE, device_zero) AS device_hardware_version,
+           coalesce((doc ->> '$.device.hardwareVersion')::DOUBLE, device_zero)
+               AS device_hardware_version,
            doc ->> '$.device.ieeeAddr' AS device_ieee_addr,
-           coalesce((doc ->> '$.device.manufacturerID')::DOUBLE, device_zero) AS device_manufacturer_id,
+           coalesce((doc ->> '$.device.manufacturerID')::DOUBLE, device_zero)
+               AS device_manufacturer_id,
            doc ->> '$.device.manufacturerName' AS device_manufacturer_name,
            doc ->> '$.device.model' AS device_model,
-           coalesce((doc ->> '$.device.networkAddress')::DOUBLE, device_zero) AS device_network_address,
+           coalesce((doc ->> '$.device.networkAddress')::DOUBLE, device_zero)
+               AS device_network_address,
            doc ->> '$.device.powerSource' AS device_power_source,
            coalesce((doc ->> '$.device.stackVersion')::DOUBLE, device_zero) AS device_stack_version,
            doc ->> '$.device.type' AS device_type,
@@ -126,8 +131,10 @@ meter_messages AS (
            coalesce((doc ->> 'linkquality')::DOUBLE, 0) AS linkquality,
            doc ->> 'last_seen' AS last_seen,
            doc ->> 'update_available' AS update_available,
-           coalesce((doc ->> '$.update.latest_version')::DOUBLE, update_zero) AS update_latest_version,
-           coalesce((doc ->> '$.update.installed_version')::DOUBLE, update_zero) AS update_installed_version,
+           coalesce((doc ->> '$.update.latest_version')::DOUBLE, update_zero)
+               AS update_latest_version,
+           coalesce((doc ->> '$.update.installed_version')::DOUBLE, update_zero)
+               AS update_installed_version,
            doc ->> '$.update.state' AS update_state,
            devices.* EXCLUDE (seq),
            doc ->> '$.device.softwareBuildID' AS device_software_build_id
@@ -135,8 +142,10 @@ meter_messages AS (
 ),
 power_messages AS (
     SELECT seq, ts AS observed_at, feed_key AS series_key,
-           trunc(coalesce((doc ->> 'currentSummDeliveredWh')::DECIMAL(38, 18), 0))::BIGINT AS current_summ_delivered,
-           trunc(coalesce((doc ->> 'powerConsumedWh')::DECIMAL(38, 18), 0))::BIGINT AS power_consumed,
+           trunc(coalesce((doc ->> 'currentSummDeliveredWh')::DECIMAL(38, 18), 0))::BIGINT
+               AS current_summ_delivered,
+           trunc(coalesce((doc ->> 'powerConsumedWh')::DECIMAL(38, 18), 0))::BIGINT
+               AS power_consumed,
            coalesce((doc ->> 'apparentPower')::DOUBLE, 0) AS apparent_power
     FROM valid_messages WHERE route = 'power'
 )

@@ -6,15 +6,18 @@ envelopes AS (
 ),
 unwrapped AS (
     SELECT seq, ts, msg_key, msg_value,
-           CASE WHEN json_type(key_json, '$.payload') = 'VARCHAR' THEN key_json ->> '$.payload' END AS topic,
-           CASE WHEN json_type(value_json, '$.payload') = 'VARCHAR' THEN value_json ->> '$.payload' END AS body,
+           CASE WHEN json_type(key_json, '$.payload') = 'VARCHAR'
+               THEN key_json ->> '$.payload' END AS topic,
+           CASE WHEN json_type(value_json, '$.payload') = 'VARCHAR'
+               THEN value_json ->> '$.payload' END AS body,
            CASE
                WHEN starts_with(topic, 'zigbee2mqtt/temp') THEN 'temperature'
                WHEN starts_with(topic, 'zigbee2mqtt/linky') THEN 'meter'
                WHEN topic IS NOT NULL THEN 'unrouted'
            END AS route,
            CASE route
-               WHEN 'temperature' THEN nullif(regexp_extract(topic, 'zigbee2mqtt/temp_([^.]+)\.', 1), '')
+               WHEN 'temperature'
+                   THEN nullif(regexp_extract(topic, 'zigbee2mqtt/temp_([^.]+)\.', 1), '')
                WHEN 'meter' THEN 'linky'
            END AS feed_key,
            CASE

@@ -34,6 +34,10 @@ class Fold:
     merge: Callable[[Column, Column], Column]
     """Combines the result within the slice with the one across slices, which may be null."""
 
+    @property
+    def column(self) -> Column:
+        return F.col(self.value) if isinstance(self.value, str) else self.value
+
 
 def previous(value: Column | str) -> Fold:
     """The value of the row before. Wrap a value that can be null in a struct."""
@@ -139,7 +143,7 @@ class Series:
         return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
 
     def subdivide(self, *keys: str) -> Series:
-        """Make each value of `keys` within a series a series of its own, keeping the cuts."""
+        """Make series of the unbroken stretches that `keys` name in each, keeping the cuts."""
         return replace(self, keys=(*self.keys, *keys))
 
     def where(self, condition: Column) -> Series:
@@ -154,7 +158,7 @@ class Series:
     def scan(self, **folds: Fold) -> Series:
         """Add one column for each fold."""
         window = self.slice_window
-        within = {name: fold.over(_column(fold.value), window) for name, fold in folds.items()}
+        within = {name: fold.over(fold.column, window) for name, fold in folds.items()}
         scanned = self.slices.withColumns(within)
         if self._is_split is None:
             return replace(self, slices=scanned)
@@ -169,20 +173,19 @@ class Series:
         return replace(self, slices=joined.withColumns(merged).drop("_of", "_across"))
 
     def _across_slices(self, folds: dict[str, Fold]) -> DataFrame:
-        """One row per slice of a split key, with each fold's result over the key's slices."""
+        """Each fold's result over the slices of a series, for the series that have several."""
         position = F.struct(*self.order)
         summaries = self.split_slices.groupBy("_slice", *self.keys).agg(
-            *[fold.summarise(_column(fold.value), position).alias(n) for n, fold in folds.items()]
+            *[fold.summarise(fold.column, position).alias(name) for name, fold in folds.items()]
         )
         window = Window.partitionBy(*self.keys).orderBy("_slice")
         across = [fold.over(F.col(name), window).alias(name) for name, fold in folds.items()]
-        return summaries.select(
-            F.struct(*self.keys, "_slice").alias("_of"), F.struct(*across).alias("_across")
+        results = summaries.select(
+            F.struct(*self.keys, "_slice").alias("_of"),
+            F.struct(*across).alias("_across"),
+            F.count("*").over(_all_rows(window)).alias("_slices"),
         )
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+        return results.where(F.col("_slices") > 1).drop("_slices")
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:

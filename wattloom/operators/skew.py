@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-MIN_SLICE_ROWS_SETTING = "spark.wattloom.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+# A key with fewer rows than this is never worth the extra pass that cutting it takes.
+LARGE_KEY_ROWS_SETTING = "spark.wattloom.largeKeyRows"
+DEFAULT_LARGE_KEY_ROWS = 32_000
 MAX_SLICES = 32_768
 _SLICES_PER_PARTITION = 4
+_SLICES_OF_SMALLEST_LARGE_KEY = 8
 _SAMPLES_PER_SLICE = 64
 
 
@@ -47,21 +49,25 @@ class Cuts:
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Cuts | None:
     """Count and sample the key and order columns right away. None means that no key is large."""
+    spark = rows.sparkSession
+    large_key_rows = int(spark.conf.get(LARGE_KEY_ROWS_SETTING, str(DEFAULT_LARGE_KEY_ROWS)))
     size = rows.count()
-    slice_rows = _rows_per_slice(rows.sparkSession, size)
-    if size <= slice_rows:
+    if size <= large_key_rows:
         return None
+    slice_rows = 1 + max(size // _slices(spark), large_key_rows // _SLICES_OF_SMALLEST_LARGE_KEY)
+    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+    fraction = per_slice / slice_rows
 
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     place = F.struct(F.expr(key_hash).alias("_key"), *order)
     places = rows.select(place.alias("place"))
-    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("place")) - 1
+    of_key = Window.partitionBy("key")
+    rank = F.row_number().over(of_key.orderBy("place")) - 1
     cuts = sorted(
-        places.sample(fraction=per_slice / slice_rows, seed=0)
+        places.sample(fraction=fraction, seed=0)
         .withColumn("key", F.col("place._key"))
-        .withColumn("slice", F.floor(rank / per_slice))
-        .where(F.col("slice") > 0)
+        .withColumns({"slice": F.floor(rank / per_slice), "seen": F.count("*").over(of_key)})
+        .where((F.col("slice") > 0) & (F.col("seen") > large_key_rows * fraction))
         .groupBy("key", "slice")
         .agg(F.to_json(F.min("place")).alias("place"))
         .collect()
@@ -89,10 +95,9 @@ def join_lookup(
     return rows.where(~cuts.is_large).join(lookup, keys, how).unionByName(large)
 
 
-def _rows_per_slice(spark: SparkSession, size: int) -> int:
-    """A fraction of an average shuffle partition, unless that is too little to be worth a cut."""
+def _slices(spark: SparkSession) -> int:
+    """Into how many slices a key with all rows is cut, so that several fit a shuffle partition."""
     partitions = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return max(smallest, size // min(MAX_SLICES, partitions * _SLICES_PER_PARTITION) + 1)
+    return min(MAX_SLICES, partitions * _SLICES_PER_PARTITION)

@@ -3,11 +3,13 @@ WITH samples AS (
     FROM temperature_log WHERE battery > 0 GROUP BY ALL
 ),
 marked AS (
-    SELECT *, coalesce(level - lag(level) OVER (PARTITION BY room ORDER BY ms) >= 20, true) AS is_new
+    SELECT *,
+           coalesce(level - lag(level) OVER (PARTITION BY room ORDER BY ms) >= 20, true) AS is_new
     FROM samples
 ),
 current_battery AS (
-    SELECT *, max(ms) FILTER (is_new) OVER (PARTITION BY room) AS since_ms FROM marked QUALIFY ms >= since_ms
+    SELECT *, max(ms) FILTER (is_new) OVER (PARTITION BY room) AS since_ms
+    FROM marked QUALIFY ms >= since_ms
 ),
 lines AS (
     SELECT room, epoch_ms(since_ms) AS since, count(*) AS samples, arg_max(level, ms) AS battery,

@@ -8,7 +8,8 @@ linked AS (
     FROM samples WINDOW in_time AS (PARTITION BY room ORDER BY ms)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY room ORDER BY ms) AS episode
+    SELECT *,
+           count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY room ORDER BY ms) AS episode
     FROM linked WHERE humidity >= 70
 )
 SELECT room, epoch_ms(min(ms)) AS started_at, epoch_ms(max(ms)) AS ended_at,

@@ -1,7 +1,8 @@
 WITH RECURSIVE
 -- include: usable_climate
 , numbered AS MATERIALIZED (
-    SELECT *, floor(temperature * 100 + 0.5) AS level, row_number() OVER (PARTITION BY room ORDER BY ms) AS n,
+    SELECT *, floor(temperature * 100 + 0.5) AS level,
+           row_number() OVER (PARTITION BY room ORDER BY ms) AS n,
            count(*) OVER (PARTITION BY room) AS room_samples
     FROM samples
 ),

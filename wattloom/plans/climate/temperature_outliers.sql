@@ -8,7 +8,8 @@ medians AS (
     FROM readings GROUP BY ALL HAVING count(*) >= 10
 ),
 distances AS (
-    SELECT *, abs(level - median_hundredths) AS distance FROM readings JOIN medians USING (room, day)
+    SELECT *, abs(level - median_hundredths) AS distance
+    FROM readings JOIN medians USING (room, day)
 )
 SELECT room, observed_at, temperature, median_hundredths,
        quantile_disc(distance, 0.5) OVER (PARTITION BY room, day) AS mad_hundredths

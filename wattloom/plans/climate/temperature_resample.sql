@@ -1,7 +1,8 @@
 WITH
 -- include: usable_climate
 , grid AS (
-    SELECT room, unnest(range((min(ms) + 599999) // 600000 * 600000, max(ms) + 1, 600000)) AS grid_ms
+    SELECT room,
+           unnest(range((min(ms) + 599999) // 600000 * 600000, max(ms) + 1, 600000)) AS grid_ms
     FROM samples GROUP BY room
 )
 SELECT grid.room, epoch_ms(grid_ms) AS grid_at,

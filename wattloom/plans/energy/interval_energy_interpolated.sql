@@ -10,6 +10,7 @@ pieces AS (
     FROM (SELECT *, unnest(range(since // 1800000 * 1800000, ms, 1800000)) AS start_ms FROM spans)
 )
 SELECT meter_serial_number, epoch_ms(start_ms) AS interval_start,
-       sum(CASE WHEN abs(rise) <= 100000 THEN rise * overlap / (ms - since) ELSE 0 END) AS energy_wh,
+       sum(CASE WHEN abs(rise) <= 100000 THEN rise * overlap / (ms - since) ELSE 0 END)
+           AS energy_wh,
        sum(overlap)::BIGINT AS covered_ms
 FROM pieces GROUP BY ALL

@@ -4,12 +4,14 @@ WITH heard AS (
     FROM meter_readings WHERE meter_serial_number IS NOT NULL GROUP BY ALL
 ),
 slots AS (
-    SELECT meter_serial_number, unnest(range(min(slot) // 144 * 144, max(slot) // 144 * 144 + 144)) AS slot
+    SELECT meter_serial_number,
+           unnest(range(min(slot) // 144 * 144, max(slot) // 144 * 144 + 144)) AS slot
     FROM heard GROUP BY meter_serial_number
 ),
 silences AS (
     SELECT *, slot - coalesce(
-               max(slot) FILTER (readings > 0) OVER (PARTITION BY meter_serial_number, slot // 144 ORDER BY slot),
+               max(slot) FILTER (readings > 0)
+                   OVER (PARTITION BY meter_serial_number, slot // 144 ORDER BY slot),
                slot // 144 * 144 - 1
            ) AS silent_for
     FROM slots LEFT JOIN heard USING (meter_serial_number, slot)

@@ -1,8 +1,11 @@
 WITH
 -- include: usable_readings
-, instants AS (SELECT meter_serial_number, ms, arg_max(apparent_power, seq) AS va FROM loads GROUP BY ALL),
+, instants AS (
+    SELECT meter_serial_number, ms, arg_max(apparent_power, seq) AS va FROM loads GROUP BY ALL
+),
 holds AS (
-    SELECT *, least(lead(ms) OVER (PARTITION BY meter_serial_number ORDER BY ms), ms + 900000) AS until
+    SELECT *,
+           least(lead(ms) OVER (PARTITION BY meter_serial_number ORDER BY ms), ms + 900000) AS until
     FROM instants
 ),
 pieces AS (

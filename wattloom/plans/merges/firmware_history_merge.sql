@@ -4,7 +4,9 @@ WITH sightings AS (
     FROM meter_readings WHERE meter_serial_number IS NOT NULL AND update_info IS NOT NULL
 ),
 runs AS (
-    SELECT *, n - row_number() OVER (PARTITION BY meter_serial_number, installed_version, state ORDER BY n) AS run
+    SELECT *,
+           n - row_number()
+               OVER (PARTITION BY meter_serial_number, installed_version, state ORDER BY n) AS run
     FROM sightings
 ),
 periods AS (

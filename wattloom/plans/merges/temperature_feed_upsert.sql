@@ -12,5 +12,6 @@ fed AS (
 )
 SELECT epoch_ms(ms) AS observed_at, room, kept.battery, kept.humidity, kept.temperature,
        kept.link_quality, kept.voltage,
-       CASE WHEN before IS NULL THEN 'inserted' WHEN after <> before THEN 'updated' ELSE 'unchanged' END AS outcome
+       CASE WHEN before IS NULL THEN 'inserted' WHEN after <> before THEN 'updated'
+           ELSE 'unchanged' END AS outcome
 FROM (SELECT *, coalesce(after, before) AS kept FROM logged FULL JOIN fed USING (room, ms))

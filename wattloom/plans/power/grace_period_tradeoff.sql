@@ -13,5 +13,6 @@ SELECT grace_minutes,
        count(readings) AS windows,
        count(*) FILTER (dropped > 0) AS damaged_windows,
        count(*) FILTER (dropped = readings) AS lost_windows
-FROM (SELECT unnest(minutes) AS grace_minutes FROM candidates) LEFT JOIN losses USING (grace_minutes)
+FROM (SELECT unnest(minutes) AS grace_minutes FROM candidates)
+LEFT JOIN losses USING (grace_minutes)
 GROUP BY grace_minutes

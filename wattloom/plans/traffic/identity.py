@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.operators.components import lowest_connected
 from wattloom.operators.decode import decode_telemetry, valid
 from wattloom.operators.shapes import of_any_device
+from wattloom.operators.skew import join_lookup
 from wattloom.sources.tables import read_messages
 from wattloom.workspace import cut_lineage
 
@@ -20,7 +21,7 @@ def group_by_shared_address(sightings: DataFrame) -> DataFrame:
     """
     links = cut_lineage(sightings.select("topic", "address").distinct())
     anchors = links.groupBy("address").agg(F.min("topic").alias("anchor"))
-    anchored = links.join(anchors, "address")
+    anchored = join_lookup(links, anchors, ["address"])
     roots = lowest_connected(anchored, "topic", "anchor").withColumnRenamed("node", "topic")
     # Counting an address at its anchor only lets the group's total be a plain sum.
     members = (
@@ -33,7 +34,7 @@ def group_by_shared_address(sightings: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_topic").agg(
         F.count("*").alias("group_topics"), F.sum("addresses").alias("group_addresses")
     )
-    return members.join(sizes, "group_topic").select(
+    return join_lookup(members, sizes, ["group_topic"]).select(
         "topic", "group_topic", "group_topics", "group_addresses"
     )
 
