@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import at, rows_of
-from wattloom.operators import intervals, series
+from wattloom.operators import intervals, series, skew
 from wattloom.operators.deadband import with_anchors
 from wattloom.operators.intervals import as_of_join, split_spans
 from wattloom.operators.ranks import at_share, ranked_values
@@ -96,6 +96,16 @@ def test_a_hot_key_is_cut_evenly_wherever_its_rows_lie(spark):
     assert sizes.where("key >= 0").count() == 1000
 
 
+def test_thousands_of_slices_as_on_a_large_cluster(slicing, monkeypatch):
+    monkeypatch.setattr(skew, "_slices", lambda spark: skew.MAX_SLICES)
+    rows = slicing.range(100_000).select(F.lit("only").alias("key"), F.col("id").alias("seq"))
+    scanned = Series.of(rows, ["key"], ["seq"]).scan(earlier=series.total_before(F.lit(1)))
+    wrong = F.count_if(F.col("earlier") != F.col("seq"))
+    slices, mistakes = scanned.slices.agg(F.count_distinct("_slice"), wrong).first()
+    assert 20_000 < slices <= skew.MAX_SLICES
+    assert mistakes == 0
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_gives_a_plain_join_without_gathering_a_large_key(slicing, how):
     slicing.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

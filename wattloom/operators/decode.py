@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import fields, json_text
+from wattloom.functions.barrier import computed_once
 from wattloom.functions.topics import DEFAULT_ROUTING, METER_ROUTE, TEMPERATURE_ROUTE, Routing
 from wattloom.schemas import METER_BODY, STRING, TEMPERATURE_BODY, Body
 
@@ -29,7 +30,7 @@ def with_topic(messages: DataFrame) -> DataFrame:
     """Add `topic`, the payload of the key envelope. The value is not read."""
     parsed = messages.withColumn("_key", json_text.parse_envelope("msg_key"))
     topic = json_text.envelope_payload("_key").alias("topic")
-    return parsed.select(*messages.columns, _computed_once(topic))
+    return parsed.select(*messages.columns, computed_once(topic))
 
 
 def unwrap(telemetry: DataFrame, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
@@ -40,7 +41,7 @@ def unwrap(telemetry: DataFrame, routing: Routing = DEFAULT_ROUTING) -> DataFram
             "_value": json_text.parse_envelope("msg_value"),
         }
     )
-    opened = _computed_once(
+    opened = computed_once(
         json_text.envelope_payload("_key").alias("topic"),
         json_text.envelope_payload("_value").alias("body"),
         json_text.sole_object("_value").isNull().alias("_no_envelope"),
@@ -132,14 +133,4 @@ def _decode_bodies(messages: DataFrame, text: str, bodies: Sequence[tuple[Body,
 
     typed = messages.withColumns(parse).withColumns(pick).withColumns(convert)
     unchanged = [name for name in messages.columns if name != "reason"]
-    return typed.withColumn("reason", reason).select(*unchanged, _computed_once("reason", *convert))
-
-
-def _computed_once(*columns: Column | str) -> Column:
-    """Emit named columns through a one-row generator.
-
-    Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would parse the same JSON once for every field that the filter mentions. Filters do not pass
-    a generator's output.
-    """
-    return F.inline(F.array(F.struct(*columns)))
+    return typed.withColumn("reason", reason).select(*unchanged, computed_once("reason", *convert))

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
+
+from wattloom.functions.barrier import computed_once
 
 # A key with fewer rows than this is never worth the extra pass that cutting it takes.
 LARGE_KEY_ROWS_SETTING = "spark.wattloom.largeKeyRows"
@@ -30,21 +32,24 @@ class Cuts:
 
     is_large: Column
     _place: Column
-    _sorted_cuts: Column
-    _count: int
+    _place_type: DataType
+    _sorted_cuts: list[str]
+    """Places as JSON, the form in which Spark takes a constant array in one piece."""
 
     def number_slices(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`: how many cuts lie at or before a row of a large key, else 0.
 
-        This is a binary search, with one projection per step so that Spark compiles it.
+        This is a binary search that finds one bit per projection, so that Spark compiles it.
+        Each step is given only the cuts that it can be asked about, which keeps the plan small.
         """
-        passed = F.col("_slice")
+        columns, higher_bits = rows.columns, F.col("_slice")
         rows = rows.withColumns({"_place": F.when(self.is_large, self._place), "_slice": F.lit(0)})
-        for bit in reversed(range(self._count.bit_length())):
-            further = passed + (1 << bit)
-            reached = F.col("_place") >= F.get(self._sorted_cuts, further - 1)
-            rows = rows.withColumn("_slice", F.when(reached, further).otherwise(passed))
-        return rows.drop("_place")
+        for bit in reversed(range(len(self._sorted_cuts).bit_length())):
+            pivots = ",".join(self._sorted_cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            constant = F.from_json(F.lit(f"[{pivots}]"), ArrayType(self._place_type))
+            reached = F.col("_place") >= F.get(constant, higher_bits)
+            rows = rows.withColumn("_slice", 2 * higher_bits + F.when(reached, 1).otherwise(0))
+        return rows.select(*columns, computed_once("_slice"))
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Cuts | None:
@@ -75,9 +80,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     if not cuts:
         return None
     large = ", ".join(str(key) for key in sorted({cut.key for cut in cuts}))
-    listed = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
-    constant = F.from_json(listed, ArrayType(places.schema["place"].dataType))
-    return Cuts(F.expr(f"{key_hash} IN ({large})"), place, constant, len(cuts))
+    is_large = F.expr(f"{key_hash} IN ({large})")
+    return Cuts(is_large, place, places.schema["place"].dataType, [cut.place for cut in cuts])
 
 
 def join_lookup(
