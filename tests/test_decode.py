@@ -112,6 +112,10 @@ def test_text_fields_take_any_scalar(spark):
         "false": "false",
         "12": "12",
         "1.0": "1.0",
+        " -1.50": "-1.50",
+        "1e3": "1e3",
+        "1712232000000.0": "1712232000000.0",
+        '"2.5"': "2.5",
         '"007"': "007",
         '""': "",
         "null": None,
@@ -124,6 +128,15 @@ def test_text_fields_take_any_scalar(spark):
     ]
 
 
+def test_keeping_the_spelling_of_a_fraction_leaves_the_other_fields_alone(spark):
+    quoting = json.dumps('say "state":1.50')
+    body = f'{{"update":{{"state":2.50}},"rms_current":3.50,"mot_d_etat":{quoting},"state":1.0}}'
+    [row] = decode_bodies(spark, METER_TOPIC, [body])
+    meter = row["meter_body"]
+    assert (row["reason"], meter["update"]["state"], meter["rms_current"]) == (None, "2.50", 3)
+    assert meter["mot_d_etat"] == 'say "state":1.50'
+
+
 def test_a_field_that_does_not_fit_rejects_the_message(spark):
     misfits = {
         "battery": ["full", "", " 87", "87d", "0x10", "NaN", True, [1], {}, 2**31, -(2**31) - 1],

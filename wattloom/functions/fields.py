@@ -13,11 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, VariantType
 
-from wattloom.functions.json_text import parse_framed_sql
+from wattloom.functions.json_text import parse_framed_sql, sole_object
 from wattloom.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, record
 
 _NUMBER = r"r'\A[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z'"
 _INTEGER = r"r'\A-?\d+\z'"
+_LISTED_FRACTION = r"r',-?\d+\.\d+(E-?\d+)?,'"
 _ISO_INSTANT = r"r'\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z'"
 _WITHOUT_SECONDS = r"r'(T\d\d:\d\d)(?!:)'"
 _YEARS_1_TO_9999_MS = "-62135596800000 AND 253402300799999"
@@ -31,6 +32,23 @@ def as_texts(schema: StructType) -> StructType:
     return _with_leaves(schema, STRING)
 
 
+def texts_as_sent(parsed: str, body: str, schema: StructType) -> Column:
+    """The fields of a parsed body as text, or null if it was not exactly one object.
+
+    The parser respells fractions, 1.50 as 1.5, which must not happen in a text field. The rare
+    body with a fraction in such a field is parsed again with those numbers in quotes.
+    """
+    texts, paths = sole_object(parsed), _text_paths(schema)
+    if not paths:
+        return texts
+    listed = ", ".join(f"get({parsed}.items, 0).{path}" for path in paths)
+    has_fraction = F.expr(f"concat_ws(',', '', {listed}, '') RLIKE {_LISTED_FRACTION}")
+    names = "|".join(path.split(".")[-1].strip("`") for path in paths)
+    quoted = rf"""regexp_replace({body}, r'("(?:{names})"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')"""
+    parsed_again = F.expr(f"get({parse_framed_sql(quoted, as_texts(schema))}.items, 0)")
+    return F.when(texts.isNotNull() & has_fraction, parsed_again).otherwise(texts)
+
+
 def converted(texts: str, schema: StructType) -> Column:
     """The struct column `texts` in its declared types, with null for what does not fit.
 
@@ -55,7 +73,7 @@ def any_text_is_nested(texts: str, body: str, schema: StructType) -> Column:
     Read as text, those look like a string that holds JSON. The rare body with a bracket in a text
     field is therefore parsed once more, as variants, which keep their JSON type.
     """
-    paths = [path for path, kind in _leaves(schema) if kind == STRING]
+    paths = _text_paths(schema)
     if not paths:
         return F.lit(False)
     return F.expr(f"""
@@ -98,6 +116,10 @@ def _with_leaves(kind: DataType, leaf: DataType) -> DataType:
     return record(**{field.name: _with_leaves(field.dataType, leaf) for field in kind})
 
 
+def _text_paths(schema: StructType) -> list[str]:
+    return [path for path, kind in _leaves(schema) if kind == STRING]
+
+
 def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
     for field in schema:
         path = f"{prefix}`{field.name}`"

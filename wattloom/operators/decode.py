@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions import fields, json_text
@@ -121,7 +121,7 @@ def _decode_bodies(messages: DataFrame, text: str, bodies: Sequence[tuple[Body,
         schema, parsed, texts = body.fields, f"_{body.column}_parsed", f"_{body.column}_texts"
         chosen = f"IF({applies}, {text}, NULL)"
         parse[parsed] = json_text.parse_framed(chosen, fields.as_texts(schema))
-        pick[texts] = json_text.sole_object(parsed)
+        pick[texts] = fields.texts_as_sent(parsed, text, schema)
         convert[body.column] = fields.converted(texts, schema)
         misfit = (
             json_text.has_misshapen_field(parsed)
