@@ -45,11 +45,8 @@ def with_anchors(samples: Series, band: int) -> DataFrame:
     if samples.split_slices is None:
         rows = rows.withColumns({"_anchor_level": F.lit(_NO_ANCHOR), "_anchor_at": F.lit(0)})
     else:
-        inherited = _inherited_anchors(samples.split_slices, place, band).select(
-            F.struct(*place).alias("_of"), "_anchor_level", "_anchor_at"
-        )
-        rows = rows.join(F.broadcast(inherited), F.struct(*place) == F.col("_of"), "left")
-        rows = rows.drop("_of").fillna(_NO_ANCHOR, ["_anchor_level", "_anchor_at"])
+        inherited = _inherited_anchors(samples.split_slices, place, band)
+        rows = samples.attach(rows, inherited).fillna(_NO_ANCHOR, ["_anchor_level", "_anchor_at"])
 
     passed_on = [field for field in samples.rows.schema if field.name not in samples.order]
     schema = StructType([*passed_on, StructField("anchor", LongType())])

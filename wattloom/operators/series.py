@@ -103,7 +103,8 @@ def total(value: Column | str) -> Fold:
 class Series:
     """Rows grouped by `keys` and ordered by `order`, which must be unique within a key.
 
-    Successive scans share one shuffle. A null key is a series like any other.
+    Order columns are numbers or timestamps, and nulls come first. A null key is a series like any
+    other. Successive scans share one shuffle.
     """
 
     slices: DataFrame
@@ -162,15 +163,18 @@ class Series:
         scanned = self.slices.withColumns(within)
         if self._is_split is None:
             return replace(self, slices=scanned)
-        merged = {
-            name: fold.merge(F.col(name), F.col("_across")[name]) for name, fold in folds.items()
-        }
-        joined = scanned.join(
-            F.broadcast(self._across_slices(folds)),
-            F.struct(*self.keys, "_slice") == F.col("_of"),
-            "left",
-        )
-        return replace(self, slices=joined.withColumns(merged).drop("_of", "_across"))
+        across = {name: f"_across_{name}" for name in folds}
+        joined = self.attach(scanned, self._across_slices(folds).withColumnsRenamed(across))
+        merged = {name: folds[name].merge(F.col(name), F.col(across[name])) for name in folds}
+        return replace(self, slices=joined.withColumns(merged).drop(*across.values()))
+
+    def attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
+        """Give sliced rows the columns of a table with at most one row per slice of a split key."""
+        own = {name: f"_of_{name}" for name in (*self.keys, "_slice")}
+        same_slice = [F.col(key).eqNullSafe(F.col(own[key])) for key in self.keys]
+        same_slice.append(F.col("_slice") == F.col(own["_slice"]))
+        joined = rows.join(F.broadcast(per_slice.withColumnsRenamed(own)), same_slice, "left")
+        return joined.drop(*own.values())
 
     def _across_slices(self, folds: dict[str, Fold]) -> DataFrame:
         """Each fold's result over the slices of a series, for the series that have several."""
@@ -180,11 +184,8 @@ class Series:
         )
         window = Window.partitionBy(*self.keys).orderBy("_slice")
         across = [fold.over(F.col(name), window).alias(name) for name, fold in folds.items()]
-        results = summaries.select(
-            F.struct(*self.keys, "_slice").alias("_of"),
-            F.struct(*across).alias("_across"),
-            F.count("*").over(_all_rows(window)).alias("_slices"),
-        )
+        slices = F.count("*").over(_all_rows(window)).alias("_slices")
+        results = summaries.select(*self.keys, "_slice", *across, slices)
         return results.where(F.col("_slices") > 1).drop("_slices")
 
 

@@ -8,14 +8,16 @@ That bounds all that is collected or broadcast for large keys.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import StructField
 
 from wattloom.functions.barrier import computed_once
+from wattloom.schemas import TIMESTAMP
 
 # A key with fewer rows than this is never worth the extra pass that cutting it takes.
 LARGE_KEY_ROWS_SETTING = "spark.wattloom.largeKeyRows"
@@ -31,25 +33,23 @@ class Cuts:
     """The large keys of a table, and the places in their order where a new slice begins."""
 
     is_large: Column
-    _place: Column
-    _place_type: DataType
-    _sorted_cuts: list[str]
-    """Places as JSON, the form in which Spark takes a constant array in one piece."""
+    _place: list[Column]
+    """The numbers that locate a row: a hash of its key, then its order columns."""
+    _sorted_cuts: list[tuple]
 
     def number_slices(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`: how many cuts lie at or before a row of a large key, else 0.
+        """Add `_slice`: how many cuts lie at or before a row of a large key, else null.
 
         This is a binary search that finds one bit per projection, so that Spark compiles it.
         Each step is given only the cuts that it can be asked about, which keeps the plan small.
         """
-        columns, higher_bits = rows.columns, F.col("_slice")
-        rows = rows.withColumns({"_place": F.when(self.is_large, self._place), "_slice": F.lit(0)})
+        place = {f"_place{index}": part for index, part in enumerate(self._place)}
+        located = rows.withColumns({**place, "_slice": F.when(self.is_large, 0)})
+        parts = [located.schema[name] for name in place]
         for bit in reversed(range(len(self._sorted_cuts).bit_length())):
-            pivots = ",".join(self._sorted_cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            constant = F.from_json(F.lit(f"[{pivots}]"), ArrayType(self._place_type))
-            reached = F.col("_place") >= F.get(constant, higher_bits)
-            rows = rows.withColumn("_slice", 2 * higher_bits + F.when(reached, 1).otherwise(0))
-        return rows.select(*columns, computed_once("_slice"))
+            reached = _at_or_after(parts, self._sorted_cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            located = located.withColumn("_slice", F.expr(f"2 * _slice + IF({reached}, 1, 0)"))
+        return located.select(*rows.columns, computed_once("_slice"))
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Cuts | None:
@@ -64,24 +64,23 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     fraction = per_slice / slice_rows
 
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    place = F.struct(F.expr(key_hash).alias("_key"), *order)
-    places = rows.select(place.alias("place"))
+    place = [F.expr(key_hash), *[_as_number(rows.schema[name]) for name in order]]
     of_key = Window.partitionBy("key")
     rank = F.row_number().over(of_key.orderBy("place")) - 1
-    cuts = sorted(
-        places.sample(fraction=fraction, seed=0)
-        .withColumn("key", F.col("place._key"))
+    starts = (
+        rows.sample(fraction=fraction, seed=0)
+        .select(place[0].alias("key"), F.struct(*place).alias("place"))
         .withColumns({"slice": F.floor(rank / per_slice), "seen": F.count("*").over(of_key)})
         .where((F.col("slice") > 0) & (F.col("seen") > large_key_rows * fraction))
         .groupBy("key", "slice")
-        .agg(F.to_json(F.min("place")).alias("place"))
+        .agg(F.min("place").alias("place"))
         .collect()
     )
-    if not cuts:
+    if not starts:
         return None
-    large = ", ".join(str(key) for key in sorted({cut.key for cut in cuts}))
-    is_large = F.expr(f"{key_hash} IN ({large})")
-    return Cuts(is_large, place, places.schema["place"].dataType, [cut.place for cut in cuts])
+    cuts = sorted(tuple(number or 0 for number in start.place) for start in starts)
+    large = ", ".join(str(key) for key in sorted({start.key for start in starts}))
+    return Cuts(F.expr(f"{key_hash} IN ({large})"), place, cuts)
 
 
 def join_lookup(
@@ -99,6 +98,23 @@ def join_lookup(
     return rows.where(~cuts.is_large).join(lookup, keys, how).unionByName(large)
 
 
+def _as_number(column: StructField) -> Column:
+    return F.unix_micros(column.name) if column.dataType == TIMESTAMP else F.col(column.name)
+
+
+def _at_or_after(parts: list[StructField], cuts: list[tuple]) -> str:
+    """SQL that compares a row's place with cut number `_slice`. Null lies before every number.
+
+    One array of numbers per part spares every row the struct that a single array would need.
+    """
+    condition = "true"
+    for part, values in reversed(list(zip(parts, zip(*cuts, strict=True), strict=True))):
+        constant = f"from_json('{json.dumps(values)}', 'ARRAY<{part.dataType.simpleString()}>')"
+        cut = f"get({constant}, _slice)"
+        condition = f"IF({part.name} = {cut}, {condition}, {part.name} > {cut})"
+    return condition
+
+
 def _slices(spark: SparkSession) -> int:
     """Into how many slices a key with all rows is cut, so that several fit a shuffle partition."""
     partitions = max(
