@@ -7,7 +7,7 @@ present AS (
            ) AS spike
     FROM once WHERE wh > 0 WINDOW in_time AS (PARTITION BY meter_serial_number ORDER BY ms, seq)
 ),
-judged AS (
+classified AS (
     SELECT *, 'missing' AS fault FROM once WHERE wh <= 0
     UNION ALL BY NAME
     SELECT *, 'spike' AS fault FROM present WHERE spike
@@ -21,4 +21,4 @@ judged AS (
     FROM present WHERE NOT spike
 )
 SELECT seq, meter_serial_number, epoch_ms(ms) AS ts, fault, wh, previous_wh
-FROM judged WHERE fault IS NOT NULL
+FROM classified WHERE fault IS NOT NULL

@@ -23,7 +23,7 @@ from wattloom.sources.tables import read_table
 
 
 def classify_faults(readings: DataFrame) -> DataFrame:
-    """Set missing values aside, then spikes, and judge the rest against the last sound reading."""
+    """Set missing values aside, then spikes, and compare the rest with the last sound reading."""
     wh = F.col("wh")
     reported = counters(readings)
     distinct = reported.groupBy(METER, "ts", "wh").agg(F.min("seq").alias("seq"))
@@ -37,7 +37,7 @@ def classify_faults(readings: DataFrame) -> DataFrame:
         .when(step < 0, "backstep")
         .when(step > MAX_STEP_WH, "jump")
     )
-    judged = (
+    classified = (
         Series.of(distinct.where(wh > 0), [METER], ["ts", "seq"], like=reported)
         .scan(before=previous(wh), after=following(wh))
         .with_columns(spike=F.coalesce(towers, F.lit(False)))
@@ -45,7 +45,7 @@ def classify_faults(readings: DataFrame) -> DataFrame:
         .with_columns(fault=fault, previous_wh=F.when(~F.col("spike"), F.col("sound_wh")))
     )
     return (
-        judged.rows.where(F.col("fault").isNotNull())
+        classified.rows.where(F.col("fault").isNotNull())
         .unionByName(missing, allowMissingColumns=True)
         .select("seq", METER, "ts", "fault", "wh", "previous_wh")
     )
