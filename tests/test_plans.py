@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the jobs behave on a large cluster."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -89,3 +90,9 @@ def test_outputs_go_to_the_folder_that_the_session_names(spark):
     session.conf.set(SHARED_FOLDER_SETTING, "hdfs://cluster/shared/")
     assert output_folder(session, "job").startswith("hdfs://cluster/shared/wattloom/job-")
     assert output_folder(session, "job", "chosen") == "chosen"
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
+        output_folder(SimpleNamespace(conf={}, sparkContext=context), "job")

@@ -129,6 +129,21 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, tables, t
     assert commit.exists()
 
 
+def test_a_replay_goes_on_with_the_rows_that_its_table_has_gained(spark, tables, tmp_path):
+    for size in (0, 4, len(WINDOW_EDGES)):
+        folder = tables(meter_readings=WINDOW_EDGES[:size])
+        windows = jobs.stream_power_by_meter(spark, folder, str(tmp_path))
+    assert rows_of(windows.drop("meter_serial_number", "window_start")) == WINDOW_EDGE_RESULTS
+
+
+def test_open_windows_are_not_resumed_with_another_length(meters):
+    meters.send(*WINDOW_EDGES[:2])
+    start_windows_by_meter(meters.stream, meters.sink, meters.runner).awaitTermination()
+    meters.send(*WINDOW_EDGES[2:])
+    with pytest.raises(StreamingQueryException, match="checkpoint is from other settings"):
+        start_windows_by_meter(meters.stream, meters.sink, meters.runner, 15).awaitTermination()
+
+
 def test_a_run_removes_only_its_own_outdated_snapshots(spark, tmp_path):
     rows = spark.range(1)
     Runner(str(tmp_path)).state("s").save(0, rows)
