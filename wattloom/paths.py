@@ -34,6 +34,10 @@ class SharedPath:
             return set()
         return {status.getPath().getName() for status in self._system.listStatus(self._path)}
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def touch(self) -> None:
         self._system.createNewFile(self._path)
 

@@ -44,6 +44,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write `rows` to a new table in the shared folder and read it back.
+
+    Unlike a checkpoint, the table is compressed, has a known size, and is read column by column.
+    """
+    folder = output_folder(rows.sparkSession, name)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and count narrow rows. A join then broadcasts them if few, or else shuffles."""
     rows = cut_lineage(rows)
