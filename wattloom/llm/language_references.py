@@ -14,21 +14,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattloom.llm.batches import portions, values
 from wattloom.llm.corpus import text_hash, utf8_of
-from wattloom.llm.text_statistics import CHARACTER_CLASSES, class_counts
+from wattloom.llm.text_statistics import class_counts
 from wattloom.llm.words import Words
 from wattloom.workspace import stored
 
 MAX_LANGUAGES = 512
 # A text with more copies than this share of the corpus counts once, lest it become the norm.
 _FLOOD_SHARE = 0.001
+_SHARE_STEPS = 1_000
 _COUNTING_BYTES = 8 << 20
-# A row holds either the count of a word, or a language's totals.
+# A row counts either the uses of a word, or the documents in which a class has some share.
 _COUNTS = pa.schema(
     {
         "lang": pa.string(),
         "word": pa.binary(),
+        "class": pa.int64(),
+        "share": pa.int64(),
         "count": pa.float64(),
-        "classes": pa.list_(pa.float64()),
     }
 )
 
@@ -36,54 +38,67 @@ _COUNTS = pa.schema(
 @dataclass(frozen=True)
 class LanguageReference:
     class_shares: np.ndarray
-    """The share of each of `CHARACTER_CLASSES`."""
+    """The typical share of each of `CHARACTER_CLASSES`."""
     common_words: list[bytes]
+    """The most frequent first."""
     word_shares: np.ndarray
-    """The share of each common word, then that of all other words together."""
+    """The share of each bin of `word_bins`."""
+
+
+def word_bins(common_words: int) -> np.ndarray:
+    """The bin of each rank (1, 2, 3 to 4, 5 to 8 and so on), and last that of all other words.
+
+    Such bins have similar shares, so even a short text fills them.
+    """
+    bins = [rank.bit_length() for rank in range(common_words)]
+    return np.array([*bins, bins[-1] + 1])
 
 
 def learn_references(
-    docs: DataFrame, common_words: int = 16, min_words: int = 1_000
+    docs: DataFrame, common_words: int = 32, min_words: int = 1_000
 ) -> dict[str, LanguageReference]:
     """A reference for each `lang` with at least `min_words` words, from all its documents.
 
-    Only the references are collected: `common_words` words for each of the `MAX_LANGUAGES`
-    largest languages. Equally frequent words are taken in alphabetical order.
+    A class's typical share is its median over the documents, which junk does not move. Equally
+    frequent words are ranked alphabetically. Only the references are collected, for the
+    `MAX_LANGUAGES` largest languages.
     """
     counts = _weighted_texts(docs).mapInArrow(_count, from_arrow_schema(_COUNTS))
     counts = stored(counts, "language-counts")
-    total = F.round(F.sum("count"))
-    classes = F.array(*[F.round(F.sum(F.get("classes", i))) for i in range(len(CHARACTER_CLASSES))])
-    totals = (
-        counts.where(F.col("classes").isNotNull())
-        .groupBy("lang")
-        .agg(total.alias("words"), classes.alias("classes"))
-        .where(F.col("words") >= min_words)
-    )
+    words, total = counts.where(F.col("class").isNull()), F.round(F.sum("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     common = (
-        counts.where(F.col("word").isNotNull())
-        .groupBy("lang", "word")
+        words.groupBy("lang", "word")
         .agg(total.alias("uses"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= common_words)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "uses"))).alias("common"))
     )
+    languages = (
+        words.groupBy("lang")
+        .agg(total.alias("words"))
+        .where(F.col("words") >= min_words)
+        .join(common, "lang")
+        .join(_median_shares(counts.where(F.col("class").isNotNull())), "lang")
+        .orderBy(F.desc("words"), "lang")
+        .limit(MAX_LANGUAGES)
+    )
     references = {}
-    largest = totals.join(common, "lang").orderBy(F.desc("words"), "lang").limit(MAX_LANGUAGES)
-    for language in largest.collect():
+    for language in languages.collect():
         uses = [entry.uses for entry in language.common]
+        binned = np.bincount(word_bins(len(uses)), [*uses, max(0, language.words - sum(uses))])
         references[language.lang] = LanguageReference(
-            np.array(language.classes) / sum(language.classes),
+            np.array(language.shares) / max(1, sum(language.shares)),
             [bytes(entry.word) for entry in language.common],
-            np.array([*uses, max(0, language.words - sum(uses))]) / language.words,
+            binned / binned.sum(),
         )
     return references
 
 
 def _weighted_texts(docs: DataFrame) -> DataFrame:
-    texts = docs.select(F.col("lang").cast("string"), text_hash(), utf8_of()).dropna()
+    texts = docs.select(F.col("lang").cast("string"), text_hash(), utf8_of())
+    texts = texts.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     copies = texts.groupBy("lang", "text_hash").count()
     # Fewer than 1 / _FLOOD_SHARE texts can have so many copies.
     floods = copies.where(F.col("count") > max(1, docs.count() * _FLOOD_SHARE))
@@ -91,6 +106,21 @@ def _weighted_texts(docs: DataFrame) -> DataFrame:
     return weighted.select("lang", "text", (1 / F.coalesce("count", F.lit(1))).alias("weight"))
 
 
+def _median_shares(histograms: DataFrame) -> DataFrame:
+    of_class = Window.partitionBy("lang", "class")
+    reached = F.sum("count").over(of_class.orderBy("share")) / F.sum("count").over(of_class)
+    return (
+        histograms.groupBy("lang", "class", "share")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("reached", F.round(reached, 9))
+        .where(F.col("reached") >= 0.5)
+        .groupBy("lang", "class")
+        .agg(F.min("share").alias("share"))
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("class", "share")))["share"].alias("shares"))
+    )
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, _COUNTING_BYTES):
         for lang in batch["lang"].unique():
@@ -99,8 +129,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = Words(texts)
             codes, vocabulary = words.coded()
             uses = np.bincount(codes, np.repeat(weights, words.counts))
-            columns = [pa.repeat(lang, len(uses)), vocabulary, uses, pa.nulls(len(uses))]
-            yield pa.record_batch(columns, schema=_COUNTS)
-            classes = (class_counts(texts) * weights[:, None]).sum(axis=0)
-            totals = {"lang": lang.as_py(), "count": float(uses.sum()), "classes": classes}
-            yield pa.RecordBatch.from_pylist([totals], _COUNTS)
+            yield _rows(lang, uses, {"word": vocabulary})
+
+            classes = class_counts(texts)
+            shares = classes * _SHARE_STEPS / classes.sum(axis=1, keepdims=True).clip(1)
+            histograms = np.zeros((classes.shape[1], _SHARE_STEPS + 1))
+            cells = np.arange(classes.shape[1]), shares.round().astype(int)
+            np.add.at(histograms, cells, np.broadcast_to(weights[:, None], shares.shape))
+            used = np.nonzero(histograms)
+            yield _rows(lang, histograms[used], {"class": used[0], "share": used[1]})
+
+
+def _rows(lang: pa.Scalar, counts: np.ndarray, keys: dict) -> pa.RecordBatch:
+    columns = {"lang": pa.repeat(lang, len(counts)), "count": counts} | keys
+    filled = [columns.get(field.name, pa.nulls(len(counts), field.type)) for field in _COUNTS]
+    return pa.record_batch(filled, schema=_COUNTS)

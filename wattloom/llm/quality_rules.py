@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.batches import text_slices, values
 from wattloom.llm.corpus import utf8_of
-from wattloom.llm.language_references import LanguageReference, learn_references
+from wattloom.llm.language_references import LanguageReference, learn_references, word_bins
 from wattloom.llm.text_statistics import base_counts, class_counts
 from wattloom.llm.words import Words
 
@@ -41,10 +41,10 @@ class Limits:
     min_words: int = 50
     max_repeat_percent: int = 50
     """The base rules: fewer words fail, and so do more words inside repeated triples."""
-    class_distance: float = 0.25
-    word_distance: float = 0.25
+    class_distance: float = 0.2
+    word_distance: float = 0.2
     min_observations: int = 20
-    chance_allowance: float = 1.5
+    chance_allowance: float = 2.0
     """How many times its expected sampling divergence a histogram is allowed beyond its limit."""
 
 
@@ -129,8 +129,9 @@ def _divergences(
             continue
         width = len(reference.word_shares)
         common = pa.array(reference.common_words, vocabulary.type)
-        bin_of_word = pc.index_in(vocabulary, common).fill_null(width - 1).to_numpy()
-        uses = np.bincount(owners * width + bin_of_word[codes], minlength=len(langs) * width)
+        ranks = pc.index_in(vocabulary, common).fill_null(len(common)).to_numpy()
+        cells = owners * width + word_bins(len(common))[ranks][codes]
+        uses = np.bincount(cells, minlength=len(langs) * width)
         found = np.column_stack(
             [
                 jensen_shannon(classes, reference.class_shares),
