@@ -30,7 +30,11 @@ from wattloom.workspace import stored
 
 @dataclass(frozen=True)
 class Features:
-    """Word n-grams and runs of punctuation, hashed into `2 ** bits` slots, plus a bias slot."""
+    """Word n-grams and runs of punctuation, hashed into `2 ** bits` slots, plus a bias slot.
+
+    All n-grams that end with the word they begin with share a slot, so that what is learned from
+    one stuffed keyword holds for any other.
+    """
 
     longest_gram: int = 2
     bits: int = 20
@@ -48,8 +52,10 @@ class Features:
             hashes, owners = words.hashes(), words.owners()
             for size in range(1, longest + 1):
                 slots = (gram_hashes(hashes, size) >> (64 - self.bits)).view(np.int64)
-                first, last = owners[: len(slots)], owners[size - 1 :]
-                keys.append((first << shift | slots)[first == last])
+                first, last = slice(len(slots)), slice(size - 1, None)
+                if size > 1:
+                    slots[hashes[first] == hashes[last]] = size
+                keys.append((owners[first] << shift | slots)[owners[first] == owners[last]])
         keys = np.sort(np.concatenate(keys))
         runs = run_bounds(keys)
         keys, counts = keys[runs[:-1]], np.diff(runs).astype(float)
@@ -63,10 +69,10 @@ class Features:
 class Ftrl:
     """The learning rule. Its state has two rows: adjusted gradient sums, and squared gradients."""
 
-    alpha: float = 1.0
-    beta: float = 0.5
+    alpha: float = 4.0
+    beta: float = 1.0
     l1: float = 0.05
-    l2: float = 0.1
+    l2: float = 0.05
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         shrunk = z - z.clip(-self.l1, self.l1)
