@@ -124,8 +124,10 @@ def _boundaries(encoding: Encoding, chunk_start: int, after: int, before: int) -
         offset = encoding.token_to_chars(token)[0]
         if offset >= before:
             break
-        if encoding.token_to_word(token) != encoding.token_to_word(token - 1):
-            found.setdefault(chunk_start + offset, token)
+        # A normaliser can make several pre-tokens of one character; no offset names the later ones.
+        has_own_offset = encoding.token_to_chars(token - 1)[1] <= offset
+        if has_own_offset and encoding.token_to_word(token) != encoding.token_to_word(token - 1):
+            found[chunk_start + offset] = token
     return found
 
 
