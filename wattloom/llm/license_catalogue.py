@@ -59,7 +59,7 @@ class Catalogue:
 _CLAUSES = {
     "DENIAL": r"(not|never|no longer|isn t) (\w+ )?(licensed|released|distributed|available) under",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
-    "MIT_NOTICE": "copyright notice and this permission notice (.+ )?shall be included in all copies",
+    "MIT_NOTICE": "copyright notice and this permission notice (.{1,60} )?shall be included in all copies",
     "ISC_GRANT": "permission to use copy modify and (or )?distribute this software for any purpose "
     "with or without fee is hereby granted provided that the above copyright notice",
     "ZERO_BSD_GRANT": "permission to use copy modify and or distribute this software for any "
@@ -72,8 +72,8 @@ _CLAUSES = {
     "ZLIB_GRANT": "permission is granted to anyone to use this software for any purpose",
     "ZLIB_ORIGIN": "the origin of this software must not be misrepresented",
     "UNLICENSE_GRANT": "this is free and unencumbered software released into the public domain",
-    "AS_IS": "provided (by .+ )?as is",
-    "NO_LIABILITY": "in no event (shall|will) .+ liable",
+    "AS_IS": "provided (by .{1,120} )?as is",
+    "NO_LIABILITY": "in no event (shall|will) .{1,200} liable",
     "RESERVED": "all rights reserved",
 }
 

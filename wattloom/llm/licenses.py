@@ -25,8 +25,8 @@ from wattloom.llm.license_catalogue import CATEGORIES, DEFAULT_CATALOGUE, LEGAL_
 UNKNOWN = "UNKNOWN"
 _OTHER = "-"
 # A single line break ends no sentence, since licence texts are wrapped. Nor does the dot of "v.".
-_SENTENCE_END = r"(?<!\bv)[.!?]+[\"')]*(?:\s|$)|:[ \t\r]*\n|\n[ \t\r#*/]*\n"
-_LIST_MARK = r"^[^\p{L}]*(\p{L}[^\p{L}]*)?$"
+_SENTENCE_END = r"[.!?](?<! v\.)[\"')]*+(?:\s|$)|:[ \t\r]*+\n|\n[ \t\r#*/]*+\n"
+_LIST_MARK = r"^\P{L}*+\p{L}?\P{L}*+$"
 
 
 def scan_licenses(docs: DataFrame, catalogue: Catalogue = DEFAULT_CATALOGUE) -> DataFrame:
