@@ -14,11 +14,14 @@ from tests.comparison import assert_same_table, run_sql
 from wattloom import jobs
 from wattloom.definitions import definition
 from wattloom.functions.clock import HOUR_MS, period_number
+from wattloom.models.anomalies import score_hours
+from wattloom.models.clusters import settle
 from wattloom.models.disaggregation import disaggregate
 from wattloom.models.forecast import forecast_last_day
 from wattloom.models.imputation import impute_hours
+from wattloom.operators.readings import hourly_loads
 from wattloom.sinks.folder import FolderSink
-from wattloom.sources.tables import read_table
+from wattloom.sources.tables import read_table, read_tables
 
 
 @pytest.fixture(params=["realistic", "awkward"])
@@ -168,6 +171,13 @@ def test_rare_shapes_get_clusters_of_their_own_and_size_does_not_matter(spark, t
     assert rows_of(alone, "cluster", "distance") == [(0, 0.0)]
 
 
+def test_a_bad_start_is_settled_into_a_converged_grouping_with_no_empty_cluster(spark):
+    shapes = [[n + offset, *[0.0] * 23] for n in (0.0, 10.0, 30.0, 70.0) for offset in (0, 1, 2)]
+    start = spark.createDataFrame([(shape, 2) for shape in shapes], "shape ARRAY<DOUBLE>, cluster INT")
+    groups = settle(start, 4).groupBy("cluster").agg(F.sort_array(F.collect_list(F.get("shape", 0))))
+    assert rows_of(groups.drop("cluster")) == [([n, n + 1, n + 2],) for n in (0, 10, 30, 70)]
+
+
 def brute_force_segments(points):
     def cost(part):
         return pvariance([va for _, va in part]) * len(part)
@@ -225,6 +235,62 @@ def test_planted_anomalies_rank_first_and_a_cold_snap_is_not_one(spark, tables):
     ]
 
 
+def test_every_hour_of_every_meter_is_scored(spark, any_dir):
+    inputs = read_tables(spark, any_dir, "meter_readings", "temperature_log", "rooms")
+    scored, key = score_hours(*inputs), ("meter_serial_number", "hour_start")
+    assert rows_of(scored.where("abs(score) < 1e12"), *key) == rows_of(hourly_loads(inputs[0]), *key)
+
+
+@pytest.mark.parametrize("neighbours", [0, 3])
+def test_a_spike_is_found_in_a_meter_with_only_two_days(spark, tables, neighbours):
+    dice = random.Random(9)
+    homes = {
+        f"home{n}": [400 + 1200 * (hour % 24 == 19) + dice.gauss(0, 20) for hour in range(48)]
+        for n in range(neighbours + 1)
+    }
+    homes["home0"][30] += 3000
+    anomalies = jobs.consumption_anomalies(spark, tables(meter_readings=hourly(**homes)))
+    assert rows_of(anomalies, "meter_serial_number", "hour_start") == [("home0", at(hours=30))]
+
+
+def parts_of(spark, loads):
+    """The components of one home whose load is given every five minutes."""
+    readings = [reading(tick, at(5 * tick), va=va) for tick, va in enumerate(loads)]
+    parts = disaggregate(frame(spark, "meter_readings", readings)).collect()
+    return {part.component: part for part in parts}
+
+
+def test_a_run_is_found_across_midnight_for_six_hours_and_around_other_runs(spark):
+    loads = np.full(5 * 288, 200.0)
+    for ten_at_night in range(264, 4 * 288, 288):
+        loads[ten_at_night : ten_at_night + 72] += 3000
+        for start in (10, 30, 50):
+            loads[ten_at_night + start : ten_at_night + start + 3] += 1000
+    parts = parts_of(spark, loads)
+    assert parts["appliance_1"][2:5] == pytest.approx((1000, 12, 1000 * 3))
+    assert parts["appliance_2"][2:5] == pytest.approx((3000, 4, 3000 * 24))
+    assert parts["heating"].energy_vah == 0
+
+
+def test_heating_is_found_in_a_home_on_its_own(spark):
+    hours = np.arange(8 * 288) / 12
+    outdoors = 9 + 5 * np.sin(hours / 20) + 4 * np.sin((hours - 9) * np.pi / 12)
+    heating = 200 * (15 - outdoors).clip(0)
+    evenings = 900 * np.exp(-((hours % 24 - 19) ** 2) / 4)
+    parts = parts_of(spark, 200 + heating + evenings)
+    assert parts["heating"].energy_vah == pytest.approx(heating.sum() / 12, rel=0.2)
+
+
+def test_irregular_habits_are_not_taken_for_heating(spark):
+    dice, hours = random.Random(10), np.arange(8 * 288) / 12
+    busy_spells = [
+        dice.uniform(500, 2500) * np.exp(-((hours - 24 * day - dice.uniform(7, 22)) ** 2) / 2)
+        for day in range(8)
+        for _ in range(dice.randrange(4))
+    ]
+    assert parts_of(spark, 200 + sum(busy_spells))["heating"].share < 0.03
+
+
 def test_planted_loads_are_told_apart(spark):
     dice, readings, ticks = random.Random(8), [], range(6 * 288)
     cold = [max(0.0, math.sin(tick / 130)) for tick in ticks]

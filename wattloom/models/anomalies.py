@@ -2,6 +2,9 @@
 
 Each home gets its own model: a normal load for every hour of the day, plus a heating slope on
 cold. The normal load is a median and the spread a quantile, so anomalies do not mask themselves.
+
+Every hour is scored. One or two days are too few for a median, so there the fleet's daily shape,
+scaled to the home's level, stands in for another day, and the spread is widened.
 """
 
 from __future__ import annotations
@@ -16,7 +19,9 @@ from wattloom.schemas import METER
 from wattloom.sources.tables import read_tables
 from wattloom.workspace import broadcast_if_small, cut_lineage
 
-_MIN_DAYS_PER_HOUR = 3
+_DAYS_FOR_A_MEDIAN = 3
+# An hour counts toward the fleet's shape as at most this many times its home's mean load.
+_MAX_RELATIVE_LOAD = 4.0
 # High enough for everyday appliances to count as normal; a Gaussian has it at 1.645 deviations.
 _SPREAD_QUANTILE = 0.9
 _DEVIATIONS_AT_QUANTILE = 1.645
@@ -45,13 +50,20 @@ def score_hours(readings: DataFrame, log: DataFrame, rooms: DataFrame) -> DataFr
         _MIN_SPREAD_SHARE * expected,
         F.lit(_MIN_SPREAD_VA),
     )
-    normal = F.median(load - F.col("weather_va")).over(same_time) + F.col("weather_va")
+    days, habit, shape = F.col("days"), load - F.col("weather_va"), F.col("fleet_shape")
+    doubt = F.sqrt(F.greatest(_DAYS_FOR_A_MEDIAN / days, F.lit(1.0)))
+    prior = F.median(habit / shape).over(home) * shape
+    lowest, highest = F.min(habit).over(same_time), F.max(habit).over(same_time)
+    normal = F.col("weather_va") + (
+        F.when(days >= _DAYS_FOR_A_MEDIAN, F.median(habit).over(same_time))
+        .when(days > 1, F.greatest(lowest, F.least(prior, highest)))
+        .otherwise(prior)
+    )
+    hours = _with_fleet_shape(hourly_loads(readings))
     return (
-        _with_weather(hourly_loads(readings), hourly_outdoor_temperatures(log, rooms))
+        _with_weather(hours, hourly_outdoor_temperatures(log, rooms))
         .repartition(METER)
-        .withColumns(
-            {"hour": hour_of_day("hour_start"), "cold": degrees_of_cold("outdoor_temperature")}
-        )
+        .withColumn("cold", degrees_of_cold("outdoor_temperature"))
         .withColumns(
             {
                 "days": F.count("*").over(same_time),
@@ -59,7 +71,6 @@ def score_hours(readings: DataFrame, log: DataFrame, rooms: DataFrame) -> DataFr
                 "extra_load": load - F.avg(load).over(same_time),
             }
         )
-        .where(F.col("days") >= _MIN_DAYS_PER_HOUR)
         .withColumn("weather_va", F.greatest(slope, F.lit(0.0)) * extra_cold)
         .withColumn("expected_va", F.greatest(normal, F.lit(0.0)))
         .select(
@@ -68,7 +79,7 @@ def score_hours(readings: DataFrame, log: DataFrame, rooms: DataFrame) -> DataFr
             "outdoor_temperature",
             load.alias("actual_va"),
             expected,
-            F.round((load - expected) / spread, 6).alias("score"),
+            F.round((load - expected) / (spread * doubt), 6).alias("score"),
         )
     )
 
@@ -84,6 +95,19 @@ def consumption_anomalies(spark: SparkSession, data_dir: str, min_score: float =
     )
 
 
+def _with_fleet_shape(hours: DataFrame) -> DataFrame:
+    """Add `fleet_shape`: the other homes' relative load at that hour of the day; 1 without any."""
+    relative = F.try_divide("mean_va", F.avg("mean_va").over(Window.partitionBy(METER)))
+    bounded = F.least(F.greatest(relative, F.lit(0.0)), F.lit(_MAX_RELATIVE_LOAD))
+    hours = cut_lineage(hours.withColumns({"hour": hour_of_day("hour_start"), "relative": bounded}))
+    fleet = hours.groupBy("hour").agg(F.sum("relative").alias("sum"), F.count("*").alias("count"))
+    own = Window.partitionBy(METER, "hour")
+    shape = (F.col("sum") - F.sum("relative").over(own) + 1) / (
+        F.col("count") - F.count("*").over(own) + 1
+    )
+    return hours.join(broadcast_if_small(fleet), "hour").withColumn("fleet_shape", shape)
+
+
 def _with_weather(hours: DataFrame, outdoors: DataFrame) -> DataFrame:
     """A home without an outdoor reading of its own gets the fleet's mean for that hour."""
     outdoors = cut_lineage(outdoors)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.aggregates import array_sum
@@ -18,7 +18,8 @@ from wattloom.workspace import cut_lineage, output_folder
 
 DEFAULT_PATTERNS = 4
 _HOURS = 24
-_SEEDS = range(5)
+_NEGLIGIBLE_GAIN = 1e-9
+_MAX_MOVING_SHARE = 0.01
 
 
 def daily_shapes(readings: DataFrame) -> DataFrame:
@@ -46,12 +47,28 @@ def assign_clusters(shapes: DataFrame, patterns: int = DEFAULT_PATTERNS) -> Data
         return shapes.withColumn("cluster", F.lit(0))
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
     means = KMeans(k=patterns, initSteps=patterns, maxIter=300, tol=1e-5, predictionCol="cluster")
-    # A centre can lose all its members on the way; another start then fills every cluster.
-    for seed in _SEEDS:
-        model = means.setSeed(seed).fit(vectors)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(vectors).drop("features")
+    return settle(means.setSeed(0).fit(vectors).transform(vectors).drop("features"), patterns)
+
+
+def settle(assigned: DataFrame, patterns: int) -> DataFrame:
+    """Go on from any grouping until no cluster is empty and hardly any day would move.
+
+    An empty cluster restarts at the shape that lies farthest from all centres. Each pass lowers
+    the sum of distances, so this ends if there are `patterns` distinct shapes.
+    """
+    while True:
+        centres = {row.cluster: row.centre for row in cluster_centres(assigned).collect()}
+        if len(centres) < patterns:
+            farthest = F.max(F.struct(F.array_min(_distances(centres)), "shape"))["shape"]
+            centres[min(set(range(patterns)) - set(centres))] = assigned.agg(farthest).first()[0]
+        else:
+            distances = F.col("distances")
+            moves = distances[F.col("cluster")] - F.array_min(distances) > _NEGLIGIBLE_GAIN
+            measured = assigned.withColumn("distances", _distances(centres)["distance"])
+            if measured.agg(F.avg(moves.cast("int"))).first()[0] <= _MAX_MOVING_SHARE:
+                return assigned
+        nearest = F.array_min(_distances(centres))["cluster"]
+        assigned = cut_lineage(assigned.withColumn("cluster", nearest))
 
 
 def cluster_centres(assigned: DataFrame) -> DataFrame:
@@ -73,7 +90,20 @@ def load_profile_clusters(
     assigned = assign_clusters(shapes, patterns)
     load = load_name()
     table.append(cluster_centres(assigned), load)
-    squares = F.zip_with("shape", "centre", lambda share, mean: (share - mean) ** 2)
     return assigned.join(F.broadcast(table.read_load(spark, load)), "cluster").select(
-        METER, "day", "cluster", array_sum(squares).alias("distance")
+        METER, "day", "cluster", _distance_to(F.col("centre")).alias("distance")
+    )
+
+
+def _distance_to(centre: Column) -> Column:
+    return array_sum(F.zip_with("shape", centre, lambda share, mean: (share - mean) ** 2))
+
+
+def _distances(centres: dict[int, list[float]]) -> Column:
+    """(`distance`, `cluster`) for each centre, in the order of the clusters."""
+    return F.array(
+        *[
+            F.struct(_distance_to(F.lit(centre)).alias("distance"), F.lit(number).alias("cluster"))
+            for number, centre in sorted(centres.items())
+        ]
     )

@@ -1,51 +1,66 @@
-"""Split each home's load into its parts, from the meter's readings alone.
+"""Split each home's load into its parts, from its own meter's readings alone.
 
 - `always_on`: the floor that the load almost never falls below.
-- `appliance_<n>`: sharp rises that a fall of the same size undoes, in sizes that recur. This is
-  the edge matching of Hart, "Nonintrusive appliance load monitoring" (1992).
-- `heating`: the part that moves with the rest of the fleet, as only weather makes homes do. It is
-  measured from the mildest days on record, so heating that never stops counts as always on.
+- `appliance_<n>`: sharp rises that a fall of the same size undoes, however much later, in sizes
+  that recur. This is the edge matching of Hart, "Nonintrusive appliance load monitoring" (1992).
+- `heating`: people's habits repeat daily or pass within hours, while weather lasts. So heating is
+  what lifts the load above that of the mildest days for half a day or more on end. Nights are
+  colder than afternoons by about as much as cold days differ from mild ones, so up to the same
+  amount of the daily cycle is heating too. Heating that never stops counts as always on.
 - `other`: the rest, so that the parts add up to the total.
+
+Readings are first reduced to minutes, so a home's series grows only with elapsed time.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.aggregates import array_sum
-from wattloom.functions.clock import (
-    HOUR_MS,
-    MINUTE_MS,
-    day_start,
-    elapsed_ms,
-    floor_time,
-    hour_of_day,
-    utc_day,
-)
+from wattloom.functions.clock import MINUTE_MS, period_number
 from wattloom.functions.units import or_zero
 from wattloom.operators.readings import loads
 from wattloom.schemas import METER
 from wattloom.sources.tables import read_table
-from wattloom.workspace import broadcast_if_small, cut_lineage
+from wattloom.workspace import stored
+
+# Send the task functions by value, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_HOLD_HOURS = 0.5
+_MAX_HOLD_MINUTES = 30
 _FLOOR_QUANTILE = 0.02
 _MIN_EDGE_VA = 300.0
 # Noise grows with the load, so an edge must also be this share of the lower level.
 _MIN_EDGE_SHARE = 0.15
 _SIZE_TOLERANCE = 0.25
-_MAX_RUN_HOURS = 4.0
 _SIZE_CLASS_RATIO = 1.1
 _MIN_ACTIVATIONS = 3
+_SPELL_HOURS = 13
+_HOME = (
+    f"{METER} STRING, total_vah DOUBLE, hours DOUBLE, floor_va DOUBLE, weather_vah DOUBLE, "
+    "runs ARRAY<STRUCT<va DOUBLE, hours DOUBLE>>"
+)
 
 
 def disaggregate(readings: DataFrame) -> DataFrame:
     """One row per meter and component, with its apparent energy in VAh and share of the total."""
-    minutes = cut_lineage(_held_minutes(readings))
-    homes = _totals(minutes).join(_weather_driven_energy(minutes), METER, "left")
-    homes = homes.join(_recurring_appliances(_activations(minutes)), METER, "left")
-    return _apportion(homes)
+    minutes = (
+        loads(readings)
+        .where(F.col("apparent_power") >= 0)
+        .groupBy(METER, period_number("ts", MINUTE_MS).alias("minute"))
+        .agg(F.avg("apparent_power").alias("va"))
+    )
+    homes = stored(minutes.groupBy(METER).applyInPandas(_analyse_home, _HOME), "homes")
+    appliances = _recurring_appliances(homes.select(METER, F.inline("runs")))
+    return _apportion(homes.drop("runs").join(appliances, METER, "left"))
 
 
 def appliance_disaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,64 +68,58 @@ def appliance_disaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     return disaggregate(read_table(spark, data_dir, "meter_readings"))
 
 
-def _held_minutes(readings: DataFrame) -> DataFrame:
-    """Load per minute, with the `hours` it holds and its `step`; at most 1,440 rows per day."""
-    day = Window.partitionBy(METER, "day").orderBy("minute")
-    until = F.coalesce(F.lead("minute").over(day), day_start(F.date_add("day", 1)))
-    return (
-        loads(readings)
-        .where(F.col("apparent_power") >= 0)
-        .groupBy(METER, floor_time("ts", MINUTE_MS).alias("minute"))
-        .agg(F.avg("apparent_power").alias("va"))
-        .withColumn("day", utc_day("minute"))
-        .withColumns(
-            {
-                "hours": F.least(elapsed_ms("minute", until) / HOUR_MS, F.lit(_MAX_HOLD_HOURS)),
-                "step": F.col("va") - F.lag("va").over(day),
-            }
-        )
-        .withColumn("hours_before", F.sum("hours").over(day) - F.col("hours"))
-    )
+def _analyse_home(series: pd.DataFrame) -> pd.DataFrame:
+    series = series.sort_values("minute")
+    minutes, va = series["minute"].to_numpy(), series["va"].to_numpy()
+    hours = np.diff(minutes, append=minutes[-1] + 1).clip(max=_MAX_HOLD_MINUTES) / 60
+    floor = np.quantile(va, _FLOOR_QUANTILE)
+    runs, background = [], va.copy()
+    for start, stop, size in _runs(va):
+        runs.append({"va": size, "hours": hours[start:stop].sum()})
+        background[start:stop] -= size
+    heating = _heating_energy(minutes // 60, (background - floor).clip(0), hours)
+    home = series[METER].iloc[0], (va * hours).sum(), hours.sum(), floor, heating, runs
+    return pd.DataFrame([home])
 
 
-def _totals(minutes: DataFrame) -> DataFrame:
-    """The floor is the lowest of the daily floors, which keeps every group to one day."""
-    return (
-        minutes.groupBy(METER, "day")
-        .agg(
-            F.sum(F.col("va") * F.col("hours")).alias("vah"),
-            F.sum("hours").alias("hours"),
-            F.percentile("va", _FLOOR_QUANTILE).alias("floor_va"),
-        )
-        .groupBy(METER)
-        .agg(
-            F.sum("vah").alias("total_vah"),
-            F.sum("hours").alias("hours"),
-            F.min("floor_va").alias("floor_va"),
-        )
-    )
+@dataclass
+class _Rise:
+    at: int
+    size: float
+    base: float
+    """The load that there would be without it."""
 
 
-def _activations(minutes: DataFrame) -> DataFrame:
-    """Each rise that one of the day's next three edges undoes, with its size and duration.
+def _runs(va: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """(start, stop, size) of each rise that a fall undoes; the latest rise of its size does.
 
-    Looking three edges ahead sees past another appliance that ran in the meantime.
+    A rise stays open for as long as the load could still contain it.
     """
-    step, edges = F.col("step"), Window.partitionBy(METER, "day").orderBy("minute")
-    lower_level = F.least(F.col("va"), F.col("va") - step)
-
-    def undone_by(offset: int) -> Column:
-        fall = -F.lead(step, offset).over(edges)
-        hours = F.lead("hours_before", offset).over(edges) - F.col("hours_before")
-        matches = (F.abs(fall - step) <= _SIZE_TOLERANCE * step) & (hours <= _MAX_RUN_HOURS)
-        return F.when(matches, F.struct(((step + fall) / 2).alias("va"), hours.alias("hours")))
-
-    return (
-        minutes.where(F.abs(step) >= F.greatest(F.lit(_MIN_EDGE_VA), _MIN_EDGE_SHARE * lower_level))
-        .select(METER, F.coalesce(*map(undone_by, (1, 2, 3))).alias("run"))
-        .where(F.col("run").isNotNull())
-        .select(METER, "run.*")
-    )
+    steps = np.diff(va)
+    least = np.maximum(_MIN_EDGE_VA, _MIN_EDGE_SHARE * np.minimum(va[1:], va[:-1]))
+    edges = np.flatnonzero(np.abs(steps) >= least) + 1
+    rises: list[_Rise] = []
+    for at, lowest_until_next in zip(edges, np.minimum.reduceat(va, edges), strict=True):
+        step = steps[at - 1]
+        undone = [n for n, on in enumerate(rises) if abs(on.size + step) <= _SIZE_TOLERANCE * on.size]
+        if step > 0:
+            rises.append(_Rise(at, step, va[at - 1]))
+        elif undone:
+            rise = rises.pop(undone[-1])
+            yield rise.at, at, (rise.size - step) / 2
+            for later in rises[undone[-1] :]:
+                later.base += step
+        rises = [rise for rise in rises if lowest_until_next >= rise.base + rise.size / 2]
+
+
+def _heating_energy(hour: np.ndarray, above_floor: np.ndarray, held_hours: np.ndarray) -> float:
+    level = pd.Series(above_floor).groupby(hour).median()
+    mildest = level.groupby(level.index % 24).transform("min")
+    # A running minimum and then maximum keep only what lasts for a whole spell.
+    lasting = (level - mildest).rolling(_SPELL_HOURS, center=True).min()
+    spells = lasting.rolling(_SPELL_HOURS, center=True, min_periods=1).max().fillna(0.0)
+    heating = spells + mildest.clip(upper=spells.max())
+    return float((heating * pd.Series(held_hours).groupby(hour).sum()).sum())
 
 
 def _recurring_appliances(activations: DataFrame) -> DataFrame:
@@ -136,29 +145,6 @@ def _recurring_appliances(activations: DataFrame) -> DataFrame:
     )
 
 
-def _weather_driven_energy(minutes: DataFrame) -> DataFrame:
-    """Regress each home's departures from its daily habit on those of all other homes together."""
-    same_time = Window.partitionBy(METER, hour_of_day("hour_start"))
-    hours = cut_lineage(
-        minutes.groupBy(METER, floor_time("minute", HOUR_MS).alias("hour_start"))
-        .agg(F.median("va").alias("va"), F.sum("hours").alias("hours"))
-        .withColumn("habit", F.avg("va").over(same_time))
-    )
-    fleet = hours.groupBy("hour_start").agg(
-        F.sum("va").alias("fleet_va"), F.sum("habit").alias("fleet_habit")
-    )
-    va, habit, cold = F.col("va"), F.col("habit"), F.col("cold")
-    others = F.try_divide(F.col("fleet_va") - va, F.col("fleet_habit") - habit)
-    sensitivity = F.greatest(F.regr_slope(va - habit, cold), F.lit(0.0))
-    return (
-        hours.join(broadcast_if_small(fleet), "hour_start")
-        .withColumn("cold", F.round(others, 9))
-        .withColumn("exposure", (cold - F.min(cold).over(same_time)) * F.col("hours"))
-        .groupBy(METER)
-        .agg((sensitivity * F.sum("exposure")).alias("weather_vah"))
-    )
-
-
 def _apportion(homes: DataFrame) -> DataFrame:
     """Hand out the total in order of certainty, so that no part is negative or counted twice."""
     total, hours, none = F.col("total_vah"), F.col("hours"), F.lit(None).cast("long")
