@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,8 @@ NOT_ONE_OBJECT = [
     *[None, "", " ", "null", "5", '"x"', "[]", '[{"payload":"x"}]', '{"payload":"x"'],
     *["{'payload':'x'}", '{"payload":"x",}', '{payload:"x"}', '{"payload":"x","n":NaN}'],
     *['{"payload":"x"} tail', '{"payload":"x"}{}', '{"payload":"x"},{}', '{"payload":"x"}]}'],
+    *['{"payload":"x"}],"x":[1', '{"payload":"x"}],"complete":true} junk', '1],"items":[{}'],
+    *['{"battery":tru,"payload":"x"}', '{"payload":"\\x","battery":1}', '{"device":{"model"}}'],
 ]
 
 
@@ -75,6 +78,37 @@ def test_a_body_must_be_one_object_inside_text_unless_unrouted(spark):
         assert [row["reason"] for row in decode(spark, messages)] == [reason] * len(values)
 
 
+def damaged(text, count):
+    """Copies of a text with a few characters inserted, replaced or removed."""
+    dice = random.Random(1)
+    pieces = [*'{}[]",:\\ 0-.eE\n\'/', "", "", "null", "true", "]}", '],"x":[', "},{"]
+    for _ in range(count):
+        copy = text
+        for _ in range(dice.randint(1, 3)):
+            place = dice.randrange(len(copy) + 1)
+            copy = copy[:place] + dice.choice(pieces) + copy[place + dice.randint(0, 2) :]
+        yield copy
+
+
+def is_one_object(text):
+    try:
+        return isinstance(json.loads(text, parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
+def test_what_counts_as_an_object_agrees_with_an_independent_parser(spark):
+    body = '{"battery":87,"device":{"model":"a\\n","zclVersion":1},"more":[1.5,{}],"humidity":4e1}'
+    bodies = list(damaged(body, 6000))
+    reasons = [row["reason"] for row in decode_bodies(spark, KITCHEN, bodies)]
+    pairs = zip(bodies, reasons, strict=True)
+    assert [text for text, reason in pairs if (reason != "bad_body") != is_one_object(text)] == []
+
+    values = list(damaged('{"schema":{"type":[null]},"payload":"{\\"a\\":1}","n":-1}', 6000))
+    decoded = decode(spark, [{"msg_key": envelope("other"), "msg_value": v} for v in values])
+    assert [r["msg_value"] for r in decoded if bool(r["reason"]) == is_one_object(r["msg_value"])] == []
+
+
 def test_spelling_and_schema_of_an_envelope_do_not_matter(spark):
     key = ' { "payload" : "zigbee2mqtt\\/temp_s\\u00e9jour.json", "schema": {"type": "string"} }\n'
     [row] = decode(spark, [{"msg_key": key, "msg_value": envelope(' {"battery": 1} ')}])
@@ -89,6 +123,9 @@ def test_fields_are_converted(spark):
         ("battery", "-87.9", -87),
         ("battery", '"87"', 87),
         ("battery", "1e2", 100),
+        ("battery", "1e-400", 0),
+        ("battery", "2.99999999999999999", 2),
+        ("battery", '"-2.99999999999999999999999"', -2),
         ("battery", "2147483647.5", 2147483647),
         ("battery", "-2147483648", -2147483648),
         ("battery", '1,"battery":2', 2),
@@ -114,6 +151,9 @@ def test_text_fields_take_any_scalar(spark):
         "1.0": "1.0",
         " -1.50": "-1.50",
         "1e3": "1e3",
+        "-0": "-0",
+        "0": "0",
+        "1e400": "1e400",
         "1712232000000.0": "1712232000000.0",
         '"2.5"': "2.5",
         '"007"': "007",

@@ -13,19 +13,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, VariantType
 
-from wattloom.functions.json_text import parse_framed_sql, sole_object
+from wattloom.functions.json_text import items_sql, parse_framed_sql, sole_object
 from wattloom.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, record
 
 _NUMBER = r"r'\A[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z'"
+_WITHOUT_EXPONENT = r"r'\A[+-]?\d+(\.\d+)?\z'"
 _INTEGER = r"r'\A-?\d+\z'"
-_LISTED_FRACTION = r"r',-?\d+\.\d+(E-?\d+)?,'"
+_LISTED_FRACTION = r"""r',(-?\d+\.\d+(E-?\d+)?|"-?Infinity"),'"""
+_MINUS_ZERO = r"r':\s*-0\s*[,}]'"
 _ISO_INSTANT = r"r'\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z'"
 _WITHOUT_SECONDS = r"r'(T\d\d:\d\d)(?!:)'"
 _YEARS_1_TO_9999_MS = "-62135596800000 AND 253402300799999"
 
-# The type that holds a number's text exactly enough for the cast to its declared type.
-_READ_NUMBERS_AS = {DOUBLE: "DOUBLE", INT: "DOUBLE", BIGINT: "DECIMAL(38, 18)"}
-
 
 def as_texts(schema: StructType) -> StructType:
     """The shape to parse a body with: the declared nesting, with every scalar field as text."""
@@ -35,18 +34,27 @@ def as_texts(schema: StructType) -> StructType:
 def texts_as_sent(parsed: str, body: str, schema: StructType) -> Column:
     """The fields of a parsed body as text, or null if it was not exactly one object.
 
-    The parser respells fractions, 1.50 as 1.5, which must not happen in a text field. The rare
-    body with a fraction in such a field is parsed again with those numbers in quotes.
+    The parser respells numbers: 1.50 as 1.5, -0 as 0, 2.99999999999999999 as 3.0. That must happen
+    neither in a text field nor in an integer field. The rare body with such a number in one of
+    those is parsed again with their numbers in quotes.
     """
-    texts, paths = sole_object(parsed), _text_paths(schema)
+    texts, text_paths = sole_object(parsed), _text_paths(schema)
+    paths = [path for path, kind in _leaves(schema) if kind in (STRING, INT, BIGINT)]
     if not paths:
         return texts
-    listed = ", ".join(f"get({parsed}.items, 0).{path}" for path in paths)
-    has_fraction = F.expr(f"concat_ws(',', '', {listed}, '') RLIKE {_LISTED_FRACTION}")
+
+    def listed(some: list[str]) -> str:
+        fields = "".join(f"get({items_sql(parsed)}, 0).{path}, " for path in some)
+        return f"concat_ws(',', '', {fields}'')"
+
+    respelled = F.expr(f"""
+        {listed(paths)} RLIKE {_LISTED_FRACTION}
+        OR contains({listed(text_paths)}, ',0,') AND {body} RLIKE {_MINUS_ZERO}
+    """)
     names = "|".join(path.split(".")[-1].strip("`") for path in paths)
     quoted = rf"""regexp_replace({body}, r'("(?:{names})"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')"""
-    parsed_again = F.expr(f"get({parse_framed_sql(quoted, as_texts(schema))}.items, 0)")
-    return F.when(texts.isNotNull() & has_fraction, parsed_again).otherwise(texts)
+    parsed_again = F.expr(f"get({items_sql(parse_framed_sql(quoted, as_texts(schema)))}, 0)")
+    return F.when(respelled & texts.isNotNull(), parsed_again).otherwise(texts)
 
 
 def converted(texts: str, schema: StructType) -> Column:
@@ -79,7 +87,7 @@ def any_text_is_nested(texts: str, body: str, schema: StructType) -> Column:
     return F.expr(f"""
         concat_ws('', {", ".join(f"{texts}.{path}" for path in paths)}) RLIKE r'[\\[{{]'
         AND exists(
-            {parse_framed_sql(body, _with_leaves(schema, VariantType()))}.items,
+            {items_sql(parse_framed_sql(body, _with_leaves(schema, VariantType())))},
             item -> exists(
                 array({", ".join(f"item.{path}" for path in paths)}),
                 field -> schema_of_variant(field) RLIKE '^(OBJECT|ARRAY)'
@@ -103,10 +111,17 @@ def _convert(text: str, kind: DataType) -> str:
             THEN try_cast({text} AS BIGINT)
             WHEN {text} RLIKE {_ISO_INSTANT} THEN unix_millis(try_cast({with_seconds} AS TIMESTAMP))
         END)"""
+    if kind == DOUBLE:
+        is_number = f"{text} RLIKE {_NUMBER} OR {text} = 'NaN'"
+        return f"CASE WHEN {text} IS NULL THEN 0 WHEN {is_number} THEN try_cast({text} AS DOUBLE) END"
+    # A fraction is cut from the text itself, since reading it as a number could round it up.
     return f"""CASE
         WHEN {text} IS NULL THEN 0
-        WHEN {text} RLIKE {_NUMBER} OR {text} = 'NaN'
-        THEN try_cast(try_cast({text} AS {_READ_NUMBERS_AS[kind]}) AS {kind.simpleString()})
+        WHEN {text} RLIKE {_WITHOUT_EXPONENT}
+        THEN try_cast(substring_index({text}, '.', 1) AS {kind.simpleString()})
+        WHEN NOT {text} RLIKE {_NUMBER} OR abs(try_cast({text} AS DOUBLE)) > 1e19 THEN NULL
+        WHEN abs(try_cast({text} AS DOUBLE)) < 1 THEN 0
+        ELSE try_cast(try_cast({text} AS DECIMAL(38, 19)) AS {kind.simpleString()})
     END"""
 
 

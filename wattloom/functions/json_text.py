@@ -1,16 +1,18 @@
 """Strict JSON parsing and printing.
 
 On its own `from_json` accepts single quotes, gives no error for empty text and ignores whatever
-follows the first value. Text is therefore parsed as the content of a list inside a small frame,
-`{"items":[<text>],"complete":true}`. It is exactly one object when the parser reaches `complete`
-and has found one item.
+follows the first value. Text is therefore parsed as the first item of a list inside a small frame,
+`{"<mark>":[<text>,{"<mark>":"end"}]}`. It is exactly one object when that list has two items and
+the second is the mark. The mark is random, so no text can close the frame or imitate its end.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from wattloom.schemas import STRING, record
 
@@ -24,13 +26,21 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSxxx",
     "timeZone": "UTC",
 }
+_MARK = f"m{secrets.token_hex(8)}"
 _ENVELOPE = record(payload=VariantType())
 
 
+def items_sql(parsed: str) -> str:
+    """SQL for the items in a parsed frame: what the text held, then the mark."""
+    return f"{parsed}.{_MARK}"
+
+
 def parse_framed_sql(text: str, shape: DataType) -> str:
-    """SQL that parses the JSON text in the SQL expression `text`."""
-    frame = record(items=ArrayType(shape), complete=BooleanType(), unparsed=STRING).simpleString()
-    framed = f"""concat('{{"items":[', {text}, '],"complete":true}}')"""
+    """SQL that parses the JSON text in the SQL expression `text` as a struct or a map."""
+    if isinstance(shape, StructType):
+        shape = StructType([*shape]).add(_MARK, STRING)
+    frame = record(**{_MARK: ArrayType(shape)}, unparsed=STRING).simpleString()
+    framed = f"""concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":"end"}}]}}')"""
     return f"from_json({framed}, '{frame}', {_READ_OPTIONS})"
 
 
@@ -40,9 +50,18 @@ def parse_framed(text: str, shape: DataType) -> Column:
 
 
 def sole_object(parsed: str) -> Column:
-    """The parsed object, or null unless the text was exactly one JSON object."""
-    items = f"{parsed}.items"
-    return F.expr(f"IF({parsed}.complete AND size({items}) = 1, get({items}, 0), NULL)")
+    """The parsed object, or null unless the text was exactly one JSON object.
+
+    The parser reads on after an error inside a field. The rare frame that had one is therefore
+    parsed again for its syntax alone, which tells a misfit from text that is not JSON.
+    """
+    items, failed = items_sql(parsed), f"{parsed}.unparsed"
+    return F.expr(f"""IF(
+        size({items}) = 2 AND get({items}, 1)['{_MARK}'] IS NOT NULL
+        AND from_json({failed}, 'unparsed STRING', {_READ_OPTIONS}).unparsed IS NULL,
+        get({items}, 0),
+        NULL
+    )""")
 
 
 def has_misshapen_field(parsed: str) -> Column:
