@@ -65,6 +65,19 @@ def test_late_readings_split_and_move_stored_firmware_periods(spark, tmp_path):
     ]
 
 
+def test_a_firmware_merge_writes_only_the_periods_that_change(spark, tmp_path):
+    history = FirmwareHistory(spark, str(tmp_path), log_buckets=4)
+    fleet = [
+        reading(n, at(n % 10), meter=str(n // 10), update_info={"installed_version": n % 10})
+        for n in range(500)
+    ]
+    history.merge(frame(spark, "meter_readings", fleet), "first")
+    history.merge(frame(spark, "meter_readings", [fleet[73] | {"seq": 500}]), "second")
+    written = spark.read.parquet(f"{tmp_path}/firmware_periods/load=1-2")
+    assert rows_of(written, "meter_serial_number", "period_no", "readings") == [("7", 4, 2)]
+    assert history.read().count() == 500
+
+
 def test_compacting_a_day_leaves_the_other_days_alone(spark, tmp_path):
     first_day = [logged(at(0)), logged(at(0)), logged(at(0), voltage=1)]
     compact(frame(spark, "temperature_log", [*first_day, logged(at(days=1), 5.0)]), str(tmp_path))

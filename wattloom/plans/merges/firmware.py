@@ -12,7 +12,7 @@ from wattloom.operators.series import Series, following
 from wattloom.operators.skew import join_lookup
 from wattloom.schemas import METER
 from wattloom.sinks.folder import FolderSink
-from wattloom.sinks.keyed_table import KeyedTable, hash_bucket
+from wattloom.sinks.layered_table import LayeredTable
 from wattloom.sources.tables import arrival_ranges, read_table
 from wattloom.workspace import cut_lineage, output_folder
 
@@ -24,29 +24,38 @@ class FirmwareHistory:
 
     A late reading can split a stored period, and only the log knows how many readings fall on
     each side. A merge therefore rewinds each meter to its earliest new sighting and replays the
-    log from there. Earlier periods, and the earlier part of the log, are not rebuilt.
+    log from there. Only the periods that this changes are written. The log is sorted into
+    `log_buckets` groups of meters, so one meter's late reading rereads only its own group's past.
+    That number is fixed for a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, log_buckets: int = 64):
         self._spark = spark
+        self._bucket = F.pmod(F.hash(METER), F.lit(log_buckets)).alias("bucket")
         self._log = FolderSink(f"{folder}/firmware_sightings")
-        self._periods = KeyedTable(
+        self._periods = LayeredTable(
             spark,
             f"{folder}/firmware_periods",
             f"{METER} STRING, period_no BIGINT, installed_version DOUBLE, state STRING, "
             "valid_from TIMESTAMP, valid_to TIMESTAMP, readings BIGINT, last_seq BIGINT",
             keys=[METER, "period_no"],
-            partition=hash_bucket(METER),
         )
 
     def merge(self, readings: DataFrame, load: str) -> None:
-        """Merge the next range of `seq`. Repeating a load under its name changes nothing."""
+        """Merge the next range of `seq`. Repeating a load under its name changes nothing.
+
+        A new sighting never lowers a meter's number of periods, so no stored row has to go.
+        """
         sightings = of_known_meters(
             readings.where(F.col("update_info").isNotNull()),
             *[f"update_info.{name}" for name in _FIRMWARE],
+            self._bucket,
         )
-        self._log.append(sightings, load)
-        self._periods.merge(sightings.groupBy(METER).agg(F.min("ts").alias("since")), self._replay)
+        self._log.append(sightings.sortWithinPartitions("bucket", "ts"), load)
+        logged = self._log.read_load(self._spark, load)
+        rewinds = cut_lineage(logged.groupBy(METER).agg(F.min("ts").alias("since")))
+        stored = cut_lineage(self._periods.read(only=rewinds.select(METER)))
+        self._periods.upsert(self._replay(stored, rewinds).select(stored.columns).subtract(stored))
 
     def loads(self) -> set[str]:
         return self._log.loads(self._spark)
@@ -54,12 +63,17 @@ class FirmwareHistory:
     def read(self) -> DataFrame:
         return self._periods.read().drop("last_seq")
 
+    def _sightings_since(self, rewinds: DataFrame) -> DataFrame:
+        """The log from each bucket's earliest rewind on, by a filter that reaches the files."""
+        starts = rewinds.groupBy(self._bucket).agg(F.unix_micros(F.min("since"))).collect()
+        tests = [f"bucket = {bucket} AND ts >= timestamp_micros({at})" for bucket, at in starts]
+        return self._log.read(self._spark).where(" OR ".join(tests) or "false")
+
     def _replay(self, stored: DataFrame, rewinds: DataFrame) -> DataFrame:
         since = F.col("since")
+        recent = self._sightings_since(rewinds)
         progress = stored.groupBy(METER).agg(F.max("last_seq").alias("merged_seq"))
-        rewinds = cut_lineage(rewinds.join(progress, METER, "left"))
-        earliest = F.timestamp_micros(F.lit(rewinds.agg(F.unix_micros(F.min(since))).first()[0]))
-        recent = self._log.read(self._spark).where(F.col("ts") >= earliest)
+        rewinds = rewinds.join(progress, METER, "left")
         replayed = join_lookup(recent, rewinds, [METER]).where(F.col("ts") >= since)
         kept = _rewind(stored.join(rewinds, METER, "left"), replayed)
         singles = replayed.withColumns({"readings": F.lit(1), "last_seq": F.col("seq")})

@@ -6,9 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattloom.functions.aggregates import Merges, merged_columns
 from wattloom.paths import SharedPath
 from wattloom.sinks.folder import replace_partitions
 from wattloom.sources.tables import no_rows
@@ -17,17 +15,13 @@ from wattloom.workspace import cached
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def hash_bucket(key: str, buckets: int = 4) -> Column:
-    """A partition for tables without a time in their key. A large bucket has many files."""
-    return F.pmod(F.hash(key), F.lit(buckets)).alias("bucket")
-
-
 class KeyedTable:
     """A table with one row per key, kept by a single writer.
 
     `partition` is a named expression over the key columns with few values, such as a day. A
     merge reads and rewrites only the partitions that its changes fall in. Their new content is
     staged first, so a merge that is interrupted while replacing them is finished by the next.
+    This suits loads that revise whole days; `LayeredTable` suits many small changes.
     """
 
     def __init__(
@@ -81,24 +75,6 @@ class KeyedTable:
 
         self.merge(changes, replace)
 
-    def accumulate(self, changes: DataFrame, batch: int, merges: Merges) -> None:
-        """Fold one batch's rows into the stored aggregates, exactly once.
-
-        `merges` gives the aggregate function for each column. The table needs a `last_batch`
-        column, by which a repeated batch is recognised row by row. It therefore belongs to one
-        query and its checkpoint.
-        """
-        aggregates = merged_columns({**merges, "last_batch": F.max})
-
-        def per_key(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self.keys).agg(*aggregates)
-
-        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            unseen = new.join(stored.where(F.col("last_batch") >= batch), self.keys, "left_anti")
-            return per_key(stored.unionByName(unseen))
-
-        self.merge(per_key(changes.withColumn("last_batch", F.lit(batch))), add)
-
     def _scan(self, folder: SharedPath, partitions: Iterable[str] = ("",)) -> DataFrame:
         reader = self._spark.read.schema(self._schema).option("basePath", str(folder))
         return reader.parquet(*[f"{folder}/{name}" for name in partitions])

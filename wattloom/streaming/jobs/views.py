@@ -1,4 +1,4 @@
-"""Summary tables that are revised in place as messages arrive."""
+"""Summary tables that are revised as messages arrive. A batch writes only the rows it changes."""
 
 from __future__ import annotations
 
@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom.functions.clock import HOUR_MS, floor_time, utc_day
+from wattloom.functions.clock import HOUR_MS, floor_time
 from wattloom.operators import shapes
 from wattloom.operators.decode import decode_feed, decode_telemetry, valid
 from wattloom.operators.readings import is_plausible_climate
 from wattloom.schemas import METER, METER_BODY, TEMPERATURE_BODY
-from wattloom.sinks.keyed_table import KeyedTable, hash_bucket
+from wattloom.sinks.layered_table import LayeredTable
 from wattloom.sources.tables import read_table
 from wattloom.streaming.replay import Replay
 from wattloom.streaming.runner import MicroBatch, Runner
@@ -31,14 +31,14 @@ class DeviceRegistry:
     }
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(
+        self._table = LayeredTable(
             spark,
             path,
             "ieee_addr STRING, latest STRUCT<ts TIMESTAMP, seq BIGINT, topic STRING, route STRING, "
             "friendly_name STRING, manufacturer_name STRING, model STRING, linkquality DOUBLE>, "
-            "first_ts TIMESTAMP, messages BIGINT, last_batch BIGINT",
+            "first_ts TIMESTAMP, messages BIGINT",
             keys=["ieee_addr"],
-            partition=hash_bucket("ieee_addr"),
+            merges=self._MERGES,
         )
 
     def start(self, decoded: DataFrame, runner: Runner) -> StreamingQuery:
@@ -51,7 +51,7 @@ class DeviceRegistry:
         )
         return runner.start(
             sightings.where(F.col("ieee_addr").isNotNull()),
-            lambda batch: self._table.accumulate(batch.rows, batch.number, self._MERGES),
+            lambda batch: self._table.upsert(batch.rows, batch.number),
         )
 
     def read(self) -> DataFrame:
@@ -81,14 +81,13 @@ class HomeHours:
 
     def __init__(self, spark: SparkSession, path: str, rooms: DataFrame):
         self._homes = rooms.where(~F.col("outdoor")).select("room", F.col(METER).alias("home"))
-        self._table = KeyedTable(
+        self._table = LayeredTable(
             spark,
             path,
             f"{METER} STRING, hour_start TIMESTAMP, power_samples BIGINT, total_va DOUBLE, "
-            "temperature_samples BIGINT, min_temperature DOUBLE, max_temperature DOUBLE, "
-            "last_batch BIGINT",
+            "temperature_samples BIGINT, min_temperature DOUBLE, max_temperature DOUBLE",
             keys=[METER, "hour_start"],
-            partition=utc_day("hour_start").alias("day"),
+            merges=self._MERGES,
         )
 
     def start(self, decoded: DataFrame, runner: Runner) -> StreamingQuery:
@@ -125,20 +124,19 @@ class HomeHours:
         )
         indoors = devices.join(self._homes, "room").withColumn(METER, F.col("home")).drop("home")
         placed = devices.unionByName(indoors).where(F.col(METER).isNotNull()).drop("room")
-        self._table.accumulate(placed, batch.number, self._MERGES)
+        self._table.upsert(placed, batch.number)
 
 
 class MovingClimate:
     """Each room's climate over the hour from every tenth minute, revised by late readings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(
+        self._table = LayeredTable(
             spark,
             path,
             "room STRING, window_start TIMESTAMP, samples BIGINT, "
             "min_temperature DOUBLE, max_temperature DOUBLE, mean_humidity DOUBLE",
             keys=["room", "window_start"],
-            partition=utc_day("window_start").alias("day"),
         )
 
     def start(
@@ -160,7 +158,9 @@ class MovingClimate:
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        return runner.start(windows, lambda batch: self._table.upsert(batch.rows), "update")
+        return runner.start(
+            windows, lambda batch: self._table.upsert(batch.rows, batch.number), "update"
+        )
 
     def read(self) -> DataFrame:
         return self._table.read()
