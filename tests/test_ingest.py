@@ -47,6 +47,16 @@ def test_recovery_replays_each_load_of_an_existing_quarantine_once(spark, tables
     assert rows_of(stored(spark, tmp_path, "unrecovered"), "reason") == [("bad_body",)] * 2
 
 
+def test_a_message_that_two_jobs_set_aside_is_recovered_once(spark, tables, tmp_path):
+    spare = "zigbee2mqtt/temp_spare"
+    folder = tables(telemetry=[message(1, at(), spare, BODY), message(2, at(), spare, "")])
+    for job in (jobs.temperature_history, jobs.meter_normalisation, jobs.quarantine_room_recovery):
+        job(spark, folder, str(tmp_path))
+    jobs.power_history(spark, folder, str(tmp_path))
+    assert rows_of(jobs.quarantine_room_recovery(spark, folder, str(tmp_path)), "seq") == [(1,)]
+    assert rows_of(stored(spark, tmp_path, "unrecovered"), "seq") == [(2,)]
+
+
 def test_the_written_tables_are_input_for_the_reports(spark, tables, tmp_path):
     folder, output = tables(telemetry=MESSAGES), str(tmp_path)
     for job in (jobs.meter_normalisation, jobs.temperature_history, jobs.temperature_history):
@@ -67,6 +77,11 @@ def test_strict_ingest_writes_nothing_from_the_first_invalid_message_on(spark, t
     assert rows_of(stored(spark, tmp_path, "meters"), "seq") == [(2,)]
 
 
+def test_strict_ingest_stops_at_an_object_with_a_tail(spark, tables):
+    folder = tables(telemetry=[message(1, at(), KITCHEN, '{"battery":1}],"x":[1'), MESSAGES[1]])
+    assert rows_of(jobs.strict_ingest_stop(spark, folder)) == [(1, at(), "bad_body", 0, 0, 0, 2)]
+
+
 def test_strict_ingest_of_valid_messages_does_not_stop(spark, tables):
     report = jobs.strict_ingest_stop(spark, tables(telemetry=[*MESSAGES[:3], MESSAGES[4]]))
     assert rows_of(report) == [(None, None, None, 1, 2, 1, 0)]

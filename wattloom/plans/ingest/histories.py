@@ -2,7 +2,8 @@
 
 Each parses every message once, sets the invalid ones aside in `<output_dir>/quarantine` and
 appends the rest to its table. Naming the `load` makes a rerun add nothing. The temperatures and
-meter tables get the names that the reports read, so `output_dir` can be their `data_dir`.
+meter tables get the names that the reports read, so `output_dir` can be their `data_dir`. The
+histories can append to a `target` instead, such as a database table.
 
 A run knows nothing of earlier ones, so it leaves each series' last window open for good. For an
 input that keeps growing, the streaming jobs carry that window on to their next run.
@@ -26,20 +27,24 @@ from wattloom.operators.power_windows import (
     measures,
 )
 from wattloom.schemas import METER
-from wattloom.sinks import load_name
+from wattloom.sinks import Table, load_name
 from wattloom.sinks.folder import FolderSink
-from wattloom.sinks.quarantine import screened
+from wattloom.sinks.quarantine import append_screened, screened
 from wattloom.sources.tables import read_messages, table_path
 from wattloom.workspace import output_folder
 
 
 def temperature_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load: str | None = None,
+    target: Table | None = None,
 ) -> DataFrame:
     """Append each valid thermometer message to the temperatures table, labelled with its room."""
     folder = output_folder(spark, "temperature_history", output_dir)
     decoded = decode_route(read_messages(spark, data_dir), TEMPERATURE_ROUTE)
-    return _ingest(decoded, shapes.temperature_row(), folder, "temperature_log", load)
+    return _ingest(decoded, shapes.temperature_row(), folder, target or "temperature_log", load)
 
 
 def temperature_normalisation(
@@ -74,6 +79,7 @@ def power_history(
     output_dir: str | None = None,
     load: str | None = None,
     window_minutes: int = DEFAULT_WINDOW_MINUTES,
+    target: Table | None = None,
 ) -> DataFrame:
     """Append each closed window to the power table, with all meter messages as one series."""
     folder = output_folder(spark, "power_history", output_dir)
@@ -83,7 +89,8 @@ def power_history(
         windows = closed_windows(in_arrival_order(readings, ["msg_key"]), window_minutes)
         return windows.select(*measures())
 
-    return _ingest(decoded, shapes.meter_row(*SAMPLED_FIELDS), folder, "power", load, roll_up)
+    columns = shapes.meter_row(*SAMPLED_FIELDS)
+    return _ingest(decoded, columns, folder, target or "power", load, roll_up)
 
 
 def power_history_by_meter(
@@ -92,6 +99,7 @@ def power_history_by_meter(
     output_dir: str | None = None,
     load: str | None = None,
     window_minutes: int = DEFAULT_WINDOW_MINUTES,
+    target: Table | None = None,
 ) -> DataFrame:
     """Append each closed window to the power table, with every serial number its own series."""
     folder = output_folder(spark, "power_history_by_meter", output_dir)
@@ -102,19 +110,24 @@ def power_history_by_meter(
         return closed_windows(series, window_minutes).select(METER, "window_start", *measures())
 
     columns = shapes.meter_row(METER, *SAMPLED_FIELDS)
-    return _ingest(decoded, columns, folder, "power_by_meter", load, roll_up)
+    return _ingest(decoded, columns, folder, target or "power_by_meter", load, roll_up)
 
 
 def _ingest(
     decoded: DataFrame,
     columns: Sequence[Column],
     folder: str,
-    table_name: str,
+    table: Table | str,
     load: str | None,
-    transform: Callable[[DataFrame], DataFrame] = lambda readings: readings,
+    roll_up: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    load = load_name(load)
-    table = FolderSink(table_path(folder, table_name))
-    with screened(decoded, columns, FolderSink(f"{folder}/quarantine"), load) as readings:
-        table.append(transform(readings), load)
+    """Append to a given table, or to the one of that name in `folder`."""
+    load, quarantine = load_name(load), FolderSink(f"{folder}/quarantine")
+    if isinstance(table, str):
+        table = FolderSink(table_path(folder, table))
+    if roll_up is None:
+        append_screened(decoded, columns, table, quarantine, load)
+    else:
+        with screened(decoded, columns, quarantine, load) as readings:
+            table.append(roll_up(readings), load)
     return table.read(decoded.sparkSession)

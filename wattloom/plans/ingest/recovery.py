@@ -13,7 +13,7 @@ from wattloom.operators.decode import decode_route, decode_telemetry
 from wattloom.schemas import TELEMETRY
 from wattloom.sinks import load_name
 from wattloom.sinks.folder import FolderSink
-from wattloom.sinks.quarantine import screened
+from wattloom.sinks.quarantine import append_screened
 from wattloom.sources.tables import read_messages
 from wattloom.workspace import output_folder
 
@@ -39,8 +39,9 @@ def quarantine_room_recovery(
 ) -> DataFrame:
     """Replay the messages that named no room under a wider pattern, and recover their readings.
 
-    It works on the quarantine in `output_dir`, which it first fills if there is none. A message
-    is tried once: it ends in `recovered_temperatures`, or in `unrecovered` with its new reason.
+    It works on the quarantine in `output_dir`, which it first fills if there is none. Each `seq` is
+    tried once, however many jobs have set it aside: it ends in `recovered_temperatures`, or in
+    `unrecovered` with its new reason.
     """
     folder = output_folder(spark, "quarantine_room_recovery", output_dir)
     quarantine, recovered, unrecovered = (
@@ -50,10 +51,11 @@ def quarantine_room_recovery(
     if not quarantine.loads(spark):
         quarantine_invalid_messages(spark, data_dir, folder)
 
+    pending = quarantine.read(spark).where(F.col("reason") == "no_room").dropDuplicates(["seq"])
+    for tried in (recovered, unrecovered):
+        if tried.loads(spark):
+            pending = pending.join(tried.read(spark), "seq", "left_anti")
     routing = replace(DEFAULT_ROUTING, room_pattern=room_pattern)
-    for load in sorted(quarantine.loads(spark) - recovered.loads(spark)):
-        roomless = quarantine.read_load(spark, load).where(F.col("reason") == "no_room")
-        decoded = decode_route(roomless.select(TELEMETRY.fieldNames()), TEMPERATURE_ROUTE, routing)
-        with screened(decoded, shapes.temperature_row(), unrecovered, load) as readings:
-            recovered.append(readings, load)
+    decoded = decode_route(pending.select(TELEMETRY.fieldNames()), TEMPERATURE_ROUTE, routing)
+    append_screened(decoded, shapes.temperature_row(), recovered, unrecovered, load_name())
     return recovered.read(spark)

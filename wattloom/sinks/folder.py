@@ -10,8 +10,12 @@ from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.paths import SharedPath
+from wattloom.sinks import Sink
+
+ASIDE = "_rejected"
 
 
 @dataclass(frozen=True)
@@ -31,11 +35,31 @@ class FolderSink:
         rows.write.parquet(str(incoming))
         incoming.rename(target)
 
+    def append_apart(self, rows: DataFrame, other: Sink, load: str) -> None:
+        """Append rows, except that those with an `ASIDE` struct go to `other` as that struct.
+
+        One write parts them, so nothing is computed twice or cached.
+        """
+        spark = rows.sparkSession
+        target = self.load_folder(spark, load)
+        if target.exists():
+            return
+        incoming = SharedPath(spark, f"{self.path}/_incoming-{uuid.uuid4().hex}")
+        parted = rows.withColumn("aside", F.col(ASIDE).isNotNull())
+        parted.write.partitionBy("aside").parquet(str(incoming))
+        aside = spark.read.schema(rows.schema).parquet(str((incoming / "aside=true").make_folder()))
+        other.append(aside.select(f"{ASIDE}.*").hint("rebalance"), load)
+        if (incoming / "aside=false").exists():
+            (incoming / "aside=false").rename(target)
+        else:
+            self.append(rows.where("false"), load)
+        incoming.remove()
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.option("recursiveFileLookup", "true").parquet(self.path)
+        return spark.read.option("recursiveFileLookup", "true").parquet(self.path).drop(ASIDE)
 
     def read_load(self, spark: SparkSession, load: str) -> DataFrame:
-        return spark.read.parquet(str(self.load_folder(spark, load)))
+        return spark.read.parquet(str(self.load_folder(spark, load))).drop(ASIDE)
 
     def loads(self, spark: SparkSession) -> set[str]:
         """The names of the loads that the table holds."""

@@ -10,9 +10,21 @@ from pyspark.sql import functions as F
 
 from wattloom.operators.shapes import QUARANTINE_COLUMNS
 from wattloom.sinks import Sink
+from wattloom.sinks.folder import ASIDE, FolderSink
 from wattloom.workspace import cached
 
 
+def append_screened(
+    decoded: DataFrame, columns: Sequence[Column | str], sink: Sink, quarantine: Sink, load: str
+) -> None:
+    """Quarantine the invalid messages and append `columns` of the valid ones, in one pass."""
+    if isinstance(sink, FolderSink):
+        sink.append_apart(mark_rejected(decoded, columns), quarantine, load)
+        return
+    with screened(decoded, columns, quarantine, load) as rows:
+        sink.append(rows, load)
+
+
 @contextmanager
 def screened(
     decoded: DataFrame, columns: Sequence[Column | str], quarantine: Sink, load: str
@@ -28,14 +40,14 @@ def screened(
 def mark_rejected(decoded: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """What is worth caching: `columns`, and the raw text of only the invalid messages."""
     evidence = F.when(F.col("reason").isNotNull(), F.struct(*QUARANTINE_COLUMNS))
-    return decoded.select(*columns, evidence.alias("_rejected"))
+    return decoded.select(*columns, evidence.alias(ASIDE))
 
 
 def rejected(marked: DataFrame) -> DataFrame:
-    return marked.where(F.col("_rejected").isNotNull()).select("_rejected.*")
+    return marked.where(F.col(ASIDE).isNotNull()).select(f"{ASIDE}.*")
 
 
 def set_aside(marked: DataFrame, quarantine: Sink, load: str) -> DataFrame:
     """Write the rejected messages, gathered into few files, and return the others."""
     quarantine.append(rejected(marked).hint("rebalance"), load)
-    return marked.where(F.col("_rejected").isNull()).drop("_rejected")
+    return marked.where(F.col(ASIDE).isNull()).drop(ASIDE)
