@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, epoch_ms, feed_message, frame, rows_of
 from wattloom import jobs
+from wattloom.paths import SharedPath
 from wattloom.sinks import keyed_table
 from wattloom.sinks.folder import FolderSink
 from wattloom.sinks.jdbc import JdbcSink
 from wattloom.sinks.kafka import to_kafka_records
 from wattloom.sinks.keyed_table import KeyedTable
+from wattloom.sinks.layered_table import LayeredTable
 from wattloom.sources.streams import from_kafka_records
 from wattloom.sources.tables import arrival_ranges
 
+COUNTS = "id LONG, n LONG"
+
 
 @pytest.fixture
 def database():
@@ -28,12 +32,12 @@ def database():
 def tens(spark, tmp_path):
     """A table partitioned by the tens of its key."""
     partition = F.floor(F.col("id") / 10).alias("tens")
-    return KeyedTable(spark, str(tmp_path), "id LONG, n LONG, last_batch LONG", ["id"], partition)
+    return KeyedTable(spark, str(tmp_path), COUNTS, ["id"], partition)
 
 
 def counts(spark, **by_id):
-    rows = [(int(name.removeprefix("id")), n, 0) for name, n in by_id.items()]
-    return spark.createDataFrame(rows, "id LONG, n LONG, last_batch LONG")
+    rows = [(int(name.removeprefix("id")), n) for name, n in by_id.items()]
+    return spark.createDataFrame(rows, COUNTS)
 
 
 def test_a_failed_load_leaves_nothing_in_a_folder_table(spark, tmp_path):
@@ -59,14 +63,46 @@ def test_a_merge_that_dies_while_replacing_a_partition_loses_nothing(spark, tens
         shutil.rmtree(tmp_path / "tens=0")
         raise OSError("lost")
 
-    tens.accumulate(counts(spark, id1=1, id2=1), 0, {"n": F.sum})
+    tens.upsert(counts(spark, id1=1, id2=1))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
         patch.setattr(keyed_table, "replace_partitions", die_halfway)
-        tens.accumulate(counts(spark, id2=5, id11=5), 1, {"n": F.sum})
-    tens.accumulate(counts(spark, id2=5, id11=5), 1, {"n": F.sum})
-    tens.accumulate(counts(spark, id1=2), 2, {"n": F.sum})
-    tens.accumulate(counts(spark, id11=2), 3, {"n": F.sum})
-    assert rows_of(tens.read(), "id", "n") == [(1, 3), (2, 6), (11, 7)]
+        tens.upsert(counts(spark, id2=6, id11=5))
+    tens.upsert(counts(spark, id3=3))
+    tens.upsert(counts(spark, id11=7))
+    assert rows_of(tens.read(), "id", "n") == [(1, 1), (2, 6), (3, 3), (11, 7)]
+
+
+@pytest.mark.parametrize("step", ["rename", "remove"])
+def test_sums_survive_a_crash_while_a_layer_is_added_or_folded(spark, tmp_path, step):
+    def die(*_):
+        raise OSError("lost")
+
+    def restart():
+        return LayeredTable(spark, str(tmp_path), COUNTS, ["id"], {"n": F.sum}, max_layers=1)
+
+    table = restart()
+    table.upsert(counts(spark, id1=1, id2=1), 0)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(SharedPath, step, die)
+        table.upsert(counts(spark, id2=5, id11=5), 1)
+    table = restart()
+    table.upsert(counts(spark, id2=5, id11=5), 1)
+    table.upsert(counts(spark, id1=2), 2)
+    table.upsert(counts(spark, id11=2), 3)
+    assert rows_of(table.read()) == [(1, 3), (2, 6), (11, 7)]
+
+
+def test_small_changes_write_a_small_share_of_a_large_layered_table(spark, tmp_path):
+    table = LayeredTable(spark, str(tmp_path), COUNTS, ["id"], max_layers=3)
+    table.upsert(spark.range(300_000).withColumn("n", F.xxhash64("id")))
+    base, written = {file: file.stat().st_size for file in tmp_path.rglob("*.parquet")}, {}
+    for n in [*range(7), None]:
+        table.upsert(counts(spark, id5=n))
+        written |= {f: f.stat().st_size for f in tmp_path.rglob("*.parquet") if f not in base}
+    assert sum(written.values()) < sum(base.values()) / 100
+    assert len(list(tmp_path.iterdir())) <= 3
+    assert rows_of(table.read().where("id = 5")) == [(5, None)]
+    assert table.read().count() == 300_000
 
 
 def test_a_database_table_gets_each_load_and_each_staged_row_once(spark, database):
@@ -92,13 +128,37 @@ def test_a_load_that_the_database_refuses_can_be_sent_again(spark, database):
 @pytest.mark.parametrize(
     ("job", "options"),
     [
+        (jobs.power_history, {}),
         (jobs.stream_power_feed_load, {}),
+        (jobs.stream_power_history, {}),
+        (jobs.temperature_history, {"createTableColumnTypes": "room VARCHAR(1000)"}),
         (jobs.stream_temperature_feed_load, {"createTableColumnTypes": "room VARCHAR(1000)"}),
     ],
 )
-def test_feeds_load_into_a_database_as_into_a_folder(spark, data_dir, database, job, options):
+def test_jobs_load_into_a_database_as_into_a_folder(spark, data_dir, database, job, options):
     in_database = job(spark, data_dir, target=JdbcSink(database, "history", options=options))
     assert rows_of(in_database) == rows_of(job(spark, data_dir))
+    assert in_database.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_an_account_that_may_only_insert_can_append(spark, database):
+    owner = spark._jvm.java.sql.DriverManager.getConnection(f"{database};user=owner")
+    owner.createStatement().execute(
+        "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.database.sqlAuthorization', 'true')"
+    )
+    with pytest.raises(Py4JJavaError, match="shutdown"):
+        spark._jvm.java.sql.DriverManager.getConnection(database.replace("create", "shutdown"))
+    owner = spark._jvm.java.sql.DriverManager.getConnection(f"{database};user=owner")
+    owner.createStatement().execute('CREATE TABLE readings ("id" BIGINT)')
+    owner.createStatement().execute("GRANT INSERT ON readings TO writer")
+    owner.close()
+
+    table = JdbcSink(database, "owner.readings", options={"user": "writer"}, insert_only=True)
+    table.append(spark.range(3), "first")
+    with pytest.raises((PySparkException, Py4JJavaError), match="SELECT permission"):
+        table.read(spark).collect()
+    stored = JdbcSink(database, "owner.readings", options={"user": "owner"}).read(spark)
+    assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
 def test_event_time_and_order_survive_the_kafka_record_format(spark):

@@ -18,7 +18,7 @@ from wattloom.operators.power_windows import (
 )
 from wattloom.operators.readings import of_known_meters
 from wattloom.schemas import METER, METER_BODY, POWER_BODY
-from wattloom.sinks import Sink
+from wattloom.sinks import Sink, Table
 from wattloom.streaming.replay import Replay
 from wattloom.streaming.runner import MicroBatch, Runner
 from wattloom.streaming.service import Service
@@ -68,6 +68,7 @@ def stream_power_history(
     data_dir: str,
     output_dir: str | None = None,
     window_minutes: int = DEFAULT_WINDOW_MINUTES,
+    target: Table | None = None,
 ) -> DataFrame:
     """Keep the power table current from the raw stream, with all meter messages as one series."""
     folder = output_folder(spark, "stream_power_history", output_dir)
@@ -76,7 +77,8 @@ def stream_power_history(
     def roll_up(readings: DataFrame, batch: MicroBatch) -> DataFrame:
         return close_windows(readings, batch, "msg_key", window_minutes).select(measures())
 
-    return _roll_up_messages(replay, decode_route(replay.stream(), METER_ROUTE), "power", roll_up)
+    decoded = decode_route(replay.stream(), METER_ROUTE)
+    return _roll_up_messages(replay, decoded, target or replay.table("power"), roll_up)
 
 
 def stream_power_feed_publish(
@@ -93,7 +95,7 @@ def stream_power_feed_publish(
         return power_messages(close_windows(readings, batch, "msg_key", window_minutes), "msg_key")
 
     decoded = decode_feed(replay.stream(), METER_BODY)
-    published = _roll_up_messages(replay, decoded, "power_feed", roll_up)
+    published = _roll_up_messages(replay, decoded, replay.table("power_feed"), roll_up)
     received = decode_feed(published, POWER_BODY).select("msg_key", "ts_ms", POWER_BODY.column)
     return shapes.flatten_block(received, POWER_BODY.column, POWER_BODY.fields)
 
@@ -146,9 +148,9 @@ def stream_whole_service(
     return temperatures.unionByName(power, allowMissingColumns=True)
 
 
-def _roll_up_messages(replay: Replay, decoded: DataFrame, name: str, roll_up: Step) -> DataFrame:
+def _roll_up_messages(replay: Replay, decoded: DataFrame, table: Table, roll_up: Step) -> DataFrame:
     columns = shapes.meter_row(*SAMPLED_FIELDS)
-    table, quarantine = replay.table(name), replay.table("quarantine")
+    quarantine = replay.table("quarantine")
     replay.run(
         lambda: start_screened_append(decoded, columns, table, quarantine, replay.runner, roll_up)
     )
