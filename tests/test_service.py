@@ -1,6 +1,8 @@
 """The service and the command line. Messages, hosts and credentials are made up for the tests."""
 
 import json
+from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -81,11 +83,29 @@ def test_series_per_meter_with_the_unchanged_counter_filter(spark, tmp_path):
         reading(4, at(3), 2.0, 300.0, "a"),
         reading(5, at(5), 3.0, 100.0, "a"),
         reading(6, at(6), 50.0, 1.0, "b"),
+        reading(7, at(4), 9.0, 100.0, "a"),
     ]
     options = {"series_per_meter": True, "drop_unchanged": True, "window_minutes": 5}
     settings = settings_for(spark, tmp_path, map(meter_message, readings), **options)
-    Service(spark, settings).run()
+    counts = Counter()
+    Service(spark, settings, monitor=lambda batch, more: counts.update(more)).run()
     assert rows_of(settings.power.read(spark)) == [(4, at(3), 2000, 1000, 200.0, "a")]
+    assert counts == {"emitted_windows": 1, "late_readings": 1, "unchanged_readings": 2}
+
+
+def test_kafka_partitions_are_merged_by_time_and_each_keeps_its_order(spark, tmp_path, monkeypatch):
+    """Two partitions with unrelated offsets take turns. Only the last record really is late."""
+    minutes = [*range(240), 3]
+    records = [
+        meter_message(reading(((1000 if n % 2 else 0) + n // 2) * 65536 + n % 2, at(minute), n))
+        for n, minute in enumerate(minutes)
+    ]
+    settings, counts = settings_for(spark, tmp_path, records), Counter()
+    monkeypatch.setattr(KafkaSource, "stream", settings.source.stream)
+    on_kafka = replace(settings, source=KafkaSource("made-up-host", "raw"))
+    Service(spark, on_kafka, monitor=lambda batch, more: counts.update(more)).run()
+    assert counts == {"emitted_windows": 23, "late_readings": 1}
+    assert rows_of(settings.power.read(spark), "power_consumed") == [(9000,)] * 23
 
 
 def test_the_example_settings_name_kafka_and_a_database(monkeypatch):
@@ -93,6 +113,7 @@ def test_the_example_settings_name_kafka_and_a_database(monkeypatch):
         monkeypatch.setenv(name, f"made-up-{name.lower()}")
     settings = ServiceSettings.from_toml(REPOSITORY / "examples" / "service.toml")
     assert settings.power_feed.source == KafkaSource("made-up-kafka_servers", "sensors-power")
+    assert isinstance(settings.meter_feed.sink, FolderSink)
     assert settings.power.options["password"] == "made-up-jdbc_password"
     assert settings.quarantine == FolderSink("hdfs:///telemetry/service/quarantine")
     assert "made-up-jdbc_password" not in repr(settings)

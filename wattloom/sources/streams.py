@@ -18,7 +18,7 @@ from wattloom.paths import SharedPath
 
 # Spark cannot set a Kafka record's timestamp, so these travel as record headers.
 CARRIED_HEADERS = ("seq", "ts_ms")
-_MAX_KAFKA_PARTITIONS = 1 << 16
+MAX_KAFKA_PARTITIONS = 1 << 16
 
 
 class Source(Protocol):
@@ -63,9 +63,10 @@ class KafkaSource:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. Headers win over the record's own offset and timestamp.
 
-    Offsets order only one partition, so a series should come from a single partition.
+    Without a header, `seq` is a record's offset and partition. That orders a keyed feed, whose
+    series each lie in one partition. The service merges the partitions of the raw topic.
     """
-    position = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
+    position = F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")
     event_ms = F.coalesce(_numeric_header("ts_ms"), F.unix_millis("timestamp"))
     return records.select(
         F.coalesce(_numeric_header("seq"), position).alias("seq"),

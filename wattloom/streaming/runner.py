@@ -18,6 +18,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wattloom.sinks.folder import FolderSink
 from wattloom.workspace import cached
 
+Monitor = Callable[[int, dict[str, int]], None]
+"""Is told a batch's number, and how many rows a step of that batch passed on and dropped."""
+
 
 class CarriedState:
     """One immutable snapshot per batch, so a repeated batch starts from the same state again."""
@@ -62,6 +65,7 @@ class MicroBatch:
     """Names this batch of this query for the sinks."""
     state: Callable[[str], CarriedState]
     """The query's state of a given name."""
+    monitor: Monitor | None
     _cleanup: ExitStack
 
     def cache(self, rows: DataFrame) -> DataFrame:
@@ -76,7 +80,8 @@ class Runner:
     arrived and ends, and the next start resumes from there.
     """
 
-    def __init__(self, checkpoint_dir: str, every: str | None = None):
+    def __init__(self, checkpoint_dir: str, every: str | None = None, monitor: Monitor | None = None):
+        self._monitor = monitor
         self._checkpoint_dir = checkpoint_dir
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._states: dict[str, CarriedState] = {}
@@ -92,8 +97,9 @@ class Runner:
             # This is the query's own copy of the session. Small batches then write few files.
             session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
             query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+            load = f"{query_id}-{number}"
             with ExitStack() as cleanup:
-                handle(MicroBatch(rows, number, f"{query_id}-{number}", self.state, cleanup))
+                handle(MicroBatch(rows, number, load, self.state, self._monitor, cleanup))
 
         return self._writer(stream).outputMode(output_mode).foreachBatch(run).start()
 

@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +18,9 @@ from wattloom.operators.decode import decode_feed, decode_telemetry, find_stop
 from wattloom.operators.power_windows import SAMPLED_FIELDS
 from wattloom.schemas import FEED, METER, METER_BODY, POWER_BODY, TELEMETRY, TEMPERATURE_BODY
 from wattloom.sinks.quarantine import mark_rejected, rejected, set_aside
+from wattloom.sources.streams import KafkaSource
 from wattloom.streaming import steps
-from wattloom.streaming.runner import MicroBatch, Runner
+from wattloom.streaming.runner import MicroBatch, Monitor, Runner
 from wattloom.streaming.settings import Feed, ServiceSettings
 
 
@@ -25,13 +28,28 @@ class InvalidMessageError(RuntimeError):
     """The service met an invalid message while it was set to stop on one."""
 
 
-class Service:
-    """Runs on a trigger of `every`, such as "1 minute", or else only over what has arrived."""
+def log_counts(batch: int, counts: dict[str, int]) -> None:
+    logging.getLogger(__name__).info("Window stage, batch %d: %s", batch, counts)
 
-    def __init__(self, spark: SparkSession, settings: ServiceSettings, every: str | None = None):
+
+class Service:
+    """Runs on a trigger of `every`, such as "1 minute", or else only over what has arrived.
+
+    Each query's progress reports what it decoded. `monitor` learns how many windows each batch
+    emitted, and how many readings it dropped as late or unchanged.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: ServiceSettings,
+        every: str | None = None,
+        monitor: Monitor = log_counts,
+    ):
         self._spark = spark
         self._settings = settings
         self._every = every
+        self._monitor = monitor
 
     def run(self) -> None:
         """Block until everything that has arrived is processed or, on a trigger, a stage ends."""
@@ -71,6 +89,8 @@ class Service:
         """A batch that stops is published in two loads, so the rest can follow on a later start."""
         is_strict, stops = self._settings.stop_on_invalid, batch.state("stops")
         marked = batch.cache(batch.rows)
+        if isinstance(self._settings.source, KafkaSource):
+            marked = batch.cache(steps.merge_partitions(marked, batch.number))
         messages = set_aside(marked, self._settings.quarantine, batch.load)
         if is_strict or stops.has(self._spark, batch.number):
             stop = find_stop(rejected(marked))
@@ -136,4 +156,4 @@ class Service:
         return feed.source.stream(self._spark, FEED)
 
     def _runner(self, stage: str) -> Runner:
-        return Runner(f"{self._settings.checkpoint_dir}/{stage}", self._every)
+        return Runner(f"{self._settings.checkpoint_dir}/{stage}", self._every, self._monitor)

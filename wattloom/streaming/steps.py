@@ -8,22 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattloom.functions.units import or_zero
 from wattloom.operators import shapes
 from wattloom.operators.power_windows import (
     DEFAULT_WINDOW_MINUTES,
     SUMMARY,
-    accepted_windows,
     apply_clock,
+    combine,
     in_arrival_order,
     measures,
     one_sample,
 )
 from wattloom.operators.runs import drop_unchanged
+from wattloom.operators.series import Series, highest_before, total_before
 from wattloom.sinks import Sink
+from wattloom.sinks.folder import ASIDE
 from wattloom.sinks.quarantine import mark_rejected, set_aside
+from wattloom.sources.streams import MAX_KAFKA_PARTITIONS
 from wattloom.streaming.runner import MicroBatch, Runner
 
 Step = Callable[[DataFrame, MicroBatch], DataFrame]
+_BATCH_ROW_BITS = 34
 
 
 def start_screened_append(
@@ -77,9 +82,17 @@ def close_windows(
     state = batch.state(f"open_windows_{window_minutes}")
     still_open = state.before(batch.number, like=samples.drop("seq"))
     series = in_arrival_order(ahead_of(still_open, samples), [key])
-    windows = batch.cache(accepted_windows(apply_clock(series)))
-    state.save(batch.number, windows.where(~F.col("closed")).drop("closed"))
-    return windows.where("closed").drop("closed")
+    late, closed = F.col("late"), F.col("closed")
+    summaries = batch.cache(combine(apply_clock(series).rows, key, "window_start", closed, late))
+    if batch.monitor:
+        counts = summaries.agg(
+            F.count_if(closed & ~late).alias("emitted_windows"),
+            or_zero(F.sum(F.when(late, F.col("samples")))).alias("late_readings"),
+        )
+        batch.monitor(batch.number, counts.first().asDict())
+    windows = summaries.where(~late).drop("late")
+    state.save(batch.number, windows.where(~closed).drop("closed"))
+    return windows.where(closed).drop("closed")
 
 
 def forward_changed(readings: DataFrame, batch: MicroBatch, key: str) -> DataFrame:
@@ -90,7 +103,29 @@ def forward_changed(readings: DataFrame, batch: MicroBatch, key: str) -> DataFra
     state.save(
         batch.number, rows.groupBy(key).agg(F.max_by(counter, F.struct("seq")).alias(counter))
     )
-    return drop_unchanged(in_arrival_order(rows, [key])).rows.where(F.col("seq").isNotNull())
+    changed = drop_unchanged(in_arrival_order(rows, [key])).rows.where(F.col("seq").isNotNull())
+    if batch.monitor:
+        dropped = readings.count() - batch.cache(changed).count()
+        batch.monitor(batch.number, {"unchanged_readings": dropped})
+    return changed
+
+
+def merge_partitions(marked: DataFrame, batch_number: int) -> DataFrame:
+    """Renumber a batch of Kafka records so that `seq` is one order over all their partitions.
+
+    Offsets of different partitions are unrelated, so these are merged by record time. A record
+    sorts at the latest time that its partition had reached, which keeps each in offset order.
+    """
+    positions = marked.select("seq", "ts", (F.col("seq") % MAX_KAFKA_PARTITIONS).alias("partition"))
+    timed = Series.of(positions, ["partition"], ["seq"]).scan(reached=highest_before("ts")).rows
+    timed = timed.select("seq", F.greatest("ts", "reached").alias("ts"), F.lit(0).alias("topic"))
+    ranked = Series.of(timed, ["topic"], ["ts", "seq"]).scan(_rank=total_before(F.lit(1))).rows
+    seq = F.col("_rank") + F.lit(batch_number << _BATCH_ROW_BITS)
+    return (
+        marked.join(ranked.select("seq", "_rank"), "seq")
+        .withColumns({"seq": seq, ASIDE: F.col(ASIDE).withField("seq", seq)})
+        .select(marked.columns)
+    )
 
 
 def power_messages(windows: DataFrame, key: str) -> DataFrame:
