@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -25,9 +26,11 @@ from wattloom.operators.decode import decode_telemetry
 from wattloom.schemas import TABLES
 from wattloom.sinks.folder import FolderSink
 from wattloom.sources.streams import FolderSource
+from wattloom.sources.tables import read_table
 from wattloom.streaming.jobs.alerts import SilenceAlerts, start_overload_episodes
 from wattloom.streaming.jobs.dedup import without_redeliveries
 from wattloom.streaming.jobs.power import start_windows_by_meter, windows_with_grace
+from wattloom.streaming.replay import SEGMENT_BYTES_SETTING, Replay
 from wattloom.streaming.runner import Runner
 from wattloom.streaming.steps import start_screened_append
 
@@ -136,6 +139,17 @@ def test_a_replay_goes_on_with_the_rows_that_its_table_has_gained(spark, tables,
     assert rows_of(windows.drop("meter_serial_number", "window_start")) == WINDOW_EDGE_RESULTS
 
 
+def test_a_larger_table_is_replayed_in_more_batches_of_the_same_size(spark, data_dir, tmp_path):
+    session = spark.newSession()
+    size = Path(data_dir, "meter_readings.parquet").stat().st_size
+    session.conf.set(SEGMENT_BYTES_SETTING, size // 5 + 1)
+    replay = Replay(session, data_dir, "meter_readings", str(tmp_path), ["seq"])
+    batches = [rows_of(replay.table("inbox").read_load(session, n)) for n in replay.deliveries()]
+    everything = rows_of(read_table(session, data_dir, "meter_readings"), "seq")
+    assert [row for batch in batches for row in batch] == everything
+    assert max(map(len, batches)) < 1.05 * len(everything) / 5
+
+
 def test_open_windows_are_not_resumed_with_another_length(meters):
     meters.send(*WINDOW_EDGES[:2])
     start_windows_by_meter(meters.stream, meters.sink, meters.runner).awaitTermination()

@@ -48,17 +48,22 @@ def arrival_ranges(
 
     The `earlier` names are ranges that a previous run chose; they are kept as they were.
     """
+    return [(name, table.where(test)) for name, test in range_tests(table, parts, earlier).items()]
+
+
+def range_tests(table: DataFrame, parts: int, earlier: Iterable[str] = ()) -> dict[str, Column]:
+    """For each of the `arrival_ranges` in order, whether a row lies in it."""
     shares = [part / parts for part in range(1, parts + 1)]
     last, cuts = table.agg(F.max("seq"), F.percentile_approx("seq", shares, 100 * parts)).first()
     if last is None:
-        return [(_NO_RANGE, table)]
+        return {_NO_RANGE: F.lit(True)}
     ends = sorted(int(name) for name in earlier if name != _NO_RANGE)
     for cut in [*cuts[:-1], last]:
         if not ends or cut > ends[-1]:
             ends.append(cut)
     seq = F.col("seq")
-    bounds = [seq <= ends[0], *[(seq > after) & (seq <= end) for after, end in pairwise(ends)]]
-    return [(str(end), table.where(bound)) for end, bound in zip(ends, bounds, strict=True)]
+    tests = [seq <= ends[0], *[(seq > after) & (seq <= end) for after, end in pairwise(ends)]]
+    return dict(zip(map(str, ends), tests, strict=True))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

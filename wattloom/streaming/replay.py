@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattloom.paths import SharedPath
 from wattloom.sinks.folder import FolderSink
 from wattloom.sources.streams import FolderSource
-from wattloom.sources.tables import across_cores, arrival_ranges, read_table
+from wattloom.sources.tables import across_cores, range_tests, read_table, table_path
 from wattloom.streaming.runner import Runner
 
 DEFAULT_SEGMENTS = 2
 SEGMENTS_SETTING = "spark.wattloom.replaySegments"
+DEFAULT_SEGMENT_BYTES = 32 << 30
+SEGMENT_BYTES_SETTING = "spark.wattloom.replaySegmentBytes"
 
 
 class Replay:
     """Delivers a table to an inbox folder in successive ranges of `seq`.
 
     The order of rows in files means nothing, so this is what turns a table into an ordered
-    stream. Each range is written and read in parallel. Replaying into the same `folder` again
-    delivers only the rows that are new.
+    stream. Each range is written and read in parallel, and is one batch; a larger table gets more
+    of them, not larger ones. Replaying into the same `folder` again delivers only the new rows.
     """
 
     def __init__(
@@ -34,6 +40,7 @@ class Replay:
     ):
         self._spark = spark
         self._rows = read_table(spark, data_dir, table).select(*(columns or ["*"]))
+        self._files = SharedPath(spark, table_path(data_dir, table))
         self.folder = folder
         self.source = FolderSource(f"{folder}/inbox")
         self.runner = Runner(f"{folder}/checkpoint")
@@ -45,14 +52,32 @@ class Replay:
         return FolderSink(f"{self.folder}/{name}")
 
     def deliveries(self) -> Iterator[str]:
-        """Deliver one range at a time, yielding its name."""
-        inbox = FolderSink(self.source.path)
-        segments = int(self._spark.conf.get(SEGMENTS_SETTING, str(DEFAULT_SEGMENTS)))
-        for name, rows in arrival_ranges(self._rows, segments, inbox.loads(self._spark)):
-            inbox.append(across_cores(rows) if "msg_value" in rows.columns else rows, name)
+        """Deliver one range at a time, yielding its name. One scan prepares all of them."""
+        spark, inbox = self._spark, FolderSink(self.source.path)
+        delivered = inbox.loads(spark)
+        ranges = range_tests(self._rows, self._segments(), delivered)
+        staging = SharedPath(spark, f"{self.folder}/_ranges-{uuid.uuid4().hex}")
+        new = [F.when(test, name) for name, test in ranges.items() if name not in delivered]
+        if new:
+            rows = across_cores(self._rows) if "msg_value" in self._rows.columns else self._rows
+            named = rows.withColumn("range", F.coalesce(*new)).dropna(subset="range")
+            named.write.partitionBy("range").parquet(str(staging))
+        SharedPath(spark, inbox.path).make_folder()
+        for name in ranges:
+            if (staging / f"range={name}").exists():
+                (staging / f"range={name}").rename(inbox.load_folder(spark, name))
+            else:
+                inbox.append(self._rows.where("false"), name)
             yield name
+        staging.remove()
 
     def run(self, start: Callable[[], StreamingQuery]) -> None:
         """After each delivery, start the query from its checkpoint, let it catch up and stop."""
         for _ in self.deliveries():
             start().awaitTermination()
+
+    def _segments(self) -> int:
+        conf = self._spark.conf
+        segment_bytes = int(conf.get(SEGMENT_BYTES_SETTING, str(DEFAULT_SEGMENT_BYTES)))
+        least = int(conf.get(SEGMENTS_SETTING, str(DEFAULT_SEGMENTS)))
+        return max(least, math.ceil(self._files.size() / segment_bytes))
