@@ -54,6 +54,28 @@ def test_ordered_reports_read_few_columns_once_and_shuffle_once(spark, data_dir,
     assert re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":") <= 5
 
 
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [
+        ("counter_faults", 2),
+        ("daily_energy_local", 3),
+        ("dedup_consecutive", 1),
+        ("energy_reconciliation", 4),
+        ("late_readings", 1),
+        ("power_after_dedup", 2),
+        ("stuck_sensors", 3),
+        ("window_running_updates", 2),
+    ],
+)
+def test_cutting_large_keys_adds_no_scan_of_the_table_to_a_plan(
+    spark, slicing, data_dir, plan_of, job, shuffles
+):
+    uncut, plan = (plan_of(getattr(jobs, job)(session, data_dir)) for session in (spark, slicing))
+    assert "_across_" in plan
+    assert plan.count(") Scan parquet") == uncut.count(") Scan parquet")
+    assert operators(plan).count("Exchange") <= shuffles
+
+
 def test_a_report_on_topics_does_not_read_the_values(spark, data_dir, plan_of):
     plan = plan_of(jobs.approx_chatty_topics(spark, data_dir))
     assert "ReadSchema: struct<msg_key:string>" in plan

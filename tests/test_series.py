@@ -1,6 +1,7 @@
 """The ordered operators against row-by-row versions, with keys cut into many slices."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, rows_of
 from wattloom.operators import intervals, series, skew
-from wattloom.operators.deadband import with_anchors
+from wattloom.operators.deadband import kept_samples
 from wattloom.operators.intervals import as_of_join, split_spans
 from wattloom.operators.ranks import at_share, ranked_values
 from wattloom.operators.runs import number_runs
@@ -133,18 +134,20 @@ def test_order_statistics_are_exact(slicing):
 
 
 @pytest.mark.parametrize("moves", [[0], [-1, 0, 1], [0, 0, 1], [-9, -5, -4, 4, 5, 9]])
-def test_deadband_matches_a_sequential_pass(slicing, moves):
-    slicing.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+@pytest.mark.parametrize(("size", "batch_rows"), [(600, 7), (12_000, 250)])
+def test_deadband_matches_a_sequential_pass(slicing, moves, size, batch_rows):
+    slicing.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     dice, levels, anchors, pairs, expected = random.Random(3), {}, {}, [], []
-    for seq in range(600):
+    for seq in range(size):
         key = dice.choice(["hot", "hot", "hot", "warm", f"cold{seq % 20}"])
         level = levels[key] = levels.get(key, 0) + dice.choice(moves)
         if key not in anchors or abs(level - anchors[key][0]) >= 5:
             anchors[key] = (level, seq)
         pairs.append((key, level))
-        expected.append((seq, anchors[key][1]))
+        expected.append((key, *anchors[key]))
     samples = series_of(slicing, pairs).with_columns(level=F.col("value"), at=F.col("seq"))
-    assert rows_of(with_anchors(samples, band=5), "at", "anchor") == expected
+    kept = rows_of(kept_samples(samples, band=5), "key", "value", "at", "represents")
+    assert kept == sorted((*anchor, count) for anchor, count in Counter(expected).items())
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])

@@ -9,17 +9,20 @@ which no window function can express. A large series is still processed in paral
 2. Following these small tables from slice to slice gives the anchor each really inherits.
 3. All slices are filtered at once.
 
-Both passes stream through sorted rows with constant memory.
+Both passes stream through sorted batches. NumPy finds where the series leaves each sample's band,
+so Python steps only from one kept sample to the next, and only those return to the JVM.
 """
 
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from itertools import chain, groupby
-from operator import iadd
+from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -32,10 +35,12 @@ from wattloom.operators.series import Series
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NO_ANCHOR = -(1 << 52)
+# Exits this near are found for all samples at once; farther ones only for the kept samples.
+_NEAR = 16
 
 
-def with_anchors(samples: Series, band: int) -> DataFrame:
-    """Add `anchor`: the `at` of the kept sample that stands for each row, its own if it is kept.
+def kept_samples(samples: Series, band: int) -> DataFrame:
+    """The kept rows. `represents` counts each one and the samples dropped after it.
 
     Rows need two whole-number columns: `level`, and `at`, which rises along the series and takes
     the place of its order columns in the result.
@@ -49,11 +54,18 @@ def with_anchors(samples: Series, band: int) -> DataFrame:
         rows = samples.attach(rows, inherited).fillna(_NO_ANCHOR, ["_anchor_level", "_anchor_at"])
 
     passed_on = [field for field in samples.rows.schema if field.name not in samples.order]
-    schema = StructType([*passed_on, StructField("anchor", LongType())])
+    schema = StructType([*passed_on, StructField("represents", LongType())])
+    others = [field.name for field in passed_on if field.name not in (*samples.keys, "at")]
+    # A slice or batch that begins with dropped samples reports them under the anchor it inherits.
     return (
         rows.sortWithinPartitions(*place, *samples.order)
         .drop("_slice", *samples.order)
-        .mapInPandas(partial(_follow_anchors, band=band, columns=schema.fieldNames()), schema)
+        .mapInPandas(partial(_follow_anchors, band=band), schema.add("_kept", "boolean"))
+        .groupBy(*samples.keys, "at")
+        .agg(
+            *[F.max_by(name, "_kept").alias(name) for name in others],
+            F.sum("represents").alias("represents"),
+        )
     )
 
 
@@ -62,9 +74,11 @@ def _inherited_anchors(split_slices: DataFrame, place: list[str], band: int) ->
     place_types = split_slices.select(place).schema.toDDL()
 
     def tabulate(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = chain.from_iterable(_tuples(batch, *batch.columns) for batch in batches)
-        for where, members in groupby(rows, key=lambda row: row[:-2]):
-            cases = _handovers((row[-2:] for row in members), band)
+        parts = (part for batch in batches for part in batch.groupby("_part", sort=False))
+        for _, members in groupby(parts, key=itemgetter(0)):
+            first = next(members)[1]
+            where = next(_tuples(first[:1], *place))
+            cases = _handovers(chain([first], map(itemgetter(1), members)), band)
             table = [(*where, *case) for case in cases]
             yield pd.DataFrame(table, columns=[*place, "inherited", "level", "at"])
 
@@ -78,7 +92,7 @@ def _inherited_anchors(split_slices: DataFrame, place: list[str], band: int) ->
         return pd.DataFrame(found)
 
     return (
-        split_slices.select(*place, "level", "at")
+        split_slices.select(*place, "level", "at", F.xxhash64(*place).alias("_part"))
         .repartition(*place)
         .sortWithinPartitions(*place, "at")
         .mapInPandas(tabulate, f"{place_types}, inherited BIGINT, level BIGINT, at BIGINT")
@@ -87,23 +101,29 @@ def _inherited_anchors(split_slices: DataFrame, place: list[str], band: int) ->
     )
 
 
-def _handovers(samples: Iterator[tuple[int, int]], band: int) -> list[tuple[int, int, int]]:
+def _handovers(batches: Iterator[pd.DataFrame], band: int) -> list[tuple[int, int, int]]:
     """(inherited level, level, at) of the slice's last kept sample, for each case.
 
-    All cases advance together, filed under their current anchor. Those that keep the same sample
-    act alike from then on. A case that keeps nothing gets `_NO_ANCHOR` as its level.
+    Cases are filed under their current anchor. Those that keep the same sample act alike from
+    then on, so no stretch of a batch is walked twice.
     """
-    first = next(samples)
-    inherited = [_NO_ANCHOR, *range(first[0] - band + 1, first[0] + band)]
-    cases_by_anchor = {(level, None): [level] for level in inherited}
-    lowest, highest = inherited[0], inherited[-1]
-    for level, at in chain([first], samples):
-        if level - lowest < band and highest - level < band:
-            continue
-        left_behind = [anchor for anchor in cases_by_anchor if abs(level - anchor[0]) >= band]
-        cases_by_anchor[level, at] = reduce(iadd, map(cases_by_anchor.pop, left_behind))
-        levels = [anchor[0] for anchor in cases_by_anchor]
-        lowest, highest = min(levels), max(levels)
+    cases_by_anchor: dict[tuple[int, int | None], list[int]] = {}
+    for batch in batches:
+        levels, times = batch["level"].to_numpy(), batch["at"].to_numpy()
+        if not cases_by_anchor:
+            inherited = [_NO_ANCHOR, *range(levels[0] - band + 1, levels[0] + band)]
+            cases_by_anchor = {(level, None): [level] for level in inherited}
+        exits, last_after, moved = _Exits(levels, band), {}, defaultdict(list)
+        for anchor, cases in cases_by_anchor.items():
+            path = []
+            for row in exits.kept(anchor[0], 0, len(levels)):
+                path.append(last_after.get(row, row))
+                if row in last_after:
+                    break
+            if path:
+                last_after.update(dict.fromkeys(path, path[-1]))
+            moved[(levels[path[-1]], times[path[-1]]) if path else anchor] += cases
+        cases_by_anchor = moved
     return [
         (case, _NO_ANCHOR, 0) if at is None else (case, level, at)
         for (level, at), cases in cases_by_anchor.items()
@@ -111,20 +131,52 @@ def _handovers(samples: Iterator[tuple[int, int]], band: int) -> list[tuple[int,
     ]
 
 
-def _follow_anchors(
-    batches: Iterable[pd.DataFrame], band: int, columns: list[str]
-) -> Iterator[pd.DataFrame]:
-    anchor_level, anchor_at = _NO_ANCHOR, 0
+def _follow_anchors(batches: Iterable[pd.DataFrame], band: int) -> Iterator[pd.DataFrame]:
+    working = ["_is_first", "_anchor_level", "_anchor_at"]
+    anchor = _NO_ANCHOR, 0
     for batch in batches:
-        anchors = []
-        rows = _tuples(batch, "_is_first", "_anchor_level", "_anchor_at", "level", "at")
-        for is_first, inherited_level, inherited_at, level, at in rows:
-            if is_first:
-                anchor_level, anchor_at = inherited_level, inherited_at
-            if abs(level - anchor_level) >= band:
-                anchor_level, anchor_at = level, at
-            anchors.append(anchor_at)
-        yield batch.assign(anchor=anchors)[columns]
+        levels, times = batch["level"].to_numpy(), batch["at"].to_numpy(copy=True)
+        starts = np.union1d(0, np.flatnonzero(batch["_is_first"])).tolist()
+        exits, is_kept, rows = _Exits(levels, band), np.ones(len(batch), bool), []
+        openings = _tuples(batch.iloc[starts], *working)
+        for (start, stop), opening in zip(pairwise([*starts, len(batch)]), openings, strict=True):
+            anchor = opening[1:] if opening[0] else anchor
+            kept = list(exits.kept(anchor[0], start, stop))
+            if kept[:1] != [start]:
+                times[start], is_kept[start] = anchor[1], False
+                rows.append(start)
+            rows += kept
+            anchor = (levels[kept[-1]], times[kept[-1]]) if kept else anchor
+        counts = np.diff([*rows, len(batch)])
+        chosen = batch.iloc[rows].drop(columns=working)
+        yield chosen.assign(at=times[rows], represents=counts, _kept=is_kept[rows])
+
+
+class _Exits:
+    """Where a batch of levels next lies a full band from each of its samples."""
+
+    def __init__(self, levels: np.ndarray, band: int):
+        self._levels, self._band = levels, band
+        ahead = np.zeros(len(levels), np.int8)
+        for distance in range(_NEAR, 0, -1):
+            ahead[:-distance][np.abs(levels[distance:] - levels[:-distance]) >= band] = distance
+        self._ahead = ahead.tobytes()
+
+    def kept(self, anchor_level: int, start: int, stop: int) -> Iterator[int]:
+        row = self._search(anchor_level, start, stop)
+        while row < stop:
+            yield row
+            ahead = self._ahead[row]
+            row = row + ahead if ahead else self._search(self._levels[row], row + _NEAR, stop)
+
+    def _search(self, level: int, start: int, stop: int) -> int:
+        width = 8 * _NEAR
+        while start < stop:
+            outside = np.abs(self._levels[start : start + width] - level) >= self._band
+            if outside.any():
+                return start + int(outside.argmax())
+            start, width = start + width, 2 * width
+        return stop
 
 
 def _tuples(batch: pd.DataFrame, *columns: str) -> Iterator[tuple]:

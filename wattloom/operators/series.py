@@ -6,8 +6,8 @@ same results without that limit:
 1. Keys that are too large for one task are cut into slices of about equal size.
 2. Window functions run within each key and slice. Ordinary keys are a single slice.
 3. Each slice of a large key is summarised in one row. The same window function over these rows
-   tells each slice what the others contribute, and that is broadcast back. There are no more
-   such rows than cuts and large keys, which `skew` bounds.
+   tells each slice what the others contribute. That is computed once, right away, and broadcast
+   back. There are no more such rows than cuts and large keys, which `skew` bounds.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.units import or_zero
 from wattloom.operators.skew import find_cuts
+from wattloom.workspace import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -186,7 +187,7 @@ class Series:
         across = [fold.over(F.col(name), window).alias(name) for name, fold in folds.items()]
         slices = F.count("*").over(_all_rows(window)).alias("_slices")
         results = summaries.select(*self.keys, "_slice", *across, slices)
-        return results.where(F.col("_slices") > 1).drop("_slices")
+        return cut_lineage(results.where(F.col("_slices") > 1).drop("_slices"))
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:

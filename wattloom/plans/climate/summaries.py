@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import HOUR_MS, day_start, floor_ms, floor_time, utc_day
 from wattloom.functions.units import hundredths, snap_to_zero
-from wattloom.operators.deadband import with_anchors
+from wattloom.operators.deadband import kept_samples
 from wattloom.operators.power_windows import DEFAULT_WINDOW_MINUTES, window_length_ms
 from wattloom.operators.readings import is_plausible_climate, room_samples
 from wattloom.sources.tables import read_table
@@ -85,10 +85,8 @@ def thin_out(log: DataFrame, band_hundredths: int = 50) -> DataFrame:
     samples = room_samples(
         log.where(is_plausible_climate()), F.max("temperature").alias("temperature")
     ).with_columns(level=hundredths("temperature"), at=F.unix_micros("observed_at"))
-    return (
-        with_anchors(samples, band_hundredths)
-        .groupBy("room", F.timestamp_micros("anchor").alias("observed_at"))
-        .agg(F.min_by("temperature", "at").alias("temperature"), F.count("*").alias("represents"))
+    return kept_samples(samples, band_hundredths).select(
+        "room", F.timestamp_micros("at").alias("observed_at"), "temperature", "represents"
     )
 
 
