@@ -10,17 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattloom.definitions import definition
-from wattloom.schemas import TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
