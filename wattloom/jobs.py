@@ -1,161 +1,42 @@
-"""Every job under one name space. Each takes a session and the folder of the input tables."""
+"""Every telemetry job under one name space.
 
-from wattloom.models.anomalies import consumption_anomalies
-from wattloom.models.change_points import load_change_points
-from wattloom.models.clusters import load_profile_clusters
-from wattloom.models.disaggregation import appliance_disaggregation
-from wattloom.models.forecast import load_forecast
-from wattloom.models.imputation import temperature_gap_imputation
-from wattloom.plans.climate.indoor_events import damp_episodes, rapid_temperature_drops
-from wattloom.plans.climate.sensor_health import (
-    battery_depletion,
-    stuck_sensors,
-    temperature_outliers,
-)
-from wattloom.plans.climate.summaries import (
-    room_climate_rollup,
-    temperature_deadband,
-    temperature_resample,
-)
-from wattloom.plans.energy.integrity import counter_faults, energy_reconciliation
-from wattloom.plans.energy.usage import (
-    daily_energy_local,
-    energy_cost_by_tariff,
-    interval_energy_interpolated,
-)
-from wattloom.plans.ingest.archive import telemetry_archive
-from wattloom.plans.ingest.histories import (
-    meter_normalisation,
-    power_history,
-    power_history_by_meter,
-    temperature_history,
-    temperature_normalisation,
-)
-from wattloom.plans.ingest.recovery import quarantine_invalid_messages, quarantine_room_recovery
-from wattloom.plans.ingest.strict import strict_ingest_stop
-from wattloom.plans.load.demand import (
-    approx_power_quantiles,
-    fleet_load_curve,
-    peak_demand,
-    standby_load,
-    time_weighted_power,
-)
-from wattloom.plans.load.health import last_seen_lag, meter_availability
-from wattloom.plans.load.weather import heating_signature, power_with_outdoor_temperature
-from wattloom.plans.merges.firmware import firmware_history_merge
-from wattloom.plans.merges.power import power_feed_upsert, power_late_correction_upsert
-from wattloom.plans.merges.temperatures import temperature_feed_upsert, temperature_log_compaction
-from wattloom.plans.power.backfill import power_backfill_resolutions
-from wattloom.plans.power.lateness import grace_period_tradeoff, late_readings
-from wattloom.plans.power.windows import (
-    dedup_consecutive,
-    open_windows,
-    power_after_dedup,
-    window_running_updates,
-    window_samples,
-)
-from wattloom.plans.traffic.audit import payload_field_audit
-from wattloom.plans.traffic.identity import device_identity_groups
-from wattloom.plans.traffic.topics import (
-    approx_active_devices,
-    approx_chatty_topics,
-    topic_routing_census,
-)
-from wattloom.streaming.jobs.alerts import stream_overload_episodes, stream_silence_alerts
-from wattloom.streaming.jobs.dedup import stream_dedup_consecutive, stream_redelivery_dedup
-from wattloom.streaming.jobs.feeds import (
-    stream_meter_feed_publish,
-    stream_power_feed_load,
-    stream_temperature_feed_load,
-    stream_temperature_feed_publish,
-    stream_temperature_history,
-)
-from wattloom.streaming.jobs.monitoring import stream_ingest_metrics
-from wattloom.streaming.jobs.power import (
-    stream_power_by_meter,
-    stream_power_feed_publish,
-    stream_power_history,
-    stream_power_with_grace,
-    stream_whole_service,
-)
-from wattloom.streaming.jobs.views import (
-    stream_device_registry_upsert,
-    stream_power_temperature_join,
-    stream_room_climate_sliding,
-)
+A job is a public function in one of the packages below whose first parameters are `spark` and
+`data_dir`, the folder of the input tables. Writing one is all it takes to register it.
+"""
 
-__all__ = [
-    "appliance_disaggregation",
-    "approx_active_devices",
-    "approx_chatty_topics",
-    "approx_power_quantiles",
-    "battery_depletion",
-    "consumption_anomalies",
-    "counter_faults",
-    "daily_energy_local",
-    "damp_episodes",
-    "dedup_consecutive",
-    "device_identity_groups",
-    "energy_cost_by_tariff",
-    "energy_reconciliation",
-    "firmware_history_merge",
-    "fleet_load_curve",
-    "grace_period_tradeoff",
-    "heating_signature",
-    "interval_energy_interpolated",
-    "last_seen_lag",
-    "late_readings",
-    "load_change_points",
-    "load_forecast",
-    "load_profile_clusters",
-    "meter_availability",
-    "meter_normalisation",
-    "open_windows",
-    "payload_field_audit",
-    "peak_demand",
-    "power_after_dedup",
-    "power_backfill_resolutions",
-    "power_feed_upsert",
-    "power_history",
-    "power_history_by_meter",
-    "power_late_correction_upsert",
-    "power_with_outdoor_temperature",
-    "quarantine_invalid_messages",
-    "quarantine_room_recovery",
-    "rapid_temperature_drops",
-    "room_climate_rollup",
-    "standby_load",
-    "stream_dedup_consecutive",
-    "stream_device_registry_upsert",
-    "stream_ingest_metrics",
-    "stream_meter_feed_publish",
-    "stream_overload_episodes",
-    "stream_power_by_meter",
-    "stream_power_feed_load",
-    "stream_power_feed_publish",
-    "stream_power_history",
-    "stream_power_temperature_join",
-    "stream_power_with_grace",
-    "stream_redelivery_dedup",
-    "stream_room_climate_sliding",
-    "stream_silence_alerts",
-    "stream_temperature_feed_load",
-    "stream_temperature_feed_publish",
-    "stream_temperature_history",
-    "stream_whole_service",
-    "strict_ingest_stop",
-    "stuck_sensors",
-    "telemetry_archive",
-    "temperature_deadband",
-    "temperature_feed_upsert",
-    "temperature_gap_imputation",
-    "temperature_history",
-    "temperature_log_compaction",
-    "temperature_normalisation",
-    "temperature_outliers",
-    "temperature_resample",
-    "time_weighted_power",
-    "topic_routing_census",
-    "window_running_updates",
-    "window_samples",
-]
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+_PACKAGES = ("wattloom.plans", "wattloom.streaming.jobs", "wattloom.models")
+
+
+def _find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    modules = [
+        import_module(module.name)
+        for package in _PACKAGES
+        for module in pkgutil.walk_packages(import_module(package).__path__, f"{package}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+_JOBS = _find_jobs()
+__all__ = sorted(_JOBS)
+
+
+def __getattr__(name: str) -> Callable[..., DataFrame]:
+    if name not in _JOBS:
+        raise AttributeError(f"There is no job named {name}")
+    return _JOBS[name]
