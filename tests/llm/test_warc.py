@@ -3,13 +3,15 @@
 import hashlib
 import re
 import zlib
+from datetime import UTC, datetime
 
 import pytest
 
 from tests.llm.samples import prose, unordered, with_clashing_columns
-from wattloom.llm.warc import read_archives, resolve_revisits, write_archives
+from wattloom.llm.warc import read_archives, resolve_revisits, rewrite_archives, write_archives
 from wattloom.llm.warc_format import parse_records
 
+RESOLVED = ["page_id", "record_type", "payload_bytes", "payload_digest", "refers_to"]
 PAGE = "<p>é\r\n\r\nWARC/1.1\r\n\x00" + prose(40, 0)
 
 
@@ -34,11 +36,11 @@ def test_pages_come_back_with_each_revisit_resolved(spark, tmp_path):
         *[(n, None, "x" * 99, None) for n in (1, 2)],
         *[(3, "", "é" * 50, None), (4, "a\r\nWARC-Type: response", "é" * 50, 3)],
         *[(5, "u", None, None), (6, "u", "", None), (None, None, None, None)],
-        *[(10, "tie", PAGE, None), (11, "again", PAGE, 10), (None, "no id", PAGE, 10)],
-        (11, "same id", "y" * 200, None),
+        *[(10, "tie", PAGE, 10), (11, "again", PAGE, 10), (None, "no id", PAGE, 10)],
+        *[(11, "same id, twice", "y" * 200, None)] * 2,
     ]
     write_archives(with_clashing_columns(pages(spark, [row[:3] for row in expected])), f"{tmp_path}/a")
-    found = resolve_revisits(read_archives(spark, f"{tmp_path}/a")).drop("url", "date")
+    found = resolve_revisits(read_archives(spark, f"{tmp_path}/a")).select(RESOLVED)
     payloads = [(n, (html or "").encode(), original) for n, _, html, original in expected]
     assert unordered(found.collect()) == unordered(
         (n, "revisit" if original else "response", len(raw), hashlib.sha256(raw).hexdigest(), original)
@@ -71,7 +73,23 @@ def test_binary_and_huge_payloads_survive_in_files_of_bounded_size(spark, tmp_pa
 def test_a_revisit_whose_response_is_missing_stays_unresolved(spark, tmp_path):
     write_archives(pages(spark, [(n, "u", PAGE) for n in (1, 2, 3)]), f"{tmp_path}/a")
     found = resolve_revisits(read_archives(spark, f"{tmp_path}/a").where("page_id > 1"))
-    assert {row[3:] for row in found.collect()} == {("revisit", None, None, None)}
+    assert {row[1:] for row in found.select(RESOLVED).collect()} == {("revisit", None, None, None)}
+
+
+def test_several_crawls_are_rewritten_with_one_response_per_payload(spark, tmp_path):
+    crawls = {2020: [(5, PAGE), (6, PAGE)], 2021: [(1, PAGE), (8, "x" * 100), (9, "x" * 100)]}
+    for year, rows in crawls.items():
+        crawl = pages(spark, [(n, "u", html) for n, html in rows])
+        write_archives(crawl, f"{tmp_path}/{year}", captured_at=datetime(year, 1, 1, tzinfo=UTC))
+    rewrite_archives(read_archives(spark, f"{tmp_path}/202*").where("page_id <> 8"), f"{tmp_path}/all")
+    found = resolve_revisits(read_archives(spark, f"{tmp_path}/all"))
+    assert sorted(found.select("page_id", "date", "record_type", "refers_to").collect()) == [
+        (1, "2021-01-01T00:00:00Z", "response", None),
+        (5, "2020-01-01T00:00:00Z", "revisit", 1),
+        (6, "2020-01-01T00:00:00Z", "revisit", 1),
+        (9, "2021-01-01T00:00:00Z", "revisit", None),
+    ]
+    assert sum(b"WARC-Refers-To-Date: 2021" in record for record in members(tmp_path / "all")) == 2
 
 
 def test_other_record_types_are_skipped_and_damage_is_reported():

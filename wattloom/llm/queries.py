@@ -92,7 +92,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Archive the pages with each payload stored once, and list what is read back."""
     folder = output_folder(spark, "archived_pages", output_dir)
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
-    return resolve_revisits(read_archives(spark, folder)).select(
+    records = read_archives(spark, folder).drop("url", "date", "http_head")
+    return resolve_revisits(records).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import gzip
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -22,17 +21,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wattloom.llm.batches import PORTION_BYTES, portions
 from wattloom.llm.corpus import utf8_of
 from wattloom.llm.hot_keys import with_first
-from wattloom.llm.warc_format import format_record, parse_records
+from wattloom.llm.warc_format import DIGEST_LABEL, format_record, parse_records
 from wattloom.paths import SharedPath
 from wattloom.workspace import stored
 
 MIN_REVISIT_BYTES = 100
+FILE_BYTES = 64 << 20
+_CAPTURE = ["page_id", "date", "url"]
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _GZIP_LEVEL = 4
 _RECORDS_PER_BATCH = 256
 _RECORDS = pa.schema(
     {"page_id": pa.int64()}
     | dict.fromkeys(["url", "date", "record_type", "stated_digest"], pa.string())
-    | {"payload": pa.binary()}
+    | dict.fromkeys(["http_head", "payload"], pa.binary())
 )
 
 
@@ -41,48 +43,54 @@ def write_archives(
     folder: str,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     captured_at: datetime | None = None,
-    file_bytes: int = 64 << 20,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write a record for each row of `pages` (`page_id`, `url`, `html`) to a new folder.
 
     Of the pages with equal payloads of at least `min_revisit_bytes`, the one with the smallest
-    `page_id` is a response and the others revisit it. Rows that tie for that id are all responses,
-    and a null id comes last. A null `html` is an empty payload, and a null `url` is `about:blank`.
-    `html` may be text or bytes. A file ends after about `file_bytes` of payloads.
+    `page_id`, then `url`, is a response and the others revisit it. A null id comes last. Repeated
+    rows give repeated records. A null `html` is an empty payload, and a null `url` is
+    `about:blank`. `html` may be text or bytes. A file ends after about `file_bytes` of payloads.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = utf8_of("html")
     captures = pages.select(
         F.col("page_id").cast("long"),
         "url",
-        F.sha2(payload, 256).alias("digest"),
-        F.octet_length(payload).alias("payload_bytes"),
+        F.lit(date).alias("date"),
+        _digest_of(payload),
+        F.format_string(_HTTP_HEAD, F.octet_length(payload)).cast("binary").alias("http_head"),
         payload.alias("payload"),
     )
-    headers = captures.where(F.col("payload_bytes") >= min_revisit_bytes).drop("payload")
-    revisits = (
-        _with_original(headers, "digest", F.col("page_id").isNull(), ["page_id", "url"])
-        .where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
-        .select(F.struct("page_id", "digest").alias("capture"), "original")
-        .distinct()
-    )
-    is_capture = F.struct("page_id", "digest") == F.col("capture")
-    records = captures.join(stored(revisits, "revisits"), is_capture, "left").drop("capture")
-    blocks = records.mapInArrow(partial(_compress, date), "value string")
-    blocks.write.option("maxRecordsPerFile", max(1, file_bytes // PORTION_BYTES)).text(
-        folder, compression="none", lineSep="\0"
-    )
-    written = SharedPath(pages.sparkSession, folder)
-    for name in written.names():
-        if name.endswith(".txt"):
-            (written / name).rename(written / f"{name.removesuffix('.txt')}.warc.gz")
+    _write(captures, folder, min_revisit_bytes, file_bytes)
+
+
+def rewrite_archives(
+    records: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    file_bytes: int = FILE_BYTES,
+) -> None:
+    """Deduplicate the records of `read_archives`, such as those of several crawls, into `folder`.
+
+    Each keeps its URL, date and HTTP head, and gets fresh WARC headers. Of responses with equal
+    payloads the first stays, as in `write_archives`, by `page_id`, date and URL; the others and all
+    revisits then name it. A revisit whose response is missing keeps only its digest.
+    """
+    records, columns = stored(records, "warc-records"), [*_CAPTURE, "http_head"]
+    is_revisit = F.col("record_type") == "revisit"
+    responses = records.where(~is_revisit).select(*columns, _digest_of("payload"), "payload")
+    digest = F.coalesce(F.concat(F.lit(DIGEST_LABEL), "payload_digest"), "stated_digest")
+    revisits = resolve_revisits(records).where(is_revisit).select(*columns, digest.alias("digest"))
+    captures = responses.unionByName(revisits, allowMissingColumns=True)
+    _write(captures, folder, min_revisit_bytes, file_bytes)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The responses and revisits in a folder's `.warc` and `.warc.gz` files of up to 2 GB.
 
-    Gives `page_id`, `url`, `date`, `record_type`, the `stated_digest` and, for a response, the
-    `payload`. Records of other types are skipped.
+    Gives `page_id`, `url`, `date`, `record_type`, the `stated_digest`, the `http_head` and, for a
+    response, the `payload`. Records of other types are skipped.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     return files.load(folder).select("content").mapInArrow(_parse, from_arrow_schema(_RECORDS))
@@ -91,53 +99,68 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Join each revisit of `read_archives` to the response with the digest that it states.
 
-    Gives `page_id`, `url`, `date`, `record_type`, the `payload_bytes` and SHA-256 `payload_digest`
-    measured on the stored payload, and the response's page id as `refers_to`. Those three are null
-    for a revisit whose response is missing. `refers_to` is null for a response.
+    The `payload` gives way to its `payload_bytes` and SHA-256 `payload_digest`, measured on what
+    is stored, and `refers_to`, the response's page id. Those three are null for a revisit whose
+    response is missing. `refers_to` is null for a response.
     """
-    headers = records.select(
-        "page_id",
-        "url",
-        "date",
-        "record_type",
-        "stated_digest",
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"),
-    )
-    is_revisit = F.col("record_type") == "revisit"
-    precedence = is_revisit.cast("int") * 2 + F.col("page_id").isNull().cast("int")
-    measured = ["payload_bytes", "payload_digest"]
-    resolves = F.col("stated_digest").isNotNull() & F.col("original.payload_digest").isNotNull()
-    original = F.when(is_revisit & resolves, F.col("original"))
-    return _with_original(headers, "stated_digest", precedence, ["page_id", *measured]).select(
-        "page_id",
-        "url",
-        "date",
-        "record_type",
-        *[F.coalesce(F.col(name), original[name]).alias(name) for name in measured],
+    measures = {
+        "payload_bytes": F.octet_length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    headers = records.withColumns(measures).drop("payload")
+    original = F.when(F.col("record_type") == "revisit", F.col("original"))
+    return _with_original(headers, "stated_digest", ["page_id", *measures]).select(
+        *records.drop("payload").columns,
+        *[F.coalesce(F.col(name), original[name]).alias(name) for name in measures],
         original["page_id"].alias("refers_to"),
     )
 
 
-def _with_original(
-    headers: DataFrame, digest: str, precedence: Column, fields: list[str]
-) -> DataFrame:
-    """Add `original`: the lowest `fields` among a digest's headers of the lowest precedence."""
-    ranked = headers.withColumns({"bucket": F.xxhash64(digest), "precedence": precedence})
-    keyed = ranked.withColumn("group", F.coalesce(digest, F.lit("")))
-    firsts = with_first(stored(keyed, "warc-headers"), ["bucket", "group"], ["precedence", *fields])
+def _digest_of(payload: Column | str) -> Column:
+    return F.concat(F.lit(DIGEST_LABEL), F.sha2(payload, 256)).alias("digest")
+
+
+def _write(captures: DataFrame, folder: str, min_revisit_bytes: int, file_bytes: int) -> None:
+    """Decide on the headers alone which captures are revisits, then write all of them."""
+    size, key = F.col("payload_bytes"), F.struct(*_CAPTURE, "digest")
+    headers = captures.select(*_CAPTURE, "digest", F.octet_length("payload").alias("payload_bytes"))
+    eligible = headers.where(size.isNull() | (size >= min_revisit_bytes))
+    revisits = (
+        _with_original(eligible, "digest", _CAPTURE)
+        .where(F.col("original") != F.struct(*_CAPTURE))
+        .select(key.alias("key"), "original")
+        .distinct()
+    )
+    records = captures.join(stored(revisits, "revisits"), key == F.col("key"), "left").drop("key")
+    blocks = records.mapInArrow(_compress, "value string")
+    blocks.write.option("maxRecordsPerFile", max(1, file_bytes // PORTION_BYTES)).text(
+        folder, compression="none", lineSep="\0"
+    )
+    written = SharedPath(captures.sparkSession, folder)
+    for name in written.names():
+        if name.endswith(".txt"):
+            (written / name).rename(written / f"{name.removesuffix('.txt')}.warc.gz")
+
+
+def _with_original(headers: DataFrame, digest: str, fields: list[str]) -> DataFrame:
+    """Add `original`: the lowest `fields` among the headers of a digest that have a payload."""
+    ranks = {"unusable": F.isnull("payload_bytes") | F.isnull(digest), "no_id": F.isnull("page_id")}
+    keys = {"bucket": F.xxhash64(digest), "group": F.coalesce(digest, F.lit(""))}
+    keyed = stored(headers, "warc-headers").withColumns(keys | ranks)
     original = F.struct(*[F.col(f"first_{name}").alias(name) for name in fields])
-    return firsts.select(*headers.columns, original.alias("original"))
+    return with_first(keyed, list(keys), [*ranks, *fields]).select(
+        *headers.columns, F.when(~F.col("first_unusable"), original).alias("original")
+    )
 
 
-def _compress(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of gzipped records, as rows for Spark's text writer, which copies bytes unchanged.
 
     That writer ends each row with a separator. A gzip member ends with the top byte of its length,
     which is zero below 16 MB, so that byte is left for the writer to add.
     """
     for batch in portions(batches, column="payload"):
-        records = (format_record(page, date) for page in batch.to_pylist())
+        records = map(format_record, batch.to_pylist())
         block = b"".join(gzip.compress(record, _GZIP_LEVEL, mtime=0) for record in records)
         if block[-1]:
             block += gzip.compress(b"", mtime=0)

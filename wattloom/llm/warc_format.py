@@ -11,38 +11,35 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import quote
 
+DIGEST_LABEL = "sha256:"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
-_DIGEST_LABEL = "sha256:"
 
 
-def format_record(page: Mapping, date: str) -> bytes:
-    """The record of a page: a revisit if it has an `original`, else a response with its payload."""
-    original = page["original"]
-    http = (
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-        f"Content-Length: {page['payload_bytes']}"
-    )
-    block = http.encode() + _BLANK_LINE + (b"" if original else page["payload"])
+def format_record(capture: Mapping) -> bytes:
+    """A response with the capture's payload, or a revisit if it has an `original` or no payload."""
+    original = capture["original"]
+    is_revisit = original is not None or capture["payload"] is None
+    block = capture["http_head"] + _BLANK_LINE + (b"" if is_revisit else capture["payload"])
     fields = {
-        "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page, page["digest"]),
-        "WARC-Date": date,
-        "WARC-Target-URI": _uri(page["url"]),
-        "WARC-Page-ID": page["page_id"],
-        "WARC-Payload-Digest": _DIGEST_LABEL + page["digest"],
-        "WARC-Block-Digest": _DIGEST_LABEL + hashlib.sha256(block).hexdigest(),
+        "WARC-Type": "revisit" if is_revisit else "response",
+        "WARC-Record-ID": _record_id(capture, capture["digest"]),
+        "WARC-Date": capture["date"],
+        "WARC-Target-URI": _uri(capture["url"]),
+        "WARC-Page-ID": capture["page_id"],
+        "WARC-Payload-Digest": capture["digest"],
+        "WARC-Block-Digest": DIGEST_LABEL + hashlib.sha256(block).hexdigest(),
+        "WARC-Profile": _REVISIT_PROFILE if is_revisit else None,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
-    if original:
+    if original is not None:
         fields |= {
-            "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original, page["digest"]),
+            "WARC-Refers-To": _record_id(original, capture["digest"]),
             "WARC-Refers-To-Target-URI": _uri(original["url"]),
-            "WARC-Refers-To-Date": date,
+            "WARC-Refers-To-Date": original["date"],
         }
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
@@ -62,13 +59,15 @@ def parse_records(archive: bytes) -> Iterator[dict]:
             raise ValueError(f"Record {fields.get('warc-record-id')} is cut off")
         kind, page_id = fields.get("warc-type"), fields.get("warc-page-id")
         if kind in ("response", "revisit"):
+            http_head, _, payload = block.partition(_BLANK_LINE)
             yield {
                 "page_id": None if page_id is None else int(page_id),
                 "url": fields.get("warc-target-uri"),
                 "date": fields.get("warc-date"),
                 "record_type": kind,
                 "stated_digest": fields.get("warc-payload-digest"),
-                "payload": block.partition(_BLANK_LINE)[2] if kind == "response" else None,
+                "http_head": http_head,
+                "payload": payload if kind == "response" else None,
             }
 
 
@@ -85,7 +84,7 @@ def _uri(url: str | None) -> str:
     return _NOT_IN_URI.sub(lambda found: quote(found[0]), url) if url else "about:blank"
 
 
-def _record_id(page: Mapping, digest: str) -> str:
+def _record_id(capture: Mapping, digest: str) -> str:
     """A name-based UUID, so that a revisit can name a response that another task writes."""
-    name = repr((page["page_id"], page["url"], digest))
+    name = repr((capture["page_id"], capture["url"], capture["date"], digest))
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
