@@ -45,26 +45,24 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
 
 def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     """Per row: `doc_id`, `n_lines` before, `n_dropped`, `keep_bitmap` and the remaining `text`."""
-    joined, name = attach(
-        docs.select("doc_id", "text"), keep_bitmaps(docs, min_chars), "keep_bitmap"
-    )
-    lines, bitmap = F.col("lines"), F.coalesce(F.col(name), F.array())
+    texts = docs.select("doc_id", text_of().alias("text"))
+    joined, name = attach(texts, keep_bitmaps(docs, min_chars), "keep_bitmap")
+    counted = joined.withColumn("n_lines", F.size(_lines()).cast("long"))
+    bitmap = F.coalesce(F.col(name), F.array())
     dropped = F.aggregate(bitmap, F.lit(0), lambda n, w: n + _WORD_BITS - F.bit_count(w["bits"]))
-    return joined.withColumn("lines", _lines()).select(
+    return _apply_bitmaps(counted, name).select(
         "doc_id",
-        F.size(lines).cast("long").alias("n_lines"),
+        "n_lines",
         dropped.cast("long").alias("n_dropped"),
         bitmap.alias("keep_bitmap"),
-        F.coalesce(_kept_text(lines, F.col(name)), text_of()).alias("text"),
+        "text",
     )
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     """All rows and columns of `docs`, with the repeated lines taken out of `text`."""
-    joined, bitmap = attach(docs, keep_bitmaps(docs, min_chars), "keep_bitmap")
-    lines = unused_name(joined, "lines")
-    text = F.coalesce(_kept_text(F.col(lines), F.col(bitmap)), F.col("text"))
-    return joined.withColumn(lines, _lines()).withColumn("text", text).drop(lines, bitmap)
+    joined, name = attach(docs, keep_bitmaps(docs, min_chars), "keep_bitmap")
+    return _apply_bitmaps(joined, name).drop(name)
 
 
 def _lines() -> Column:
@@ -94,18 +92,22 @@ def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def _kept_text(lines: Column, bitmap: Column) -> Column:
-    """The lines that a bitmap keeps, joined again. Null where there is no bitmap."""
+def _apply_bitmaps(docs: DataFrame, column: str) -> DataFrame:
+    """Reduce `text` to the lines that its bitmap keeps. Without a bitmap it stays as it is."""
+    bitmap, all_ones = F.col(column), F.lit(-1).cast("long")
+    name = unused_name(docs, "expanded")
 
-    def end_of_word(index: Column) -> Column:
-        return F.coalesce((F.get(bitmap, index)["word"] + 1) * _WORD_BITS, F.lit(0))
+    def with_words_before(entry: Column, index: Column) -> Column:
+        left_out = entry["word"] - F.coalesce(F.get(bitmap, index - 1)["word"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(all_ones, left_out), F.array(entry["bits"]))
 
-    def through_word(entry: Column, index: Column) -> Column:
-        start, done = entry["word"] * _WORD_BITS, end_of_word(index - 1)
-        covered = F.slice(lines, start + 1, _WORD_BITS)
-        kept = F.filter(covered, lambda _, bit: F.bit_get(entry["bits"], bit) == 1)
-        return F.concat(F.slice(lines, done + 1, start - done), kept)
+    def is_kept(_: Column, line: Column) -> Column:
+        bits = F.coalesce(F.get(F.col(name), (line / _WORD_BITS).cast("int")), all_ones)
+        return F.bit_get(bits, line % _WORD_BITS) == 1
 
-    rest = F.slice(lines, end_of_word(F.size(bitmap) - 1) + 1, F.size(lines))
-    kept = F.concat_ws("\n", F.flatten(F.transform(bitmap, through_word)), rest)
-    return F.when(bitmap.isNotNull(), kept)
+    kept = F.when(F.size(name) > 0, F.concat_ws("\n", F.filter(_lines(), is_kept)))
+    return (
+        docs.withColumn(name, F.flatten(F.transform(bitmap, with_words_before)))
+        .withColumn("text", F.coalesce(kept, F.col("text")))
+        .drop(name)
+    )
