@@ -44,6 +44,8 @@ _SIZE_TOLERANCE = 0.25
 _SIZE_CLASS_RATIO = 1.1
 _MIN_ACTIVATIONS = 3
 _SPELL_HOURS = 13
+# Weather changes daily, a household only once. So a spell is at most this many usual daily changes.
+_DAYS_OF_DRIFT = 6
 _HOME = (
     f"{METER} STRING, total_vah DOUBLE, hours DOUBLE, floor_va DOUBLE, weather_vah DOUBLE, "
     "runs ARRAY<STRUCT<va DOUBLE, hours DOUBLE>>"
@@ -101,7 +103,7 @@ def _runs(va: np.ndarray) -> Iterator[tuple[int, int, float]]:
     rises: list[_Rise] = []
     for at, lowest_until_next in zip(edges, np.minimum.reduceat(va, edges), strict=True):
         step = steps[at - 1]
-        undone = [n for n, on in enumerate(rises) if abs(on.size + step) <= _SIZE_TOLERANCE * on.size]
+        undone = [n for n, rise in enumerate(rises) if abs(1 + step / rise.size) <= _SIZE_TOLERANCE]
         if step > 0:
             rises.append(_Rise(at, step, va[at - 1]))
         elif undone:
@@ -118,6 +120,9 @@ def _heating_energy(hour: np.ndarray, above_floor: np.ndarray, held_hours: np.nd
     # A running minimum and then maximum keep only what lasts for a whole spell.
     lasting = (level - mildest).rolling(_SPELL_HOURS, center=True).min()
     spells = lasting.rolling(_SPELL_HOURS, center=True, min_periods=1).max().fillna(0.0)
+    since_yesterday = (level - level.set_axis(level.index + 24)).dropna()
+    drift = since_yesterday.rolling(_SPELL_HOURS, center=True, min_periods=1).median()
+    spells = spells.clip(upper=_DAYS_OF_DRIFT * drift.abs().median() if len(drift) else 0.0)
     heating = spells + mildest.clip(upper=spells.max())
     return float((heating * pd.Series(held_hours).groupby(hour).sum()).sum())
 
