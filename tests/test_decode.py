@@ -106,7 +106,7 @@ def test_what_counts_as_an_object_agrees_with_an_independent_parser(spark):
 
     values = list(damaged('{"schema":{"type":[null]},"payload":"{\\"a\\":1}","n":-1}', 6000))
     decoded = decode(spark, [{"msg_key": envelope("other"), "msg_value": v} for v in values])
-    assert [r["msg_value"] for r in decoded if bool(r["reason"]) == is_one_object(r["msg_value"])] == []
+    assert [row for row in decoded if bool(row["reason"]) == is_one_object(row["msg_value"])] == []
 
 
 def test_spelling_and_schema_of_an_envelope_do_not_matter(spark):

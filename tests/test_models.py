@@ -173,8 +173,12 @@ def test_rare_shapes_get_clusters_of_their_own_and_size_does_not_matter(spark, t
 
 def test_a_bad_start_is_settled_into_a_converged_grouping_with_no_empty_cluster(spark):
     shapes = [[n + offset, *[0.0] * 23] for n in (0.0, 10.0, 30.0, 70.0) for offset in (0, 1, 2)]
-    start = spark.createDataFrame([(shape, 2) for shape in shapes], "shape ARRAY<DOUBLE>, cluster INT")
-    groups = settle(start, 4).groupBy("cluster").agg(F.sort_array(F.collect_list(F.get("shape", 0))))
+    start = spark.createDataFrame(
+        [(shape, 2) for shape in shapes], "shape ARRAY<DOUBLE>, cluster INT"
+    )
+    groups = settle(start, 4).groupBy("cluster").agg(
+        F.sort_array(F.collect_list(F.get("shape", 0)))
+    )
     assert rows_of(groups.drop("cluster")) == [([n, n + 1, n + 2],) for n in (0, 10, 30, 70)]
 
 
@@ -238,7 +242,9 @@ def test_planted_anomalies_rank_first_and_a_cold_snap_is_not_one(spark, tables):
 def test_every_hour_of_every_meter_is_scored(spark, any_dir):
     inputs = read_tables(spark, any_dir, "meter_readings", "temperature_log", "rooms")
     scored, key = score_hours(*inputs), ("meter_serial_number", "hour_start")
-    assert rows_of(scored.where("abs(score) < 1e12"), *key) == rows_of(hourly_loads(inputs[0]), *key)
+    assert rows_of(scored.where("abs(score) < 1e12"), *key) == rows_of(
+        hourly_loads(inputs[0]), *key
+    )
 
 
 @pytest.mark.parametrize("neighbours", [0, 3])

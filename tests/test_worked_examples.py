@@ -168,7 +168,9 @@ def test_energy_cost_by_tariff(report):
         for n, (minute, price) in enumerate([(10, "0.1"), (10, "0.2"), (30, "0.5")])
     ]
     steps = [(0, 1.0, "HP"), (9, 2.0, "HP"), (10, 4.0, "HP"), (30, 3.9, "HP"), (31, 4.9, "hp")]
-    rows = [reading(n, at(n), kwh, current_tarif=name) for n, kwh, name in [*steps, (32, 5.0, None)]]
+    rows = [
+        reading(n, at(n), kwh, current_tarif=name) for n, kwh, name in [*steps, (32, 5.0, None)]
+    ]
     assert report("energy_cost_by_tariff", meter_readings=rows, tariff_prices=prices) == [
         (M, JAN_1, "HP", 2900, 1000, Decimal("0.35")),
         (M, JAN_1, "hp", 1000, 1000, 0),
@@ -300,7 +302,9 @@ def test_temperature_resample(report):
 
 
 def test_temperature_deadband(report):
-    log = [logged(at(n), celsius) for n, celsius in enumerate([20.004, 20.3, 20.49, 20.5, 20.01, 20])]
+    log = [
+        logged(at(n), celsius) for n, celsius in enumerate([20.004, 20.3, 20.49, 20.5, 20.01, 20])
+    ]
     assert report("temperature_deadband", temperature_log=[*log, logged(at(0), 5.0)]) == [
         ("kitchen", at(0), 20.004, 3),
         ("kitchen", at(3), 20.5, 2),
@@ -309,7 +313,9 @@ def test_temperature_deadband(report):
 
 
 def test_damp_episodes(report):
-    samples = [(0, 70), (120, 75), (180, 72), (180, 60), (240, 69.9), (300, 80), (421, 80), (540, 80)]
+    samples = [
+        (0, 70), (120, 75), (180, 72), (180, 60), (240, 69.9), (300, 80), (421, 80), (540, 80)
+    ]
     log = [
         logged(at(minute), room=room, humidity=humidity)
         for minute, humidity in samples

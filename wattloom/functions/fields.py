@@ -112,8 +112,10 @@ def _convert(text: str, kind: DataType) -> str:
             WHEN {text} RLIKE {_ISO_INSTANT} THEN unix_millis(try_cast({with_seconds} AS TIMESTAMP))
         END)"""
     if kind == DOUBLE:
-        is_number = f"{text} RLIKE {_NUMBER} OR {text} = 'NaN'"
-        return f"CASE WHEN {text} IS NULL THEN 0 WHEN {is_number} THEN try_cast({text} AS DOUBLE) END"
+        return f"""CASE
+            WHEN {text} IS NULL THEN 0
+            WHEN {text} RLIKE {_NUMBER} OR {text} = 'NaN' THEN try_cast({text} AS DOUBLE)
+        END"""
     # A fraction is cut from the text itself, since reading it as a number could round it up.
     return f"""CASE
         WHEN {text} IS NULL THEN 0

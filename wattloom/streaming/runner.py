@@ -80,7 +80,9 @@ class Runner:
     arrived and ends, and the next start resumes from there.
     """
 
-    def __init__(self, checkpoint_dir: str, every: str | None = None, monitor: Monitor | None = None):
+    def __init__(
+        self, checkpoint_dir: str, every: str | None = None, monitor: Monitor | None = None
+    ):
         self._monitor = monitor
         self._checkpoint_dir = checkpoint_dir
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
