@@ -14,7 +14,7 @@ COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich für ist".split(),
 }
 # Names that the operators use for their own working and result columns.
-CLASHING = "Document copy expanded keep_bitmap text_hash contaminated verdict route count a.b".split()
+CLASHING = "Document copy expanded keep_bitmap text_hash contaminated verdict count a.b".split()
 BYTE_TOKENIZER, WORD_TOKENIZER = map(tokenizer_file, ["byte_bpe_50k.json", "word_bpe_49k.json"])
 
 

@@ -28,7 +28,9 @@ JOBS = [
 def empty_dir(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-corpus")
     for table in ("documents", "labels", "benchmark", "pages"):
-        spark.read.parquet(f"{data_dir}/{table}.parquet").limit(0).write.parquet(f"{folder}/{table}.parquet")
+        spark.read.parquet(f"{data_dir}/{table}.parquet").limit(0).write.parquet(
+            f"{folder}/{table}.parquet"
+        )
     return str(folder)
 
 
@@ -51,8 +53,14 @@ def test_quality_scores_are_accurate_on_the_held_out_documents(spark, data_dir):
 def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, tmp_path):
     item, footer = prose(25, "item"), "\nSubscribe to our newsletter."
     rows = [(n, prose(100 + n, n) + footer) for n in range(30)]
-    rows += [(40, prose(100, 40).upper()), (41, edited(prose(105, 5), 3, 1)), (42, f"{prose(90, 42)} {item}")]
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows += [
+        (40, prose(100, 40).upper()),
+        (41, edited(prose(105, 5), 3, 1)),
+        (42, f"{prose(90, 42)} {item}"),
+    ]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet"
+    )
     docs = with_clashing_columns(documents(spark, rows + odd_rows()))
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -5,7 +5,7 @@ from wattloom.llm.license_catalogue import Catalogue, Rule
 from wattloom.llm.licenses import scan_licenses
 
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
-# of this software, to deal in the Software without restriction, subject to the following conditions:
+# of this software, to deal in it without restriction, subject to the following conditions:
 """
 MIT_NOTICE = """The above copyright notice and this permission notice shall be included in all
 copies or substantial portions of the Software. """
@@ -52,7 +52,7 @@ def test_licences_are_recognised_by_their_sentences_and_the_order_of_these(spark
 
 
 def test_the_most_restrictive_licence_leads_and_the_evidence_is_listed(spark):
-    text = "© 2020 Example. Released under the MIT License. Art: licensed under CC BY-ND. No warranty."
+    text = "© Example. Released under the MIT License. Art: licensed under CC BY-ND. No warranty."
     [found] = scan_licenses(documents(spark, [(1, f"{prose(180_000, 0)} {text}")])).collect()
     evidence = ["COPYRIGHT", "UNDER_MIT", "UNDER_CC_BY_ND", "UNKNOWN"]
     assert tuple(found) == (1, "CC-BY-ND", "restricted", ["MIT", "CC-BY-ND"], evidence)
@@ -60,14 +60,19 @@ def test_the_most_restrictive_licence_leads_and_the_evidence_is_listed(spark):
 
 def test_endless_runs_of_marks_and_legal_sentences_are_survived(spark):
     free = "This is free and unencumbered software released into the public domain. "
-    texts = ["licence " + mark * 200_000 + "x" for mark in ".-\n "] + [free + "No warranty. " * 20_000]
-    found = sorted(scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "licenses").collect())
+    texts = ["licence " + mark * 200_000 + "x" for mark in ".-\n "]
+    texts.append(free + "No warranty. " * 20_000)
+    found = sorted(
+        scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "licenses").collect()
+    )
     assert [row.licenses for row in found] == [[], [], [], [], ["Unlicense"]]
 
 
 def test_another_catalogue(spark):
     rules = (Rule("House", "restricted", "GRANT LIMIT+"),)
-    catalogue = Catalogue({"GRANT": "house license", "LIMIT": "no distribution"}, "under", {}, rules)
+    catalogue = Catalogue(
+        {"GRANT": "house license", "LIMIT": "no distribution"}, "under", {}, rules
+    )
     docs = documents(spark, [(1, "House licence. No distribution! No distribution at all.")])
     assert scan_licenses(docs, catalogue).first().licenses == ["House"]
 
@@ -76,5 +81,8 @@ def test_odd_rows_have_no_licence_and_the_scan_needs_no_shuffle_or_python(spark,
     docs = with_clashing_columns(documents(spark, odd_rows()))
     found = scan_licenses(docs)
     plan = plan_of(found, capsys)
-    assert plan.count("Exchange") == plan_of(docs, capsys).count("Exchange") and "Python" not in plan
-    assert unordered(found.collect()) == unordered((row[0], None, None, [], []) for row in odd_rows())
+    assert plan.count("Exchange") == plan_of(docs, capsys).count("Exchange")
+    assert "Python" not in plan
+    assert unordered(found.collect()) == unordered(
+        (row[0], None, None, [], []) for row in odd_rows()
+    )

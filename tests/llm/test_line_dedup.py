@@ -25,11 +25,18 @@ def test_lines_are_dropped_as_by_brute_force(spark):
     shared += ["Ébauche finale", "ébauche finale", "ébauche FINALE", "\xa0Read more here"]
 
     def text(lines, repeats):
-        pick = (dice.choice(shared) if dice.random() < repeats else dice.random() for _ in range(lines))
+        pick = (
+            dice.choice(shared) if dice.random() < repeats else dice.random() for _ in range(lines)
+        )
         return "\n".join(map(str, pick))
 
-    rows = [(n - 5, text(dice.choice([1, 3, 63, 64, 65, 400]), dice.choice([0.005, 0.5, 1]))) for n in range(60)]
-    rows += [*odd_rows(), (None, "Read more here\nonly without an id"), (None, "only without an id")]
+    rows = [
+        (n - 5, text(dice.choice([1, 3, 63, 64, 65, 400]), dice.choice([0.005, 0.5, 1])))
+        for n in range(60)
+    ]
+    rows += [
+        *odd_rows(), (None, "Read more here\nonly without an id"), (None, "only without an id")
+    ]
     rows += [(70, text(100_000, 0.1)), rows[20]]
     found = deduplicate_lines(with_clashing_columns(documents(spark, rows))).drop("keep_bitmap")
     assert unordered(found.collect()) == unordered(brute_force(rows))
@@ -43,8 +50,12 @@ def test_a_bitmap_holds_only_the_words_that_drop_something(spark):
 
 
 def test_other_columns_pass_through_and_no_python_runs(spark, capsys):
-    docs = with_clashing_columns(documents(spark, [(1, "a long footer"), (2, "x\na long footer"), (3, None)]))
+    docs = with_clashing_columns(
+        documents(spark, [(1, "a long footer"), (2, "x\na long footer"), (3, None)])
+    )
     cleaned = drop_repeated_lines(docs)
     assert cleaned.drop("text").exceptAll(docs.drop("text")).isEmpty()
-    assert {row.doc_id: row.text for row in cleaned.collect()} == {1: "a long footer", 2: "x", 3: None}
+    assert {row.doc_id: row.text for row in cleaned.collect()} == {
+        1: "a long footer", 2: "x", 3: None
+    }
     assert not {"Python", "Arrow"} & set(re.findall("[A-Z][a-z]+", plan_of(cleaned, capsys)))

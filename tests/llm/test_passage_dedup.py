@@ -26,7 +26,9 @@ def test_whole_lines_are_removed_as_by_brute_force(spark):
 
 
 def test_a_paragraph_is_found_however_it_is_wrapped(spark):
-    rows = [(1, "Große Straße ist\nhier\n\nshort"), (2, "😀 é\n \nGROSSE\nstrasse ist hier.\n\nshort")]
+    rows = [
+        (1, "Große Straße ist\nhier\n\nshort"), (2, "😀 é\n \nGROSSE\nstrasse ist hier.\n\nshort")
+    ]
     found = cleaned(spark, rows, Units(PARAGRAPHS, min_words=3, passage_words=None))
     assert sorted(found) == [(1, [], 0, rows[0][1]), (2, [(6, 32)], 26, "😀 é\n \nshort")]
 
@@ -52,7 +54,9 @@ def test_every_passage_of_fifty_words_is_caught_inside_a_line(spark):
 def test_a_text_that_repeats_itself_keeps_its_first_occurrence(spark):
     """Of the single line, its first 32 words stay, and the 18 that can remain at a copy's end."""
     part = prose(20_000, "long")
-    found = {row.doc_id: row.text for row in cleaned(spark, [(1, "la " * 500), (2, f"{part}\n" * 5)])}
+    found = {
+        row.doc_id: row.text for row in cleaned(spark, [(1, "la " * 500), (2, f"{part}\n" * 5)])
+    }
     assert found == {1: "la " * (32 + 18), 2: f"{part}\n"}
 
 

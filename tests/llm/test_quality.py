@@ -44,7 +44,9 @@ def test_base_counts_match_brute_force(spark):
     dice, pieces = random.Random(6), [*"aaabbAé😀#|\x00\x1c\xa0 \r\x0b\t\n\n", *" " * 9]
     rows = [(n, "".join(dice.choices(pieces, k=dice.randrange(600)))) for n in range(200)]
     half_repeated = " ".join(map(str, [*range(25), *range(100, 150), *range(25)]))
-    rows += [*odd_rows(), (300, half_repeated), (301, f"0 1 2 {half_repeated}"), (302, prose(300_000, 0))]
+    rows += [
+        *odd_rows(), (300, half_repeated), (301, f"0 1 2 {half_repeated}"), (302, prose(300_000, 0))
+    ]
     found = judge_quality(with_clashing_columns(documents(spark, rows))).collect()
     expected = [(doc_id, *base_counts(text or "")) for doc_id, text, *_ in rows]
     assert unordered(row[:7] for row in found) == unordered(expected)
@@ -56,7 +58,9 @@ def test_the_divergence_has_its_known_values():
     assert found == pytest.approx([0, 1, 1.5 - 0.75 * math.log2(3)])
 
 
-def test_junk_goes_and_prose_stays_even_when_a_third_of_the_rows_are_one_piece_of_junk(spark, capsys):
+def test_junk_goes_and_prose_stays_even_when_a_third_of_the_rows_are_one_piece_of_junk(
+    spark, capsys
+):
     good = [*clean_rows(), (300, prose(200, 1, "de"), None), (301, prose(200, 2), "rare")]
     junk = [(400 + n, JUNK[n % 4](prose(250, f"junk{n}"))) for n in range(24)]
     junk += [(500, prose(300, 3, "de"), "en"), *[(600 + n, junk[1][1]) for n in range(120)]]
@@ -70,7 +74,9 @@ def test_junk_goes_and_prose_stays_even_when_a_third_of_the_rows_are_one_piece_o
 def test_references_come_from_all_rows_however_they_are_partitioned(spark):
     rows = clean_rows()
     one, many = (learn_references(documents(spark, rows, parts)) for parts in (1, 7))
-    uses = Counter(re.findall(r"\w+", " ".join(text for _, text, lang in rows if lang == "de").lower()))
+    uses = Counter(
+        re.findall(r"\w+", " ".join(text for _, text, lang in rows if lang == "de").lower())
+    )
     ranked = sorted(uses, key=lambda word: (-uses[word], word))[:32]
     assert [word.decode() for word in many["de"].common_words] == ranked
     assert many["de"].word_shares[0] == uses[ranked[0]] / uses.total()
@@ -102,7 +108,9 @@ def test_the_classifier_is_accurate_on_rows_it_has_not_seen(spark, shard_example
     rows = labelled_rows(800)
     docs = with_clashing_columns(documents(spark, [row[:2] for row in rows] + odd_rows()))
     odd_labels = [(None, 1), (1, None), (2, 0), (900, 0), (904, 1), (5000, 1)]
-    labels = spark.createDataFrame([row[::2] for row in rows[:500]] + odd_labels, "doc_id long, quality int")
+    labels = spark.createDataFrame(
+        [row[::2] for row in rows[:500]] + odd_labels, "doc_id long, quality int"
+    )
     model = train_quality_model(docs, labels, max_examples=400, shard_examples=shard_examples)
     found = score_quality(docs, model).collect()
     assert len(found) == docs.count() and all(0 <= row.score <= 1 for row in found)
@@ -118,7 +126,9 @@ def test_held_out_labels_have_no_influence(spark, tmp_path):
         labels = [(n, good ^ (flip and held_out[n])) for n, _, good in rows]
         folder = f"{tmp_path}/{flip}"
         documents(spark, [row[:2] for row in rows]).write.parquet(f"{folder}/documents.parquet")
-        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(
+            f"{folder}/labels.parquet"
+        )
         results.append(sorted(quality_scores(spark, folder).collect()))
     assert results[0] == results[1]
     assert {row.doc_id: row.held_out for row in results[0]} == held_out
@@ -127,5 +137,7 @@ def test_held_out_labels_have_no_influence(spark, tmp_path):
 
 def test_without_labels_every_score_is_one_half(spark):
     docs = documents(spark, [*odd_rows(), (1, prose(300_000, 0))])
-    model = train_quality_model(docs, spark.createDataFrame([], "doc_id long, quality int"), epochs=1)
+    model = train_quality_model(
+        docs, spark.createDataFrame([], "doc_id long, quality int"), epochs=1
+    )
     assert {row.score for row in score_quality(docs, model).collect()} == {0.5}

@@ -122,7 +122,8 @@ def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     def score(term, bag):
         holders = sum(term in other for other in bags)
         idf = math.log(1 + (len(bags) - holders + 0.5) / (holders + 0.5))
-        return idf * bag[term] * (K1 + 1) / (bag[term] + K1 * (1 - B + B * bag.total() / mean_length))
+        norm = K1 * (1 - B + B * bag.total() / mean_length)
+        return idf * bag[term] * (K1 + 1) / (bag[term] + norm)
 
     expected = [sum(score(term, bag) for term in bags[7]) for bag in bags[:7]]
     assert index.scores(index.query(7))[:7] == pytest.approx(expected, rel=1e-5)

@@ -39,12 +39,14 @@ def test_pages_come_back_with_each_revisit_resolved(spark, tmp_path):
         *[(10, "tie", PAGE, 10), (11, "again", PAGE, 10), (None, "no id", PAGE, 10)],
         *[(11, "same id, twice", "y" * 200, None)] * 2,
     ]
-    write_archives(with_clashing_columns(pages(spark, [row[:3] for row in expected])), f"{tmp_path}/a")
+    write_archives(
+        with_clashing_columns(pages(spark, [row[:3] for row in expected])), f"{tmp_path}/a"
+    )
     found = resolve_revisits(read_archives(spark, f"{tmp_path}/a")).select(RESOLVED)
     payloads = [(n, (html or "").encode(), original) for n, _, html, original in expected]
     assert unordered(found.collect()) == unordered(
-        (n, "revisit" if original else "response", len(raw), hashlib.sha256(raw).hexdigest(), original)
-        for n, raw, original in payloads
+        (n, "revisit" if first else "response", len(raw), hashlib.sha256(raw).hexdigest(), first)
+        for n, raw, first in payloads
     )
 
 
@@ -54,7 +56,8 @@ def test_each_record_is_a_gzip_member_and_a_revisit_names_its_response(spark, tm
     for member in members(tmp_path / "a"):
         head, _, block = member.partition(b"\r\n\r\n")
         fields = dict(re.findall(r"([\w-]+): ([^\r]*)", head.decode()))
-        assert head.startswith(b"WARC/1.1\r\n") and block[int(fields["Content-Length"]) :] == b"\r\n\r\n"
+        assert head.startswith(b"WARC/1.1\r\n")
+        assert block[int(fields["Content-Length"]) :] == b"\r\n\r\n"
         assert fields["WARC-Block-Digest"] == f"sha256:{hashlib.sha256(block[:-4]).hexdigest()}"
         assert (PAGE.encode() in block) == (fields["WARC-Type"] == "response")
         records[fields["WARC-Type"]] = fields
@@ -63,7 +66,8 @@ def test_each_record_is_a_gzip_member_and_a_revisit_names_its_response(spark, tm
 
 
 def test_binary_and_huge_payloads_survive_in_files_of_bounded_size(spark, tmp_path):
-    rows = [(n, "u", bytes([n, 255, 0]) * 200_000) for n in range(12)] + [(12, "u", b"z" * 17_000_000)]
+    rows = [(n, "u", bytes([n, 255, 0]) * 200_000) for n in range(12)]
+    rows.append((12, "u", b"z" * 17_000_000))
     write_archives(pages(spark, rows, "binary").coalesce(1), f"{tmp_path}/a", file_bytes=2 << 20)
     assert len(list((tmp_path / "a").glob("*.warc.gz"))) >= 3
     found = read_archives(spark, f"{tmp_path}/a").select("page_id", "url", "payload").collect()
@@ -81,7 +85,9 @@ def test_several_crawls_are_rewritten_with_one_response_per_payload(spark, tmp_p
     for year, rows in crawls.items():
         crawl = pages(spark, [(n, "u", html) for n, html in rows])
         write_archives(crawl, f"{tmp_path}/{year}", captured_at=datetime(year, 1, 1, tzinfo=UTC))
-    rewrite_archives(read_archives(spark, f"{tmp_path}/202*").where("page_id <> 8"), f"{tmp_path}/all")
+    rewrite_archives(
+        read_archives(spark, f"{tmp_path}/202*").where("page_id <> 8"), f"{tmp_path}/all"
+    )
     found = resolve_revisits(read_archives(spark, f"{tmp_path}/all"))
     assert sorted(found.select("page_id", "date", "record_type", "refers_to").collect()) == [
         (1, "2021-01-01T00:00:00Z", "response", None),

@@ -66,4 +66,4 @@ def groups(
 
 
 def _row_bytes(texts: pa.Array) -> np.ndarray:
-    return pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
+    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES

@@ -59,7 +59,7 @@ class Catalogue:
 _CLAUSES = {
     "DENIAL": r"(not|never|no longer|isn t) (\w+ )?(licensed|released|distributed|available) under",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
-    "MIT_NOTICE": "copyright notice and this permission notice (.{1,60} )?shall be included in all copies",
+    "MIT_NOTICE": "copyright notice and this permission notice (.{1,60} )?shall be included",
     "ISC_GRANT": "permission to use copy modify and (or )?distribute this software for any purpose "
     "with or without fee is hereby granted provided that the above copyright notice",
     "ZERO_BSD_GRANT": "permission to use copy modify and or distribute this software for any "
@@ -93,8 +93,8 @@ def _gnu(short: str, long: str, versions: list[str]) -> list[tuple[str, str, str
     name = f"({long} license|{short.lower()})"
     between = "( as published by the free software foundation)?( either)? ?"
     versioned = [
-        (f"{short}-{v}", "copyleft", f"{name}{between}{_version(v)}|{_version(v)} of the gnu {name}")
-        for v in versions
+        (f"{short}-{number}", "copyleft", f"{name}{between}{version}|{version} of the gnu {name}")
+        for number, version in zip(versions, map(_version, versions), strict=True)
     ]
     return [*versioned, (short, "copyleft", name)]
 

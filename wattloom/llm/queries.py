@@ -69,7 +69,8 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack the documents into sequences, and list each piece with a checksum of its ids."""
-    return training_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return training_pieces(docs, tokenizer_dir).drop("ids")
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from tokenizers import Encoding
 
 from wattloom.llm.batches import portions, values
 from wattloom.llm.corpus import text_hash, utf8_of
-from wattloom.llm.encoder import Encoder, share_encoder
+from wattloom.llm.encoder import ENCODING_BYTES, Encoder, share_encoder
 from wattloom.workspace import stored
 
 _WIDENING = 8
@@ -60,7 +60,7 @@ def count_tokens(
     pending, key = texts.where(is_long), F.struct(*_DOCUMENT)
     while True:
         spliced = stored(_splice(_encode(pending, encoder, chunk_chars, overlap_chars)), "splices")
-        done = spliced.where("aligned").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        done = spliced.where("aligned").select("*", F.explode(F.sequence(F.lit(1), "copies")))
         counts = counts.unionByName(done.select(*counts.columns))
         failed = spliced.where(~F.col("aligned")).select(key.alias("failed"))
         if failed.isEmpty():
@@ -73,7 +73,7 @@ def _count_seamless(
     encoder: Broadcast[Encoder], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A text that is a single chunk has no seam, so it needs neither offsets nor a shuffle."""
-    for batch in portions(batches):
+    for batch in portions(batches, ENCODING_BYTES):
         counts = [len(ids) for ids in encoder.value.encode(values(batch["text"]))]
         yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts, pa.int64()))
 
@@ -90,7 +90,8 @@ def _encode(
             for row in batch.to_pylist():
                 text = row["text"].decode(errors="replace")
                 for start in range(0, max(1, len(text) - overlap), step):
-                    chunks.append(row | {"start": start, "text": text[start : start + step + overlap]})
+                    chunk = text[start : start + step + overlap]
+                    chunks.append(row | {"start": start, "text": chunk})
             yield pa.RecordBatch.from_pylist(chunks, _CHUNKS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,12 +137,13 @@ def _splice(chunks: DataFrame) -> DataFrame:
     left_tail = F.lag("tail").over(Window.partitionBy(*_DOCUMENT).orderBy("start"))
     seam = F.array_min(F.array_intersect(F.map_keys("left_tail"), F.map_keys("head")))
     shift = F.try_element_at("left_tail", seam) - F.try_element_at("head", seam)
+    total = F.coalesce(F.sum("shift"), F.lit(0)) + F.max_by("n_tokens", "start")
     return (
         chunks.withColumn("left_tail", left_tail)
         .withColumn("shift", shift)
         .groupBy(*_DOCUMENT, "copies")
         .agg(
-            (F.coalesce(F.sum("shift"), F.lit(0)) + F.max_by("n_tokens", "start")).alias("n_tokens"),
+            total.alias("n_tokens"),
             F.count("*").alias("n_chunks"),
             (F.count("shift") == F.count("*") - 1).alias("aligned"),
         )
