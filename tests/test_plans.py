@@ -9,8 +9,9 @@ from tests.comparison import assert_same_table
 from wattloom import jobs, workspace
 from wattloom.operators import intervals, shapes
 from wattloom.operators.decode import decode_route, valid
+from wattloom.paths import SharedPath
 from wattloom.sources.tables import read_table
-from wattloom.workspace import SHARED_FOLDER_SETTING, output_folder
+from wattloom.workspace import SHARED_FOLDER_SETTING, output_folder, scratch, stored
 
 
 @pytest.fixture
@@ -114,6 +115,19 @@ def test_outputs_go_to_the_folder_that_the_session_names(spark):
     assert output_folder(session, "job", "chosen") == "chosen"
 
 
+def test_scratch_tables_go_with_their_block_unless_they_are_kept(spark):
+    def exist(*tables):
+        return [SharedPath(spark, table.inputFiles()[0]).exists() for table in tables]
+
+    before = stored(spark.range(3), "before")
+    with scratch():
+        with scratch() as keep:
+            working = stored(before, "working")
+            result = keep(working, "result")
+        assert exist(before, working, result) == [True, False, True]
+    assert exist(before, result) == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):

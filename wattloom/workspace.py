@@ -9,13 +9,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.paths import SharedPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
+_scratch_tables: ContextVar[list[SharedPath] | None] = ContextVar("scratch_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,9 +54,32 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed, has a known size, and is read column by column.
     """
-    folder = output_folder(rows.sparkSession, name)
+    return _store(_scratch_tables.get(), rows, name)
+
+
+@contextmanager
+def scratch() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables that are `stored` within the block when it ends.
+
+    Yields a function like `stored` for the results that must outlive the block.
+    """
+    keep, written = partial(_store, _scratch_tables.get()), []
+    token = _scratch_tables.set(written)
+    try:
+        yield keep
+    finally:
+        _scratch_tables.reset(token)
+        for table in written:
+            table.remove()
+
+
+def _store(scratch_tables: list[SharedPath] | None, rows: DataFrame, name: str) -> DataFrame:
+    spark = rows.sparkSession
+    folder = output_folder(spark, name)
     rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    if scratch_tables is not None:
+        scratch_tables.append(SharedPath(spark, folder))
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
