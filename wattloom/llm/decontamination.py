@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattloom.llm.corpus import document_key, unused_name
 from wattloom.llm.positional_index import PositionalIndex
 from wattloom.llm.spans import merge_spans
-from wattloom.workspace import stored
+from wattloom.workspace import scratch, stored
 
 WINDOW_WORDS = 10
 _ROW = ["shard", "ordinal"]
@@ -56,7 +56,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The rows of `docs` in which `find_contamination` hits no word."""
-    matches = PositionalIndex.build(docs).search(benchmark, window, slop)
     name = unused_name(docs, "contaminated")
-    found = matches.select(F.struct("doc_id", "text_hash").alias(name)).distinct()
-    return docs.join(stored(found, "contaminated"), document_key() == F.col(name), "left_anti")
+    with scratch() as keep:
+        matches = PositionalIndex.build(docs).search(benchmark, window, slop)
+        keys = matches.select(F.struct("doc_id", "text_hash").alias(name))
+        contaminated = keep(keys.distinct(), "contaminated")
+    return docs.join(contaminated, document_key() == F.col(name), "left_anti")

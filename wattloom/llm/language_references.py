@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -16,7 +16,7 @@ from wattloom.llm.batches import portions, values
 from wattloom.llm.corpus import text_hash, utf8_of
 from wattloom.llm.text_statistics import class_counts
 from wattloom.llm.words import Words
-from wattloom.workspace import stored
+from wattloom.workspace import scratch, stored
 
 MAX_LANGUAGES = 512
 # A text with more copies than this share of the corpus counts once, lest it become the norm.
@@ -64,7 +64,13 @@ def learn_references(
     `MAX_LANGUAGES` largest languages.
     """
     counts = _weighted_texts(docs).mapInArrow(_count, from_arrow_schema(_COUNTS))
-    counts = stored(counts, "language-counts")
+    with scratch():
+        languages = _summarise(stored(counts, "language-counts"), common_words, min_words)
+        largest = languages.orderBy(F.desc("words"), "lang").limit(MAX_LANGUAGES)
+        return {language.lang: _as_reference(language) for language in largest.collect()}
+
+
+def _summarise(counts: DataFrame, common_words: int, min_words: int) -> DataFrame:
     words, total = counts.where(F.col("class").isNull()), F.round(F.sum("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     common = (
@@ -75,25 +81,23 @@ def learn_references(
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "uses"))).alias("common"))
     )
-    languages = (
+    return (
         words.groupBy("lang")
         .agg(total.alias("words"))
         .where(F.col("words") >= min_words)
         .join(common, "lang")
         .join(_median_shares(counts.where(F.col("class").isNotNull())), "lang")
-        .orderBy(F.desc("words"), "lang")
-        .limit(MAX_LANGUAGES)
     )
-    references = {}
-    for language in languages.collect():
-        uses = [entry.uses for entry in language.common]
-        binned = np.bincount(word_bins(len(uses)), [*uses, max(0, language.words - sum(uses))])
-        references[language.lang] = LanguageReference(
-            np.array(language.shares) / max(1, sum(language.shares)),
-            [bytes(entry.word) for entry in language.common],
-            binned / binned.sum(),
-        )
-    return references
+
+
+def _as_reference(language: Row) -> LanguageReference:
+    uses = [entry.uses for entry in language.common]
+    binned = np.bincount(word_bins(len(uses)), [*uses, max(0, language.words - sum(uses))])
+    return LanguageReference(
+        np.array(language.shares) / max(1, sum(language.shares)),
+        [bytes(entry.word) for entry in language.common],
+        binned / binned.sum(),
+    )
 
 
 def _weighted_texts(docs: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from wattloom.llm.near_links import WORD, find_suspects, link_suspects
 from wattloom.llm.order_minhash import OrderMinHash
 from wattloom.llm.words import Words, fold_case
 from wattloom.operators.components import lowest_connected
-from wattloom.workspace import stored
+from wattloom.workspace import scratch, stored
 
 BLOCK_TEXTS = 256
 BLOCK_WORDS = 1 << 20
@@ -66,23 +66,25 @@ def drop_near_duplicates(
 
 def _classes(docs: DataFrame, method: OrderMinHash, block_texts: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), text_hash(), utf8_of())
+    with scratch() as keep:
+        members = keep(_connect(texts, method, block_texts), "classes")
+    ranked = members.withColumn("no_id", F.isnull("doc_id"))
+    return with_first(ranked, ["root"], ["no_id", *_DOCUMENT, "row"]).select(
+        *_DOCUMENT,
+        F.col("first_doc_id").alias("class_id"),
+        (F.col("row") == F.col("first_row")).alias("keep"),
+    )
+
+
+def _connect(texts: DataFrame, method: OrderMinHash, block_texts: int) -> DataFrame:
+    """Each numbered `row`, with a `root` that the rows of one class share."""
     rows = _number_texts(texts, method)
     nodes = rows.where(F.col("row") == F.col("node"))
     suspects = find_suspects(nodes, method).join(nodes.select("node", "sketch", *_DOCUMENT), "node")
     links = link_suspects(_with_words(suspects, texts), method, block_texts, BLOCK_WORDS)
     roots = lowest_connected(links, "node", "other")
     members = join_per_key(rows.drop("sketch"), roots, "node", is_hot(rows, "node"), "left")
-    members = members.select(
-        F.coalesce("root", "node").alias("root"),
-        F.col("doc_id").isNull().alias("no_id"),
-        *_DOCUMENT,
-        "row",
-    )
-    return with_first(stored(members, "classes"), ["root"], ["no_id", *_DOCUMENT, "row"]).select(
-        *_DOCUMENT,
-        F.col("first_doc_id").alias("class_id"),
-        (F.col("row") == F.col("first_row")).alias("keep"),
-    )
+    return members.select(F.coalesce("root", "node").alias("root"), *_DOCUMENT, "row")
 
 
 def _number_texts(texts: DataFrame, method: OrderMinHash) -> DataFrame:

@@ -27,7 +27,7 @@ from wattloom.llm.batches import groups, portions, values
 from wattloom.llm.corpus import text_hash, text_of, utf8_of
 from wattloom.llm.postings import Postings, posting_lists
 from wattloom.llm.words import Words
-from wattloom.workspace import broadcast_if_small, output_folder
+from wattloom.workspace import broadcast_if_small, stored
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SHARD_BITS = 32
@@ -48,13 +48,13 @@ class PositionalIndex:
     def build(
         cls, docs: DataFrame, folder: str | None = None, shard_bytes: int = 8 << 20
     ) -> PositionalIndex:
-        """Index every word of every row into `folder`, which must not exist yet."""
-        spark, schema = docs.sparkSession, from_arrow_schema(_ROWS)
-        folder = output_folder(spark, "positional-index", folder)
+        """Index every word of every row into a new `folder`, or else into the shared one."""
         texts = docs.select(F.col("doc_id").cast("long"), text_hash(), utf8_of())
-        rows = texts.mapInArrow(partial(_index_shards, shard_bytes), schema)
+        rows = texts.mapInArrow(partial(_index_shards, shard_bytes), from_arrow_schema(_ROWS))
+        if folder is None:
+            return cls(stored(rows, "positional-index"))
         rows.write.parquet(folder, compression="zstd")
-        return cls(spark.read.schema(schema).parquet(folder))
+        return cls(docs.sparkSession.read.parquet(folder))
 
     def documents(self) -> DataFrame:
         """Each indexed row: `shard` and `ordinal` identify it; `doc_id`, `text_hash`, `n_words`."""

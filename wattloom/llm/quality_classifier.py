@@ -25,7 +25,7 @@ from wattloom.llm.batches import groups, portions, values
 from wattloom.llm.corpus import share, utf8_of
 from wattloom.llm.vectors import BLOCKS_SCHEMA, sum_blocks, to_blocks
 from wattloom.llm.words import NON_SPACE, PUNCTUATION, Words
-from wattloom.workspace import stored
+from wattloom.workspace import scratch, stored
 
 
 @dataclass(frozen=True)
@@ -112,19 +112,10 @@ def train_quality_model(
     broadcast. Null ids and labels are ignored, conflicting labels of an id are averaged, and an id
     with several rows contributes one of its texts. Without examples every score is 0.5.
     """
-    examples = stored(_examples(docs, labels, max_examples), "quality-examples")
-    shards = max(1, math.ceil(examples.count() / shard_examples))
-    dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
-    state = np.zeros((2, features.size))
-    for epoch in range(epochs):
-        start = docs.sparkSession.sparkContext.broadcast(state)
-        changes = (
-            dealt.repartitionById(shards, "shard")
-            .sortWithinPartitions("shard", F.xxhash64("doc_id", F.lit(epoch)))
-            .mapInArrow(partial(_learn_shards, features, rule, start), BLOCKS_SCHEMA)
-        )
-        state = state + sum_blocks(changes, state.size).reshape(state.shape) / shards
-        start.destroy()
+    with scratch():
+        examples = stored(_examples(docs, labels, max_examples), "quality-examples")
+        shards = max(1, math.ceil(examples.count() / shard_examples))
+        state = _fit(examples, shards, features, rule, epochs)
     return QualityModel(features, rule.weights(*state).astype(np.float32))
 
 
@@ -154,6 +145,23 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
+def _fit(
+    examples: DataFrame, shards: int, features: Features, rule: Ftrl, epochs: int
+) -> np.ndarray:
+    dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+    state = np.zeros((2, features.size))
+    for epoch in range(epochs):
+        start = examples.sparkSession.sparkContext.broadcast(state)
+        changes = (
+            dealt.repartitionById(shards, "shard")
+            .sortWithinPartitions("shard", F.xxhash64("doc_id", F.lit(epoch)))
+            .mapInArrow(partial(_learn_shards, features, rule, start), BLOCKS_SCHEMA)
+        )
+        state = state + sum_blocks(changes, state.size).reshape(state.shape) / shards
+        start.destroy()
+    return state
+
+
 def _learn_shards(
     features: Features, rule: Ftrl, start: Broadcast[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

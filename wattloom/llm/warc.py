@@ -12,6 +12,7 @@ import gzip
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import batched
+from multiprocessing.pool import ThreadPool
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from wattloom.llm.corpus import utf8_of
 from wattloom.llm.hot_keys import with_first
 from wattloom.llm.warc_format import DIGEST_LABEL, format_record, parse_records
 from wattloom.paths import SharedPath
-from wattloom.workspace import stored
+from wattloom.workspace import scratch, stored
 
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 64 << 20
@@ -31,6 +32,7 @@ _CAPTURE = ["page_id", "date", "url"]
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _GZIP_LEVEL = 4
 _RECORDS_PER_BATCH = 256
+_RENAMES_AT_ONCE = 16
 _RECORDS = pa.schema(
     {"page_id": pa.int64()}
     | dict.fromkeys(["url", "date", "record_type", "stated_digest"], pa.string())
@@ -62,7 +64,8 @@ def write_archives(
         F.format_string(_HTTP_HEAD, F.octet_length(payload)).cast("binary").alias("http_head"),
         payload.alias("payload"),
     )
-    _write(captures, folder, min_revisit_bytes, file_bytes)
+    with scratch():
+        _write(captures, folder, min_revisit_bytes, file_bytes)
 
 
 def rewrite_archives(
@@ -77,13 +80,15 @@ def rewrite_archives(
     payloads the first stays, as in `write_archives`, by `page_id`, date and URL; the others and all
     revisits then name it. A revisit whose response is missing keeps only its digest.
     """
-    records, columns = stored(records, "warc-records"), [*_CAPTURE, "http_head"]
-    is_revisit = F.col("record_type") == "revisit"
-    responses = records.where(~is_revisit).select(*columns, _digest_of("payload"), "payload")
+    columns, is_revisit = [*_CAPTURE, "http_head"], F.col("record_type") == "revisit"
     digest = F.coalesce(F.concat(F.lit(DIGEST_LABEL), "payload_digest"), "stated_digest")
-    revisits = resolve_revisits(records).where(is_revisit).select(*columns, digest.alias("digest"))
-    captures = responses.unionByName(revisits, allowMissingColumns=True)
-    _write(captures, folder, min_revisit_bytes, file_bytes)
+    with scratch():
+        parsed = stored(records, "warc-records")
+        responses = parsed.where(~is_revisit).select(*columns, _digest_of("payload"), "payload")
+        revisits = resolve_revisits(parsed).where(is_revisit)
+        revisits = revisits.select(*columns, digest.alias("digest"))
+        captures = responses.unionByName(revisits, allowMissingColumns=True)
+        _write(captures, folder, min_revisit_bytes, file_bytes)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,9 +142,9 @@ def _write(captures: DataFrame, folder: str, min_revisit_bytes: int, file_bytes:
         folder, compression="none", lineSep="\0"
     )
     written = SharedPath(captures.sparkSession, folder)
-    for name in written.names():
-        if name.endswith(".txt"):
-            (written / name).rename(written / f"{name.removesuffix('.txt')}.warc.gz")
+    stems = [name.removesuffix(".txt") for name in written.names() if name.endswith(".txt")]
+    with ThreadPool(_RENAMES_AT_ONCE) as pool:
+        pool.map(lambda stem: (written / f"{stem}.txt").rename(written / f"{stem}.warc.gz"), stems)
 
 
 def _with_original(headers: DataFrame, digest: str, fields: list[str]) -> DataFrame:
