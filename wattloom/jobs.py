@@ -34,9 +34,4 @@ def _find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 _JOBS = _find_jobs()
 __all__ = sorted(_JOBS)
-
-
-def __getattr__(name: str) -> Callable[..., DataFrame]:
-    if name not in _JOBS:
-        raise AttributeError(f"There is no job named {name}")
-    return _JOBS[name]
+globals().update(_JOBS)
