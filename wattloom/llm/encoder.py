@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import pairwise
@@ -11,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -21,8 +24,11 @@ from wattloom.llm.corpus import share
 from wattloom.llm.words import cut_bytes
 
 ID = np.dtype("<u4")
-_CACHED_WORDS = 400_000
-_WORDS_PER_CALL = 256
+# Each call goes through the whole cache, so it should be given about this much text.
+ENCODING_BYTES = 4 << 20
+_CACHE = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
+_CACHE_BYTES = 24 << 20
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # The normalisers and pre-tokenisers that are known never to look across a cut of `_word_cuts`.
 _LOCAL_NORMALISERS = (
@@ -39,6 +45,7 @@ _LOCAL_SPLITTERS = (
         "invert": True,
     },
 )
+_BYTE_MAPPING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
 _WORD_ENDS = " \n.,"
 # The last byte but one of each white-space character that takes several bytes in UTF-8.
 _INSIDE_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -62,7 +69,7 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._by_word = _encodes_words_apart(json.loads(definition))
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = pa.RecordBatch.from_pylist([], _CACHE)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -82,29 +89,47 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         words = cut_bytes(data, cuts).dictionary_encode()
-        encoded = self._ids_of(values(words.dictionary)).take(words.indices)
+        encoded = self._ids_of(words.dictionary).take(words.indices)
         _, offsets, ids = encoded.buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)].tolist()
         return [np.frombuffer(ids[start:stop], ID) for start, stop in pairwise(bounds)]
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        cache = self._cache
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         # Common words are met early, so it is the latest entries that make room.
-        if len(cache) > _CACHED_WORDS:
-            for _ in range(len(cache) - _CACHED_WORDS * 3 // 4):
-                cache.popitem()
-        new = [word for word in words if word not in cache]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            cache.update(zip(some, self._encode_apart(some), strict=True))
-        return pa.array([cache[word] for word in words], pa.large_binary())
-
-    def _encode_apart(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode(errors="replace") for word in words]
-        encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID.itemsize
-        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+        while self._cache.nbytes > _CACHE_BYTES:
+            self._cache = self._cache[: len(self._cache) * 3 // 4]
+        places = pc.index_in(self._cache["word"], words).fill_null(len(words)).to_numpy()
+        entries = np.full(len(words) + 1, -1)
+        entries[places] = np.arange(len(places))
+        new = np.flatnonzero(entries[:-1] < 0)
+        entries[new] = len(self._cache) + np.arange(len(new))
+        added = [words.take(new), self._encode_new(values(words.take(new)))]
+        self._cache = pa.concat_batches([self._cache, pa.record_batch(added, schema=_CACHE)])
+        return self._cache["ids"].take(entries[:-1])
+
+    def _encode_new(self, words: list[bytes]) -> list[bytes]:
+        """A run of Latin letters is a single pre-token, so it can go straight to the model."""
+        tokenize, spelling = self.tokenizer.model.tokenize, self._spelling
+        encoded = []
+        for word in words:
+            text = word.decode(errors="replace")
+            if spelling and _LATIN_WORD.fullmatch(text):
+                ids = [token.id for token in tokenize(text.translate(spelling))]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            encoded.append(struct.pack(f"<{len(ids)}I", *ids))
+        return encoded
+
+    @cached_property
+    def _spelling(self) -> list[str]:
+        """What the model gets to see of each Latin-1 letter, and of a space before a word."""
+
+        def seen(text: str) -> str:
+            if self.tokenizer.normalizer:
+                text = self.tokenizer.normalizer.normalize_str(text)
+            return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+        return [seen(chr(code) + "a")[:-1] for code in range(256)] if self._by_word else []
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
@@ -125,14 +150,16 @@ def _encodes_words_apart(definition: dict) -> bool:
         step = definition[stage]
         return step.get(parts, [step]) if step else []
 
-    splitters = steps("pre_tokenizer", "pretokenizers")[:1]
+    first, *later = steps("pre_tokenizer", "pretokenizers") or [{}]
     return (
         all(step in _LOCAL_NORMALISERS for step in steps("normalizer", "normalizers"))
-        and any(known.items() <= step.items() for known in _LOCAL_SPLITTERS for step in splitters)
+        and any(known.items() <= first.items() for known in _LOCAL_SPLITTERS)
+        and all(_BYTE_MAPPING.items() <= step.items() for step in later)
         and not any(
             token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
+            or token["content"].isalpha()
             or set(token["content"]) & set(_WORD_ENDS)
             for token in definition["added_tokens"]
         )

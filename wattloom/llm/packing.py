@@ -116,11 +116,7 @@ def _pack_shards(
     end = np.array([end_id], ID).tobytes()
     for shard in portions(batches, shard_bytes):
         doc_ids, texts = shard["doc_id"].to_pylist(), values(shard["text"])
-        encoded = [
-            ids.tobytes() + end
-            for at in text_slices(shard["text"])
-            for ids in encoder.value.encode(texts[at])
-        ]
+        encoded = [ids.tobytes() + end for ids in encoder.value.encode(texts)]
         lengths = np.array([len(ids) // ID.itemsize for ids in encoded])
         index = ShardIndex(texts, statistics.value)
         for text, score in _retrieval_order(index, lengths, sequences.room, window):
