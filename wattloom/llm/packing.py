@@ -56,26 +56,27 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("long"), utf8_of())
     corpus = corpus_statistics(texts)
     shards = max(1, math.ceil((corpus.text_bytes + corpus.documents * ROW_BYTES) / shard_bytes))
+    partitions = shuffle_partitions(spark)
     statistics = share(spark, corpus)
     encoder = share_encoder(spark, tokenizer_path)
     pack = partial(_pack_shards, statistics, encoder, end_id, window, shard_bytes)
     return (
-        texts.withColumn("route", _route(statistics, shards))
-        .repartition(min(shards, shuffle_partitions(spark)), "route")
+        texts.withColumn("route", _route(statistics, max(shards, partitions)))
+        .repartition(min(shards, partitions), "route")
         .sortWithinPartitions("route", "doc_id", "text")
         .mapInArrow(pack, from_arrow_schema(_PIECES))
     )
 
 
-def _route(statistics: Broadcast[CorpusStatistics], shards: int) -> Column:
-    """The key term, salted where more documents have it than a shard holds."""
+def _route(statistics: Broadcast[CorpusStatistics], parts: int) -> Column:
+    """The key term, salted where it could draw more than one of so many parts of the corpus."""
 
     @F.arrow_udf("long")
     def route(texts: pa.Array, salts: pa.Array) -> pa.Array:
         corpus = statistics.value
         terms = np.concatenate([key_terms(values(texts[at]), corpus) for at in text_slices(texts)])
-        share = np.where(terms == 0, 1, corpus.frequency(terms) / corpus.documents)
-        return pa.array(terms + salts.to_numpy() % np.ceil(share * shards).astype(np.int64))
+        holders = np.where(terms == 0, 1, corpus.frequency(terms) / corpus.documents)
+        return pa.array(terms + salts.to_numpy() % np.ceil(holders * parts).astype(np.int64))
 
     return route("text", F.xxhash64("doc_id", "text"))
 
