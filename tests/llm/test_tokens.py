@@ -80,7 +80,8 @@ def test_spliced_counts_equal_those_of_whole_texts(spark, path):
 def test_every_id_is_packed_exactly_once_without_gaps(spark, window):
     rows = [(n, prose(n % 70, n)) for n in range(150)] + [(200, prose(9000, 0)), *odd_rows()]
     docs = with_clashing_columns(documents(spark, rows))
-    pieces = pack_documents(docs, WORD_TOKENIZER, 2, window, shard_bytes=8_000).collect()
+    packed = pack_documents(docs, WORD_TOKENIZER, 2, window, shard_bytes=8_000)
+    pieces = packed.coalesce(2).collect()
 
     filled, unpacked = Counter(), []
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):

@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -64,6 +64,7 @@ def pack_documents(
         texts.withColumn("route", _route(statistics, max(shards, partitions)))
         .repartition(min(shards, partitions), "route")
         .sortWithinPartitions("route", "doc_id", "text")
+        .withColumn("partition", F.spark_partition_id())
         .mapInArrow(pack, from_arrow_schema(_PIECES))
     )
 
@@ -113,9 +114,9 @@ def _pack_shards(
     shard_bytes: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    sequences = _Sequences(window, TaskContext.get().partitionId() << _SEQUENCE_BITS)
-    end = np.array([end_id], ID).tobytes()
+    sequences, end = None, np.array([end_id], ID).tobytes()
     for shard in portions(batches, shard_bytes):
+        sequences = sequences or _Sequences(window, shard["partition"][0].as_py() << _SEQUENCE_BITS)
         doc_ids, texts = shard["doc_id"].to_pylist(), values(shard["text"])
         encoded = [ids.tobytes() + end for ids in encoder.value.encode(texts)]
         lengths = np.array([len(ids) // ID.itemsize for ids in encoded])
