@@ -15,6 +15,7 @@ from wattloom.llm.quality_classifier import Ftrl, score_quality, train_quality_m
 from wattloom.llm.quality_rules import drop_low_quality, jensen_shannon, judge_quality
 from wattloom.llm.queries import quality_scores
 
+RARE_LANGUAGE = " ".join(f"слово{chr(0x430 + n % 30) * (n // 30)}{n}" for n in range(90))
 JUNK = [
     lambda text: text.upper(),
     lambda text: text.replace(" ", "$$$ "),
@@ -61,7 +62,7 @@ def test_the_divergence_has_its_known_values():
 def test_junk_goes_and_prose_stays_even_when_a_third_of_the_rows_are_one_piece_of_junk(
     spark, capsys
 ):
-    good = [*clean_rows(), (300, prose(200, 1, "de"), None), (301, prose(200, 2), "rare")]
+    good = [*clean_rows(), (300, prose(200, 1, "de"), None), (301, RARE_LANGUAGE, "rare")]
     junk = [(400 + n, JUNK[n % 4](prose(250, f"junk{n}"))) for n in range(24)]
     junk += [(500, prose(300, 3, "de"), "en"), *[(600 + n, junk[1][1]) for n in range(120)]]
     docs = with_clashing_columns(documents(spark, good + junk))

@@ -3,7 +3,7 @@
 Two histograms of each document, of character classes and of its language's common words, are
 compared with that language's reference by Jensen-Shannon distance, from 0 (equal) to 1. Shouting
 and symbol spam move the first; keyword lists, menus and stuffing move the second. A document whose
-`lang` is null or has no reference is compared with the nearest one. If there is none at all, the
+`lang` is null is compared with the nearest reference. If its language is too rare to have one, the
 distances are null and the base rules alone decide.
 
 Short texts stray by chance, so two guards protect them: a histogram with too few observations is
@@ -121,7 +121,7 @@ def _divergences(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the divergences of both histograms from its reference, and their bin counts."""
     divergences, bins = np.full((len(langs), 2), np.inf), np.zeros((len(langs), 2))
-    unknown = np.array([lang not in references for lang in langs])
+    unknown = np.array([lang is None for lang in langs])
     (codes, vocabulary), owners = words.coded(), words.owners()
     for lang, reference in references.items():
         applies = unknown | (langs == lang)
