@@ -13,27 +13,11 @@ from dataclasses import dataclass
 # Kinds of licence, from the least restrictive to the most.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
 
-# A sentence without any of these word stems is not about licensing.
-LEGAL_STEMS = (
-    "licen",
-    "copyright",
-    "©",
-    "rights reserved",
-    "permission",
-    "warrant",
-    "distribut",
-    "public domain",
-    "creative commons",
-    "liab",
-    "acknowledg",
-    "misrepresent",
-    "released under",
-    "available under",
-    "gpl",
-    "cc by",
-    "cc-by",
-    "cc0",
-)
+# Every sentence about licensing holds one of these. Looking for them first saves most of the work.
+_STEMS = """
+    licen copyright © reserved permission warrant distribut domain commons liab acknowledg
+    misrepresent released available published gpl cc0 cc-by
+""".split() + ["cc by"]
 
 
 @dataclass(frozen=True)
@@ -45,7 +29,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class Catalogue:
-    """Both are in order of precedence. A sentence that one rule uses is gone for later rules."""
+    """Earlier entries take precedence. A sentence that one rule uses is gone for later rules."""
 
     clauses: dict[str, str]
     """Sentences of licence texts. A sentence is the first of these that it matches."""
@@ -53,6 +37,9 @@ class Catalogue:
     names: dict[str, str]
     """A sentence that is no clause but a `grant` gets the identifier of each licence it names."""
     rules: tuple[Rule, ...]
+    stems: tuple[str, ...] = tuple(_STEMS)
+    legal: str = r"licens\w*|copyright\w*|warrant(y|ies)|redistribut\w*|liability|public domain"
+    """A sentence that matches this, but nothing above, is reported as unknown."""
 
 
 # Distinctive phrases of the standard licence texts.

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.barrier import computed_once
 from wattloom.llm.corpus import text_of
-from wattloom.llm.license_catalogue import CATEGORIES, DEFAULT_CATALOGUE, LEGAL_STEMS, Catalogue
+from wattloom.llm.license_catalogue import CATEGORIES, DEFAULT_CATALOGUE, Catalogue
 
 UNKNOWN = "UNKNOWN"
 _OTHER = "-"
 # A single line break ends no sentence, since licence texts are wrapped. Nor does the dot of "v.".
 _SENTENCE_END = r"[.!?](?<! v\.)[\"')]*+(?:\s|$)|:[ \t\r]*+\n|\n[ \t\r#*/]*+\n"
+_BETWEEN_WORDS = r"(?:[^a-z0-9.©]|(?<!\d)\.|\.(?!\d))++"
 _LIST_MARK = r"^\P{L}*+\p{L}?\P{L}*+$"
 
 
@@ -37,10 +38,9 @@ def scan_licenses(docs: DataFrame, catalogue: Catalogue = DEFAULT_CATALOGUE) ->
     A text with no licence, such as a null or empty one, has a null `license` and `category`.
     """
     lowered, sequence, licenses = F.col("lowered"), F.col("sequence"), F.col("licenses")
-    sentences = F.when(_is_legal(lowered), F.split(lowered, _SENTENCE_END))
-    identified = F.transform(
-        F.transform(sentences, _normalise), lambda sentence: _identify(sentence, catalogue)
-    )
+    sentences = F.when(_has_stem(lowered, catalogue), F.split(lowered, _SENTENCE_END))
+    normalised = F.transform(sentences, lambda sentence: _normalise(sentence, catalogue))
+    identified = F.transform(normalised, lambda sentence: _identify(sentence, catalogue))
     ranks = {rule.license: CATEGORIES.index(rule.category) for rule in catalogue.rules}
     rank_of = F.create_map(*[F.lit(part) for entry in ranks.items() for part in entry])
     strictest = F.array_max(F.transform(licenses, lambda name: rank_of[name]))
@@ -58,18 +58,15 @@ def scan_licenses(docs: DataFrame, catalogue: Catalogue = DEFAULT_CATALOGUE) ->
     )
 
 
-def _is_legal(lowered: Column) -> Column:
-    """A line may break between the words of a stem, so only the longest of them is looked for."""
-    stems = {stem if len(stem) < 8 else max(stem.split(), key=len) for stem in LEGAL_STEMS}
-    return reduce(or_, map(lowered.contains, sorted(stems)))
+def _has_stem(lowered: Column, catalogue: Catalogue) -> Column:
+    return reduce(or_, map(lowered.contains, catalogue.stems))
 
 
-def _normalise(sentence: Column) -> Column:
+def _normalise(sentence: Column, catalogue: Catalogue) -> Column:
     """Its words if it may be about licensing, null for a list's numbering, and else empty."""
-    words = F.trim(F.regexp_replace(sentence, r"(?:[^a-z0-9.©]|(?<!\d)\.|\.(?!\d))++", " "))
-    return F.when(_is_legal(sentence), F.replace(words, F.lit("licenc"), F.lit("licens"))).when(
-        ~sentence.rlike(_LIST_MARK), ""
-    )
+    words = F.trim(F.regexp_replace(sentence, _BETWEEN_WORDS, " "))
+    respelled = F.replace(words, F.lit("licenc"), F.lit("licens"))
+    return F.when(_has_stem(sentence, catalogue), respelled).when(~sentence.rlike(_LIST_MARK), "")
 
 
 def _identify(sentence: Column, catalogue: Catalogue) -> Column:
@@ -86,7 +83,7 @@ def _identify(sentence: Column, catalogue: Catalogue) -> Column:
     return (
         choice.when(sentence.rlike(_whole_words(catalogue.grant)), named)
         .when(sentence.rlike(r"©|\bcopyright (c |\d)"), "<COPYRIGHT>")
-        .when(sentence.rlike("|".join(LEGAL_STEMS)), f"<{UNKNOWN}>")
+        .when(sentence.rlike(_whole_words(catalogue.legal)), f"<{UNKNOWN}>")
         .otherwise(_OTHER)
     )
 
