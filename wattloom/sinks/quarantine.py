@@ -18,11 +18,16 @@ def append_screened(
     decoded: DataFrame, columns: Sequence[Column | str], sink: Sink, quarantine: Sink, load: str
 ) -> None:
     """Quarantine the invalid messages and append `columns` of the valid ones, in one pass."""
+    append_marked(mark_rejected(decoded, columns), sink, quarantine, load)
+
+
+def append_marked(marked: DataFrame, sink: Sink, quarantine: Sink, load: str) -> None:
+    """A folder parts the messages as it writes them; other sinks need them cached."""
     if isinstance(sink, FolderSink):
-        sink.append_apart(mark_rejected(decoded, columns), quarantine, load)
-        return
-    with screened(decoded, columns, quarantine, load) as rows:
-        sink.append(rows, load)
+        sink.append_apart(marked, quarantine, load)
+    else:
+        with cached(marked):
+            sink.append(set_aside(marked, quarantine, load), load)
 
 
 @contextmanager

@@ -23,7 +23,7 @@ from wattloom.operators.runs import drop_unchanged
 from wattloom.operators.series import Series, highest_before, total_before
 from wattloom.sinks import Sink
 from wattloom.sinks.folder import ASIDE
-from wattloom.sinks.quarantine import mark_rejected, set_aside
+from wattloom.sinks.quarantine import append_marked, mark_rejected, set_aside
 from wattloom.sources.streams import MAX_KAFKA_PARTITIONS
 from wattloom.streaming.runner import MicroBatch, Runner
 
@@ -37,13 +37,16 @@ def start_screened_append(
     sink: Sink,
     quarantine: Sink,
     runner: Runner,
-    step: Step = lambda rows, batch: rows,
+    step: Step | None = None,
 ) -> StreamingQuery:
     """Quarantine invalid messages, and append `columns` of the others after passing `step`."""
 
     def deliver(batch: MicroBatch) -> None:
-        rows = set_aside(batch.cache(batch.rows), quarantine, batch.load)
-        sink.append(step(rows, batch), batch.load)
+        if step is None:
+            append_marked(batch.rows, sink, quarantine, batch.load)
+        else:
+            rows = set_aside(batch.cache(batch.rows), quarantine, batch.load)
+            sink.append(step(rows, batch), batch.load)
 
     return runner.start(mark_rejected(observed(decoded), columns), deliver)
 
