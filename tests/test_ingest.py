@@ -57,6 +57,33 @@ def test_a_message_that_two_jobs_set_aside_is_recovered_once(spark, tables, tmp_
     assert rows_of(stored(spark, tmp_path, "unrecovered"), "seq") == [(2,)]
 
 
+def test_a_replay_combines_its_repairs_and_delivers_each_reading_once(spark, tables, tmp_path):
+    def bare(row, topic):
+        return row | {"msg_key": topic}
+
+    spare = "zigbee2mqtt/temp_ spare\n"
+    cases = [
+        (bare(message(0, at(), "", ' [{"battery":7}] '), spare), "bad_key", None, "temperature"),
+        (message(1, at(), METER_TOPIC, '[{"apparent_power":5}]'), "bad_body", None, "meter"),
+        (bare(message(2, at(), "", "online"), "zigbee2mqtt/bridge"), "bad_key", None, "unrouted"),
+        (bare(message(3, at(), "", {}), f" {KITCHEN}"), "bad_key", "bad_key", "rejected"),
+        (message(4, at(), "zigbee2mqtt/temp_", {}), "no_room", "no_room", "rejected"),
+        (message(5, at(), spare, "[{},{}]"), "no_room", "bad_body", "rejected"),
+        (message(6, at(), KITCHEN, "[[{}]]"), "bad_body", "bad_body", "rejected"),
+        (message(7, at(), KITCHEN, '[{"device":1}]'), "bad_body", "bad_field", "rejected"),
+    ]
+    folder = tables(telemetry=[case[0] for case in cases])
+    for _ in range(2):
+        jobs.quarantine_invalid_messages(spark, folder, str(tmp_path))
+        report = jobs.quarantine_replay(spark, folder, str(tmp_path))
+    found = rows_of(report, "seq", "original_reason", "remaining_reason", "outcome")
+    assert found == [(row["seq"], *fate) for row, *fate in cases]
+    filled = rows_of(report, "seq", "room", "battery", "voltage", "apparent_power")[:3]
+    assert filled == [(0, " spare\n", 7, 0, None), (1, None, None, None, 5), (2, *[None] * 4)]
+    kept = rows_of(stored(spark, tmp_path, "replay_outcomes"), "seq", "ts", "msg_key", "msg_value")
+    assert kept == [tuple(case[0].values()) for case in cases]
+
+
 def test_the_written_tables_are_input_for_the_reports(spark, tables, tmp_path):
     folder, output = tables(telemetry=MESSAGES), str(tmp_path)
     for job in (jobs.meter_normalisation, jobs.temperature_history, jobs.temperature_history):

@@ -61,8 +61,13 @@ def unwrap(telemetry: DataFrame, routing: Routing = DEFAULT_ROUTING) -> DataFram
 
 def decode_telemetry(telemetry: DataFrame, routing: Routing = DEFAULT_ROUTING) -> DataFrame:
     """Add `topic`, `route`, `feed_key`, `reason` and the typed body of each route."""
+    return decode_unwrapped(unwrap(telemetry, routing))
+
+
+def decode_unwrapped(messages: DataFrame) -> DataFrame:
+    """Replace the `body` that `unwrap` gave with the typed body of each route."""
     bodies = [(body, f"route = '{route}'") for route, body in ROUTE_BODIES.items()]
-    return _decode_bodies(unwrap(telemetry, routing), "body", bodies).drop("body")
+    return _decode_bodies(messages, "body", bodies).drop("body")
 
 
 def decode_route(telemetry: DataFrame, route: str, routing: Routing = DEFAULT_ROUTING) -> DataFrame:

@@ -44,18 +44,25 @@ def quarantine_room_recovery(
     `unrecovered` with its new reason.
     """
     folder = output_folder(spark, "quarantine_room_recovery", output_dir)
-    quarantine, recovered, unrecovered = (
-        FolderSink(f"{folder}/{name}")
-        for name in ("quarantine", "recovered_temperatures", "unrecovered")
+    recovered, unrecovered = (
+        FolderSink(f"{folder}/{name}") for name in ("recovered_temperatures", "unrecovered")
     )
-    if not quarantine.loads(spark):
-        quarantine_invalid_messages(spark, data_dir, folder)
-
-    pending = quarantine.read(spark).where(F.col("reason") == "no_room").dropDuplicates(["seq"])
-    for tried in (recovered, unrecovered):
-        if tried.loads(spark):
-            pending = pending.join(tried.read(spark), "seq", "left_anti")
+    roomless = quarantined(spark, folder, data_dir).where(F.col("reason") == "no_room")
+    pending = not_yet_in(recovered, not_yet_in(unrecovered, roomless))
     routing = replace(DEFAULT_ROUTING, room_pattern=room_pattern)
     decoded = decode_route(pending.select(TELEMETRY.fieldNames()), TEMPERATURE_ROUTE, routing)
     append_screened(decoded, shapes.temperature_row(), recovered, unrecovered, load_name())
     return recovered.read(spark)
+
+
+def quarantined(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
+    """Each message of a folder's quarantine once. Without a quarantine, one is made first."""
+    quarantine = FolderSink(f"{folder}/quarantine")
+    if not quarantine.loads(spark):
+        quarantine_invalid_messages(spark, data_dir, folder)
+    return quarantine.read(spark).dropDuplicates(["seq"])
+
+
+def not_yet_in(table: FolderSink, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    return rows.join(table.read(spark), "seq", "left_anti") if table.loads(spark) else rows
