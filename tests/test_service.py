@@ -90,7 +90,7 @@ def test_series_per_meter_with_the_unchanged_counter_filter(spark, tmp_path):
     counts = Counter()
     Service(spark, settings, monitor=lambda batch, more: counts.update(more)).run()
     assert rows_of(settings.power.read(spark)) == [(4, at(3), 2000, 1000, 200.0, "a")]
-    assert counts == {"emitted_windows": 1, "late_readings": 1, "unchanged_readings": 2}
+    assert counts == Counter(filtered=2, late=1, emitted=2, waiting=2, emitted_windows=1)
 
 
 def test_kafka_partitions_are_merged_by_time_and_each_keeps_its_order(spark, tmp_path, monkeypatch):
@@ -104,7 +104,7 @@ def test_kafka_partitions_are_merged_by_time_and_each_keeps_its_order(spark, tmp
     monkeypatch.setattr(KafkaSource, "stream", settings.source.stream)
     on_kafka = replace(settings, source=KafkaSource("made-up-host", "raw"))
     Service(spark, on_kafka, monitor=lambda batch, more: counts.update(more)).run()
-    assert counts == {"emitted_windows": 23, "late_readings": 1}
+    assert counts == Counter(late=1, emitted=230, waiting=10, emitted_windows=23)
     assert rows_of(settings.power.read(spark), "power_consumed") == [(9000,)] * 23
 
 

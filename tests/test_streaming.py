@@ -13,6 +13,7 @@ from tests.builders import (
     WINDOW_EDGE_RESULTS,
     WINDOW_EDGES,
     at,
+    feed_message,
     frame,
     message,
     reading,
@@ -122,6 +123,7 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(spark, meters, after_d
         "stream_power_temperature_join",
         "stream_room_climate_sliding",
         "stream_silence_alerts",
+        "stream_window_metrics",
     ],
 )
 def test_a_batch_that_was_written_but_not_committed_counts_once(spark, tables, tmp_path, job):
@@ -178,6 +180,24 @@ def test_progress_reports_what_each_batch_decoded(raw, tmp_path):
     assert (metrics.messages, metrics.invalid) == (2, 1)
 
 
+@pytest.mark.parametrize(
+    ("drop_unchanged", "counts", "consumed"),
+    [(True, (7, 1, 2, 1, 2, 1, 1), 1000), (False, (7, 1, 0, 2, 2, 2, 1), 0)],
+)
+def test_every_meter_message_is_accounted_for(
+    spark, tables, tmp_path, drop_unchanged, counts, consumed
+):
+    sent = [(0, 1), (1, 1), (2, "full"), (10, 1), (3, 2), (11, 3), (4, 4)]
+    feed = [
+        feed_message(seq, at(minute), "a", {"current_summ_delivered": kwh})
+        for seq, (minute, kwh) in enumerate(sent)
+    ]
+    folder = tables(meter_feed=[*feed, feed_message(9, at(), None, {})])
+    totals = jobs.stream_window_metrics(spark, folder, str(tmp_path), 10, drop_unchanged)
+    assert rows_of(totals) == [(None, 1, 1, 0, 0, 0, 0, 0), ("a", *counts)]
+    assert rows_of(FolderSink(f"{tmp_path}/power").read(spark), "power_consumed") == [(consumed,)]
+
+
 def test_grace_holds_a_window_open_for_stragglers_and_then_ends_it(spark, meters):
     def send(*rows):
         meters.send(*rows)

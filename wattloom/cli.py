@@ -77,7 +77,7 @@ def _job_settings(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
             raise SystemExit(f"{job.__name__} cannot take '{assignment}'. Its settings: {known}")
         kind = str if defaults[name] is None else type(defaults[name])
         try:
-            settings[name] = kind(text)
-        except ValueError:
+            settings[name] = {"true": True, "false": False}[text] if kind is bool else kind(text)
+        except (KeyError, ValueError):
             raise SystemExit(f"{name} must be of type {kind.__name__}, not '{text}'") from None
     return settings

@@ -1,4 +1,4 @@
-"""Ingest that keeps books on what it passes on, drops and rejects."""
+"""Streams that keep books on what they pass on, drop and reject."""
 
 from __future__ import annotations
 
@@ -10,11 +10,14 @@ from wattloom.functions.aggregates import merged_columns
 from wattloom.functions.topics import METER_ROUTE, TEMPERATURE_ROUTE
 from wattloom.functions.units import or_zero
 from wattloom.operators import shapes
-from wattloom.operators.decode import decode_telemetry
+from wattloom.operators.decode import decode_feed, decode_telemetry
+from wattloom.operators.power_windows import DEFAULT_WINDOW_MINUTES, SAMPLED_FIELDS, measures
+from wattloom.schemas import METER_BODY
 from wattloom.sinks import Sink
+from wattloom.sinks.quarantine import rejected
 from wattloom.streaming.replay import Replay
 from wattloom.streaming.runner import MicroBatch, Runner
-from wattloom.streaming.steps import observed
+from wattloom.streaming.steps import WINDOW_COUNTS, close_and_count, observed, start_screened_append
 from wattloom.workspace import output_folder
 
 _TOTALS = {
@@ -74,3 +77,39 @@ def stream_ingest_metrics(
         lambda: start_monitored_ingest(decoded, temperatures, meters, metrics, replay.runner)
     )
     return total_metrics(metrics.read(spark))
+
+
+def stream_window_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window_minutes: int = DEFAULT_WINDOW_MINUTES,
+    drop_unchanged: bool = True,
+) -> DataFrame:
+    """Roll the meter feed into windows, and account per key for what became of every message.
+
+    Each batch appends its counts to `metrics` as a load, so a repeated batch counts once.
+    """
+    folder = output_folder(spark, "stream_window_metrics", output_dir)
+    replay = Replay(spark, data_dir, "meter_feed", folder)
+    power, metrics, quarantine = map(replay.table, ("power", "metrics", "quarantine"))
+
+    def roll_up(readings: DataFrame, batch: MicroBatch) -> DataFrame:
+        closed, counts = close_and_count(readings, batch, "msg_key", window_minutes, drop_unchanged)
+        skipped = rejected(batch.rows).groupBy("msg_key").agg(F.count("*").alias("skipped"))
+        books = _per_key(counts.unionByName(skipped, allowMissingColumns=True))
+        metrics.append(books.withColumn("batch", F.lit(batch.number)), batch.load)
+        return closed.select("msg_key", "window_start", *measures())
+
+    decoded, columns = decode_feed(replay.stream(), METER_BODY), shapes.meter_row(*SAMPLED_FIELDS)
+    replay.run(
+        lambda: start_screened_append(decoded, columns, power, quarantine, replay.runner, roll_up)
+    )
+    return _per_key(metrics.read(spark))
+
+
+def _per_key(counts: DataFrame) -> DataFrame:
+    totals = {name: or_zero(F.sum(name)) for name in ("skipped", *WINDOW_COUNTS)}
+    messages = sum(total for name, total in totals.items() if name != "emitted_windows")
+    named = [total.alias(name) for name, total in ({"messages": messages} | totals).items()]
+    return counts.groupBy("msg_key").agg(*named)

@@ -7,12 +7,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.functions.topics import METER_ROUTE, TEMPERATURE_ROUTE
+from wattloom.functions.units import or_zero
 from wattloom.operators import shapes
 from wattloom.operators.decode import decode_feed, decode_telemetry, find_stop
 from wattloom.operators.power_windows import SAMPLED_FIELDS
@@ -20,7 +22,7 @@ from wattloom.schemas import FEED, METER, METER_BODY, POWER_BODY, TELEMETRY, TEM
 from wattloom.sinks.quarantine import mark_rejected, rejected, set_aside
 from wattloom.sources.streams import KafkaSource
 from wattloom.streaming import steps
-from wattloom.streaming.runner import MicroBatch, Monitor, Runner
+from wattloom.streaming.runner import MicroBatch, Runner
 from wattloom.streaming.settings import Feed, ServiceSettings
 
 
@@ -44,7 +46,7 @@ class Service:
         spark: SparkSession,
         settings: ServiceSettings,
         every: str | None = None,
-        monitor: Monitor = log_counts,
+        monitor: Callable[[int, dict[str, int]], None] = log_counts,
     ):
         self._spark = spark
         self._settings = settings
@@ -127,9 +129,11 @@ class Service:
         settings = self._settings
 
         def roll_up(readings: DataFrame, batch: MicroBatch) -> DataFrame:
-            if settings.drop_unchanged:
-                readings = batch.cache(steps.forward_changed(readings, batch, "msg_key"))
-            windows = steps.close_windows(readings, batch, "msg_key", settings.window_minutes)
+            windows, counts = steps.close_and_count(
+                readings, batch, "msg_key", settings.window_minutes, settings.drop_unchanged
+            )
+            totals = counts.agg(*[or_zero(F.sum(name)).alias(name) for name in steps.WINDOW_COUNTS])
+            self._monitor(batch.number, totals.first().asDict())
             return steps.power_messages(windows, "msg_key")
 
         return steps.start_screened_append(
@@ -156,4 +160,4 @@ class Service:
         return feed.source.stream(self._spark, FEED)
 
     def _runner(self, stage: str) -> Runner:
-        return Runner(f"{self._settings.checkpoint_dir}/{stage}", self._every, self._monitor)
+        return Runner(f"{self._settings.checkpoint_dir}/{stage}", self._every)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattloom.functions.units import or_zero
 from wattloom.operators import shapes
 from wattloom.operators.power_windows import (
     DEFAULT_WINDOW_MINUTES,
@@ -28,6 +28,7 @@ from wattloom.sources.streams import MAX_KAFKA_PARTITIONS
 from wattloom.streaming.runner import MicroBatch, Runner
 
 Step = Callable[[DataFrame, MicroBatch], DataFrame]
+WINDOW_COUNTS = ("filtered", "late", "emitted", "waiting", "emitted_windows")
 _BATCH_ROW_BITS = 34
 
 
@@ -75,7 +76,43 @@ def ahead_of(carried: DataFrame, rows: DataFrame) -> DataFrame:
 def close_windows(
     readings: DataFrame, batch: MicroBatch, key: str, window_minutes: int = DEFAULT_WINDOW_MINUTES
 ) -> DataFrame:
-    """The summaries of the windows that this batch closes. Each key's open window is carried on.
+    """The summaries of the windows that this batch closes. Each key's open window is carried on."""
+    return _emitted(_advance_windows(readings, batch, key, window_minutes))
+
+
+def close_and_count(
+    readings: DataFrame, batch: MicroBatch, key: str, window_minutes: int, only_changed: bool
+) -> tuple[DataFrame, DataFrame]:
+    """As `close_windows`, and per key the `WINDOW_COUNTS` of what this batch did with readings.
+
+    `waiting` is by how many the readings in the open window have grown, so it can be negative.
+    """
+    passed = batch.cache(forward_changed(readings, batch, key)) if only_changed else readings
+    summaries = _advance_windows(passed, batch, key, window_minutes)
+    one, samples = F.lit(1), F.col("samples")
+    # Like entries in a ledger, each step moves readings from one count to the next.
+    entries = [
+        (readings, {"filtered": one}),
+        (passed, {"filtered": -one, "waiting": one}),
+        (summaries.where("late"), {"waiting": -samples, "late": samples}),
+        (_emitted(summaries), {"waiting": -samples, "emitted": samples, "emitted_windows": one}),
+    ]
+    moves = [
+        rows.select(key, *[amounts.get(name, F.lit(0)).alias(name) for name in WINDOW_COUNTS])
+        for rows, amounts in entries
+    ]
+    totals = [F.sum(name).alias(name) for name in WINDOW_COUNTS]
+    return _emitted(summaries), reduce(DataFrame.union, moves).groupBy(key).agg(*totals)
+
+
+def _emitted(summaries: DataFrame) -> DataFrame:
+    return summaries.where(F.col("closed") & ~F.col("late")).drop("closed", "late")
+
+
+def _advance_windows(
+    readings: DataFrame, batch: MicroBatch, key: str, window_minutes: int
+) -> DataFrame:
+    """Summaries of the carried and the new readings, marked `closed` and `late`.
 
     Without grace a key has only one open window, and that window also stands for its clock.
     """
@@ -87,15 +124,8 @@ def close_windows(
     series = in_arrival_order(ahead_of(still_open, samples), [key])
     late, closed = F.col("late"), F.col("closed")
     summaries = batch.cache(combine(apply_clock(series).rows, key, "window_start", closed, late))
-    if batch.monitor:
-        counts = summaries.agg(
-            F.count_if(closed & ~late).alias("emitted_windows"),
-            or_zero(F.sum(F.when(late, F.col("samples")))).alias("late_readings"),
-        )
-        batch.monitor(batch.number, counts.first().asDict())
-    windows = summaries.where(~late).drop("late")
-    state.save(batch.number, windows.where(~closed).drop("closed"))
-    return windows.where(closed).drop("closed")
+    state.save(batch.number, summaries.where(~closed & ~late).drop("closed", "late"))
+    return summaries
 
 
 def forward_changed(readings: DataFrame, batch: MicroBatch, key: str) -> DataFrame:
@@ -106,11 +136,7 @@ def forward_changed(readings: DataFrame, batch: MicroBatch, key: str) -> DataFra
     state.save(
         batch.number, rows.groupBy(key).agg(F.max_by(counter, F.struct("seq")).alias(counter))
     )
-    changed = drop_unchanged(in_arrival_order(rows, [key])).rows.where(F.col("seq").isNotNull())
-    if batch.monitor:
-        dropped = readings.count() - batch.cache(changed).count()
-        batch.monitor(batch.number, {"unchanged_readings": dropped})
-    return changed
+    return drop_unchanged(in_arrival_order(rows, [key])).rows.where(F.col("seq").isNotNull())
 
 
 def merge_partitions(marked: DataFrame, batch_number: int) -> DataFrame:
