@@ -8,9 +8,22 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import at, epoch_ms, feed_message, frame, rows_of
+from tests.builders import (
+    KITCHEN,
+    WINDOW_EDGE_RESULTS,
+    WINDOW_EDGES,
+    at,
+    epoch_ms,
+    feed_message,
+    frame,
+    logged,
+    message,
+    meter_message,
+    rows_of,
+)
 from wattloom import jobs
 from wattloom.paths import SharedPath
+from wattloom.plans.ingest.database import DailyExport, append_histories
 from wattloom.sinks import keyed_table
 from wattloom.sinks.folder import FolderSink
 from wattloom.sinks.jdbc import JdbcSink
@@ -161,6 +174,41 @@ def test_an_account_that_may_only_insert_can_append(spark, database):
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
+def test_both_histories_are_appended_from_one_pass(spark, tmp_path):
+    readings = [message(seq, at(1), KITCHEN, {"battery": 5}) for seq in (20, 21)]
+    raw = [*map(meter_message, WINDOW_EDGES), *readings, message(22, at(), KITCHEN, "")]
+    temperatures, power, quarantine = (FolderSink(f"{tmp_path}/{name}") for name in "abc")
+    append_histories(frame(spark, "telemetry", raw), temperatures, power, quarantine)
+    assert rows_of(temperatures.read(spark)) == [(at(1), "kitchen", 5, 0, 0, 0, 0)] * 2
+    assert rows_of(power.read(spark)) == WINDOW_EDGE_RESULTS
+    assert rows_of(quarantine.read(spark), "seq") == [(22,)]
+
+
+def test_an_export_adds_late_and_equal_rows_and_rewrites_no_file(slicing, database, tmp_path):
+    def insert(*rows):
+        inserted.extend(rows)
+        writer = frame(slicing, "temperature_log", rows).write.mode("append")
+        writer.option("createTableColumnTypes", "room VARCHAR(99)").jdbc(database, "log")
+
+    def update():
+        outcomes = export.update()
+        expected = frame(slicing, "temperature_log", inserted)
+        assert rows_of(export.read().drop("day")) == rows_of(expected)
+        return [outcomes[day] for day in sorted(outcomes)], set(tmp_path.rglob("*.parquet"))
+
+    inserted, last_of_day = [], logged(at(days=1, milliseconds=-1), room="Séjour ")
+    insert(last_of_day, last_of_day, logged(at(days=1)), logged(at(days=3)))
+    export = DailyExport(slicing, JdbcSink(database, "log"), str(tmp_path))
+    outcomes, first = update()
+    assert outcomes == ["new"] * 3
+    insert(last_of_day, logged(at(days=2)))
+    outcomes, second = update()
+    assert outcomes == ["changed", "unchanged", "new", "unchanged"]
+    assert {file.parent.name for file in first ^ second} == {"day=2024-01-01", "day=2024-01-03"}
+    assert first < second
+    assert update() == (["unchanged"] * 4, second)
+
+
 def test_event_time_and_order_survive_the_kafka_record_format(spark):
     feed = frame(spark, "power_feed", [feed_message(seq, at(-seq), "é", "{}") for seq in (9, 7, 8)])
     records = to_kafka_records(feed).withColumns(
