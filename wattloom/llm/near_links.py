@@ -80,8 +80,7 @@ def link_suspects(
     places = suspects.select("node", "centrality", "buckets")
     labelled = stored(labelled.join(places, "node"), "labels")
     visitors = stored(_visits(labelled, hot), "visits")
-    hosts = labelled.join(visitors.select("block").distinct(), "block").select(*visitors.columns)
-    seated = _in_role(hosts, _RESIDENT).union(_in_role(visitors, _VISITOR))
+    seated = _seat_visitors(visitors, labelled.select(visitors.columns), block_texts)
     return close.union(stored(_verify(seated, contents, method, settled=True), "visit-links"))
 
 
@@ -138,6 +137,16 @@ def _visits(labelled: DataFrame, hot: Column) -> DataFrame:
     )
 
 
+def _seat_visitors(visitors: DataFrame, residents: DataFrame, block_texts: int) -> DataFrame:
+    """A block is copied as often as it takes to receive at most a block's worth of visitors."""
+    copies = visitors.groupBy("block").agg(F.ceil(F.count("*") / block_texts).alias("copies"))
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    hosts = residents.join(copies, "block").withColumn("copy", every_copy)
+    guests = visitors.join(copies, "block").withColumn("copy", F.pmod(F.xxhash64("node"), "copies"))
+    seats = _in_role(hosts, _RESIDENT).unionByName(_in_role(guests, _VISITOR))
+    return seats.select(F.xxhash64("block", "copy").alias("block"), "node", "label", "role")
+
+
 def _verify(
     seats: DataFrame, contents: DataFrame, method: OrderMinHash, settled: bool
 ) -> DataFrame:
@@ -163,7 +172,7 @@ def _link_blocks(
 def _link_block(
     method: OrderMinHash, settled: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int, int]]:
-    """Hold a block's residents while any number of visitors stream past.
+    """Hold a block's residents while its visitors stream past.
 
     Each label is linked to that of the earliest resident it is connected with, which is the
     leader wherever possible.
@@ -177,7 +186,8 @@ def _link_block(
             if role == _VISITOR:
                 yield from ((label, other) for other in block.matches(label, sketch, text))
             else:
-                block.admit(label, sketch, text, [] if settled else block.matches(label, sketch, text))
+                matches = [] if settled else block.matches(label, sketch, text)
+                block.admit(label, sketch, text, matches)
     yield from block.relabelled()
 
 
@@ -192,9 +202,9 @@ class _Block:
     def matches(self, label: int, sketch: np.ndarray, text: Shingled) -> list[int]:
         """The other labels that have a near copy of a text. The likeliest is aligned first."""
         agreeing = (self._sketches == sketch).sum(axis=1)
-        open_ = np.flatnonzero((agreeing >= self._method.min_agreeing) & (self._labels != label))
-        open_, found = open_[np.argsort(-agreeing[open_])], []
-        for resident, other in zip(open_.tolist(), self._labels[open_].tolist(), strict=True):
+        likely = np.flatnonzero((agreeing >= self._method.min_agreeing) & (self._labels != label))
+        likely, found = likely[np.argsort(-agreeing[likely])], []
+        for resident, other in zip(likely.tolist(), self._labels[likely].tolist(), strict=True):
             if other not in found and self._method.are_similar(text, self._texts[resident]):
                 found.append(other)
         return found
