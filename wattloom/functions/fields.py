@@ -19,8 +19,7 @@ from wattloom.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, record
 _NUMBER = r"r'\A[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z'"
 _WITHOUT_EXPONENT = r"r'\A[+-]?\d+(\.\d+)?\z'"
 _INTEGER = r"r'\A-?\d+\z'"
-_LISTED_FRACTION = r"""r',(-?\d+\.\d+(E-?\d+)?|"-?Infinity"),'"""
-_MINUS_ZERO = r"r':\s*-0\s*[,}]'"
+_LISTED_RESPELLING = r"""r',(0|-?\d+\.\d+(E-?\d+)?|"-?Infinity"),'"""
 _ISO_INSTANT = r"r'\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z'"
 _WITHOUT_SECONDS = r"r'(T\d\d:\d\d)(?!:)'"
 _YEARS_1_TO_9999_MS = "-62135596800000 AND 253402300799999"
@@ -39,7 +38,8 @@ def texts_as_sent(parsed: str, body: str, schema: StructType) -> Column:
     those is parsed again with their numbers in quotes.
     """
     texts, text_paths = sole_object(parsed), _text_paths(schema)
-    paths = [path for path, kind in _leaves(schema) if kind in (STRING, INT, BIGINT)]
+    integer_paths = [path for path, kind in _leaves(schema) if kind in (INT, BIGINT)]
+    paths = text_paths + integer_paths
     if not paths:
         return texts
 
@@ -47,10 +47,9 @@ def texts_as_sent(parsed: str, body: str, schema: StructType) -> Column:
         fields = "".join(f"get({items_sql(parsed)}, 0).{path}, " for path in some)
         return f"concat_ws(',', '', {fields}'')"
 
-    respelled = F.expr(f"""
-        {listed(paths)} RLIKE {_LISTED_FRACTION}
-        OR contains({listed(text_paths)}, ',0,') AND {body} RLIKE {_MINUS_ZERO}
-    """)
+    respelled = F.expr(
+        f"{listed(text_paths)} RLIKE {_LISTED_RESPELLING} OR contains({listed(integer_paths)}, '.')"
+    )
     names = "|".join(path.split(".")[-1].strip("`") for path in paths)
     quoted = rf"""regexp_replace({body}, r'("(?:{names})"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')"""
     parsed_again = F.expr(f"get({items_sql(parse_framed_sql(quoted, as_texts(schema)))}, 0)")
