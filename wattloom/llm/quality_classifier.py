@@ -25,7 +25,11 @@ from wattloom.llm.batches import groups, portions, values
 from wattloom.llm.corpus import share, utf8_of
 from wattloom.llm.vectors import BLOCKS_SCHEMA, sum_blocks, to_blocks
 from wattloom.llm.words import NON_SPACE, PUNCTUATION, Words
-from wattloom.workspace import scratch, stored
+from wattloom.workspace import cached
+
+# Most slots move by far less than it takes to get a weight. Below this share of that threshold, a
+# shard's change is not exchanged.
+_NEGLIGIBLE_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -112,10 +116,25 @@ def train_quality_model(
     broadcast. Null ids and labels are ignored, conflicting labels of an id are averaged, and an id
     with several rows contributes one of its texts. Without examples every score is 0.5.
     """
-    with scratch():
-        examples = stored(_examples(docs, labels, max_examples), "quality-examples")
-        shards = max(1, math.ceil(examples.count() / shard_examples))
-        state = _fit(examples, shards, features, rule, epochs)
+    chosen = _choose_labels(labels, max_examples)
+    shards = max(1, math.ceil(chosen.count() / shard_examples))
+    examples = (
+        docs.select("doc_id", utf8_of())
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text"))
+        .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("shard", F.xxhash64("doc_id"))
+    )
+    state = np.zeros((2, features.size))
+    with cached(examples):
+        for _ in range(epochs):
+            start = share(docs.sparkSession, state)
+            learn = partial(_learn_shards, features, rule, start)
+            change = sum_blocks(examples.mapInArrow(learn, BLOCKS_SCHEMA), state.size)
+            state = state + change.reshape(state.shape) / shards
+            start.destroy()
     return QualityModel(features, rule.weights(*state).astype(np.float32))
 
 
@@ -132,8 +151,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return texts.mapInArrow(score, "doc_id long, score double")
 
 
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    chosen = (
+def _choose_labels(labels: DataFrame, limit: int) -> DataFrame:
+    return (
         labels.select("doc_id", "quality")
         .dropna()
         .groupBy("doc_id")
@@ -141,25 +160,6 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    labelled = docs.select("doc_id", utf8_of()).join(F.broadcast(chosen), "doc_id")
-    return labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-
-
-def _fit(
-    examples: DataFrame, shards: int, features: Features, rule: Ftrl, epochs: int
-) -> np.ndarray:
-    dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
-    state = np.zeros((2, features.size))
-    for epoch in range(epochs):
-        start = examples.sparkSession.sparkContext.broadcast(state)
-        changes = (
-            dealt.repartitionById(shards, "shard")
-            .sortWithinPartitions("shard", F.xxhash64("doc_id", F.lit(epoch)))
-            .mapInArrow(partial(_learn_shards, features, rule, start), BLOCKS_SCHEMA)
-        )
-        state = state + sum_blocks(changes, state.size).reshape(state.shape) / shards
-        start.destroy()
-    return state
 
 
 def _learn_shards(
@@ -172,7 +172,9 @@ def _learn_shards(
             bounds, slots, x = features.of(values(batch["text"]))
             for (low, high), label in zip(pairwise(bounds), values(batch["label"]), strict=True):
                 rule.learn(state, slots[low:high], x[low:high], label)
-        yield to_blocks((state - start.value).ravel())
+        change = state - start.value
+        moved = np.maximum(np.abs(change[0]), np.sqrt(change[1])) > _NEGLIGIBLE_SHARE * rule.l1
+        yield to_blocks((change * moved).ravel())
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
