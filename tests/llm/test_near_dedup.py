@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import documents, edited, odd_rows, prose, unordered, with_clashing_columns
+from wattloom.llm import near_links
 from wattloom.llm.alignment import within_distance
 from wattloom.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from wattloom.llm.order_minhash import OrderMinHash
@@ -85,6 +86,21 @@ def test_classes_equal_those_from_aligning_all_pairs(spark, block_texts):
     assert sorted(found.collect()) == [(n, first, n == first) for n, first in enumerate(expected)]
 
 
+def test_the_work_stays_linear_for_a_huge_family_and_for_a_long_common_passage(spark, monkeypatch):
+    def counting(seats, *arguments, **more):
+        seated.append(seats.count())
+        return verify(seats, *arguments, **more)
+
+    seated, verify = [], near_links._verify
+    monkeypatch.setattr(near_links, "_verify", counting)
+    original, passage = prose(200, "family"), prose(140, "passage")
+    texts = [edited(original, n % 5, n) for n in range(2000)]
+    texts += [f"{passage} {prose(60, n)}" for n in range(2000)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), block_texts=50)
+    assert [row.class_id for row in sorted(found.collect())] == [*[0] * 2000, *range(2000, 4000)]
+    assert sum(seated) < 2000
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     huge, copied = prose(60_000, "huge"), prose(70, "copied")
     rows = [*odd_rows(), (1, huge), (2, edited(huge, 200, 0)), (3, "Two WÖRDS"), (4, "two, wörds")]

@@ -6,13 +6,16 @@ connect, but the work for a family of near copies grows with its size, not with
 
 1. Each text leaves its `min_agreeing - 1` largest buckets. A candidate pair still meets in one of
    the others, while the huge buckets that a common passage makes fall apart.
-2. Each text follows the most central text that it meets. The followers of a leader are dealt to
+2. A text is set aside if so many of its shingles are its own that it cannot have a near copy. That
+   clears the buckets of a passage so long that it fills most of its texts.
+3. Each text follows the most central text that it meets. The followers of a leader are dealt to
    blocks of bounded size, each with a copy of the leader, and are verified there. Texts that are
    connected get one label, and are never compared again.
-3. In a bucket that still has several labels, the texts without its main label visit the blocks of
+4. In a bucket that still has several labels, the texts without its main label visit the blocks of
    the other members.
 
-Only texts that resemble many others without being near copies of any cost more than linear time.
+What remains takes more than linear time only where many texts are made of the same parts and yet
+are not near copies.
 """
 
 from __future__ import annotations
@@ -27,9 +30,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import mix
-from wattloom.llm.batches import groups, values
+from wattloom.llm.batches import groups, portions, values
 from wattloom.llm.hot_keys import is_hot, join_per_key
-from wattloom.llm.order_minhash import OrderMinHash, Shingled
+from wattloom.llm.order_minhash import OrderMinHash, Shingled, label_occurrences
 from wattloom.workspace import stored
 
 WORD = np.dtype("<u4")
@@ -64,7 +67,8 @@ def link_suspects(
 ) -> DataFrame:
     """Links (`node`, `other`) among stored suspects that also have `sketch`, `words`, `n_words`."""
     contents = suspects.select("node", "sketch", "words")
-    members = suspects.select("node", "centrality", "n_words", F.explode("buckets").alias("bucket"))
+    places = stored(_without_originals(suspects, method), "places")
+    members = places.withColumn("bucket", F.explode("buckets")).drop("buckets")
     hot = is_hot(members, "bucket")
     homes = stored(_deal_to_blocks(members, hot, block_texts, block_words), "blocks")
 
@@ -77,13 +81,42 @@ def link_suspects(
     labelled = homes.join(close, "node", "left").select(
         "block", "node", F.coalesce("other", "node").alias("label")
     )
-    places = suspects.select("node", "centrality", "buckets")
-    labelled = stored(labelled.join(places, "node"), "labels")
+    labelled = stored(labelled.join(places.drop("n_words"), "node"), "labels")
     visitors = stored(_visits(labelled, hot), "visits")
     seated = _seat_visitors(visitors, labelled.select(visitors.columns), block_texts)
     return close.union(stored(_verify(seated, contents, method, settled=True), "visit-links"))
 
 
+def _without_originals(suspects: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The suspects that share enough of their shingles, with any others at all, to have a match."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, column="words"):
+            texts = (_shingles(method, words) for words in values(batch["words"]))
+            labelled = pa.array([label_occurrences(text).view(np.int64) for text in texts])
+            yield pa.record_batch({"node": batch["node"], "shingles": labelled})
+
+    own = (
+        suspects.select("node", "words")
+        .mapInArrow(label, "node long, shingles array<long>")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    places = suspects.select("node", "centrality", "n_words", "buckets")
+    total = F.greatest(F.col("n_words") - method.shingle_words + 1, F.lit(1))
+    shared = total - F.coalesce("own", F.lit(0))
+    enough = shared >= F.round(total * method.similarity, 9)
+    return places.join(own, "node", "left").where(enough).drop("own")
+
+
+def _shingles(method: OrderMinHash, words: bytes) -> np.ndarray:
+    return method.shingles(mix(np.frombuffer(words, WORD).astype(np.uint64)))
+
+
 def _in_role(seats: DataFrame, role: int) -> DataFrame:
     return seats.withColumn("role", F.lit(role))
 
@@ -142,7 +175,8 @@ def _seat_visitors(visitors: DataFrame, residents: DataFrame, block_texts: int)
     copies = visitors.groupBy("block").agg(F.ceil(F.count("*") / block_texts).alias("copies"))
     every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     hosts = residents.join(copies, "block").withColumn("copy", every_copy)
-    guests = visitors.join(copies, "block").withColumn("copy", F.pmod(F.xxhash64("node"), "copies"))
+    guests = join_per_key(visitors, copies, "block", is_hot(visitors, "block"))
+    guests = guests.withColumn("copy", F.pmod(F.xxhash64("node"), "copies"))
     seats = _in_role(hosts, _RESIDENT).unionByName(_in_role(guests, _VISITOR))
     return seats.select(F.xxhash64("block", "copy").alias("block"), "node", "label", "role")
 
@@ -182,7 +216,7 @@ def _link_block(
         sketches = batch["sketch"].flatten().to_numpy().reshape(len(batch), -1)
         columns = [values(batch[name]) for name in ("role", "label", "words")]
         for sketch, role, label, words in zip(sketches, *columns, strict=True):
-            text = Shingled(method.shingles(mix(np.frombuffer(words, WORD).astype(np.uint64))))
+            text = Shingled(_shingles(method, words))
             if role == _VISITOR:
                 yield from ((label, other) for other in block.matches(label, sketch, text))
             else:
