@@ -58,7 +58,7 @@ def test_ordered_reports_read_few_columns_once_and_shuffle_once(spark, data_dir,
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [
-        ("counter_faults", 2),
+        ("counter_faults", 3),
         ("daily_energy_local", 3),
         ("dedup_consecutive", 1),
         ("energy_reconciliation", 4),

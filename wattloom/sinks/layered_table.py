@@ -54,8 +54,8 @@ class LayeredTable:
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Apply changes as the next version. A `version` that the table already has is skipped.
 
-        A stream passes its batch number, so that a repeated batch counts once. Without `merges`,
-        `changes` must have one row per key.
+        A stream of sums passes its batch number, so that a repeated batch counts once. Without
+        `merges`, repeating an upsert is harmless, but `changes` must have one row per key.
         """
         layers = self._layers()
         following = layers[-1].stop if layers else 0

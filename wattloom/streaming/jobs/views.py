@@ -158,9 +158,8 @@ class MovingClimate:
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        return runner.start(
-            windows, lambda batch: self._table.upsert(batch.rows, batch.number), "update"
-        )
+        # A repeated batch is written again, not skipped, since running it rebuilds Spark's state.
+        return runner.start(windows, lambda batch: self._table.upsert(batch.rows), "update")
 
     def read(self) -> DataFrame:
         return self._table.read()
