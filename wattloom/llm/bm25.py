@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattloom.llm.arrays import bounds_of, owners_of, ranges, run_bounds
-from wattloom.llm.batches import portions, values
+from wattloom.llm.batches import PORTION_BYTES, portions, slices, values
 from wattloom.llm.vectors import BLOCKS_SCHEMA, sum_blocks, to_blocks
 from wattloom.llm.words import Words
 
@@ -43,7 +43,7 @@ def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
         counts = np.zeros(buckets + 3)
         for batch in portions(batches):
             some = values(batch["text"])
-            terms, _, repeats = _postings(Words(some))
+            terms, _, repeats = _postings(some)
             np.add.at(counts, terms >> (64 - _TEXT_BITS - _BUCKET_BITS), 1.0)
             counts[buckets:] += len(some), repeats.sum(), sum(map(len, some))
         if counts[buckets]:
@@ -55,7 +55,7 @@ def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
 
 def key_terms(texts: Sequence[bytes], statistics: CorpusStatistics) -> np.ndarray:
     """Each text's term of highest tf-idf among those that other documents have too; 0 if none."""
-    terms, owners, repeats = _postings(Words(texts))
+    terms, owners, repeats = _postings(texts)
     frequency = statistics.frequency(terms)
     weights = repeats * statistics.idf(frequency) * (frequency > 1)
     highest = np.zeros(len(texts))
@@ -70,9 +70,9 @@ class ShardIndex:
     """The posting lists of a shard's texts, which are also the queries."""
 
     def __init__(self, texts: Sequence[bytes], statistics: CorpusStatistics):
-        words = Words(texts)
-        terms, self._texts, repeats = _postings(words)
-        norms = K1 * (1 - B + B * words.counts * statistics.documents / max(1, statistics.words))
+        terms, self._texts, repeats = _postings(texts)
+        lengths = np.bincount(self._texts, repeats, len(texts))
+        norms = K1 * (1 - B + B * lengths * statistics.documents / max(1, statistics.words))
         idf = statistics.idf(statistics.frequency(terms))
         self._size = len(texts)
         self._impacts = idf * repeats * (K1 + 1) / (repeats + norms[self._texts])
@@ -95,11 +95,18 @@ class ShardIndex:
         return np.bincount(self._texts[postings], self._impacts[postings], self._size)
 
 
-def _postings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _postings(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The term, text number and term frequency of each posting, sorted by term and text."""
-    keys = words.hashes() >> _TEXT_BITS << _TEXT_BITS | words.owners().view(np.uint64)
+
+    def keys_of(some: slice) -> np.ndarray:
+        words = Words(texts[some])
+        owners = (words.owners() + some.start).view(np.uint64)
+        return words.hashes() >> _TEXT_BITS << _TEXT_BITS | owners
+
+    sizes = np.array([len(text) for text in texts])
+    keys = np.concatenate([keys_of(some) for some in slices(sizes, PORTION_BYTES)])
     keys.sort()
     bounds = run_bounds(keys)
     keys = keys[bounds[:-1]]
     terms, owners = keys >> _TEXT_BITS, keys & ((1 << _TEXT_BITS) - 1)
-    return terms.view(np.int64), owners.view(np.int64), np.diff(bounds)
+    return terms.view(np.int64), owners.astype(np.int32), np.diff(bounds).astype(np.int32)

@@ -86,20 +86,20 @@ class _Sequences:
     """Lays documents end to end, and cuts them where a sequence is full."""
 
     def __init__(self, window: int, first_id: int):
-        self._window, self._id = window, first_id
+        self.window, self._id = window, first_id
         self._pieces: list[tuple] = []
         self.room = window
 
     def add(self, doc_id: int | None, ids: bytes, score: float | None = None) -> None:
         start, total = 0, len(ids) // ID.itemsize
         while start < total:
-            length, offset = min(self.room, total - start), self._window - self.room
+            length, offset = min(self.room, total - start), self.window - self.room
             piece = ids[start * ID.itemsize : (start + length) * ID.itemsize]
             self._pieces.append((doc_id, start, length, total, self._id, offset, score, piece))
             start, score = start + length, None
             self.room -= length
             if not self.room:
-                self._id, self.room = self._id + 1, self._window
+                self._id, self.room = self._id + 1, self.window
 
     def take_pieces(self) -> pa.RecordBatch:
         pieces, self._pieces = self._pieces, []
@@ -117,13 +117,24 @@ def _pack_shards(
     sequences, end = None, np.array([end_id], ID).tobytes()
     for shard in portions(batches, shard_bytes):
         sequences = sequences or _Sequences(window, shard["partition"][0].as_py() << _SEQUENCE_BITS)
-        doc_ids, texts = shard["doc_id"].to_pylist(), values(shard["text"])
-        encoded = [ids.tobytes() + end for ids in encoder.value.encode(texts)]
-        lengths = np.array([len(ids) // ID.itemsize for ids in encoded])
-        index = ShardIndex(texts, statistics.value)
-        for text, score in _retrieval_order(index, lengths, sequences.room, window):
-            sequences.add(doc_ids[text], encoded[text], score)
+        _pack_shard(shard, statistics.value, encoder.value, end, sequences)
         yield sequences.take_pieces()
+        pa.default_memory_pool().release_unused()
+
+
+def _pack_shard(
+    shard: pa.RecordBatch,
+    statistics: CorpusStatistics,
+    encoder: Encoder,
+    end: bytes,
+    sequences: _Sequences,
+) -> None:
+    doc_ids, texts = shard["doc_id"].to_pylist(), values(shard["text"])
+    encoded = [ids.tobytes() + end for ids in encoder.encode(texts)]
+    lengths = np.array([len(ids) // ID.itemsize for ids in encoded])
+    index = ShardIndex(texts, statistics)
+    for text, score in _retrieval_order(index, lengths, sequences.room, sequences.window):
+        sequences.add(doc_ids[text], encoded[text], score)
 
 
 def _retrieval_order(
