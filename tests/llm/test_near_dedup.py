@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -111,3 +112,14 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     assert unordered(kept.select("doc_id").collect()) == unordered(
         (n,) for n in (1, 3, 5, 10, 900, 902, 903, 904, 904, None)
     )
+
+
+def test_choosing_the_kept_rows_shuffles_the_texts_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(1, prose(60, 1)), (2, prose(60, 1)), (3, prose(60, 3))]
+    kept = drop_near_duplicates(session.createDataFrame(rows, "doc_id long, text string"))
+    kept.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("text#" in columns for columns in shuffled) == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]

@@ -51,15 +51,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of `docs` for each class."""
     key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
-    kept = _classes(docs, method, block_texts).where("keep").select(F.struct(*_DOCUMENT).alias(key))
+    kept = _classes(docs, method, block_texts).where("keep")
+    # As a string, unlike as a struct, the key lets the join and the window share one shuffle.
+    keys = kept.select(F.struct(*_DOCUMENT).cast("string").alias(key))
     # Rows may agree in id and text but not in other columns, which then settle the choice.
     others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
     among_copies = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast("string"))
+        .join(keys, key, "left_semi")
         .withColumn(copy, F.row_number().over(among_copies))
         .where(F.col(copy) == 1)
-        .join(kept, key, "left_semi")
         .drop(key, copy)
     )
 
