@@ -24,8 +24,6 @@ from wattloom.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics, k
 from wattloom.llm.corpus import share, shuffle_partitions, utf8_of
 from wattloom.llm.encoder import ID, Encoder, share_encoder
 
-_FIRST_QUERY_TERMS = 32
-_QUERY_GROWTH = 4
 _SEQUENCE_BITS = 32
 _PIECES = pa.schema(
     dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"], pa.int64())
@@ -155,18 +153,9 @@ def _retrieval_order(
 def _neighbours(
     index: ShardIndex, seed: int, unused: np.ndarray, lengths: np.ndarray, room: int
 ) -> list[tuple[int, float]]:
-    """The best unused texts, up to the one that fills the room.
-
-    The query starts with the seed's weightiest terms, and grows until it finds enough or has
-    all of them.
-    """
-    query, terms = index.query(seed), _FIRST_QUERY_TERMS
-    while True:
-        scores = index.scores(query[:terms])
-        found = np.flatnonzero((scores > 0) & unused)
-        if terms >= len(query) or lengths[found].sum() >= room:
-            break
-        terms *= _QUERY_GROWTH
+    """The best unused texts by all of the seed's terms, up to the one that fills the room."""
+    scores = index.scores(index.query(seed))
+    found = np.flatnonzero((scores > 0) & unused)
     ranked = found[np.argsort(-scores[found], kind="stable")]
     best = ranked[: np.searchsorted(np.cumsum(lengths[ranked]), room) + 1]
     return list(zip(best.tolist(), scores[best].tolist(), strict=True))
