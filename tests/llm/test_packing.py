@@ -39,3 +39,15 @@ def test_all_terms_of_a_long_seed_count(spark):
     texts = [prose(150, n) for n in range(20)]
     pieces = pack_documents(documents(spark, enumerate(texts)), WORD_TOKENIZER, 2, 1024)
     assert_best_neighbours(texts, pieces.collect())
+
+
+def test_the_best_neighbours_are_found_in_any_shard(spark):
+    texts = [prose(20 + n, n) for n in range(60)]
+    pieces = pack_documents(documents(spark, enumerate(texts)), WORD_TOKENIZER, 2, 512, 4_000)
+    assert_best_neighbours(texts, pieces.collect())
+
+
+def test_a_seed_that_needs_more_hits_than_one_search_gives_asks_again(spark):
+    texts = [f"shared w{n % 7}" for n in range(400)] + ["", "alone"]
+    pieces = pack_documents(documents(spark, enumerate(texts)), WORD_TOKENIZER, 2, 1024, 20_000)
+    assert_best_neighbours(texts, pieces.collect())

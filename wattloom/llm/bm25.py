@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,11 @@ K1, B = 1.2, 0.75
 _TEXT_BITS = 24
 # Document frequencies are counted per hash bucket, which fixes the size of what is broadcast.
 _BUCKET_BITS = 21
+# Multiples of this add up without rounding, so equal texts tie in whatever order terms are summed.
+_SCORE_STEP = 2.0**-30
+# A term is common if it links more than this share of the pairs of a query and a text.
+_COMMON_SHARE = 1 / 256
+_CELLS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -53,46 +60,101 @@ def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
     return CorpusStatistics(*map(int, total[buckets:]), total[:buckets].astype(np.float32))
 
 
-def key_terms(texts: Sequence[bytes], statistics: CorpusStatistics) -> np.ndarray:
-    """Each text's term of highest tf-idf among those that other documents have too; 0 if none."""
-    terms, owners, repeats = _postings(texts)
-    frequency = statistics.frequency(terms)
-    weights = repeats * statistics.idf(frequency) * (frequency > 1)
-    highest = np.zeros(len(texts))
-    np.maximum.at(highest, owners, weights)
-    best = np.flatnonzero(weights == highest[owners])
-    keys = np.zeros(len(texts), np.int64)
-    np.maximum.at(keys, owners[best], terms[best])
-    return keys
+class Queries:
+    """Some queries, inverted: the distinct terms, and the queries that ask for each."""
+
+    def __init__(self, queries: Sequence[np.ndarray]):
+        terms = np.concatenate(queries)
+        order = np.argsort(terms)
+        self.size = len(queries)
+        self.askers = owners_of(bounds_of([len(query) for query in queries]))[order].astype("i4")
+        self.bounds = run_bounds(terms[order])
+        self.terms = terms[order[self.bounds[:-1]]]
 
 
 class ShardIndex:
     """The posting lists of a shard's texts, which are also the queries."""
 
     def __init__(self, texts: Sequence[bytes], statistics: CorpusStatistics):
-        terms, self._texts, repeats = _postings(texts)
-        lengths = np.bincount(self._texts, repeats, len(texts))
-        norms = K1 * (1 - B + B * lengths * statistics.documents / max(1, statistics.words))
-        idf = statistics.idf(statistics.frequency(terms))
-        self._size = len(texts)
-        self._impacts = idf * repeats * (K1 + 1) / (repeats + norms[self._texts])
-        self._list_starts = run_bounds(terms)
-        self._list_lengths = np.diff(self._list_starts)
-        self._lists = owners_of(self._list_starts)
-        shared = np.flatnonzero(self._list_lengths[self._lists] > 1)
-        holders = self._texts[shared].astype(np.min_scalar_type(self._size))
-        self._by_text = shared[np.argsort(holders, kind="stable")]
-        self._text_bounds = bounds_of(np.bincount(holders, minlength=self._size))
+        terms, owners, repeats = _postings(texts)
+        lengths = np.bincount(owners, repeats, len(texts))
+        self._statistics = statistics
+        self._norms = K1 * (1 - B + B * lengths * statistics.documents / max(1, statistics.words))
+        self._bounds = run_bounds(terms)
+        self._terms = terms[self._bounds[:-1]]
+        self._texts, self._repeats = _narrowed(owners), _narrowed(repeats)
+
+    def to_bytes(self) -> bytes:
+        lengths, buffer = _narrowed(np.diff(self._bounds)), BytesIO()
+        for array in (self._norms, self._terms, self._texts, self._repeats, lengths):
+            np.save(buffer, array)
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes, statistics: CorpusStatistics) -> ShardIndex:
+        index, load = cls.__new__(cls), partial(np.load, BytesIO(data))
+        index._norms, index._terms, index._texts, index._repeats = load(), load(), load(), load()
+        index._bounds, index._statistics = bounds_of(load()), statistics
+        return index
 
     def query(self, text: int) -> np.ndarray:
-        """The terms that a text shares with others in the shard, the weightiest first."""
-        own = self._by_text[self._text_bounds[text] : self._text_bounds[text + 1]]
-        return self._lists[own[np.argsort(-self._impacts[own], kind="stable")]]
+        """All terms of a text."""
+        postings = np.flatnonzero(self._texts == text)
+        return self._terms[np.searchsorted(self._bounds, postings, "right") - 1]
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """The BM25 score of every text for these terms."""
-        postings = ranges(self._list_starts[query], self._list_lengths[query])
-        return np.bincount(self._texts[postings], self._impacts[postings], self._size)
+        return self.block_scores(Queries([query]))[0]
+
+    def keep(self, wanted: np.ndarray) -> None:
+        """Forget the texts that are not wanted, and number the others anew."""
+        kept = wanted[self._texts]
+        self._texts = (np.cumsum(wanted) - 1)[self._texts[kept]]
+        self._repeats, self._norms = self._repeats[kept], self._norms[wanted]
+        self._bounds = bounds_of(kept)[self._bounds]
+
+    def block_scores(self, queries: Queries) -> np.ndarray:
+        """A row of `scores` per query. Common terms go through a matrix product, for speed."""
+        total = np.zeros((queries.size, len(self._norms)))
+        lists = np.searchsorted(self._terms, queries.terms)
+        asked = np.flatnonzero(np.append(self._terms, -1)[lists] == queries.terms)
+        lists = lists[asked]
+        n_askers, n_texts = np.diff(queries.bounds)[asked], np.diff(self._bounds)[lists]
+        pairs = n_askers * n_texts
+
+        def matches(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            askers = queries.askers[ranges(queries.bounds[asked[terms]], n_askers[terms])]
+            return askers, *self._impacts(lists[terms], n_texts[terms])
+
+        is_common = pairs > total.size * _COMMON_SHARE
+        common, rare = np.flatnonzero(is_common), np.flatnonzero(~is_common)
+        for some in slices(np.full(len(common), max(total.shape)), _CELLS):
+            terms = common[some]
+            askers, texts, impacts = matches(terms)
+            asks, weights = (np.zeros((len(terms), size)) for size in total.shape)
+            asks[owners_of(bounds_of(n_askers[terms])), askers] = 1
+            weights[owners_of(bounds_of(n_texts[terms])), texts] = impacts
+            total += asks.T @ weights
+        for some in slices(pairs[rare], _CELLS):
+            terms = rare[some]
+            askers, texts, impacts = matches(terms)
+            lengths = np.repeat(n_texts[terms], n_askers[terms])
+            postings = ranges(np.repeat(bounds_of(n_texts[terms])[:-1], n_askers[terms]), lengths)
+            cells = np.repeat(askers.astype(np.int64) * total.shape[1], lengths) + texts[postings]
+            total += np.bincount(cells, impacts[postings], total.size).reshape(total.shape)
+        return total
+
+    def _impacts(self, lists: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text of each posting of these lists, and what it adds to that text's score."""
+        postings = ranges(self._bounds[lists], lengths)
+        texts, repeats = self._texts[postings], self._repeats[postings]
+        idf = self._statistics.idf(self._statistics.frequency(self._terms[lists]).astype(float))
+        impacts = np.repeat(idf, lengths) * repeats * (K1 + 1) / (repeats + self._norms[texts])
+        return texts, np.ceil(impacts / _SCORE_STEP) * _SCORE_STEP
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
 def _postings(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

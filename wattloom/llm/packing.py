@@ -1,33 +1,51 @@
 """Pack documents into training sequences so that lexically related ones share a sequence.
 
-Documents are dealt to shards by their key term, and each shard gets a BM25 index weighted by the
-statistics of the whole corpus. A seed document opens a sequence; its unused neighbours fill the
-sequence in order of score. The neighbour that overflows is cut, and its rest seeds the next one.
-So every sequence is full, except the last of each task.
+A seed document opens a sequence. Its unused neighbours in the whole corpus fill the sequence in
+order of their BM25 score for all of its terms. The neighbour that overflows is cut, and its rest
+seeds the next one. So sequences form chains, and every one is full, except the last of each chain.
+
+Many chains grow side by side, so that one search of all shards serves a block of seeds. A chain
+whose hits were taken by others waits for the next search; it never settles for worse ones. The
+choice is made in one place, from a flag per document and the hits of one block.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattloom.llm.batches import ROW_BYTES, portions, text_slices, values
-from wattloom.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics, key_terms
-from wattloom.llm.corpus import share, shuffle_partitions, utf8_of
+from wattloom.llm.arrays import bounds_of
+from wattloom.llm.batches import ROW_BYTES, portions, values
+from wattloom.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
+from wattloom.llm.corpus import share, utf8_of
 from wattloom.llm.encoder import ID, Encoder, share_encoder
+from wattloom.llm.neighbour_search import Ranking, search
+from wattloom.workspace import broadcast_if_small, stored
 
 _SEQUENCE_BITS = 32
-_PIECES = pa.schema(
-    dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"], pa.int64())
-    | {"score": pa.float64(), "ids": pa.binary()}
+# Longer chains leave less padding and take more searches.
+_CHAIN_SEQUENCES = 64
+# These size one search. What it leaves open is asked again in the next.
+_BLOCK_SEEDS = 2_048
+_BLOCK_HITS = 1 << 20
+_FIRST_DEPTH = 128
+_HELD_PLACES = 1 << 18
+_SHARDS = pa.schema(
+    dict.fromkeys(["shard", "documents", "tokens"], pa.int64())
+    | dict.fromkeys(["doc_ids", "lengths"], pa.list_(pa.int64()))
+    | {"ids": pa.list_(pa.binary()), "index": pa.binary()}
+)
+_PLACES = pa.schema(
+    dict.fromkeys(["text", "chain", "position"], pa.int64()) | {"score": pa.float64()}
 )
 
 
@@ -45,117 +63,169 @@ def pack_documents(
     BM25 score that drew the document into the sequence, or null for a seed.
 
     A null or empty text is the end id alone. Every row is packed, also if it repeats another or
-    has no id. Equal scores go to the earlier document of the shard. Sequence ids are unique but
-    not consecutive, and a task that is run again gives the same pieces.
+    has no id. Equal scores go to the earlier document of the earlier shard. Sequence ids are unique
+    but not consecutive, and a task that is run again gives the same pieces.
     """
     if window < 1:
         raise ValueError("window must be positive")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), utf8_of())
     corpus = corpus_statistics(texts)
-    shards = max(1, math.ceil((corpus.text_bytes + corpus.documents * ROW_BYTES) / shard_bytes))
-    partitions = shuffle_partitions(spark)
+    parts = max(1, math.ceil((corpus.text_bytes + corpus.documents * ROW_BYTES) / shard_bytes))
     statistics = share(spark, corpus)
     encoder = share_encoder(spark, tokenizer_path)
-    pack = partial(_pack_shards, statistics, encoder, end_id, window, shard_bytes)
-    return (
-        texts.withColumn("route", _route(statistics, max(shards, partitions)))
-        .repartition(min(shards, partitions), "route")
+    build = partial(_build_shards, statistics, encoder, end_id, shard_bytes)
+    shards = stored(
+        texts.withColumn("route", F.xxhash64("doc_id", "text"))
+        .repartition(parts, "route")
         .sortWithinPartitions("route", "doc_id", "text")
         .withColumn("partition", F.spark_partition_id())
-        .mapInArrow(pack, from_arrow_schema(_PIECES))
+        .mapInArrow(build, from_arrow_schema(_SHARDS)),
+        "shards",
     )
-
-
-def _route(statistics: Broadcast[CorpusStatistics], parts: int) -> Column:
-    """The key term, salted where it could draw more than one of so many parts of the corpus."""
-
-    @F.arrow_udf("long")
-    def route(texts: pa.Array, salts: pa.Array) -> pa.Array:
-        corpus = statistics.value
-        terms = np.concatenate([key_terms(values(texts[at]), corpus) for at in text_slices(texts)])
-        holders = np.where(terms == 0, 1, corpus.frequency(terms) / corpus.documents)
-        return pa.array(terms + salts.to_numpy() % np.ceil(holders * parts).astype(np.int64))
-
-    return route("text", F.xxhash64("doc_id", "text"))
-
-
-class _Sequences:
-    """Lays documents end to end, and cuts them where a sequence is full."""
-
-    def __init__(self, window: int, first_id: int):
-        self.window, self._id = window, first_id
-        self._pieces: list[tuple] = []
-        self.room = window
-
-    def add(self, doc_id: int | None, ids: bytes, score: float | None = None) -> None:
-        start, total = 0, len(ids) // ID.itemsize
-        while start < total:
-            length, offset = min(self.room, total - start), self.window - self.room
-            piece = ids[start * ID.itemsize : (start + length) * ID.itemsize]
-            self._pieces.append((doc_id, start, length, total, self._id, offset, score, piece))
-            start, score = start + length, None
-            self.room -= length
-            if not self.room:
-                self._id, self.room = self._id + 1, self.window
-
-    def take_pieces(self) -> pa.RecordBatch:
-        pieces, self._pieces = self._pieces, []
-        return pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECES)
-
-
-def _pack_shards(
+    sizes = shards.select("shard", "documents", "tokens").toArrow().sort_by("shard")
+    bounds = bounds_of(values(sizes["documents"]))
+    firsts = pa.table({"shard": sizes["shard"], "first": bounds[:-1]})
+    shards = shards.join(F.broadcast(spark.createDataFrame(firsts)), "shard")
+    chains = min(_BLOCK_SEEDS, max(1, sum(values(sizes["tokens"])) // (window * _CHAIN_SEQUENCES)))
+    indexes = shards.select("first", "lengths", "index")
+    indexes = indexes.coalesce(spark.sparkContext.defaultParallelism)
+    places = [
+        stored(spark.createDataFrame(some), "places")
+        for some in _places(indexes, statistics, _Chains(chains, corpus.documents, window))
+    ]
+    return _pieces(shards, reduce(DataFrame.union, places), window)
+
+
+def _build_shards(
     statistics: Broadcast[CorpusStatistics],
     encoder: Broadcast[Encoder],
     end_id: int,
-    window: int,
     shard_bytes: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    sequences, end = None, np.array([end_id], ID).tobytes()
-    for shard in portions(batches, shard_bytes):
-        sequences = sequences or _Sequences(window, shard["partition"][0].as_py() << _SEQUENCE_BITS)
-        _pack_shard(shard, statistics.value, encoder.value, end, sequences)
-        yield sequences.take_pieces()
+    end = np.array([end_id], ID).tobytes()
+    for number, shard in enumerate(portions(batches, shard_bytes)):
+        texts = values(shard["text"])
+        encoded = [ids.tobytes() + end for ids in encoder.value.encode(texts)]
+        lengths = [len(ids) // ID.itemsize for ids in encoded]
+        row = {
+            "shard": shard["partition"][0].as_py() << 32 | number,
+            "documents": len(texts),
+            "tokens": sum(lengths),
+            "doc_ids": shard["doc_id"].to_pylist(),
+            "lengths": lengths,
+            "ids": encoded,
+            "index": ShardIndex(texts, statistics.value).to_bytes(),
+        }
+        yield pa.RecordBatch.from_pylist([row], _SHARDS)
         pa.default_memory_pool().release_unused()
 
 
-def _pack_shard(
-    shard: pa.RecordBatch,
-    statistics: CorpusStatistics,
-    encoder: Encoder,
-    end: bytes,
-    sequences: _Sequences,
-) -> None:
-    doc_ids, texts = shard["doc_id"].to_pylist(), values(shard["text"])
-    encoded = [ids.tobytes() + end for ids in encoder.encode(texts)]
-    lengths = np.array([len(ids) // ID.itemsize for ids in encoded])
-    index = ShardIndex(texts, statistics)
-    for text, score in _retrieval_order(index, lengths, sequences.room, sequences.window):
-        sequences.add(doc_ids[text], encoded[text], score)
-
-
-def _retrieval_order(
-    index: ShardIndex, lengths: np.ndarray, room: int, window: int
-) -> Iterator[tuple[int, float | None]]:
-    """Every text of a shard once, with its score. `room` is left in the open sequence."""
-    unused = np.ones(len(lengths), bool)
-    for first in range(len(lengths)):
-        chosen = [(first, None)] if unused[first] else []
-        while chosen:
-            yield from chosen
-            texts = [text for text, _ in chosen]
-            unused[texts] = False
-            room = (room - lengths[texts].sum()) % window
-            chosen = _neighbours(index, texts[-1], unused, lengths, room) if room else []
-
-
-def _neighbours(
-    index: ShardIndex, seed: int, unused: np.ndarray, lengths: np.ndarray, room: int
-) -> list[tuple[int, float]]:
-    """The best unused texts by all of the seed's terms, up to the one that fills the room."""
-    scores = index.scores(index.query(seed))
-    found = np.flatnonzero((scores > 0) & unused)
-    ranked = found[np.argsort(-scores[found], kind="stable")]
-    best = ranked[: np.searchsorted(np.cumsum(lengths[ranked]), room) + 1]
-    return list(zip(best.tolist(), scores[best].tolist(), strict=True))
+@dataclass
+class _Chain:
+    number: int
+    tokens: int = 0
+    seed: int | None = None
+
+
+class _Chains:
+    """Lays the texts, which it knows by their numbers, end to end in some chains."""
+
+    def __init__(self, count: int, texts: int, window: int):
+        self.all = [_Chain(number) for number in range(count)]
+        self.unused = np.ones(texts, bool)
+        self.places: list[tuple] = []
+        self._window = window
+
+    def grow(self, rankings: dict[int, Ranking], spares: Iterator[int]) -> int:
+        """Extend each chain as far as the rankings prove; return how many ran out of hits."""
+        return sum(not self._extend(chain, rankings, spares) for chain in self.all)
+
+    def take_places(self) -> pa.Table:
+        places, self.places = self.places, []
+        columns = list(zip(*places, strict=True))
+        return pa.table(columns, schema=_PLACES) if places else _PLACES.empty_table()
+
+    def _extend(self, chain: _Chain, rankings: dict[int, Ranking], spares: Iterator[int]) -> bool:
+        while True:
+            if chain.seed is None:
+                seed = next((text for text in spares if self.unused[text]), None)
+                if seed is None:
+                    return True
+                self._add(chain, seed, rankings[seed].seed_tokens, None)
+                self._continue_from(chain, seed)
+            elif chain.seed not in rankings:
+                return True
+            elif not self._fill(chain, rankings[chain.seed]):
+                return False
+
+    def _fill(self, chain: _Chain, ranking: Ranking) -> bool:
+        """Add the best unused texts up to the one that fills the room; false if more are needed."""
+        full = chain.tokens + self._window - chain.tokens % self._window
+        for hit in ranking.hits[self.unused[ranking.hits["text"]]]:
+            _, text, tokens, score = hit.item()
+            self._add(chain, text, tokens, score)
+            if chain.tokens >= full:
+                self._continue_from(chain, text)
+                return True
+        if ranking.complete:
+            chain.seed = None
+        return ranking.complete
+
+    def _add(self, chain: _Chain, text: int, tokens: int, score: float | None) -> None:
+        self.places.append((text, chain.number, chain.tokens, score))
+        self.unused[text] = False
+        chain.tokens += tokens
+
+    def _continue_from(self, chain: _Chain, text: int) -> None:
+        chain.seed = text if chain.tokens % self._window else None
+
+
+def _places(
+    shards: DataFrame, statistics: Broadcast[CorpusStatistics], chains: _Chains
+) -> Iterator[pa.Table]:
+    """Search and fill until every text has its place. Spares seed the chains that have no seed."""
+    depth, wanted = _FIRST_DEPTH, len(chains.all)
+    while len(left := np.flatnonzero(chains.unused)):
+        spares = (left if len(left) <= _BLOCK_SEEDS else left[:wanted]).tolist()
+        seeds = [chain.seed for chain in chains.all if chain.seed is not None] + spares
+        depth = min(depth, _BLOCK_HITS // len(seeds))
+        starved = chains.grow(search(shards, statistics, seeds, chains.unused, depth), iter(spares))
+        if 4 * starved > len(chains.all):
+            depth *= 2
+        wanted = min(_BLOCK_SEEDS, 2 * np.count_nonzero(~chains.unused[spares]) + 2)
+        if len(chains.places) >= _HELD_PLACES:
+            yield chains.take_places()
+    yield chains.take_places()
+
+
+def _pieces(shards: DataFrame, places: DataFrame, window: int) -> DataFrame:
+    """Cut each document where the sequences of its chain end."""
+    texts = shards.select("first", F.posexplode(F.arrays_zip("doc_ids", "lengths", "ids"))).select(
+        (F.col("first") + F.col("pos")).alias("text"),
+        F.col("col.doc_ids").alias("doc_id"),
+        F.col("col.lengths").alias("doc_tokens"),
+        "col.ids",
+    )
+    position, sequence = F.col("position"), F.col("sequence")
+    reached = F.expr(f"sequence(position div {window}, (position + doc_tokens - 1) div {window})")
+    begin = F.greatest(position, sequence * window)
+    start = begin - position
+    length = F.least(position + F.col("doc_tokens"), (sequence + 1) * window) - begin
+    return (
+        texts.join(broadcast_if_small(places), "text")
+        .withColumn("sequence", F.explode(reached))
+        .select(
+            "doc_id",
+            start.alias("start"),
+            length.alias("length"),
+            "doc_tokens",
+            (F.shiftleft("chain", _SEQUENCE_BITS) + sequence).alias("sequence_id"),
+            (begin % window).alias("offset"),
+            F.when(start == 0, F.col("score")).alias("score"),
+            F.substring("ids", start * ID.itemsize + 1, length * ID.itemsize).alias("ids"),
+        )
+        .repartition("sequence_id")
+        .sortWithinPartitions("sequence_id", "offset")
+    )
