@@ -52,12 +52,12 @@ def test_every_passage_of_fifty_words_is_caught_inside_a_line(spark):
 
 
 def test_a_text_that_repeats_itself_keeps_its_first_occurrence(spark):
-    """Of the single line, its first 32 words stay, and the 18 that can remain at a copy's end."""
+    """Of the single line, only its first 32 words stay."""
     part = prose(20_000, "long")
     found = {
         row.doc_id: row.text for row in cleaned(spark, [(1, "la " * 500), (2, f"{part}\n" * 5)])
     }
-    assert found == {1: "la " * (32 + 18), 2: f"{part}\n"}
+    assert found == {1: "la " * 32, 2: f"{part}\n"}
 
 
 def test_odd_rows_are_left_alone_and_a_null_id_comes_last(spark):
@@ -65,3 +65,22 @@ def test_odd_rows_are_left_alone_and_a_null_id_comes_last(spark):
     found = cleaned(spark, [*rows, (None, rows[4][1])])
     expected = [(doc_id, text or "") for doc_id, text, *_ in [*rows, (None, "")]]
     assert unordered((row.doc_id, row.text) for row in found) == unordered(expected)
+
+
+def test_pasted_passages_go_from_their_first_word_to_their_last(spark):
+    dice, source = random.Random(7), [f"w{n}" for n in range(1_500)]
+    rows, seen, expected = [], set(), []
+    for n in range(60):
+        at = dice.randrange(1_400)
+        words = [f"a{n}", *source[at : at + dice.randint(50, 100)], f"z{n}"]
+        gone = set()
+        for first in range(len(words) - 49):
+            passage = tuple(words[first : first + 50])
+            gone.update(passage if passage in seen else ())
+            seen.add(passage)
+        rows += [(n, " ".join(words)), (100 + n, " ".join([f"b{n}", *words[1:-1], f"y{n}"]))]
+        expected.append(gone)
+    found = {row.doc_id: row.text for row in cleaned(spark, rows)}
+    for n, gone in enumerate(expected):
+        assert not gone & set(found[n].split())
+        assert found[100 + n] == f"b{n} y{n}"

@@ -9,7 +9,8 @@ than `min_words` words are left alone.
 A passage that was pasted into the middle of a line shares no whole line with its source. So
 stretches of `min_words` words are units too. Where they start is chosen from the words themselves,
 by winnowing (Schleimer et al., 2003), such that all copies of any `passage_words` words have one
-in common. Up to `passage_words - min_words` words at each end of such a copy can remain.
+in common. Near the ends of a run of repeated stretches, the passages of `passage_words` words are
+compared one by one, so that a copy goes from its first word to its last.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import gram_hashes
@@ -32,13 +33,13 @@ from wattloom.llm.corpus import attach, text_hash, utf8_of
 from wattloom.llm.hot_keys import with_first
 from wattloom.llm.spans import merge_spans
 from wattloom.llm.words import Words, fold_case, starts_character
-from wattloom.workspace import stored
+from wattloom.workspace import broadcast_if_small, stored
 
 LINES = re.compile(rb"\n")
 PARAGRAPHS = re.compile(rb"\n\s*\n")
 _ANCHOR_WORDS = 3
 _DOCUMENT = ["doc_id", "text_hash"]
-_OCCURRENCES = "high long, low long, doc_id long, text_hash long, start int, end int"
+_OCCURRENCES = "high long, low long, doc_id long, text_hash long, start int, end int, word int"
 
 
 @dataclass(frozen=True)
@@ -57,18 +58,51 @@ def repeated_spans(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """(`doc_id`, `text_hash`, `start`, `end`): the disjoint ranges of code points to remove."""
     texts = docs.select(F.col("doc_id").cast("long"), text_hash(), utf8_of())
     occurrences = stored(texts.mapInArrow(partial(_occurrences, units), _OCCURRENCES), "units")
+    repeats = stored(_later(occurrences), "repeats")
+    anchors = (
+        occurrences.join(broadcast_if_small(_near_ends(repeats, units)), "high", "left_semi")
+        .groupBy(*_DOCUMENT)
+        .agg(F.collect_set("word").alias("anchors"))
+    )
+    marked, name = attach(docs.select("doc_id", "text"), broadcast_if_small(anchors), "anchors")
+    marked = marked.where(F.col(name).isNotNull()).select(
+        F.col("doc_id").cast("long"), text_hash(), utf8_of(), F.col(name).alias("anchors")
+    )
+    passages = stored(marked.mapInArrow(partial(_occurrences, units), _OCCURRENCES), "passages")
+    return merge_spans(repeats.union(_later(passages)), _DOCUMENT)
+
+
+def _later(occurrences: DataFrame) -> DataFrame:
+    """All occurrences but the first of each digest."""
     ranked = occurrences.withColumn("no_id", F.col("doc_id").isNull())
     in_first_document = F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (
         F.col("text_hash") == F.col("first_text_hash")
     )
     # A text that repeats itself can overlap the occurrence that stays.
     start = F.greatest("start", F.when(in_first_document, F.col("first_end")))
-    repeats = (
+    return (
         with_first(ranked, ["high", "low"], ["no_id", *_DOCUMENT, "end"])
-        .select(*_DOCUMENT, start.alias("start"), "end")
+        .select(*_DOCUMENT, start.alias("start"), "end", "high", "word")
         .where(F.col("start") < F.col("end"))
     )
-    return merge_spans(repeats, _DOCUMENT)
+
+
+def _near_ends(repeats: DataFrame, units: Units) -> DataFrame:
+    """The `high` of the stretches whose passages can reach beyond a run of repeated stretches."""
+    word, stretch = F.col("word"), units.min_words
+
+    def from_end(order: Column) -> Column:
+        walk = Window.partitionBy(*_DOCUMENT).orderBy(order)
+        continues = (F.abs(word - F.lag(word).over(walk)) <= stretch).eqNullSafe(True)
+        return order - F.max(F.when(~continues, order)).over(walk)
+
+    return (
+        repeats.where(word.isNotNull())
+        .withColumn("inside", F.least(from_end(word), from_end(-word)))
+        .where(F.col("inside") < (units.passage_words or stretch) - stretch)
+        .select("high")
+        .distinct()
+    )
 
 
 def deduplicate_passages(docs: DataFrame, units: Units = Units()) -> DataFrame:
@@ -110,15 +144,25 @@ def _without(spans: Column) -> Column:
 
 
 def _occurrences(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The units of the texts or, if they come with `anchors`, the passages that chose those.
+
+    `word` is the number in its text of a stretch's first word, and null for the others.
+    """
     for batch in portions(batches):
         texts = [text.decode(errors="replace").encode() for text in values(batch["text"])]
         # Folding can change how many bytes a word has, but not where words begin and end.
         words, hashes = Words(texts), Words(fold_case(texts)).hashes()
         owners, joined = words.owners(), b" ".join(texts)
-        firsts, stops = _whole_units(joined, words, units)
-        if units.passage_words:
-            anchors = _anchors(hashes, owners, units)
-            firsts, stops = np.append(firsts, anchors), np.append(stops, anchors + units.min_words)
+        anchors = _anchors(hashes, owners, units)
+        if "anchors" in batch.schema.names:
+            firsts, stretches = _passages_of(batch["anchors"], anchors, words), anchors[:0]
+            stops = firsts + units.passage_words
+        else:
+            firsts, stops = _whole_units(joined, words, units)
+            stretches = np.flatnonzero(np.bincount(anchors[anchors >= 0]))
+        no_stretch = np.arange(len(firsts) + len(stretches)) < len(firsts)
+        firsts = np.append(firsts, stretches)
+        stops = np.append(stops, stretches + units.min_words)
 
         view = memoryview(hashes)
         bounds = zip(firsts.tolist(), stops.tolist(), strict=True)
@@ -137,6 +181,7 @@ def _occurrences(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 "text_hash": batch["text_hash"].take(owner),
                 "start": start - origin,
                 "end": end - origin,
+                "word": pa.array(firsts - words.bounds[owner], pa.int32(), mask=no_stretch),
             }
         )
 
@@ -150,20 +195,27 @@ def _whole_units(joined: bytes, words: Words, units: Units) -> tuple[np.ndarray,
 
 
 def _anchors(hashes: np.ndarray, owners: np.ndarray, units: Units) -> np.ndarray:
-    """In every passage, the stretch whose opening words have the lowest hash."""
-    passages = len(hashes) - units.passage_words + 1
-    if passages < 1:
+    """For the passage from each word on, the stretch whose opening words have the lowest hash.
+
+    It is -1 where the text ends before the passage.
+    """
+    if not units.passage_words or len(hashes) < units.passage_words:
         return np.empty(0, np.int64)
+    passages = len(hashes) - units.passage_words + 1
     openings = gram_hashes(hashes, min(_ANCHOR_WORDS, units.min_words))
     choices = sliding_window_view(openings, units.passage_words - units.min_words + 1)[:passages]
     lowest, best = choices[:, 0].copy(), np.zeros(passages, np.int32)
     for offset, choice in enumerate(choices.T):
         np.putmask(best, choice < lowest, offset)
         np.minimum(lowest, choice, out=lowest)
-    within_text = np.flatnonzero(owners[:passages] == owners[units.passage_words - 1 :])
-    chosen = np.zeros(len(hashes), bool)
-    chosen[within_text + best[within_text]] = True
-    return np.flatnonzero(chosen)
+    within_text = owners[:passages] == owners[units.passage_words - 1 :]
+    return np.where(within_text, np.arange(passages) + best, -1)
+
+
+def _passages_of(listed: pa.ListArray, anchors: np.ndarray, words: Words) -> np.ndarray:
+    """The first words of the passages whose anchor is listed for their text."""
+    origins = np.repeat(words.bounds[:-1], listed.value_lengths().to_numpy())
+    return np.flatnonzero(np.isin(anchors, origins + listed.flatten().to_numpy()))
 
 
 def _in_code_points(text: bytes, offsets: list[np.ndarray]) -> list[np.ndarray]:
