@@ -84,3 +84,10 @@ def test_pasted_passages_go_from_their_first_word_to_their_last(spark):
     for n, gone in enumerate(expected):
         assert not gone & set(found[n].split())
         assert found[100 + n] == f"b{n} y{n}"
+
+
+def test_lines_shorter_than_a_stretch_and_short_whole_copies_go(spark):
+    line, note = prose(8, "line"), "Back soon\nsee you"
+    rows = [(1, f"one\n{line}\nend"), (2, f"two\n{line}\nend"), (3, note), (4, note)]
+    found = {row.doc_id: row.text for row in cleaned(spark, rows)}
+    assert found == {1: rows[0][1], 2: "two\nend", 3: note, 4: ""}

@@ -1,13 +1,13 @@
-"""Remove long lines, paragraphs and passages that occur earlier in the corpus.
+"""Remove lines, paragraphs and passages that occur earlier in the corpus.
 
 A text is cut into units: lines, or paragraphs between blank lines. A unit is normalised to its
 words in folded case, so spacing and punctuation do not matter, and reduced to a 128-bit digest.
 Digests are grouped over the whole corpus. The occurrence with the smallest `doc_id` and offset
 stays; the others are cut out, and reported by their offsets in the original text. Units of fewer
-than `min_words` words are left alone.
+than `min_words` words are left alone, unless they are part of a repeated passage or whole text.
 
 A passage that was pasted into the middle of a line shares no whole line with its source. So
-stretches of `min_words` words are units too. Where they start is chosen from the words themselves,
+stretches of `stretch_words` are units too. Where they start is chosen from the words themselves,
 by winnowing (Schleimer et al., 2003), such that all copies of any `passage_words` words have one
 in common. Near the ends of a run of repeated stretches, the passages of `passage_words` words are
 compared one by one, so that a copy goes from its first word to its last.
@@ -45,13 +45,22 @@ _OCCURRENCES = "high long, low long, doc_id long, text_hash long, start int, end
 @dataclass(frozen=True)
 class Units:
     separator: re.Pattern[bytes] = LINES
-    min_words: int = 32
+    min_words: int = 8
+    """The shortest line or paragraph that is removed on its own."""
     passage_words: int | None = 50
     """Repeats of this length are found wherever they start. None finds only whole units."""
+    stretch_words: int = 32
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_words <= (self.passage_words or self.min_words):
             raise ValueError("min_words must lie between 1 and passage_words")
+        if self.stretch_words < 1:
+            raise ValueError("stretch_words must be positive")
+
+    @property
+    def stretch(self) -> int:
+        """A stretch is never longer than the passages that it stands for."""
+        return min(self.stretch_words, self.passage_words or self.stretch_words)
 
 
 def repeated_spans(docs: DataFrame, units: Units = Units()) -> DataFrame:
@@ -89,7 +98,7 @@ def _later(occurrences: DataFrame) -> DataFrame:
 
 def _near_ends(repeats: DataFrame, units: Units) -> DataFrame:
     """The `high` of the stretches whose passages can reach beyond a run of repeated stretches."""
-    word, stretch = F.col("word"), units.min_words
+    word, stretch = F.col("word"), units.stretch
 
     def from_end(order: Column) -> Column:
         walk = Window.partitionBy(*_DOCUMENT).orderBy(order)
@@ -162,7 +171,7 @@ def _occurrences(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             stretches = np.flatnonzero(np.bincount(anchors[anchors >= 0]))
         no_stretch = np.arange(len(firsts) + len(stretches)) < len(firsts)
         firsts = np.append(firsts, stretches)
-        stops = np.append(stops, stretches + units.min_words)
+        stops = np.append(stops, stretches + units.stretch)
 
         view = memoryview(hashes)
         bounds = zip(firsts.tolist(), stops.tolist(), strict=True)
@@ -187,11 +196,18 @@ def _occurrences(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _whole_units(joined: bytes, words: Words, units: Units) -> tuple[np.ndarray, np.ndarray]:
-    """The ranges of word numbers of the lines or paragraphs that are long enough."""
+    """The ranges of word numbers of the lines or paragraphs that are long enough.
+
+    A text too short to hold a passage is a unit as well.
+    """
     breaks = [separator.start() for separator in units.separator.finditer(joined)]
     bounds = np.union1d(words.bounds, np.searchsorted(words.starts, breaks))
     long_enough = np.diff(bounds) >= units.min_words
-    return bounds[:-1][long_enough], bounds[1:][long_enough]
+    short = np.flatnonzero((words.counts > 0) & (words.counts < (units.passage_words or 0)))
+    return (
+        np.append(bounds[:-1][long_enough], words.bounds[short]),
+        np.append(bounds[1:][long_enough], words.bounds[short + 1]),
+    )
 
 
 def _anchors(hashes: np.ndarray, owners: np.ndarray, units: Units) -> np.ndarray:
@@ -202,8 +218,8 @@ def _anchors(hashes: np.ndarray, owners: np.ndarray, units: Units) -> np.ndarray
     if not units.passage_words or len(hashes) < units.passage_words:
         return np.empty(0, np.int64)
     passages = len(hashes) - units.passage_words + 1
-    openings = gram_hashes(hashes, min(_ANCHOR_WORDS, units.min_words))
-    choices = sliding_window_view(openings, units.passage_words - units.min_words + 1)[:passages]
+    openings = gram_hashes(hashes, min(_ANCHOR_WORDS, units.stretch))
+    choices = sliding_window_view(openings, units.passage_words - units.stretch + 1)[:passages]
     lowest, best = choices[:, 0].copy(), np.zeros(passages, np.int32)
     for offset, choice in enumerate(choices.T):
         np.putmask(best, choice < lowest, offset)
