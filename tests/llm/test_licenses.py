@@ -1,7 +1,9 @@
 """Licence notices with made-up holders, and made-up prose around them."""
 
+from dataclasses import replace
+
 from tests.llm.samples import documents, odd_rows, plan_of, prose, unordered, with_clashing_columns
-from wattloom.llm.license_catalogue import Catalogue, Rule
+from wattloom.llm.license_catalogue import DEFAULT_CATALOGUE, Catalogue, Rule
 from wattloom.llm.licenses import scan_licenses
 
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -86,3 +88,22 @@ def test_odd_rows_have_no_licence_and_the_scan_needs_no_shuffle_or_python(spark,
     assert unordered(found.collect()) == unordered(
         (row[0], None, None, [], []) for row in odd_rows()
     )
+
+
+def test_looking_for_stems_first_changes_no_result(spark):
+    # Made-up notices, each without the word "licence".
+    terse = {
+        "This code is provided under Apache 2.0.": ["Apache-2.0"],
+        "Offered under MIT.": ["MIT"],
+        "This file is covered by MPL 2.0.": ["MPL-2.0"],
+        "Governed by EPL 2.0.": ["EPL-2.0"],
+        "Subject to the terms of zlib.": ["Zlib"],
+        "Shared under ISC.": ["ISC"],
+        "CC_BY 4.0": ["CC-BY-4.0"],
+        'It is provided "as is".': [],
+        "© 2020": [],
+    }
+    docs = documents(spark, enumerate([*terse, *NOTICES, *DEFAULT_CATALOGUE.clauses.values()]))
+    found = sorted(scan_licenses(docs).collect())
+    assert [row.licenses for row in found[: len(terse)]] == list(terse.values())
+    assert found == sorted(scan_licenses(docs, replace(DEFAULT_CATALOGUE, stems=())).collect())

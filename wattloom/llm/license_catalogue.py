@@ -13,11 +13,12 @@ from dataclasses import dataclass
 # Kinds of licence, from the least restrictive to the most.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
 
-# Every sentence about licensing holds one of these. Looking for them first saves most of the work.
+# Every clause, grant and legal term holds one of these, and names count only within a grant.
+# None spans two words, since they are looked for before the text is normalised.
 _STEMS = """
-    licen copyright © reserved permission warrant distribut domain commons liab acknowledg
-    misrepresent released available published gpl cc0 cc-by
-""".split() + ["cc by"]
+    licen copyright © reserved permission warrant distribut domain commons liab misrepresent
+    advertising endorse provided under terms governed covered cc
+""".split()
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class Catalogue:
     names: dict[str, str]
     """A sentence that is no clause but a `grant` gets the identifier of each licence it names."""
     rules: tuple[Rule, ...]
-    stems: tuple[str, ...] = tuple(_STEMS)
+    stems: tuple[str, ...] = ()
+    """Saves work: if any are given, each sentence that a pattern can match must hold one."""
     legal: str = r"licens\w*|copyright\w*|warrant(y|ies)|redistribut\w*|liability|public domain"
     """A sentence that matches this, but nothing above, is reported as unknown."""
 
@@ -147,4 +149,5 @@ DEFAULT_CATALOGUE = Catalogue(
         *[Rule(name, category, f"RESERVED? {_identifier(name)}") for name, category, _ in _NAMED],
         Rule("All-Rights-Reserved", "proprietary", "RESERVED"),
     ),
+    stems=tuple(_STEMS),
 )

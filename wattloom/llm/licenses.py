@@ -27,7 +27,7 @@ _OTHER = "-"
 # A single line break ends no sentence, since licence texts are wrapped. Nor does the dot of "v.".
 _SENTENCE_END = r"[.!?](?<! v\.)[\"')]*+(?:\s|$)|:[ \t\r]*+\n|\n[ \t\r#*/]*+\n"
 _BETWEEN_WORDS = r"(?:[^a-z0-9.©]|(?<!\d)\.|\.(?!\d))++"
-_LIST_MARK = r"^\P{L}*+\p{L}?\P{L}*+$"
+_LIST_MARK = r"^[^\p{L}©]*+\p{L}?[^\p{L}©]*+$"
 
 
 def scan_licenses(docs: DataFrame, catalogue: Catalogue = DEFAULT_CATALOGUE) -> DataFrame:
@@ -59,14 +59,15 @@ def scan_licenses(docs: DataFrame, catalogue: Catalogue = DEFAULT_CATALOGUE) ->
 
 
 def _has_stem(lowered: Column, catalogue: Catalogue) -> Column:
-    return reduce(or_, map(lowered.contains, catalogue.stems))
+    return reduce(or_, map(lowered.contains, catalogue.stems)) if catalogue.stems else F.lit(True)
 
 
 def _normalise(sentence: Column, catalogue: Catalogue) -> Column:
     """Its words if it may be about licensing, null for a list's numbering, and else empty."""
     words = F.trim(F.regexp_replace(sentence, _BETWEEN_WORDS, " "))
     respelled = F.replace(words, F.lit("licenc"), F.lit("licens"))
-    return F.when(_has_stem(sentence, catalogue), respelled).when(~sentence.rlike(_LIST_MARK), "")
+    relevant = F.when(_has_stem(sentence, catalogue), respelled).otherwise("")
+    return F.when(~sentence.rlike(_LIST_MARK), relevant)
 
 
 def _identify(sentence: Column, catalogue: Catalogue) -> Column:
