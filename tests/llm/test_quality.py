@@ -90,6 +90,21 @@ def test_without_references_or_enough_text_no_distance_is_given(spark):
     assert sorted(found.collect()) == [(1, True, None, None), (2, False, None, None)]
 
 
+def test_every_language_with_enough_words_gets_a_reference(spark):
+    text = prose(1_000, 0)
+    assert len(learn_references(documents(spark, [(n, text, f"l{n}") for n in range(520)]))) == 520
+
+
+def test_a_rare_language_is_judged_by_the_characters_of_its_script(spark):
+    # Made-up junk: shouting and symbol spam under invented language tags.
+    texts = [prose(100, 1), JUNK[0](prose(100, 2)), JUNK[1](prose(100, 3)), RARE_LANGUAGE]
+    rows = clean_rows() + [(300 + n, text, f"rare{n}") for n, text in enumerate(texts)]
+    found = sorted(judge_quality(documents(spark, rows)).collect())[-4:]
+    assert [row.kept for row in found] == [True, False, False, True]
+    assert [row.class_distance is None for row in found] == [False, False, False, True]
+    assert {row.word_distance for row in found} == {None}
+
+
 def test_ftrl_steps_match_a_calculation_by_hand():
     rule, state = Ftrl(alpha=0.5, beta=1.0, l1=0.1, l2=1.0), np.zeros((2, 3))
     rule.learn(state, np.array([0, 2]), np.array([1.0, 0.1]), 1.0)

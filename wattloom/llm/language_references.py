@@ -18,7 +18,6 @@ from wattloom.llm.text_statistics import class_counts
 from wattloom.llm.words import Words
 from wattloom.workspace import scratch, stored
 
-MAX_LANGUAGES = 512
 # A text with more copies than this share of the corpus counts once, lest it become the norm.
 _FLOOD_SHARE = 0.001
 _SHARE_STEPS = 1_000
@@ -60,14 +59,13 @@ def learn_references(
     """A reference for each `lang` with at least `min_words` words, from all its documents.
 
     A class's typical share is its median over the documents, which junk does not move. Equally
-    frequent words are ranked alphabetically. Only the references are collected, for the
-    `MAX_LANGUAGES` largest languages.
+    frequent words are ranked alphabetically. Only the references are collected: some dozens of
+    words and shares for each language.
     """
     counts = _weighted_texts(docs).mapInArrow(_count, from_arrow_schema(_COUNTS))
     with scratch():
         languages = _summarise(stored(counts, "language-counts"), common_words, min_words)
-        largest = languages.orderBy(F.desc("words"), "lang").limit(MAX_LANGUAGES)
-        return {language.lang: _as_reference(language) for language in largest.collect()}
+        return {row.lang: _as_reference(row) for row in sorted(languages.collect())}
 
 
 def _summarise(counts: DataFrame, common_words: int, min_words: int) -> DataFrame:

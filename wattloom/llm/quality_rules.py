@@ -3,8 +3,9 @@
 Two histograms of each document, of character classes and of its language's common words, are
 compared with that language's reference by Jensen-Shannon distance, from 0 (equal) to 1. Shouting
 and symbol spam move the first; keyword lists, menus and stuffing move the second. A document whose
-`lang` is null is compared with the nearest reference. If its language is too rare to have one, the
-distances are null and the base rules alone decide.
+`lang` is null is compared with the nearest reference. If its language is too rare to have one, its
+character classes are compared with the nearest reference of its script. If there is none either,
+the distances are null and the base rules alone decide.
 
 Short texts stray by chance, so two guards protect them: a histogram with too few observations is
 not judged, and the others are allowed the divergence that sampling explains at their length.
@@ -24,9 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import text_slices, values
-from wattloom.llm.corpus import utf8_of
+from wattloom.llm.corpus import share, utf8_of
 from wattloom.llm.language_references import LanguageReference, learn_references, word_bins
-from wattloom.llm.text_statistics import base_counts, class_counts
+from wattloom.llm.text_statistics import CHARACTER_CLASSES, base_counts, class_counts
 from wattloom.llm.words import Words
 
 References = Mapping[str, LanguageReference]
@@ -34,6 +35,8 @@ _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, class_distance double, word_distance double"
 )
+_SCRIPTS = [("lower", "upper", "accented"), ("other_alphabet",), ("east_asian",)]
+_SCRIPT_OF_CLASS = np.array([[name in script for script in _SCRIPTS] for name in CHARACTER_CLASSES])
 
 
 @dataclass(frozen=True)
@@ -82,13 +85,14 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
 def _verdict(docs: DataFrame, references: References | None, limits: Limits) -> Column:
     if references is None:
         references = learn_references(docs)
+    shared = share(docs.sparkSession, references)
 
     @F.arrow_udf(_VERDICT)
     def verdict(texts: pa.Array, langs: pa.Array) -> pa.Array:
         langs = langs.to_numpy(zero_copy_only=False)
         parts = text_slices(texts)
         return pa.concat_arrays(
-            [_judge(values(texts[at]), langs[at], references, limits) for at in parts]
+            [_judge(values(texts[at]), langs[at], shared.value, limits) for at in parts]
         )
 
     return verdict(utf8_of(), F.col("lang").cast("string"))
@@ -123,10 +127,11 @@ def _divergences(
     divergences, bins = np.full((len(langs), 2), np.inf), np.zeros((len(langs), 2))
     unknown = np.array([lang is None for lang in langs])
     (codes, vocabulary), owners = words.coded(), words.owners()
+    present = set(langs)
     for lang, reference in references.items():
-        applies = unknown | (langs == lang)
-        if not applies.any():
+        if present.isdisjoint([lang, None]):
             continue
+        applies = unknown | (langs == lang)
         width = len(reference.word_shares)
         common = pa.array(reference.common_words, vocabulary.type)
         ranks = pc.index_in(vocabulary, common).fill_null(len(common)).to_numpy()
@@ -141,4 +146,21 @@ def _divergences(
         nearer = applies & (found.sum(axis=1) < divergences.sum(axis=1))
         divergences[nearer] = found[nearer]
         bins[nearer] = np.count_nonzero(reference.class_shares), width
+    rare = ~unknown & np.array([lang not in references for lang in langs])
+    if rare.any():
+        divergences[rare, 0], bins[rare, 0] = _nearest_of_script(classes[rare], references)
+    return divergences, bins
+
+
+def _nearest_of_script(
+    classes: np.ndarray, references: References
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the least class divergence from a reference of its script, and that one's bins."""
+    divergences, bins = np.full(len(classes), np.inf), np.zeros(len(classes))
+    scripts = (classes @ _SCRIPT_OF_CLASS).argmax(axis=1)
+    for reference in references.values():
+        shares = reference.class_shares
+        found = jensen_shannon(classes, shares)
+        nearer = (scripts == (shares @ _SCRIPT_OF_CLASS).argmax()) & (found < divergences)
+        divergences[nearer], bins[nearer] = found[nearer], np.count_nonzero(shares)
     return divergences, bins
