@@ -2,11 +2,14 @@
 
 import math
 from collections import Counter
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
 from tests.llm.samples import WORD_TOKENIZER, documents, prose, words_in
-from wattloom.llm.bm25 import K1, B
+from wattloom.llm.bm25 import K1, B, Queries, ShardIndex, corpus_statistics
+from wattloom.llm.corpus import utf8_of
 from wattloom.llm.packing import pack_documents
 
 
@@ -51,3 +54,17 @@ def test_a_seed_that_needs_more_hits_than_one_search_gives_asks_again(spark):
     texts = [f"shared w{n % 7}" for n in range(400)] + ["", "alone"]
     pieces = pack_documents(documents(spark, enumerate(texts)), WORD_TOKENIZER, 2, 1024, 20_000)
     assert_best_neighbours(texts, pieces.collect())
+
+
+def test_postings_are_weighed_once_for_any_number_of_seeds(spark, monkeypatch):
+    texts = [prose(n % 40, n) for n in range(600)]
+    statistics = corpus_statistics(documents(spark, enumerate(texts)).select(utf8_of()))
+    index = ShardIndex([text.encode() for text in texts], statistics)
+    queries, unused = [index.query(n) for n in range(600)], np.arange(0, 600, 3)
+    one_by_one = [index.scores(query)[unused] for query in queries]
+
+    idf = Mock(wraps=statistics.idf)
+    monkeypatch.setattr(type(statistics), "idf", idf)
+    blocks = [scores for _, scores in index.block_scores(Queries(queries), unused)]
+    assert len(blocks) > idf.call_count == 1
+    assert np.array_equal(np.vstack(blocks), one_by_one)
