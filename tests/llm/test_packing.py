@@ -7,7 +7,8 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from tests.llm.samples import WORD_TOKENIZER, documents, prose, words_in
+from tests.llm.samples import WORD_TOKENIZER, documents, plan_of, prose, words_in
+from wattloom.llm import packing
 from wattloom.llm.bm25 import K1, B, Queries, ShardIndex, corpus_statistics
 from wattloom.llm.corpus import utf8_of
 from wattloom.llm.packing import pack_documents
@@ -68,3 +69,12 @@ def test_postings_are_weighed_once_for_any_number_of_seeds(spark, monkeypatch):
     blocks = [scores for _, scores in index.block_scores(Queries(queries), unused)]
     assert len(blocks) > idf.call_count == 1
     assert np.array_equal(np.vstack(blocks), one_by_one)
+
+
+def test_a_search_reads_the_shards_without_joining_them(spark, monkeypatch, capsys):
+    search = Mock(wraps=packing.search)
+    monkeypatch.setattr(packing, "search", search)
+    texts = [prose(30, n) for n in range(30)]
+    pieces = pack_documents(documents(spark, enumerate(texts)), WORD_TOKENIZER, 2, 512, 2_000)
+    assert_best_neighbours(texts, pieces.collect())
+    assert "Exchange" not in plan_of(search.call_args.args[0], capsys)
