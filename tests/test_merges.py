@@ -78,6 +78,24 @@ def test_a_firmware_merge_writes_only_the_periods_that_change(spark, tmp_path):
     assert history.read().count() == 500
 
 
+def test_the_firmware_log_is_read_by_a_short_filter_that_spares_other_buckets(
+    spark, tmp_path, capsys
+):
+    history, firmware = FirmwareHistory(spark, str(tmp_path)), {"installed_version": 1.0}
+    fleet = [reading(n, at(n), meter=str(n % 300), update_info=firmware) for n in range(600)]
+    readings = frame(spark, "meter_readings", fleet)
+    history.merge(readings, "first")
+    rewinds = readings.where("seq = 0 OR seq > 300").withColumnRenamed("ts", "since")
+
+    recent = history._sightings_since(rewinds)
+    recent.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(ts" in plan
+    assert plan.count(" >= ") <= 4
+    assert {row.seq for row in recent.collect()} >= {0, *range(301, 600)}
+    assert recent.where("seq < 300").select("bucket").distinct().count() == 1
+
+
 def test_compacting_a_day_leaves_the_other_days_alone(spark, tmp_path):
     first_day = [logged(at(0)), logged(at(0)), logged(at(0), voltage=1)]
     compact(frame(spark, "temperature_log", [*first_day, logged(at(days=1), 5.0)]), str(tmp_path))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ from wattloom.schemas import METER
 from wattloom.sinks.folder import FolderSink
 from wattloom.sinks.layered_table import LayeredTable
 from wattloom.sources.tables import arrival_ranges, read_table
-from wattloom.workspace import cut_lineage, output_folder
+from wattloom.workspace import output_folder, scratch, stored
 
 _FIRMWARE = ("installed_version", "state")
+# A filter with a test for every bucket costs far more per row than reading the row does.
+_MAX_LOG_TESTS = 4
 
 
 class FirmwareHistory:
@@ -53,9 +57,11 @@ class FirmwareHistory:
         )
         self._log.append(sightings.sortWithinPartitions("bucket", "ts"), load)
         logged = self._log.read_load(self._spark, load)
-        rewinds = cut_lineage(logged.groupBy(METER).agg(F.min("ts").alias("since")))
-        stored = cut_lineage(self._periods.read(only=rewinds.select(METER)))
-        self._periods.upsert(self._replay(stored, rewinds).select(stored.columns).subtract(stored))
+        with scratch():
+            rewinds = stored(logged.groupBy(METER).agg(F.min("ts").alias("since")), "rewinds")
+            periods = stored(self._periods.read(only=rewinds.select(METER)), "periods")
+            revised = self._replay(periods, rewinds).select(periods.columns)
+            self._periods.upsert(revised.subtract(periods))
 
     def loads(self) -> set[str]:
         return self._log.loads(self._spark)
@@ -66,20 +72,20 @@ class FirmwareHistory:
     def _sightings_since(self, rewinds: DataFrame) -> DataFrame:
         """The log from each bucket's earliest rewind on, by a filter that reaches the files."""
         starts = rewinds.groupBy(self._bucket).agg(F.unix_micros(F.min("since"))).collect()
-        tests = [f"bucket = {bucket} AND ts >= timestamp_micros({at})" for bucket, at in starts]
-        return self._log.read(self._spark).where(" OR ".join(tests) or "false")
+        return self._log.read(self._spark).where(_from_starts(dict(starts)))
 
-    def _replay(self, stored: DataFrame, rewinds: DataFrame) -> DataFrame:
+    def _replay(self, periods: DataFrame, rewinds: DataFrame) -> DataFrame:
         since = F.col("since")
         recent = self._sightings_since(rewinds)
-        progress = stored.groupBy(METER).agg(F.max("last_seq").alias("merged_seq"))
-        rewinds = rewinds.join(progress, METER, "left")
+        progress = periods.groupBy(METER).agg(F.max("last_seq").alias("merged_seq"))
+        rewinds = stored(rewinds.join(progress, METER, "left"), "merged_rewinds")
         replayed = join_lookup(recent, rewinds, [METER]).where(F.col("ts") >= since)
-        kept = _rewind(stored.join(rewinds, METER, "left"), replayed)
+        replayed = stored(replayed.drop("bucket", "since"), "replayed_sightings")
+        kept = stored(_rewind(periods.join(rewinds, METER, "left"), replayed), "kept_periods")
         singles = replayed.withColumns({"readings": F.lit(1), "last_seq": F.col("seq")})
         wholes = kept.withColumnsRenamed({"valid_from": "ts", "period_no": "seq"})
         columns = [METER, "ts", "seq", *_FIRMWARE, "readings", "last_seq"]
-        return _as_periods(cut_lineage(wholes.select(columns).union(singles.select(columns))))
+        return _as_periods(wholes.select(columns).union(singles.select(columns)))
 
 
 def firmware_history_merge(
@@ -93,6 +99,23 @@ def firmware_history_merge(
     return history.read()
 
 
+def _from_starts(starts: dict[int, int]) -> str:
+    """SQL that passes at least the sightings from each bucket's start on, given in microseconds.
+
+    Buckets are grouped at the widest gaps between their starts; a group is read from its earliest.
+    """
+    if not starts:
+        return "false"
+    times, buckets = zip(*sorted((at, bucket) for bucket, at in starts.items()), strict=True)
+    widest = sorted(range(1, len(times)), key=lambda cut: times[cut - 1] - times[cut])
+    cuts = [0, *sorted(widest[: _MAX_LOG_TESTS - 1]), len(times)]
+    return " OR ".join(
+        f"bucket IN ({', '.join(map(str, buckets[first:end]))}) "
+        f"AND ts >= timestamp_micros({times[first]})"
+        for first, end in pairwise(cuts)
+    )
+
+
 def _rewind(periods: DataFrame, replayed: DataFrame) -> DataFrame:
     """The periods as they stood before their meter's `since`; all of them where that is null.
 
