@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -286,3 +287,13 @@ def test_silence_alerts_open_and_are_then_closed_or_withdrawn(spark, meters):
         [("away", "closed"), ("delayed", "withdrawn")],
         [("away", at(0), at(45), 2_700_000)],
     )
+
+
+def test_each_range_of_a_table_in_arrival_order_is_divided_among_the_cores(spark, tables, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    folder = tables(meter_readings=[reading(seq, at()) for seq in range(2 * cores * 11_000)])
+    replay = Replay(spark, folder, "meter_readings", str(tmp_path), ["seq"])
+    assert len(list(replay.deliveries())) == 2
+    files = [pq.read_table(path)["seq"].to_pylist() for path in tmp_path.glob("inbox/*/*.parquet")]
+    assert sorted(seq for file in files for seq in file) == list(range(2 * cores * 11_000))
+    assert max(map(len, files)) == 11_000

@@ -20,6 +20,7 @@ DEFAULT_SEGMENTS = 2
 SEGMENTS_SETTING = "spark.wattloom.replaySegments"
 DEFAULT_SEGMENT_BYTES = 32 << 30
 SEGMENT_BYTES_SETTING = "spark.wattloom.replaySegmentBytes"
+_ROWS_WORTH_A_FILE = 10_000
 
 
 class Replay:
@@ -61,7 +62,8 @@ class Replay:
         if new:
             rows = across_cores(self._rows) if "msg_value" in self._rows.columns else self._rows
             named = rows.withColumn("range", F.coalesce(*new)).dropna(subset="range")
-            named.write.partitionBy("range").parquet(str(staging))
+            writer = named.write.option("maxRecordsPerFile", self._file_rows(len(ranges)))
+            writer.partitionBy("range").parquet(str(staging))
         SharedPath(spark, inbox.path).make_folder()
         for name in ranges:
             if (staging / f"range={name}").exists():
@@ -76,6 +78,15 @@ class Replay:
         for _ in self.deliveries():
             start().awaitTermination()
 
+    def _file_rows(self, ranges: int) -> int:
+        """One core's share of a range.
+
+        In a table that is stored in arrival order, only a few tasks hold rows of a given range. A
+        row group is read by one task, so one file from each would leave the other cores idle.
+        """
+        shares = ranges * self._spark.sparkContext.defaultParallelism
+        return max(_ROWS_WORTH_A_FILE, math.ceil(self._rows.count() / shares))
+
     def _segments(self) -> int:
         conf = self._spark.conf
         segment_bytes = int(conf.get(SEGMENT_BYTES_SETTING, str(DEFAULT_SEGMENT_BYTES)))
