@@ -5,10 +5,11 @@ from collections import Counter
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import WORD_TOKENIZER, documents, plan_of, prose, words_in
-from wattloom.llm import packing
+from wattloom.llm import neighbour_search, packing
 from wattloom.llm.bm25 import K1, B, Queries, ShardIndex, corpus_statistics
 from wattloom.llm.corpus import utf8_of
 from wattloom.llm.packing import pack_documents
@@ -78,3 +79,34 @@ def test_a_search_reads_the_shards_without_joining_them(spark, monkeypatch, caps
     pieces = pack_documents(documents(spark, enumerate(texts)), WORD_TOKENIZER, 2, 512, 2_000)
     assert_best_neighbours(texts, pieces.collect())
     assert "Exchange" not in plan_of(search.call_args.args[0], capsys)
+
+
+def test_the_hits_of_a_seed_travel_in_one_row(spark, monkeypatch):
+    frame, seeds = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+
+    def collect(rows):
+        table = to_arrow(rows)
+        if "seed" in rows.columns:
+            seeds.append(Counter(table["seed"].to_pylist()))
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", collect)
+    texts = [prose(30, n) for n in range(30)]
+    pieces = pack_documents(documents(spark, enumerate(texts)), WORD_TOKENIZER, 2, 512, 2_000)
+    assert_best_neighbours(texts, pieces.collect())
+    assert {rows for counts in seeds for rows in counts.values()} == {1}
+
+
+@pytest.mark.parametrize("chosen", [None, "32m"])
+def test_shards_reach_python_one_by_one_and_the_session_keeps_its_setting(spark, chosen):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if chosen:
+        session.conf.set(setting, chosen)
+    shards = session.range(4, numPartitions=1).selectExpr("binary(repeat(id, 2000000)) AS index")
+    with neighbour_search._small_batches(session):
+        assert shards.mapInArrow(sizes, "rows long").collect() == [(1,)] * 4
+    assert session.conf.get(setting, None) == chosen
