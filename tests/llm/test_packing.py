@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -110,3 +112,26 @@ def test_shards_reach_python_one_by_one_and_the_session_keeps_its_setting(spark,
     with neighbour_search._small_batches(session):
         assert shards.mapInArrow(sizes, "rows long").collect() == [(1,)] * 4
     assert session.conf.get(setting, None) == chosen
+
+
+def test_later_searches_do_not_read_the_postings_of_packed_texts(spark, monkeypatch):
+    search, indexed, files = packing.search, [], []
+
+    def count_indexed(shards, firsts, statistics, *request):
+        indexes = [
+            (ShardIndex.from_bytes(shard["index"], statistics.value), len(shard.lengths))
+            for shard in shards.collect()
+        ]
+        indexed.append(sum(len(index.query(n)) > 0 for index, size in indexes for n in range(size)))
+        files.append(Path(urlparse(shards.inputFiles()[0]).path))
+        return search(shards, firsts, statistics, *request)
+
+    monkeypatch.setattr(packing, "search", count_indexed)
+    monkeypatch.setattr(packing, "_BLOCK_SEEDS", 2)
+    monkeypatch.setattr(packing, "_FIRST_DEPTH", 2)
+    texts = [prose(30, n) for n in range(40)] + ["", "alone"]
+    pieces = pack_documents(documents(spark, enumerate(texts)), WORD_TOKENIZER, 2, 512, 2_000)
+    assert_best_neighbours(texts, pieces.collect())
+    assert indexed[0] == 41
+    assert indexed[-1] < 20
+    assert files[0].exists() and not files[-1].exists()
