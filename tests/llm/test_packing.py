@@ -1,6 +1,7 @@
 """The neighbours that packing chooses, against BM25 by brute force."""
 
 import math
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,8 +12,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import WORD_TOKENIZER, documents, plan_of, prose, words_in
-from wattloom.llm import neighbour_search, packing
-from wattloom.llm.bm25 import K1, B, Queries, ShardIndex, corpus_statistics
+from wattloom.llm import bm25, neighbour_search, packing
+from wattloom.llm.bm25 import K1, B, CorpusStatistics, Queries, ShardIndex, corpus_statistics
 from wattloom.llm.corpus import utf8_of
 from wattloom.llm.packing import pack_documents
 
@@ -135,3 +136,37 @@ def test_later_searches_do_not_read_the_postings_of_packed_texts(spark, monkeypa
     assert indexed[0] == 41
     assert indexed[-1] < 20
     assert files[0].exists() and not files[-1].exists()
+
+
+def index_of(texts):
+    statistics = CorpusStatistics(1_000, 30_000, 200_000, np.arange(1 << 21) % 500)
+    return ShardIndex([text.encode() for text in texts], statistics)
+
+
+def test_scoring_a_shard_does_not_walk_through_the_terms_of_every_seed():
+    index = index_of([prose(30, n) for n in range(5)])
+
+    def peak_bytes(absent_terms):
+        queries = Queries([np.append(index.query(0), np.arange(absent_terms))] * 300)
+        tracemalloc.start()
+        try:
+            list(index.block_scores(queries, np.arange(5)))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(5_000) - peak_bytes(0) < 300 * 5_000
+
+
+@pytest.mark.parametrize("seeds", [1, 7, 252, 253, 300])
+def test_a_term_adds_the_same_whether_it_is_common_or_rare(monkeypatch, seeds):
+    index = index_of(["", *(prose(1 + n % 40, n) for n in range(299))])
+    queries = Queries([index.query(n) for n in range(seeds)])
+
+    def scores(common_share):
+        monkeypatch.setattr(bm25, "_COMMON_SHARE", common_share)
+        return np.vstack([block for _, block in index.block_scores(queries, np.arange(0, 300, 2))])
+
+    assert scores(0).shape == (seeds, 150)
+    assert np.array_equal(scores(0), scores(1))
+    assert np.array_equal(scores(0), scores(0.01))
