@@ -7,8 +7,10 @@ from tests.awkward_fleet import awkward_fleet
 from tests.builders import at, frame, logged, reading, rows_of
 from tests.comparison import assert_matches_definition
 from wattloom import jobs
+from wattloom.plans.merges import firmware as firmware_merge
 from wattloom.plans.merges.firmware import FirmwareHistory
 from wattloom.plans.merges.temperatures import TemperatureTable, compact
+from wattloom.sinks.layered_table import LayeredTable
 
 
 @pytest.mark.parametrize(
@@ -96,6 +98,82 @@ def test_the_firmware_log_is_read_by_a_short_filter_that_spares_other_buckets(
     assert recent.where("seq < 300").select("bucket").distinct().count() == 1
 
 
+def sightings(spark, *rows):
+    """Readings of one meter, from their `seq`, minute and installed version."""
+    readings = [
+        reading(seq, None if minute is None else at(minute), update_info={"installed_version": v})
+        for seq, minute, v in rows
+    ]
+    return frame(spark, "meter_readings", readings)
+
+
+def test_only_earlier_sightings_are_looked_up_and_only_changing_hours_are_sorted(
+    spark, tmp_path, monkeypatch
+):
+    looked_up, ordered = [], []
+    join_lookup, number_runs = firmware_merge.join_lookup, firmware_merge.number_runs
+
+    def counting_lookup(rows, *arguments):
+        looked_up.append(rows.count())
+        return join_lookup(rows, *arguments)
+
+    def counting_runs(series, *columns, **folds):
+        ordered.append(series.rows.count())
+        return number_runs(series, *columns, **folds)
+
+    monkeypatch.setattr(firmware_merge, "join_lookup", counting_lookup)
+    monkeypatch.setattr(firmware_merge, "number_runs", counting_runs)
+    history = FirmwareHistory(spark, str(tmp_path))
+    minutes = [(n, n, 1.0 if n < 450 else 2.0) for n in range(600)]
+    history.merge(sightings(spark, *minutes[:300]), "first")
+    history.merge(sightings(spark, *minutes[300:], (600, 297, 1.0)), "second")
+
+    assert rows_of(history.read().drop("meter_serial_number", "state")) == [
+        (1, 1.0, at(0), at(450), 451),
+        (2, 2.0, at(450), None, 150),
+    ]
+    assert looked_up == [3]
+    # Five steady hours; then a kept period, five steady hours and the hour of the update.
+    assert ordered == [5, 1 + 5 + 60]
+
+
+def test_firmware_periods_with_nulls_copies_and_an_empty_load(spark, tmp_path):
+    history = FirmwareHistory(spark, str(tmp_path))
+    loads = [
+        [(1, 0, None), (1, 0, None), (2, None, 7.0), (3, 61, None), (4, 61, 1.0), (5, 62, None)],
+        [],
+        [(6, 130, None), (6, 130, None), (7, None, 7.0), (8, 170, None)],
+        [(9, 150, 1.0), (10, 20, None)],
+        [(11, 140, None), (12, 160, None), (None, 171, None)],
+    ]
+    for name, load in enumerate(loads):
+        rows = sightings(spark, *load)
+        unnamed = rows.withColumn("meter_serial_number", F.lit(None).cast("string"))
+        history.merge(rows.union(unnamed), str(name))
+    assert rows_of(history.read().drop("meter_serial_number", "state")) == [
+        (1, None, at(0), at(61), 4),
+        (2, 1.0, at(61), at(62), 1),
+        (3, None, at(62), at(150), 4),
+        (4, 1.0, at(150), at(160), 1),
+        (5, None, at(160), None, 3),
+    ]
+
+
+def test_a_firmware_load_that_was_logged_but_not_merged_counts_once(spark, tmp_path, monkeypatch):
+    def lose(table, changes):
+        raise OSError("lost")
+
+    history = FirmwareHistory(spark, str(tmp_path))
+    method_limit = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    for name, load in enumerate([[(1, 10, 1.0), (2, 30, 1.0)], [(3, 20, 2.0), (4, 70, 1.0)]]):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+            patch.setattr(LayeredTable, "upsert", lose)
+            history.merge(sightings(spark, *load), str(name))
+        history.merge(sightings(spark, *load), str(name))
+    assert rows_of(history.read(), "period_no", "readings") == [(1, 1), (2, 1), (3, 2)]
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == method_limit
+
+
 def test_compacting_a_day_leaves_the_other_days_alone(spark, tmp_path):
     first_day = [logged(at(0)), logged(at(0)), logged(at(0), voltage=1)]
     compact(frame(spark, "temperature_log", [*first_day, logged(at(days=1), 5.0)]), str(tmp_path))

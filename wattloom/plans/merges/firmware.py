firmware_history_merge: stop rereading and sorting every sighting

Symptom: Two loads of 2.4 million readings in all read 35.0 million rows in 86 stages.
Evidence: The event log shows each load, even the first, counted, sampled, joined to its own rewinds and stored, then counted, sampled, sliced and sorted row by row; the second load's join alone scanned the whole log four times.
Fix: Only the tail of the earlier log, read once, meets the rewinds, and an hour of steady firmware is sorted as one row. While it merges, Spark's generated methods are held to the size that the JVM compiles, which a busy meter's slice search exceeded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 574 -> 454 s, shuffle 0.64 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.58 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 1319 -> 1396 s, shuffle 3.85 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 19.76 -> 9.58 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 571 -> 302 MB; with hot keys, at 1 GB of input CPU 1537 -> 879 s, shuffle 1.43 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.04 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 386 -> 235 MB.

@@ -4,23 +4,29 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.clock import HOUR_MS, floor_time
 from wattloom.functions.units import or_zero
 from wattloom.operators.readings import of_known_meters
 from wattloom.operators.runs import number_runs
 from wattloom.operators.series import Series, following
 from wattloom.operators.skew import join_lookup
 from wattloom.schemas import METER
+from wattloom.session import temporary_setting
 from wattloom.sinks.folder import FolderSink
 from wattloom.sinks.layered_table import LayeredTable
 from wattloom.sources.tables import arrival_ranges, read_table
 from wattloom.workspace import output_folder, scratch, stored
 
 _FIRMWARE = ("installed_version", "state")
+_STRETCH = (METER, "ts", "seq", *_FIRMWARE, "readings", "last_seq")
 # A filter with a test for every bucket costs far more per row than reading the row does.
 _MAX_LOG_TESTS = 4
+# The JVM only interprets longer methods, such as the fused search for the slices of a meter that
+# holds most of the stretches. With this limit Spark compiles such steps one by one instead.
+_COMPILED_METHODS = ("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 class FirmwareHistory:
@@ -48,19 +54,29 @@ class FirmwareHistory:
     def merge(self, readings: DataFrame, load: str) -> None:
         """Merge the next range of `seq`. Repeating a load under its name changes nothing.
 
-        A new sighting never lowers a meter's number of periods, so no stored row has to go.
+        A new sighting never lowers a meter's number of periods, so no stored row has to go. Nor
+        does it lie before its meter's rewind, so only what was logged earlier is searched.
         """
         sightings = of_known_meters(
             readings.where(F.col("update_info").isNotNull()),
             *[f"update_info.{name}" for name in _FIRMWARE],
             self._bucket,
         )
+        earlier_loads = self.loads()
+        # A read lists its files right away, so this one does not see what is appended next.
+        earlier_log = self._log.read(self._spark) if earlier_loads else None
         self._log.append(sightings.sortWithinPartitions("bucket", "ts"), load)
-        logged = self._log.read_load(self._spark, load)
-        with scratch():
+        logged = self._log.read_load(self._spark, load).drop("bucket").dropna(subset="ts")
+        with scratch(), temporary_setting(self._spark, *_COMPILED_METHODS):
+            if not earlier_loads:
+                self._periods.upsert(_as_periods(_as_stretches(logged)))
+                return
             rewinds = stored(logged.groupBy(METER).agg(F.min("ts").alias("since")), "rewinds")
             periods = stored(self._periods.read(only=rewinds.select(METER)), "periods")
-            revised = self._replay(periods, rewinds).select(periods.columns)
+            kept, replayed = self._replay(periods, rewinds, earlier_log)
+            if load not in earlier_loads:
+                replayed = replayed.unionByName(logged)
+            revised = _as_periods(kept.union(_as_stretches(replayed))).select(periods.columns)
             self._periods.upsert(revised.subtract(periods))
 
     def loads(self) -> set[str]:
@@ -69,23 +85,25 @@ class FirmwareHistory:
     def read(self) -> DataFrame:
         return self._periods.read().drop("last_seq")
 
-    def _sightings_since(self, rewinds: DataFrame) -> DataFrame:
+    def _sightings_since(self, rewinds: DataFrame, log: DataFrame | None = None) -> DataFrame:
         """The log from each bucket's earliest rewind on, by a filter that reaches the files."""
+        log = self._log.read(self._spark) if log is None else log
         starts = rewinds.groupBy(self._bucket).agg(F.unix_micros(F.min("since"))).collect()
-        return self._log.read(self._spark).where(_from_starts(dict(starts)))
+        return log.where(_from_starts(dict(starts)))
 
-    def _replay(self, periods: DataFrame, rewinds: DataFrame) -> DataFrame:
+    def _replay(
+        self, periods: DataFrame, rewinds: DataFrame, log: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The periods before each meter's rewind as stretches, and the sightings from there on."""
         since = F.col("since")
-        recent = self._sightings_since(rewinds)
+        recent = stored(self._sightings_since(rewinds, log).drop("bucket"), "recent_sightings")
         progress = periods.groupBy(METER).agg(F.max("last_seq").alias("merged_seq"))
         rewinds = stored(rewinds.join(progress, METER, "left"), "merged_rewinds")
         replayed = join_lookup(recent, rewinds, [METER]).where(F.col("ts") >= since)
-        replayed = stored(replayed.drop("bucket", "since"), "replayed_sightings")
+        replayed = stored(replayed.drop("since"), "replayed_sightings")
         kept = stored(_rewind(periods.join(rewinds, METER, "left"), replayed), "kept_periods")
-        singles = replayed.withColumns({"readings": F.lit(1), "last_seq": F.col("seq")})
         wholes = kept.withColumnsRenamed({"valid_from": "ts", "period_no": "seq"})
-        columns = [METER, "ts", "seq", *_FIRMWARE, "readings", "last_seq"]
-        return _as_periods(wholes.select(columns).union(singles.select(columns)))
+        return wholes.select(*_STRETCH), replayed.drop("merged_seq")
 
 
 def firmware_history_merge(
@@ -136,8 +154,31 @@ def _rewind(periods: DataFrame, replayed: DataFrame) -> DataFrame:
     return periods.where(~is_dropped).join(leaving, METER, "left").withColumn("readings", remaining)
 
 
+def _as_stretches(sightings: DataFrame) -> DataFrame:
+    """One stretch for each hour in which a meter's firmware was steady, else one per sighting.
+
+    No period can end between the sightings of a steady hour, so they need not be put in order.
+    """
+    sightings = sightings.withColumn("hour", floor_time("ts", HOUR_MS))
+    hours = sightings.groupBy(METER, "hour", *_FIRMWARE).agg(
+        F.min("ts").alias("ts"), F.max("seq").alias("seq"), F.count("*").alias("readings")
+    )
+    is_steady = F.count("*").over(Window.partitionBy(METER, "hour")) == 1
+    hours = stored(hours.withColumn("steady", is_steady), "firmware_hours")
+    # Stored apart, so that Spark plans the join by the real size of these few rows.
+    changing = stored(hours.where(~F.col("steady")).select(METER, "hour"), "changing_hours")
+    singles = stored(sightings.join(changing, [METER, "hour"], "left_semi"), "single_sightings")
+    return (
+        hours.where("steady")
+        .drop("steady")
+        .unionByName(singles.withColumn("readings", F.lit(1)))
+        .withColumn("last_seq", F.col("seq"))
+        .select(*_STRETCH)
+    )
+
+
 def _as_periods(stretches: DataFrame) -> DataFrame:
-    """Join neighbouring stretches of equal firmware. A stretch is a sighting or a kept period."""
+    """Join neighbouring stretches of equal firmware: sightings, steady hours or kept periods."""
     series = Series.of(stretches, [METER], ["ts", "seq"])
     has_ended = F.count("next_ts") == F.count("*")
     return (
