@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import (
     KITCHEN,
+    METER_TOPIC,
     WINDOW_EDGE_RESULTS,
     WINDOW_EDGES,
     at,
@@ -20,10 +21,12 @@ from tests.builders import (
     rows_of,
 )
 from wattloom import cli, jobs
+from wattloom.paths import SharedPath
 from wattloom.sinks.folder import FolderSink
 from wattloom.sources.streams import FolderSource, KafkaSource
+from wattloom.streaming.runner import MicroBatch
 from wattloom.streaming.service import Service
-from wattloom.streaming.settings import ServiceSettings
+from wattloom.streaming.settings import Feed, ServiceSettings
 
 REPOSITORY = Path(__file__).parent.parent
 
@@ -54,6 +57,63 @@ def test_all_stages_keep_running_on_a_trigger(spark, tmp_path):
     )
 
 
+def test_folder_feeds_are_filled_by_one_write_without_a_cache_or_a_sort(
+    spark, tmp_path, monkeypatch
+):
+    messages = [*map(meter_message, WINDOW_EDGES), message(9, at(), KITCHEN, {})]
+    settings = settings_for(spark, tmp_path, messages)
+    monkeypatch.delattr(MicroBatch, "cache")
+    query = Service(spark, settings)._route()
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == len(messages)
+    assert query.lastProgress.observedMetrics["decoded"].messages == len(messages)
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    latest = store.executionsList().takeRight(5)
+    plans = [latest.apply(n).physicalPlanDescription() for n in range(latest.size())]
+    writes = [p for p in plans if f"Arguments: file:{tmp_path}/temperature_feed/_incoming" in p]
+    assert len(writes) == 1
+    assert ") Sort" not in writes[0]
+
+
+@pytest.mark.parametrize("meter_feed", ["meter_feed", "elsewhere/meter_feed"])
+def test_odd_messages_are_routed_once_despite_a_crash_between_the_feeds(
+    spark, tmp_path, monkeypatch, meter_feed
+):
+    messages = [
+        *[message(1, at(1), KITCHEN, {"temperature": 19.5})] * 2,
+        message(2, at(2), METER_TOPIC, {}),
+        message(3, at(3), METER_TOPIC, {"apparent_power": "high"}),
+        message(4, at(4), "zigbee2mqtt/lamp", {}),
+        message(5, at(5), KITCHEN, {}) | {"msg_key": None},
+        message(6, at(6), KITCHEN, {}) | {"msg_value": None},
+    ]
+    feed = Feed.in_folder(f"{tmp_path}/{meter_feed}")
+    settings = settings_for(spark, tmp_path, messages, meter_feed=feed, series_per_meter=True)
+    rename = SharedPath.rename
+
+    def lose_meter_feed(path, target):
+        if str(target).startswith(feed.sink.path):
+            raise OSError("lost")
+        rename(path, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(SharedPath, "rename", lose_meter_feed)
+        Service(spark, settings)._route().awaitTermination()
+    Service(spark, settings)._route().awaitTermination()
+
+    temperatures, meters = settings.temperature_feed.sink.read(spark), feed.sink.read(spark)
+    assert temperatures.columns == meters.columns == ["seq", "ts_ms", "msg_key", "msg_value"]
+    assert rows_of(temperatures, "seq", "msg_key") == [(1, "kitchen")] * 2
+    assert rows_of(meters, "seq", "msg_key") == [(2, None)]
+    assert rows_of(settings.quarantine.read(spark), "seq", "reason", "msg_value") == [
+        (3, "bad_field", messages[3]["msg_value"]),
+        (5, "bad_key", messages[5]["msg_value"]),
+        (6, "bad_envelope", None),
+    ]
+
+
 def test_the_strict_service_stays_at_an_invalid_message_until_told_to_pass(spark, tmp_path):
     bodies = [{}, {}, {"battery": "full"}, {}]
     messages = [message(seq, at(seq), KITCHEN, body) for seq, body in enumerate(bodies)]

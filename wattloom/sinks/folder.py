stream_whole_service: fill both feeds in one pass, without a cache

Symptom: Each raw batch was cached whole once decoded, then scanned three times: for the quarantine and for each feed.
Evidence: On 700,000 messages the event log shows a cache of 145 MB per batch, which grows with the batch, and 867 MB read back from it in six scans.
Fix: Where the feeds are folders side by side, one unsorted write parts the batch by route and only the invalid messages are read back. Kafka feeds and the strict policy keep the cached path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2548 -> 2158 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 11.93 -> 3.27 GB, longest task 66 -> 55 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 8278 -> 7038 s, shuffle 0.94 -> 0.93 GB, spill 5.61 -> 5.43 GB, read 70.94 -> 19.74 GB, longest task 107 -> 108 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1973 -> 1567 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.29 -> 3.40 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -5,6 +5,7 @@ Like Spark's own streaming checkpoints, they rely on a file system with atomic r
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -70,6 +71,13 @@ class FolderSink:
         return SharedPath(spark, f"{self.path}/load={quote(load, safe='')}")
 
 
+def are_sibling_folders(*sinks: Sink) -> bool:
+    """Whether all are folders with one parent, so that a load can be renamed between them."""
+    if not all(isinstance(sink, FolderSink) for sink in sinks):
+        return False
+    return len({posixpath.dirname(sink.path.rstrip("/")) for sink in sinks}) == 1
+
+
 def replace_partitions(
     rows: DataFrame, path: str, *partition_by: str, file_format: str = "parquet", **options: str
 ) -> None:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.shapes import QUARANTINE_COLUMNS
+from wattloom.paths import SharedPath
+from wattloom.session import temporary_setting
 from wattloom.sinks import Sink
 from wattloom.sinks.folder import ASIDE, FolderSink
 from wattloom.workspace import cached
 
+_REJECTED_ROUTE = "rejected"
+
 
 def append_screened(
     decoded: DataFrame, columns: Sequence[Column | str], sink: Sink, quarantine: Sink, load: str
@@ -30,6 +35,35 @@ def append_marked(marked: DataFrame, sink: Sink, quarantine: Sink, load: str) ->
             sink.append(set_aside(marked, quarantine, load), load)
 
 
+def append_by_route(
+    marked: DataFrame, sinks: Mapping[str, FolderSink], quarantine: Sink, load: str
+) -> None:
+    """Quarantine the invalid messages and append the others to the sink of their `route`, if any.
+
+    One write parts them all. The parts are then renamed, so the sinks must share a file system.
+    """
+    spark = marked.sparkSession
+    due = {name: sink for name, sink in sinks.items() if not sink.load_folder(spark, load).exists()}
+    if not due:
+        return
+    folders = [SharedPath(spark, sink.path).make_folder() for sink in due.values()]
+    incoming = folders[0] / f"_incoming-{uuid.uuid4().hex}"
+    route = F.when(F.col(ASIDE).isNull(), F.col("route")).otherwise(_REJECTED_ROUTE)
+    parted = marked.withColumn("route", route).where(F.col("route").isin(_REJECTED_ROUTE, *due))
+    # With more writers than routes, a task need not sort its messages by route first.
+    with temporary_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(len(due) + 2)):
+        parted.write.partitionBy("route").parquet(str(incoming))
+    empty = marked.drop("route").where("false")
+    aside = (incoming / f"route={_REJECTED_ROUTE}").make_folder()
+    set_aside(spark.read.schema(empty.schema).parquet(str(aside)), quarantine, load)
+    for name, sink in due.items():
+        if (incoming / f"route={name}").exists():
+            (incoming / f"route={name}").rename(sink.load_folder(spark, load))
+        else:
+            sink.append(empty, load)
+    incoming.remove()
+
+
 @contextmanager
 def screened(
     decoded: DataFrame, columns: Sequence[Column | str], quarantine: Sink, load: str

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,9 @@ from wattloom.operators import shapes
 from wattloom.operators.decode import decode_feed, decode_telemetry, find_stop
 from wattloom.operators.power_windows import SAMPLED_FIELDS
 from wattloom.schemas import FEED, METER, METER_BODY, POWER_BODY, TELEMETRY, TEMPERATURE_BODY
-from wattloom.sinks.quarantine import mark_rejected, rejected, set_aside
+from wattloom.sinks import Sink
+from wattloom.sinks.folder import ASIDE, are_sibling_folders
+from wattloom.sinks.quarantine import append_by_route, mark_rejected, rejected, set_aside
 from wattloom.sources.streams import KafkaSource
 from wattloom.streaming import steps
 from wattloom.streaming.runner import MicroBatch, Runner
@@ -90,11 +92,16 @@ class Service:
     def _route_batch(self, batch: MicroBatch) -> None:
         """A batch that stops is published in two loads, so the rest can follow on a later start."""
         is_strict, stops = self._settings.stop_on_invalid, batch.state("stops")
-        marked = batch.cache(batch.rows)
+        may_stop = is_strict or stops.has(self._spark, batch.number)
+        marked = batch.rows
         if isinstance(self._settings.source, KafkaSource):
-            marked = batch.cache(steps.merge_partitions(marked, batch.number))
+            marked = steps.merge_partitions(batch.cache(marked), batch.number)
+        if not may_stop and are_sibling_folders(*self._feed_sinks().values()):
+            self._publish_in_one_pass(marked, batch.load)
+            return
+        marked = batch.cache(marked)
         messages = set_aside(marked, self._settings.quarantine, batch.load)
-        if is_strict or stops.has(self._spark, batch.number):
+        if may_stop:
             stop = find_stop(rejected(marked))
             if stop.reason:
                 stops.save(batch.number, rejected(marked).where(F.col("seq") == stop.seq))
@@ -105,15 +112,33 @@ class Service:
         self._publish(messages, batch.load)
 
     def _publish(self, messages: DataFrame, load: str) -> None:
+        columns = self._feed_columns()
+        for route, sink in self._feed_sinks().items():
+            sink.append(messages.where(F.col("route") == route).select(columns[route]), load)
+
+    def _publish_in_one_pass(self, marked: DataFrame, load: str) -> None:
+        """Fill both feeds and the quarantine as the batch is decoded, without caching it."""
+        is_valid = F.col(ASIDE).isNull()
+        by_route = [
+            F.when(is_valid & (F.col("route") == route), F.struct(*columns))
+            for route, columns in self._feed_columns().items()
+        ]
+        messages = marked.withColumn("sent", F.coalesce(*by_route)).select("sent.*", "route", ASIDE)
+        append_by_route(messages, self._feed_sinks(), self._settings.quarantine, load)
+
+    def _feed_sinks(self) -> dict[str, Sink]:
+        return {
+            TEMPERATURE_ROUTE: self._settings.temperature_feed.sink,
+            METER_ROUTE: self._settings.meter_feed.sink,
+        }
+
+    def _feed_columns(self) -> dict[str, list[Column]]:
         settings = self._settings
         meter_key = f"{METER_BODY.column}.{METER}" if settings.series_per_meter else "feed_key"
-        branches = [
-            (TEMPERATURE_ROUTE, settings.temperature_feed, TEMPERATURE_BODY.column, "feed_key"),
-            (METER_ROUTE, settings.meter_feed, METER_BODY.column, meter_key),
-        ]
-        for route, feed, body, key in branches:
-            branch = messages.where(F.col("route") == route)
-            feed.sink.append(branch.select(shapes.feed_message(body, key)), load)
+        return {
+            TEMPERATURE_ROUTE: shapes.feed_message(TEMPERATURE_BODY.column),
+            METER_ROUTE: shapes.feed_message(METER_BODY.column, meter_key),
+        }
 
     def _load_temperatures(self) -> StreamingQuery:
         settings = self._settings
